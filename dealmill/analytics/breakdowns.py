@@ -149,10 +149,11 @@ def revenue_cube(deals: DataFrame, clients: DataFrame, programs: DataFrame) -> D
         .agg(F.grouping_id().alias("deal_level"), *outcomes())
     )
     by_deal = ["deal_level", "yr", "program_name"]
+    is_buyer = (F.col("won") > 0) & F.isnotnull("client_id")
     finest = (
         per_client.join(clients.select("client_id", "region", "industry"), "client_id", "left")
         .groupBy(*by_deal, "region", "industry")
-        .agg(*summed_outcomes(), F.count_if(F.col("won") > 0).alias("buying_clients"))
+        .agg(*summed_outcomes(), F.count_if(is_buyer).alias("buying_clients"))
     )
     level = F.col("deal_level") * 4 + F.grouping("region") * 2 + F.grouping("industry")
     return (

@@ -112,12 +112,7 @@ def client_segments(buyers: DataFrame, store: Store, k: int = 5, seed: int = 0)
     ]
     point = [(logs[row["measure"]] - row["mean"]) / row["spread"] for row in scaling]
 
-    centres = [[0.0] * len(point)]
-    if not buyers.isEmpty():
-        kmeans = KMeans(k=k, seed=seed, maxIter=60, tol=2e-3)
-        model = kmeans.fit(buyers.select(array_to_vector(F.array(*point)).alias("features")))
-        centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[-1])
-
+    centres = sorted(_centres(buyers, point, k, seed), key=lambda centre: centre[::-1])
     distances = F.array(*[_squared_distance(point, centre) for centre in centres])
     nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
     centre_rows = [{"segment": n, **dict(zip(logs, centre))} for n, centre in enumerate(centres)]
@@ -130,6 +125,17 @@ def client_segments(buyers: DataFrame, store: Store, k: int = 5, seed: int = 0)
         return draft.replace_all(tables)["client_segments"]
 
 
+def _centres(buyers: DataFrame, point: list[Column], k: int, seed: int) -> list[list[float]]:
+    """The k-means centres. Too few distinct points for that are each their own centre."""
+    points = buyers.select(F.array(*point).alias("point"))
+    few = [row.point for row in points.distinct().limit(k + 1).collect()]
+    if len(few) <= k:
+        return few or [[0.0] * len(point)]
+    kmeans = KMeans(k=k, seed=seed, maxIter=60, tol=2e-3)
+    model = kmeans.fit(points.select(array_to_vector("point").alias("features")))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _squared_distance(point: list[Column], centre: list[float]) -> Column:
     return sum((coordinate - middle) ** 2 for coordinate, middle in zip(point, centre))
 

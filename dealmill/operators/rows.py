@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dealmill.functions.columns import ColumnOrName
 
@@ -22,6 +23,10 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> D
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in schema]).limit(0)
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` for each key. A hot key shrinks before the shuffle."""
     payload = F.struct(*[name for name in rows.columns if name not in keys])

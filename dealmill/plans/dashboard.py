@@ -47,7 +47,8 @@ def refresh_dashboard(star: Star, targets: DataFrame, store: Store, year: int) -
     wins = closing.where(is_won())
     revenue = F.sum("deal_value").alias("revenue")
 
-    by_region = _per_selection(wins, "close_date", periods, ["region"], [revenue])
+    placed_wins = wins.where(F.isnotnull("client_name")).withColumnRenamed("region", "market")
+    by_market = _per_selection(placed_wins, "close_date", periods, ["market"], [revenue])
     by_program = (
         _per_selection(wins.where(F.isnotnull("program")), "close_date", periods, [], [revenue])
         .groupBy(*SELECTION, F.col("program").alias("program_name"))
@@ -56,7 +57,7 @@ def refresh_dashboard(star: Star, targets: DataFrame, store: Store, year: int) -
     by_stage = _per_selection(deals, "created_at", periods, ["stage"], [F.count("*").alias("count")])
     panels = {
         "cards": _cards(closing, periods),
-        "top_regions": leading_markets(by_region.withColumnRenamed("region", "market"), within=SELECTION),
+        "top_regions": leading_markets(by_market, within=SELECTION),
         "program_mix": whole_percent_shares(by_program, SELECTION),
         "funnel": funnel_steps(by_stage, SELECTION),
         "latest_deals": _latest_deals(closing, periods),

@@ -12,7 +12,7 @@ from dealmill.functions.periods import DEFAULT_AS_OF, Period, month_key, month_s
 from dealmill.functions.stages import standard_stage
 from dealmill.operators.inserts import new_rows
 from dealmill.operators.joins import join_nulls_equal, lookup, with_names
-from dealmill.operators.rows import last_per_key, stack
+from dealmill.operators.rows import last_per_key, no_rows, stack
 from dealmill.schema import (
     CLIENTS,
     DEALS,
@@ -28,14 +28,7 @@ from dealmill.schema import (
 from dealmill.sources.extracts import bad_lines, good_records, parse_lines
 from dealmill.sources.scratch import materialize
 from dealmill.sources.store import Draft, Store, publish
-from dealmill.sources.tables import (
-    Star,
-    empty_table,
-    read_star,
-    read_table,
-    read_tables,
-    stored_star,
-)
+from dealmill.sources.tables import Star, read_star, read_table, read_tables, stored_star
 
 # The extract's columns that identify a row of each dimension, and that row's own column names.
 # Without the first of them, the deal has no such row.
@@ -66,7 +59,7 @@ def final_records(records: DataFrame, order: str) -> DataFrame:
 
 def normalize(records: DataFrame, draft: Draft, programs: DataFrame | None = None) -> Star:
     """Write ``final_records`` as a new star. Listed ``programs`` keep their ids."""
-    known = Star(*[empty_table(draft.spark, table) for table in STAR])
+    known = Star(*[no_rows(draft.spark, table.schema) for table in STAR])
     if programs is not None:
         known = known._replace(programs=programs)
     resolved = _resolve(materialize(records, "records"), known, draft)

@@ -9,7 +9,6 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealmill.schema import STAR, Table
@@ -84,9 +83,3 @@ def read_star(spark: SparkSession, source: str, verify: bool = False) -> Star:
 
 def stored_star(tables: Tables) -> Star:
     return Star(*[tables.read(table.name) for table in STAR])
-
-
-def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    return spark.range(0).select(
-        *[F.lit(None).cast(column.dataType).alias(column.name) for column in table.schema]
-    )

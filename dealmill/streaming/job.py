@@ -7,8 +7,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dealmill.operators.rows import no_rows
 from dealmill.sources.store import Draft, Store
 
+NO_BATCH = -1
+
 
 class LiveJob(ABC):
     """Stored tables that follow a stream.
@@ -39,7 +42,7 @@ class LiveJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the stream every ``interval``, such as "1 minute", or else until it is drained."""
         if "batch" not in self.store.notes:
-            with self.store.commit(batch=-1) as draft:
+            with self.store.commit(batch=NO_BATCH) as draft:
                 self.open(draft)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
@@ -51,8 +54,11 @@ class LiveJob(ABC):
         )
 
     def drain(self, stream: DataFrame) -> DataFrame:
-        """Process everything that has arrived, and return the result."""
+        """Process everything that has arrived, even if that is nothing, and return the result."""
         self.start(stream).awaitTermination()
+        if self.store.notes["batch"] == NO_BATCH:
+            with self.store.commit() as draft:
+                self.apply(no_rows(draft.spark, self.prepare(stream).schema), draft)
         return self.result()
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
