@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -132,46 +132,45 @@ def drill_down(
 def revenue_cube(deals: DataFrame, clients: DataFrame, programs: DataFrame) -> DataFrame:
     """Results of closed deals for every subset of year, program, region and industry.
 
-    ``level_id`` adds 8, 4, 2 and 1 for each of those, in turn, that is totalled over. A client has
-    one region and one industry, so distinct buyers add up along those two. Only the four subsets
-    of year and program are therefore kept per client, not all sixteen.
+    ``level_id`` adds 8, 4, 2 and 1 for each of those, in turn, that is totalled over. Distinct
+    buyers are made additive by counting a client only at its first winning cell of a year, of a
+    program or of all. The sixteen-fold expansion then runs on totals, not on deals or clients.
     """
+    dimensions = ["yr", "program_name", "region", "industry"]
     names = programs.select("program_id", "program_name")
-    per_client = (
+    client_cells = (
         lookup(deals.where(is_closed()), names, "program_id", "left")
-        .withColumn("yr", F.year("close_date"))
-        .groupingSets(
-            [["client_id", *kept] for kept in (["yr", "program_name"], ["yr"], ["program_name"], [])],
-            "client_id",
-            "yr",
-            "program_name",
-        )
-        .agg(F.grouping_id().alias("deal_level"), *outcomes())
-    )
-    by_deal = ["deal_level", "yr", "program_name"]
-    is_buyer = (F.col("won") > 0) & F.isnotnull("client_id")
-    finest = (
-        per_client.join(clients.select("client_id", "region", "industry"), "client_id", "left")
-        .groupBy(*by_deal, "region", "industry")
-        .agg(*summed_outcomes(), F.count_if(is_buyer).alias("buying_clients"))
+        .groupBy("client_id", F.year("close_date").alias("yr"), "program_name")
+        .agg(*outcomes())
+        .repartition("client_id")
+        .join(clients.select("client_id", "region", "industry"), "client_id", "left")
+        .withColumn("buys", (F.col("won") > 0) & F.isnotnull("client_id"))
     )
-    level = F.col("deal_level") * 4 + F.grouping("region") * 2 + F.grouping("industry")
+
+    def is_first(*scope: str, order: Sequence[str]) -> Column:
+        cells = Window.partitionBy("client_id", "buys", *scope).orderBy(*order)
+        return F.col("buys") & (F.row_number().over(cells) == 1)
+
+    # Listed by grouping id: neither totalled over, the program, the year, both.
+    buyer_marks = {
+        "in_cell": F.col("buys"),
+        "in_year": is_first("yr", order=["program_name"]),
+        "in_program": is_first("program_name", order=["yr"]),
+        "in_all": is_first(order=["program_name", "yr"]),
+    }
+    buyers = F.array(*map(F.sum, buyer_marks))[F.grouping("yr") * 2 + F.grouping("program_name")]
     return (
-        finest.groupingSets(
-            [[*by_deal, *kept] for kept in (["region", "industry"], ["region"], ["industry"], [])],
-            *by_deal,
-            "region",
-            "industry",
-        )
+        client_cells.withColumns(buyer_marks)
+        .groupBy(*dimensions)
+        .agg(*summed_outcomes(), *[F.count_if(mark).alias(mark) for mark in buyer_marks])
+        .cube(*dimensions)
         .agg(
-            level.cast("int").alias("level_id"),
+            F.grouping_id().cast("int").alias("level_id"),
             *summed_outcomes(),
-            F.sum("buying_clients").alias("buying_clients"),
-        )
-        .select(
-            *["level_id", "yr", "program_name", "region", "industry"],
-            *["won", "lost", "revenue", "buying_clients", win_rate().alias("win_rate_pct")],
+            buyers.alias("buying_clients"),
         )
+        .select("level_id", *dimensions, "won", "lost", "revenue", "buying_clients")
+        .withColumn("win_rate_pct", win_rate())
     )
 
 

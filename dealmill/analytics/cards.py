@@ -8,21 +8,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmill.analytics.kpis import wins_by_month
+from dealmill.analytics.kpis import outcomes_by_month, wins_by_month
+from dealmill.analytics.retention import purchases
 from dealmill.functions.columns import ColumnOrName, as_column
-from dealmill.functions.measures import outcomes, total
+from dealmill.functions.measures import total
 from dealmill.functions.periods import (
     DASHBOARD_PERIODS,
     DEFAULT_AS_OF,
     PERIODS,
     Period,
+    in_periods,
     month_key,
     month_start,
-    periods_holding,
     shift_months,
 )
 from dealmill.functions.ratios import percent, ratio, win_rate
-from dealmill.functions.stages import is_closed, is_won
 from dealmill.operators.rows import add_up, literal_rows, stack
 from dealmill.schema import AMOUNT, CLIENTS, DEALS, TARGETS, TOTAL
 from dealmill.sources.tables import read_table, read_tables
@@ -31,34 +31,37 @@ WIN_RATE = "win_rate_pct"
 
 
 def period_totals(
-    deals: DataFrame, periods: dict[str, Period], clients: DataFrame | None = None
+    deals: DataFrame,
+    periods: Mapping[str, Period],
+    clients: DataFrame | None = None,
+    count_buyers: bool = False,
 ) -> DataFrame:
-    """One row for each named ``period``, empty or not: its ``outcomes`` and ``buying_clients``.
+    """One row of ``outcomes`` for each named ``period``, empty or not. Periods may overlap.
 
-    Periods may overlap. Distinct buyers don't add up across periods, so each deal is counted in
-    every period that holds it. With ``clients``, ``total_clients`` counts those created by the
-    period's end.
+    With ``clients``, ``total_clients`` counts those created by the period's end.
     """
-    first = min(period.start for period in periods.values())
-    end = max(period.end for period in periods.values())
-    closed = deals.where(is_closed() & (F.col("close_date") >= first) & (F.col("close_date") < end))
-    buyers = F.count_distinct(F.when(is_won(), F.col("client_id"))).alias("buying_clients")
+    in_range = deals.where(Period.covering(periods.values()).holds("close_date"))
+    by_month = outcomes_by_month(in_range)
     parts = [
-        closed.withColumn("period", F.explode(periods_holding("close_date", periods)))
-        .groupBy("period")
-        .agg(*outcomes(), buyers),
+        in_periods(by_month, "month_year", periods).drop("month_year"),
         literal_rows(deals.sparkSession, [{"period": name} for name in periods]),
     ]
     if clients is not None:
-        joined_by = [F.when(F.col("joined") < span.end, name) for name, span in periods.items()]
-        parts.append(
-            clients.groupBy(month_start("created_at").alias("joined"))
-            .agg(F.count("*").alias("total_clients"))
-            .select(F.explode(F.array_compact(F.array(*joined_by))).alias("period"), "total_clients")
-        )
+        joined = {name: F.col("created_at") < period.end for name, period in periods.items()}
+        parts.append(_count_per_period(clients, joined, "total_clients"))
+    if count_buyers:
+        # Distinct buyers don't add up across months, so each client is marked per period.
+        marks = [F.bool_or(span.holds("close_date")).alias(name) for name, span in periods.items()]
+        buyers = purchases(in_range).groupBy("client_id").agg(*marks)
+        parts.append(_count_per_period(buyers, {name: name for name in periods}, "buying_clients"))
     return add_up(stack(parts), ["period"])
 
 
+def _count_per_period(rows: DataFrame, counts_in: Mapping[str, ColumnOrName], name: str) -> DataFrame:
+    counts = [F.count_if(condition).alias(period) for period, condition in counts_in.items()]
+    return rows.agg(*counts).unpivot([], list(counts_in), "period", name)
+
+
 def card_ratios() -> list[Column]:
     """Mean won value and win rate from summed ``outcomes``; null without data."""
     return [ratio("revenue", "valued", AMOUNT).alias("avg_deal"), win_rate().alias(WIN_RATE)]
@@ -68,7 +71,8 @@ def kpi_cards(
     deals: DataFrame, clients: DataFrame, year: int, periods: Sequence[str] = tuple(PERIODS)
 ) -> DataFrame:
     """Revenue, clients, buyers, mean deal and win rate for each quarter, half and the year."""
-    totals = period_totals(deals, {name: Period.of(year, name) for name in periods}, clients)
+    spans = {name: Period.of(year, name) for name in periods}
+    totals = period_totals(deals, spans, clients, count_buyers=True)
     return totals.select("period", "revenue", "total_clients", "buying_clients", *card_ratios())
 
 
@@ -138,7 +142,7 @@ def _against_previous(
         for metric, (top, bottom) in metrics.items()
     ]
     paired = (
-        period_totals(deals, spans, clients)
+        period_totals(deals, spans, clients, count_buyers="buying_clients" in metrics)
         .select(
             F.substring_index("period", " ", 1).alias("period"),
             F.col("period").endswith("current").alias("is_current"),

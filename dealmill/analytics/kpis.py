@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import ColumnOrName
-from dealmill.functions.measures import mean
+from dealmill.functions.measures import mean, outcomes
 from dealmill.functions.periods import DEFAULT_AS_OF, Period, month_key, month_start
 from dealmill.functions.ratios import growth, percent, ratio, win_rate
-from dealmill.functions.stages import is_lost, is_won, stage_position
+from dealmill.functions.stages import is_closed, is_lost, is_won, stage_position
 from dealmill.schema import CLIENTS, DEALS, FINE_MEAN, PROGRAMS, REPS, TOTAL
 from dealmill.sources.tables import read_table, read_tables
 
@@ -52,6 +52,15 @@ def wins_by_month(deals: DataFrame, year: int | None = None) -> DataFrame:
     return wins_by(deals, month_start("close_date").alias("month_year"))
 
 
+def outcomes_by_month(deals: DataFrame, *keys: str, weight: str | None = None) -> DataFrame:
+    """The ``outcomes`` of the dated, closed deals per ``month_year`` of closing and ``keys``."""
+    return (
+        deals.where(is_closed() & F.isnotnull("close_date"))
+        .groupBy(month_start("close_date").alias("month_year"), *keys)
+        .agg(*outcomes(weight))
+    )
+
+
 def monthly_revenue(deals: DataFrame, year: int) -> DataFrame:
     """Won revenue and number of wins for each month of the year that has a win."""
     return (

@@ -66,6 +66,7 @@ def extract_client_match(flat: DataFrame, clients: DataFrame) -> DataFrame:
     known = clients.select("client_id", "state", name_core("client_name").alias("core"))
     offered = (
         _forms(_client_spellings(known))
+        .repartition("state", "form")
         .groupBy("state", "form", F.col("gap").alias("client_gap"))
         .agg(
             F.sum("clients").alias("clients"),

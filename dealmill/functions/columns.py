@@ -1,4 +1,8 @@
-"""Accepting a column or its name, as ``pyspark.sql.functions`` does."""
+"""Small general helpers for building column expressions."""
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,4 +11,21 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """Accept a column or its name, as ``pyspark.sql.functions`` does."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
+def clamp(value: ColumnOrName, low: float, high: float) -> Column:
+    """The value, held between two bounds. Null stays null."""
+    number = as_column(value)
+    return F.when(number < low, low).when(number > high, high).otherwise(number)
+
+
+def value_for(key: ColumnOrName, values: Mapping[object, object]) -> Column:
+    """Look a key up in a few constants; null if it is not among them."""
+    table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+    return table[as_column(key)]

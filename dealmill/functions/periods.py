@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import ColumnOrName, as_column
@@ -47,6 +48,11 @@ class Period:
         first_month, length = PERIODS[name]
         return cls(date(year, first_month, 1), length)
 
+    @classmethod
+    def covering(cls, periods: Collection[Period]) -> Period:
+        start, end = min(part.start for part in periods), max(part.end for part in periods)
+        return cls(start, 12 * (end.year - start.year) + end.month - start.month)
+
     @property
     def end(self) -> date:
         """The first day after the period."""
@@ -66,10 +72,10 @@ class Period:
         return (as_column(day) >= self.start) & (as_column(day) < self.end)
 
 
-def periods_holding(day: ColumnOrName, periods: dict[str, Period]) -> Column:
-    """The names of those ``periods`` that hold the day, as an array."""
+def in_periods(rows: DataFrame, day: ColumnOrName, periods: Mapping[str, Period]) -> DataFrame:
+    """A copy of each row for every named ``period`` that holds its day."""
     names = [F.when(period.holds(day), name) for name, period in periods.items()]
-    return F.array_compact(F.array(*names))
+    return rows.withColumn("period", F.explode(F.array(*names))).where(F.isnotnull("period"))
 
 
 def month_start(day: ColumnOrName) -> Column:

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealmill.functions.columns import clamp
 from dealmill.functions.periods import DEFAULT_AS_OF, Period
 from dealmill.functions.stages import is_closed, is_won
 from dealmill.models.metrics import absolute_errors, ranking_quality
@@ -26,17 +27,18 @@ def win_recipe() -> Recipe:
     rep_days = F.datediff("created_at", "hire_date")
     return Recipe(
         LOGISTIC,
-        numbers={"markup": _markup(), "rep_experience": _clamp(rep_days / 365, 0, 1)},
-        categories={"program": "program_id", "industry": "industry", "region": "region"},
+        numbers={"markup": _markup(), "rep_experience": clamp(rep_days / 365, 0, 1)},
+        categories={"program": "program_id", "industry": "industry"},
         shrinkage={"rep_id": 8, "client_id": 4},
     )
 
 
 def value_recipe() -> Recipe:
+    log_price = F.ln("base_price")
     return Recipe(
         LINEAR,
-        numbers={"log_price": F.ln("base_price"), "client_years": _client_years()},
-        categories={"program": "program_id", "industry": "industry"},
+        numbers={"log_price": log_price, "client_age": _client_age()},
+        categories={"program": "program_id", "industry": "industry", "free": log_price.isNull()},
         shrinkage={"client_id": 1},
     )
 
@@ -44,7 +46,7 @@ def value_recipe() -> Recipe:
 def close_time_recipe() -> Recipe:
     return Recipe(
         LINEAR,
-        numbers={"markup": _markup(), "client_years": _client_years()},
+        numbers={"markup": _markup(), "client_age": _client_age()},
         categories={"program": "program_id", "industry": "industry"},
         shrinkage={"client_id": 8},
     )
@@ -52,7 +54,7 @@ def close_time_recipe() -> Recipe:
 
 def describe_deals(deals: DataFrame, clients: DataFrame, programs: DataFrame) -> DataFrame:
     """Deals with the attributes of their program and client that the recipes use."""
-    firms = clients.select("client_id", "industry", "region", F.col("created_at").alias("client_since"))
+    firms = clients.select("client_id", "industry", F.col("created_at").alias("client_since"))
     priced = lookup(deals.drop("notes"), programs.select("program_id", "base_price"), "program_id", "left")
     return lookup(priced, firms, "client_id", "left", profile=deals)
 
@@ -126,15 +128,11 @@ def _part(rows: DataFrame, split: str) -> DataFrame:
 
 def _markup() -> Column:
     """The logarithm of the deal's value over the list price; null unless both are positive."""
-    return _clamp(F.ln("deal_value") - F.ln("base_price"), -1, 1)
-
-
-def _client_years() -> Column:
-    return _clamp(F.datediff("created_at", "client_since") / 365, 0, 10)
+    return clamp(F.ln("deal_value") - F.ln("base_price"), -1, 1)
 
 
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def _client_age() -> Column:
+    return F.log1p(clamp(F.datediff("created_at", "client_since") / 365, 0, 10))
 
 
 def run_win_probability(

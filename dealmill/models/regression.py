@@ -1,8 +1,9 @@
 """A generalised linear model with an extra effect for each client or rep.
 
-MLlib fits the part that all rows share: a few numbers and a bounded vocabulary of categories.
-Ids are far too many for a coefficient vector, so each gets its effect from one aggregation of the
-residuals, shrunk towards 0, and the effects stay in tables.
+Training rows are first counted per cell of categories and rounded numbers, and MLlib fits the
+weighted cells, so its iterations never touch the full data. Ids are far too many for a coefficient
+vector. Each gets its effect from one aggregation of the residuals, shrunk towards 0. The fitted
+model is a few tables, and scoring is plain column arithmetic.
 """
 
 from __future__ import annotations
@@ -10,19 +11,22 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.functions.columns import ColumnOrName, as_column
+from dealmill.functions.columns import ColumnOrName, as_column, clamp, value_for
 from dealmill.operators.joins import lookup
+from dealmill.operators.rows import literal_rows
+from dealmill.sources.scratch import materialize
 from dealmill.sources.store import Draft, Tables
 
 LINEAR, LOGISTIC = "gaussian", "binomial"
-VOCABULARY_SIZE = 512
-MIN_CATEGORY_ROWS = 5
+INTERCEPT = "intercept"
+MAX_CATEGORY_TERMS = 512
+CELL_WIDTH = 0.2
 RIDGE = 1e-3
 MAX_MARGIN = 30.0
 
@@ -31,8 +35,8 @@ MAX_MARGIN = 30.0
 class Recipe:
     """What a model looks at.
 
-    ``numbers`` count as 0 where null, and being null is then a category. ``shrinkage`` names the
-    id columns, each with the evidence that it takes to earn half of an observed effect.
+    ``numbers`` should be of the order of 1, and count as 0 where null. ``shrinkage`` names the id
+    columns, each with the evidence that it takes to earn half of an observed effect.
     """
 
     family: str
@@ -40,81 +44,92 @@ class Recipe:
     categories: Mapping[str, ColumnOrName]
     shrinkage: Mapping[str, float] = field(default_factory=dict)
 
-    def with_inputs(self, rows: DataFrame) -> DataFrame:
-        tokens = [
-            *[F.concat(F.lit(f"{name}="), as_column(value)) for name, value in self.categories.items()],
-            *[F.when(value.isNull(), f"no {name}") for name, value in self.numbers.items()],
-        ]
-        filled = {name: F.coalesce(value, F.lit(0.0)) for name, value in self.numbers.items()}
-        return rows.withColumns({**filled, "tokens": F.array_compact(F.array(*tokens))})
+    def number(self, name: str) -> Column:
+        return F.coalesce(self.numbers[name], F.lit(0.0))
 
-    def response(self) -> Column:
-        """The predicted label, from the column ``margin``."""
-        margin = F.greatest(F.least("margin", F.lit(MAX_MARGIN)), F.lit(-MAX_MARGIN))
-        return 1 / (1 + F.exp(-margin)) if self.family == LOGISTIC else margin
+    def level(self, name: str) -> Column:
+        return as_column(self.categories[name]).cast("string")
 
 
 @dataclass(frozen=True)
 class Regression:
-    """A fitted model. Without training rows it has no shared part, and every margin is 0."""
+    """A fitted model. Its ``coefficients`` are named ``<number>`` or ``<category>=<level>``."""
 
     recipe: Recipe
-    shared: PipelineModel | None
+    coefficients: dict[str, float]
     effects: dict[str, DataFrame]
 
     @classmethod
     def fit(cls, recipe: Recipe, train: DataFrame, draft: Draft) -> Regression:
         """Learn the column ``label`` of ``train``, and store the model in ``draft``."""
-        model = cls(recipe, None if train.isEmpty() else _fit_shared(recipe, train), {})
-        draft.notes["model"] = model.shared and draft.new_part("model")
-        if model.shared:
-            model.shared.save(f"{draft.root}/{draft.notes['model']}")
+        model = cls(recipe, _fit_coefficients(recipe, train), {})
+        terms = [{"term": term, "coefficient": value} for term, value in model.coefficients.items()]
+        draft.replace("coefficients", literal_rows(draft.spark, terms))
 
         predicted = F.col("prediction")
         evidence = predicted * (1 - predicted) if recipe.family == LOGISTIC else F.lit(1.0)
         for key, shrinkage in recipe.shrinkage.items():
             effect = F.sum(F.col("label") - predicted) / (F.sum(evidence) + shrinkage)
-            effects = model.predict(train.where(F.isnotnull(key))).groupBy(key).agg(effect.alias("effect"))
-            model.effects[key] = draft.replace(f"{key}_effects", effects)
+            per_id = model.predict(train).where(F.isnotnull(key)).groupBy(key)
+            model.effects[key] = draft.replace(f"{key}_effects", per_id.agg(effect.alias("effect")))
         return model
 
     @classmethod
     def load(cls, recipe: Recipe, stored: Tables) -> Regression:
-        folder = stored.notes["model"]
-        shared = folder and PipelineModel.load(f"{stored.root}/{folder}")
-        return cls(recipe, shared, {key: stored.read(f"{key}_effects") for key in recipe.shrinkage})
+        effects = {key: stored.read(f"{key}_effects") for key in recipe.shrinkage}
+        return cls(recipe, dict(stored.read("coefficients").collect()), effects)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``. An unseen category or id has no effect, so it is never null."""
-        if self.shared:
-            scored = self.shared.transform(self.recipe.with_inputs(rows)).select(*rows.columns, "margin")
-        else:
-            scored = rows.withColumn("margin", F.lit(0.0))
+        scored = rows.withColumn("margin", self._shared_margin())
         for key, effects in self.effects.items():
             scored = (
                 lookup(scored, effects, key, "left", profile=rows)
                 .withColumn("margin", F.col("margin") + F.coalesce("effect", F.lit(0.0)))
                 .drop("effect")
             )
-        return scored.select(*rows.columns, self.recipe.response().alias("prediction"))
+        margin = clamp("margin", -MAX_MARGIN, MAX_MARGIN)
+        prediction = 1 / (1 + F.exp(-margin)) if self.recipe.family == LOGISTIC else margin
+        return scored.select(*rows.columns, prediction.alias("prediction"))
+
+    def _shared_margin(self) -> Column:
+        margin = F.lit(self.coefficients[INTERCEPT])
+        for name in self.recipe.numbers:
+            margin += self.recipe.number(name) * self.coefficients.get(name, 0.0)
+        for name in self.recipe.categories:
+            by_level = {
+                term.removeprefix(f"{name}="): value
+                for term, value in self.coefficients.items()
+                if term.startswith(f"{name}=")
+            }
+            if by_level:
+                margin += F.coalesce(value_for(self.recipe.level(name), by_level), F.lit(0.0))
+        return margin
+
+
+def _fit_coefficients(recipe: Recipe, train: DataFrame) -> dict[str, float]:
+    bins = [F.floor(recipe.number(name) / CELL_WIDTH) for name in recipe.numbers]
+    tokens = [F.concat(F.lit(f"{name}="), name) for name in recipe.categories]
+    cells = materialize(
+        train.groupBy(*bins, *[recipe.level(name).alias(name) for name in recipe.categories])
+        .agg(
+            *[F.avg(recipe.number(name)).alias(name) for name in recipe.numbers],
+            F.avg("label").alias("label"),
+            F.count("*").alias("rows"),
+        )
+        .select(*recipe.numbers, "label", "rows", F.array_compact(F.array(*tokens)).alias("terms")),
+        "training-cells",
+    )
+    if cells.isEmpty():
+        return {INTERCEPT: 0.0}
 
-
-def _fit_shared(recipe: Recipe, train: DataFrame) -> PipelineModel:
     stages = [
-        CountVectorizer(
-            inputCol="tokens",
-            outputCol="indicators",
-            vocabSize=VOCABULARY_SIZE,
-            minDF=MIN_CATEGORY_ROWS,
-        ),
+        CountVectorizer(inputCol="terms", outputCol="indicators", vocabSize=MAX_CATEGORY_TERMS),
         VectorAssembler(inputCols=[*recipe.numbers, "indicators"], outputCol="features"),
         GeneralizedLinearRegression(
-            family=recipe.family,
-            regParam=RIDGE,
-            tol=1e-2,
-            maxIter=8,
-            predictionCol="",
-            linkPredictionCol="margin",
+            family=recipe.family, weightCol="rows", regParam=RIDGE, tol=1e-2, maxIter=8
         ),
     ]
-    return Pipeline(stages=stages).fit(recipe.with_inputs(train))
+    vectorizer, _, fitted = Pipeline(stages=stages).fit(cells).stages
+    terms = [INTERCEPT, *recipe.numbers, *vectorizer.vocabulary]
+    return dict(zip(terms, [fitted.intercept, *fitted.coefficients.toArray().tolist()]))

@@ -57,21 +57,23 @@ def lookup(
     return join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def with_names(star: Star) -> DataFrame:
+def with_names(star: Star, profile: DataFrame | None = None) -> DataFrame:
     """Deals with ``client_name``, ``industry``, ``region``, ``state``, ``program`` and ``rep``.
 
-    A null or unknown id gives nulls, and ``all_known`` is then false.
+    A null or unknown id gives nulls, and ``all_known`` is then false. For ``profile``, see
+    ``lookup``.
     """
     dimensions = {
         "program_id": star.programs.select("program_id", F.col("program_name").alias("program")),
         "rep_id": star.reps.select("rep_id", F.col("full_name").alias("rep")),
         "client_id": star.clients.select("client_id", "client_name", "industry", "region", "state"),
     }
+    profile = star.deals if profile is None else profile
     named = star.deals.withColumn("all_known", F.lit(True))
     for key, dimension in dimensions.items():
         marked = dimension.withColumn("_found", F.lit(True))
         named = (
-            lookup(named, marked, key, "left", profile=star.deals)
+            lookup(named, marked, key, "left", profile=profile)
             .withColumn("all_known", F.col("all_known") & F.isnotnull("_found"))
             .drop("_found")
         )

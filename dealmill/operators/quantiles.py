@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealmill.functions.columns import any_of
 from dealmill.operators.joins import lookup
 from dealmill.sources.scratch import materialize
 
@@ -41,7 +42,7 @@ def banded_quantiles(
     bands = cumulate(banded.groupBy(key, "band").count(), [key], "band")
     below = F.col("up_to") - F.col("count")
     crossed = [_reaches(F.col("up_to"), p) & ~_reaches(below, p) for p in percents.values()]
-    wanted = bands.where(F.array_contains(F.array(*crossed), True))
+    wanted = bands.where(any_of(crossed))
     wanted = materialize(wanted.select(key, "band", "in_all", below.alias("below")), "bands")
 
     values = lookup(banded, wanted, [key, "band"]).groupBy(*wanted.columns, value).count()

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealmill.functions.columns import any_of
 from dealmill.operators.joins import lookup
 from dealmill.schema import DIMENSIONS, Table
 from dealmill.sources.tables import Star
@@ -48,7 +47,7 @@ def orphan_checks(star: Star) -> tuple[DataFrame, list[Check]]:
 
 
 def any_broken(checks: Sequence[Check]) -> Column:
-    return reduce(or_, [check.broken for check in checks], F.lit(False))
+    return any_of(check.broken for check in checks)
 
 
 def violations(rows: DataFrame, checks: Sequence[Check], *identity: Column | str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,26 +12,30 @@ from dealmill.analytics.breakdowns import funnel_steps, leading_markets, whole_p
 from dealmill.analytics.cards import card_ratios, revenue_vs_target
 from dealmill.analytics.filters import ALL
 from dealmill.analytics.latest import feed_columns, newest_first
-from dealmill.analytics.retention import client_movement
+from dealmill.analytics.retention import client_movement, purchases
+from dealmill.functions.columns import value_for
 from dealmill.functions.labels import millions, thousands
-from dealmill.functions.measures import outcomes, summed_outcomes, total
+from dealmill.functions.measures import outcomes, summed_outcomes, tally, total
 from dealmill.functions.periods import (
     DASHBOARD_PERIODS,
     DEFAULT_AS_OF,
     Period,
+    in_periods,
     month_key,
     month_start,
-    periods_holding,
 )
 from dealmill.functions.stages import is_closed, is_won
 from dealmill.operators.joins import with_names
-from dealmill.operators.rows import first_n
+from dealmill.operators.rows import first_n, stack
 from dealmill.schema import STAR, TARGETS
 from dealmill.sources.scratch import materialize
 from dealmill.sources.store import Store
 from dealmill.sources.tables import Star, read_tables
 
-SELECTION = ["period", "segment_type", "segment"]
+Periods = Mapping[str, Period]
+
+SEGMENT = ["segment_type", "segment"]
+SELECTION = ["period", *SEGMENT]
 SEGMENT_COLUMNS = ["program", "industry"]
 FEED_LENGTH = 10
 
@@ -38,30 +43,21 @@ FEED_LENGTH = 10
 def refresh_dashboard(star: Star, targets: DataFrame, store: Store, year: int) -> DataFrame:
     """Replace all the dashboard's panels at once, and return the ``cards``.
 
-    The year's deals are joined to their dimensions once. Each panel aggregates them first and only
-    then copies the totals into the overlapping periods and segments.
+    The year's deals are joined to their dimensions once. Each panel reduces them first and only
+    then copies what is left into the overlapping periods and segments.
     """
     periods = {name: Period.of(year, name) for name in DASHBOARD_PERIODS}
-    deals = materialize(_deals_of_year(star, year), "dashboard-deals")
-    closing = deals.where(Period.of(year).holds("close_date"))
-    wins = closing.where(is_won())
-    revenue = F.sum("deal_value").alias("revenue")
-
-    placed_wins = wins.where(F.isnotnull("client_name")).withColumnRenamed("region", "market")
-    by_market = _per_selection(placed_wins, "close_date", periods, ["market"], [revenue])
-    by_program = (
-        _per_selection(wins.where(F.isnotnull("program")), "close_date", periods, [], [revenue])
-        .groupBy(*SELECTION, F.col("program").alias("program_name"))
-        .agg(F.sum("revenue").alias("revenue"))
-    )
-    by_stage = _per_selection(deals, "created_at", periods, ["stage"], [F.count("*").alias("count")])
+    closes, created = Period.of(year).holds("close_date"), Period.of(year).holds("created_at")
+    named = with_names(star._replace(deals=star.deals.where(closes | created)))
+    deals = materialize(named.drop("notes", "program_id", "rep_id"), "dashboard-deals")
+    closing = deals.where(closes)
     panels = {
         "cards": _cards(closing, periods),
-        "top_regions": leading_markets(by_market, within=SELECTION),
-        "program_mix": whole_percent_shares(by_program, SELECTION),
-        "funnel": funnel_steps(by_stage, SELECTION),
+        "top_regions": _top_regions(closing, periods),
+        "program_mix": _program_mix(closing, periods),
+        "funnel": _funnel(deals.where(created), periods),
         "latest_deals": _latest_deals(closing, periods),
-        "monthly_targets": revenue_vs_target(deals, targets, year),
+        "monthly_targets": revenue_vs_target(closing, targets, year),
         "client_movement": client_movement(star.clients, star.deals),
     }
     with store.commit(year=year) as draft:
@@ -70,79 +66,99 @@ def refresh_dashboard(star: Star, targets: DataFrame, store: Store, year: int) -
     return cards
 
 
-def _deals_of_year(star: Star, year: int) -> DataFrame:
-    whole_year = Period.of(year)
-    deals = star.deals.where(whole_year.holds("close_date") | whole_year.holds("created_at"))
-    return with_names(star._replace(deals=deals)).drop("notes", "program_id", "rep_id")
-
-
-def _in_selections(rows: DataFrame, day: str, periods: dict[str, Period]) -> DataFrame:
-    """A copy of each row for every period and segment that it belongs to."""
-    segments = F.create_map(
-        F.lit("all"), F.lit(ALL), F.lit("program"), "program", F.lit("industry"), "industry"
+def _cards(closing: DataFrame, periods: Periods) -> DataFrame:
+    monthly = _monthly_per_selection(closing.where(is_closed()), periods, [], outcomes())
+    bought = [F.bool_or(span.holds("close_date")).alias(name) for name, span in periods.items()]
+    buyers = (
+        _in_segments(purchases(closing))
+        .groupBy(*SEGMENT, "client_id")
+        .agg(*bought)
+        .groupBy(*SEGMENT)
+        .agg(*[F.count_if(name).alias(name) for name in periods])
+        .unpivot(SEGMENT, list(periods), "period", "buying_clients")
     )
+    by_month = [total(F.when(F.month("month_year") == n, F.col("revenue"))) for n in range(1, 13)]
+    first_month = value_for("period", {name: span.start.month for name, span in periods.items()})
+    months = value_for("period", {name: span.length for name, span in periods.items()})
+    avg_deal, win_rate = card_ratios()
     return (
-        rows.withColumn("period", F.explode(periods_holding(day, periods)))
-        .select("*", F.explode(segments).alias("segment_type", "segment"))
-        .where(F.isnotnull("segment"))
+        stack([monthly, buyers])
+        .groupBy(*SELECTION)
+        .agg(
+            *summed_outcomes(),
+            tally("buying_clients").alias("buying_clients"),
+            F.array(*by_month).alias("by_month"),
+        )
+        .where(F.col("won") + F.col("lost") > 0)
+        .select(
+            *SELECTION,
+            "revenue",
+            "buying_clients",
+            avg_deal,
+            win_rate,
+            millions("revenue").alias("revenue_label"),
+            thousands(avg_deal).alias("avg_deal_label"),
+            F.slice("by_month", first_month, months).alias("revenue_series"),
+        )
     )
 
 
-def _per_selection(
-    deals: DataFrame, day: str, periods: dict[str, Period], keys: list[str], measures: list[Column]
-) -> DataFrame:
-    """Monthly ``measures`` by ``keys``, copied into each selection and still to be summed there."""
-    monthly = deals.groupBy(month_start(day).alias("month_year"), *SEGMENT_COLUMNS, *keys)
-    return _in_selections(monthly.agg(*measures), "month_year", periods)
+def _revenue_trend(cards: DataFrame, periods: Periods) -> DataFrame:
+    start = value_for("period", {name: span.start for name, span in periods.items()})
+    month = month_key(F.add_months(start, "offset"))
+    points = cards.select(*SELECTION, F.posexplode("revenue_series").alias("offset", "revenue"))
+    return points.select(*SELECTION, month.alias("month"), "revenue")
 
 
-def _cards(closing: DataFrame, periods: dict[str, Period]) -> DataFrame:
-    calendar_year = F.array(
-        *[total(F.when(F.month("month_year") == month, F.col("revenue"))) for month in range(1, 13)]
-    )
-    totals = (
-        _per_selection(closing.where(is_closed()), "close_date", periods, [], outcomes())
-        .groupBy(*SELECTION)
-        .agg(*summed_outcomes(), calendar_year.alias("calendar_year"))
-    )
-    buyers = (
-        _in_selections(closing.where(is_won()), "close_date", periods)
-        .groupBy(*SELECTION)
-        .agg(F.count_distinct("client_id").alias("buying_clients"))
-    )
-    avg_deal, win_rate = card_ratios()
-    first_month = _of_period({name: span.start.month for name, span in periods.items()})
-    length = _of_period({name: span.length for name, span in periods.items()})
-    return totals.join(buyers, SELECTION, "left").select(
-        *SELECTION,
-        "revenue",
-        F.coalesce("buying_clients", F.lit(0)).alias("buying_clients"),
-        avg_deal,
-        win_rate,
-        millions("revenue").alias("revenue_label"),
-        thousands(avg_deal).alias("avg_deal_label"),
-        F.slice("calendar_year", first_month, length).alias("revenue_series"),
+def _top_regions(closing: DataFrame, periods: Periods) -> DataFrame:
+    wins = closing.where(is_won() & F.isnotnull("client_name"))
+    monthly = _monthly_per_selection(wins, periods, ["region"], [total().alias("revenue")])
+    return leading_markets(monthly.withColumnRenamed("region", "market"), within=SELECTION)
+
+
+def _program_mix(closing: DataFrame, periods: Periods) -> DataFrame:
+    wins = closing.where(is_won() & F.isnotnull("program"))
+    per_program = (
+        _monthly_per_selection(wins, periods, [], [F.sum("deal_value").alias("revenue")])
+        .groupBy(*SELECTION, F.col("program").alias("program_name"))
+        .agg(F.sum("revenue").alias("revenue"))
     )
+    return whole_percent_shares(per_program, SELECTION)
 
 
-def _revenue_trend(cards: DataFrame, periods: dict[str, Period]) -> DataFrame:
-    start = _of_period({name: span.start for name, span in periods.items()})
-    points = cards.select(*SELECTION, F.posexplode("revenue_series").alias("offset", "revenue"))
-    return points.select(*SELECTION, month_key(F.add_months(start, "offset")).alias("month"), "revenue")
+def _funnel(created: DataFrame, periods: Periods) -> DataFrame:
+    count = F.count("*").alias("count")
+    per_stage = _monthly_per_selection(created, periods, ["stage"], [count], day="created_at")
+    return funnel_steps(per_stage, SELECTION)
 
 
-def _latest_deals(closing: DataFrame, periods: dict[str, Period]) -> DataFrame:
+def _latest_deals(closing: DataFrame, periods: Periods) -> DataFrame:
     """A selection's latest deals are among the latest of the quarters and segments inside it."""
     complete = closing.where("all_known").withColumn("qtr", F.quarter("close_date"))
     contenders = first_n(complete, FEED_LENGTH, newest_first(), ["qtr", *SEGMENT_COLUMNS])
-    copies = _in_selections(contenders.drop("position"), "close_date", periods)
+    copies = _in_segments(in_periods(contenders.drop("position"), "close_date", periods))
     latest = first_n(copies, FEED_LENGTH, newest_first(), SELECTION)
     return latest.select(*SELECTION, "position", *feed_columns())
 
 
-def _of_period(values: dict[str, object]) -> Column:
-    """The value that belongs to the row's ``period``."""
-    return F.create_map(*[F.lit(item) for pair in values.items() for item in pair])[F.col("period")]
+def _monthly_per_selection(
+    deals: DataFrame,
+    periods: Periods,
+    keys: Sequence[str],
+    measures: Sequence[Column],
+    day: str = "close_date",
+) -> DataFrame:
+    """Monthly ``measures`` by ``keys``, copied into each selection and still to be summed there."""
+    monthly = deals.groupBy(month_start(day).alias("month_year"), *SEGMENT_COLUMNS, *keys)
+    return _in_segments(in_periods(monthly.agg(*measures), "month_year", periods))
+
+
+def _in_segments(rows: DataFrame) -> DataFrame:
+    """A copy of each row for the whole firm, for its program and for its industry."""
+    segments = F.create_map(
+        F.lit("all"), F.lit(ALL), F.lit("program"), "program", F.lit("industry"), "industry"
+    )
+    return rows.select("*", F.explode(segments).alias(*SEGMENT)).where(F.isnotnull("segment"))
 
 
 def run_dashboard_refresh(

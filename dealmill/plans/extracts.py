@@ -156,21 +156,18 @@ def revenue_report(star: Star, year: int) -> DataFrame:
     )
 
 
-def read_extract(lines: DataFrame, store: Store) -> DataFrame:
-    """Parse raw lines into a stored ``deal_extract`` and a ``quarantine``, and return both."""
-    parsed = parse_lines(lines)
-    with store.commit() as draft:
-        stored = draft.replace_all({EXTRACT.name: good_records(parsed), QUARANTINE: bad_lines(parsed)})
-    return stack(stored.values())
+def read_extract(lines: DataFrame, draft: Draft) -> DataFrame:
+    """Parse raw lines once into ``parsed_lines``, and copy the bad ones to the ``quarantine``."""
+    parsed = draft.replace("parsed_lines", parse_lines(lines))
+    draft.replace(QUARANTINE, bad_lines(parsed))
+    return parsed
 
 
 def csv_to_report(lines: DataFrame, store: Store, year: int) -> DataFrame:
     """From raw extract lines to a stored star and its ``revenue_report``, published as one."""
-    parsed = parse_lines(lines)
     with store.commit() as draft:
-        draft.replace(QUARANTINE, bad_lines(parsed))
-        star = normalize(final_records(good_records(parsed), "line_id"), draft)
-        return draft.replace("revenue_report", revenue_report(star, year))
+        records = final_records(good_records(read_extract(lines, draft)), "line_id")
+        return draft.replace("revenue_report", revenue_report(normalize(records, draft), year))
 
 
 def _without_deal_id(flat: DataFrame) -> DataFrame:
@@ -185,8 +182,8 @@ def run_deals_csv_export(spark: SparkSession, source: str, output: str | None =
 def run_deals_csv_read(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn raw extract lines into typed records, setting bad lines aside with a reason."""
     lines = read_table(spark, source, EXTRACT_LINES, verify=True)
-    parsed = read_extract(lines, Store.at(spark, output, "extract"))
-    return parsed.select("line_id", "problem", *EXTRACT.columns)
+    with Store.at(spark, output, "extract").commit() as draft:
+        return read_extract(lines, draft).select("line_id", "problem", *EXTRACT.columns)
 
 
 def run_csv_to_report(
@@ -214,9 +211,8 @@ def run_extract_upsert(spark: SparkSession, source: str, output: str | None = No
         draft.replace(QUARANTINE, _without_deal_id(flat))
         star = stored_star(store) if DEALS.name in store else Star(*opening)
         upsert(final_records(flat, "row_id"), star, draft)
-    actions = store.read(ACTIONS).select("deal_id", "action")
-    return (
-        flatten(stored_star(store))
-        .join(actions, "deal_id", "left")
-        .select("deal_id", F.coalesce("action", F.lit("kept")).alias("action"), *EXTRACT.columns[1:])
+    star = stored_star(store)
+    marked = star.deals.join(store.read(ACTIONS).select("deal_id", "action"), "deal_id", "left")
+    return with_names(star._replace(deals=marked), profile=star.deals).select(
+        "deal_id", F.coalesce("action", F.lit("kept")).alias("action"), *EXTRACT.columns[1:]
     )

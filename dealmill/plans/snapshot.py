@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dealmill.analytics.kpis import outcomes_by_month
 from dealmill.analytics.retention import client_events, departed, purchases
-from dealmill.functions.measures import OUTCOME_COLUMNS, outcomes
+from dealmill.functions.columns import any_of
+from dealmill.functions.measures import OUTCOME_COLUMNS
 from dealmill.functions.periods import month_start, week_start
 from dealmill.functions.ratios import ratio
-from dealmill.functions.stages import is_closed
 from dealmill.operators.changes import corrections
 from dealmill.operators.joins import lookup
 from dealmill.operators.rows import add_up, last_per_key, stack
@@ -25,7 +26,7 @@ ALREADY_APPLIED = 0
 
 def month_totals(deals: DataFrame, clients: DataFrame) -> DataFrame:
     """The additive ``MEASURES`` per ``month_year``."""
-    return add_up(stack([_outcomes_by_month(deals), client_events(clients, deals)]), ["month_year"])
+    return add_up(stack([outcomes_by_month(deals), client_events(clients, deals)]), ["month_year"])
 
 
 def as_monthly_kpis(totals: DataFrame) -> DataFrame:
@@ -95,21 +96,13 @@ def _newest(versions: DataFrame) -> DataFrame:
     return last_per_key(versions, ["month_year"], ["version"])
 
 
-def _outcomes_by_month(deals: DataFrame, *keys: str, weight: str | None = None) -> DataFrame:
-    return (
-        deals.where(is_closed() & F.isnotnull("close_date"))
-        .groupBy(month_start("close_date").alias("month_year"), *keys)
-        .agg(*outcomes(weight))
-    )
-
-
 def _effects(deals: DataFrame, clients: DataFrame, changes: DataFrame) -> DataFrame:
     """What each pending ``step`` adds to each month's measures."""
     signed = corrections(deals, changes, ["client_id", "stage", "close_date", "deal_value"])
     signed = materialize(signed, "corrections")
-    both = [_outcomes_by_month(signed, "step", weight="sign"), _churn_moves(deals, clients, signed)]
+    both = [outcomes_by_month(signed, "step", weight="sign"), _churn_moves(deals, clients, signed)]
     effects = add_up(stack(both).where(F.col("step") > ALREADY_APPLIED), ["month_year", "step"])
-    return effects.where(F.greatest(*[F.col(name) != 0 for name in MEASURES]))
+    return effects.where(any_of(F.col(name) != 0 for name in (*OUTCOME_COLUMNS, "churned")))
 
 
 def _churn_moves(deals: DataFrame, clients: DataFrame, signed: DataFrame) -> DataFrame:
@@ -123,34 +116,39 @@ def _churn_moves(deals: DataFrame, clients: DataFrame, signed: DataFrame) -> Dat
     )
     touched = materialize(touched.select("client_id", "created_at"), "touched-clients")
     opening = purchases(deals).withColumns({"step": F.lit(ALREADY_APPLIED), "sign": F.lit(1)})
-    wins = (
+    steps = Window.partitionBy("client_id", "month_year").orderBy("step")
+    balance = F.struct(
+        "month_year",
+        "step",
+        F.lead("step").over(steps).alias("until"),
+        F.sum("wins").over(steps).alias("wins"),
+    )
+    # The calendar bounds a client's list: one entry per month and week.
+    per_client = (
         stack([lookup(opening, touched, "client_id", "left_semi"), purchases(signed)])
         .groupBy("client_id", month, "step")
         .agg(F.sum("sign").alias("wins"))
+        .select("client_id", balance.alias("balance"))
+        .groupBy("client_id")
+        .agg(F.collect_list("balance").alias("balances"))
     )
-    # The calendar bounds a client's list: one entry per month and week.
-    per_client = wins.groupBy("client_id").agg(
-        F.collect_list(F.struct("month_year", "step", "wins")).alias("entries")
-    )
-    entries = F.col("entries")
 
-    def churn_month(step: Column) -> Column:
-        def has_win(candidate: Column) -> Column:
-            so_far = F.filter(entries, lambda e: (e.month_year == candidate) & (e.step <= step))
-            return F.aggregate(so_far.wins, F.lit(0).cast("bigint"), lambda a, b: a + b) > 0
+    def churn(step: Column, sign: int) -> Column:
+        def has_wins(entry: Column) -> Column:
+            is_current = (entry.step <= step) & (entry.until.isNull() | (entry.until > step))
+            return is_current & (entry.wins > 0)
 
-        last_win = F.array_max(F.filter(F.array_distinct(entries.month_year), has_win))
-        return F.coalesce(last_win, month_start("created_at"))
+        last_win = F.array_max(F.filter("balances", has_wins).month_year)
+        return F.struct(
+            F.coalesce(last_win, month_start("created_at")).alias("month_year"),
+            F.lit(sign).cast("bigint").alias("churned"),
+        )
 
-    step = F.col("step")
-    move = F.stack(F.lit(2), churn_month(step - 1), F.lit(-1), churn_month(step), F.lit(1))
     return (
         per_client.join(touched, "client_id")
-        .withColumn("step", F.explode(F.array_distinct(entries.step)))
-        .select("step", move.alias("month_year", "churned"))
+        .withColumn("step", F.explode(F.array_distinct("balances.step")))
+        .select("step", F.inline(F.array(churn(F.col("step") - 1, -1), churn(F.col("step"), 1))))
         .where(F.isnotnull("month_year"))
-        .withColumn("churned", F.col("churned").cast("bigint"))
-        .withColumn("new_clients", F.lit(0).cast("bigint"))
     )
 
 
@@ -160,7 +158,12 @@ def _after_each_step(stored: DataFrame, effects: DataFrame) -> DataFrame:
     running = [
         F.sum(name).over(so_far).cast(stored.schema[name].dataType).alias(name) for name in MEASURES
     ]
-    return stack([stored, effects]).select("month_year", *running, "step").where(F.isnotnull("step"))
+    return (
+        stack([stored, effects])
+        .fillna(0, MEASURES)
+        .select("month_year", *running, "step")
+        .where(F.isnotnull("step"))
+    )
 
 
 def run_monthly_snapshot(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealmill.functions.columns import any_of
 from dealmill.schema import EXTRACT
 
 HEADER = ",".join(EXTRACT.columns)
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(EXTRACT.columns) - 1}}}\z"
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DEAL_ID = r"\A[0-9]{1,18}\z"
 _AMOUNT = r"\A-?[0-9]{1,10}(?:\.[0-9]{1,2})?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -27,30 +28,29 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``problem`` and the ten typed columns to rows that have a ``line_text``.
 
     Empty lines and headers are skipped. ``problem`` names the first thing wrong (``fields``,
-    ``deal_id``, ``deal_value`` or ``close_date``), and the ten columns are then null.
+    ``deal_id``, ``deal_value`` or ``close_date``). A bad line has nulls in the ten columns, and
+    only a bad line keeps its text.
     """
     line = F.col("line_text")
-    raw = {name: F.col(f"_raw.{name}") for name in EXTRACT.columns}
+    field = {name: _unquote(F.get("_fields", place)) for place, name in enumerate(EXTRACT.columns)}
+    deal_id, value, day = field["deal_id"], field["deal_value"], field["close_date"]
     problem = (
-        F.when(F.isnull("_fields"), "fields")
-        .when(raw["deal_id"].isNull() | ~raw["deal_id"].rlike(_DEAL_ID), "deal_id")
-        .when(~raw["deal_value"].rlike(_AMOUNT), "deal_value")
-        .when(~raw["close_date"].rlike(_DATE), "close_date")
-        .when(raw["close_date"].isNotNull() & raw["close_date"].try_cast("date").isNull(), "close_date")
+        F.when(~F.array_size("_fields").eqNullSafe(len(field)), "fields")
+        .when(deal_id.isNull() | ~deal_id.rlike(_DEAL_ID), "deal_id")
+        .when(~value.rlike(_AMOUNT), "deal_value")
+        .when(day.isNotNull() & (~day.rlike(_DATE) | day.try_cast("date").isNull()), "close_date")
     )
-    values = [_unquote(F.get("_fields", place)).alias(name) for place, name in enumerate(raw)]
     typed = {
-        column.name: F.when(F.isnull("problem"), raw[column.name].try_cast(column.dataType))
+        column.name: F.when(F.isnull("problem"), field[column.name].try_cast(column.dataType))
         for column in EXTRACT.schema
     }
-    # Exploding a one-item array keeps later filters from each splitting the line again.
+    # Exploding a one-item array has it computed once, where a pushed-down filter would repeat it.
     return (
         lines.where(~line.isin("", HEADER))
         .withColumn("_fields", F.explode(F.array(_split(line))))
-        .withColumn("_raw", F.struct(*values))
         .withColumn("problem", F.explode(F.array(problem)))
-        .withColumns(typed)
-        .drop("_fields", "_raw")
+        .withColumns({**typed, "line_text": F.when(F.isnotnull("problem"), line)})
+        .drop("_fields")
     )
 
 
@@ -84,26 +84,31 @@ def stream_extract_files(
     return reader.text(folder, recursiveFileLookup=True).select(*_line_columns())
 
 
+def parts_folder(file_name: str) -> Column:
+    """The partition column under which a large extract can land in several parts.
+
+    Its value is the name in hexadecimal, which survives any file system, after a fixed letter.
+    """
+    return F.concat(F.lit("x"), F.hex(file_name)).alias(PARTS_FOLDER)
+
+
 def _line_columns() -> list[Column]:
-    """A large extract may come in parts, in a folder named ``extract=<URL-encoded file name>``."""
-    folder = F.regexp_substr("_metadata.file_path", F.lit(rf"(?<=/{PARTS_FOLDER}=)[^/]+(?=/[^/]+\z)"))
-    # The path is a URI, and Spark escapes the folders that it writes: three layers of encoding.
-    name = F.url_decode(F.url_decode(F.url_decode(folder)))
-    name = F.when(name == "__HIVE_DEFAULT_PARTITION__", "").otherwise(name)
+    """``line_text`` and its ``file_name``: that of its ``parts_folder``, or else the file's own."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    prefix = f"{PARTS_FOLDER}=x"
+    whole_name = F.unhex(F.substr(folder, F.lit(len(prefix) + 1))).cast("string")
+    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return [
-        F.coalesce(name, _url_path_decode("_metadata.file_name")).alias("file_name"),
+        F.when(folder.startswith(prefix), whole_name).otherwise(own_name).alias("file_name"),
         F.col("value").alias("line_text"),
     ]
 
 
-def _url_path_decode(text: str) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
 def _split(line: Column) -> Column:
-    """The line's ten fields, still quoted; null if it doesn't consist of exactly ten."""
+    """The line's fields, still quoted; null if a quote or a line break is out of place."""
+    is_plain = ~any_of(line.contains(special) for special in '"\r\n')
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(line.rlike(_RECORD), fields)
+    return F.when(is_plain, F.split(line, ",")).when(line.rlike(_RECORD), fields)
 
 
 def _unquote(field: Column) -> Column:

@@ -17,7 +17,7 @@ from dealmill.operators.rows import add_up, stack
 from dealmill.schema import MOMENT, RATE
 from dealmill.sources.store import Draft, Store
 from dealmill.streaming.feeds import replay_changes
-from dealmill.streaming.job import LiveJob
+from dealmill.streaming.job import LiveJob, cached
 from dealmill.streaming.ledgers import post, with_distinct_change
 
 
@@ -45,8 +45,7 @@ class DailyActivity(LiveJob):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         is_change = F.col("sighted") == "change"
-        batch.persist()
-        try:
+        with cached(batch):
             late = batch.where(self.is_late).drop("sighted", "sighted_id", "change_date")
             draft.append("late_changes", late)
             counts = batch.groupBy("change_date", "op").agg(
@@ -56,8 +55,6 @@ class DailyActivity(LiveJob):
             )
             days = add_up(stack([self.stored("daily", counts), counts]), ["change_date", "op"])
             draft.replace("daily", days)
-        finally:
-            batch.unpersist()
 
     def result(self) -> DataFrame:
         return self.store.read("daily")

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from dealmill.functions.measures import total
 from dealmill.operators.rows import add_up, stack
 from dealmill.schema import EXTRACT
-from dealmill.session import concurrently
 from dealmill.sources.extracts import bad_lines, good_records, parse_lines
 from dealmill.sources.store import Draft, Store
 from dealmill.streaming.feeds import replay_extracts
-from dealmill.streaming.job import LiveJob
+from dealmill.streaming.job import LiveJob, cached
 
 
 class ExtractIngest(LiveJob):
@@ -25,13 +24,11 @@ class ExtractIngest(LiveJob):
         return parse_lines(stream)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        written = concurrently(
-            draft.spark,
-            [
-                lambda: draft.append(EXTRACT.name, good_records(batch)),
-                lambda: draft.append("quarantine", bad_lines(batch)),
-            ],
-        )
+        with cached(batch):
+            written = [
+                draft.append(EXTRACT.name, good_records(batch)),
+                draft.append("quarantine", bad_lines(batch)),
+            ]
         log = (
             stack(written)
             .groupBy("file_name")

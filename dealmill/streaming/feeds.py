@@ -5,12 +5,11 @@ from __future__ import annotations
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealmill.operators.skew import estimated_bytes
 from dealmill.schema import CHANGES, EXTRACT_LINES
 from dealmill.session import shuffle_partitions
-from dealmill.sources.extracts import PARTS_FOLDER, stream_extract_files
+from dealmill.sources.extracts import PARTS_FOLDER, parts_folder, stream_extract_files
 from dealmill.sources.store import Store
 from dealmill.sources.tables import read_table
 
@@ -47,7 +46,7 @@ def replay_extracts(source: str, store: Store, batches: int = REPLAY_BATCHES) ->
     spark, landing, name = store.spark, _landing(store), EXTRACT_LINES.name
     if name not in landing:
         lines = read_table(spark, source, EXTRACT_LINES, verify=True)
-        files = lines.select("line_text", F.url_encode("file_name").alias(PARTS_FOLDER))
+        files = lines.select("line_text", parts_folder("file_name"))
         with landing.commit() as draft:
             landed = draft.replace(name, files, "text", partition_by=[PARTS_FOLDER])
             draft.notes["files_per_batch"] = ceil(len(landed.inputFiles()) / batches)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,16 @@ from dealmill.sources.store import Draft, Store
 NO_BATCH = -1
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Compute a batch once although the block writes it several times."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 class LiveJob(ABC):
     """Stored tables that follow a stream.
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.analytics.cards import targets_by_month
-from dealmill.functions.measures import money, outcomes
-from dealmill.functions.periods import DEFAULT_AS_OF, Period, month_key, month_start
+from dealmill.analytics.kpis import outcomes_by_month
+from dealmill.functions.measures import money
+from dealmill.functions.periods import DEFAULT_AS_OF, Period, month_key
 from dealmill.functions.ratios import percent, win_rate
 from dealmill.functions.stages import is_closed
 from dealmill.operators.changes import VERSION_COLUMNS, corrections
@@ -41,7 +42,7 @@ class MonthlyKpis(LiveJob):
         return stream.select(*VERSION_COLUMNS, *self.COLUMNS)
 
     def open(self, draft: Draft) -> None:
-        counted = _dated_and_closed(self.deals).select("deal_id", *self.COLUMNS)
+        counted = self.deals.where(is_closed()).select("deal_id", *self.COLUMNS)
         concurrently(
             draft.spark,
             [
@@ -65,12 +66,7 @@ class MonthlyKpis(LiveJob):
         )
 
     def _book(self, signed: DataFrame, draft: Draft) -> None:
-        entries = (
-            _dated_and_closed(signed)
-            .groupBy(month_start("close_date").alias("month_year"), "client_id")
-            .agg(*outcomes("sign"))
-            .drop("valued")
-        )
+        entries = outcomes_by_month(signed, "client_id", weight="sign").drop("valued")
         posted = post(draft, "client_months", entries, self.LEDGER_KEYS)
         ledger = self.stored("client_months", posted)
         changes = with_distinct_change(posted, ledger, self.LEDGER_KEYS, "won", "buying_clients")
@@ -79,10 +75,6 @@ class MonthlyKpis(LiveJob):
         draft.replace("monthly", months.where(F.col("won") + F.col("lost") > 0))
 
 
-def _dated_and_closed(deals: DataFrame) -> DataFrame:
-    return deals.where(is_closed() & F.isnotnull("close_date"))
-
-
 class RegionFunnel(LiveJob):
     """Count and value per client region and current stage of the deals created in a year."""
 

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealmill.functions.columns import any_of
 from dealmill.operators.rows import add_up
 from dealmill.sources.store import Draft
 
@@ -31,7 +32,7 @@ def with_distinct_change(
     )
     before = F.coalesce("_before", F.lit(0))
     change = (before + F.col(count) > 0).cast("bigint") - (before > 0).cast("bigint")
-    is_member = ~F.array_contains(F.array(*map(F.isnull, keys)), True)
+    is_member = ~any_of(map(F.isnull, keys))
     return (
         posted.join(balances, list(keys), "left")
         .withColumn(name, F.when(is_member, change).otherwise(0))
@@ -41,4 +42,4 @@ def with_distinct_change(
 
 def _net(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     differs = [F.col(name) != 0 for name in entries.columns if name not in keys]
-    return add_up(entries, keys).where(F.array_contains(F.array(*differs), True))
+    return add_up(entries, keys).where(any_of(differs))
