@@ -57,7 +57,9 @@ def period_totals(
     return add_up(stack(parts), ["period"])
 
 
-def _count_per_period(rows: DataFrame, counts_in: Mapping[str, ColumnOrName], name: str) -> DataFrame:
+def _count_per_period(
+    rows: DataFrame, counts_in: Mapping[str, ColumnOrName], name: str
+) -> DataFrame:
     counts = [F.count_if(condition).alias(period) for period, condition in counts_in.items()]
     return rows.agg(*counts).unpivot([], list(counts_in), "period", name)
 

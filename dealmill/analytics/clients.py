@@ -17,7 +17,6 @@ from dealmill.operators.ordered import OrderedGroups, position, running_sum
 from dealmill.operators.rows import first_n
 from dealmill.schema import CLIENTS, DEALS, PROGRAMS, RATE
 from dealmill.session import shuffle_partitions
-from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import read_table, read_tables
 
 
@@ -39,9 +38,8 @@ def client_profile(clients: DataFrame, deals: DataFrame, programs: DataFrame) ->
             F.max(dated_win).alias("latest"),
         )
     )
-    contender = F.when(
-        (F.col("won") > 0) & F.isnotnull("program_name"), F.struct(-F.col("revenue"), "program_name")
-    )
+    has_win = (F.col("won") > 0) & F.isnotnull("program_name")
+    contender = F.when(has_win, F.struct(-F.col("revenue"), "program_name"))
     per_client = per_program.groupBy("client_id").agg(
         *summed_outcomes(),
         F.sum("open_deals").alias("open_deals"),

@@ -87,7 +87,7 @@ def _all_buyers() -> Column:
 
 
 def approx_deal_quantiles(deals: DataFrame, programs: DataFrame) -> DataFrame:
-    """Quantiles of won value per program name and year: real values within 0.1% of the true rank."""
+    """Quantiles of won value per program name and year: real values within 0.1% in rank."""
     valued_wins = deals.where(is_won() & F.isnotnull("deal_value"))
     cents = (F.col("deal_value") * 100).cast("bigint")
     estimates = F.percentile_approx(cents, list(QUANTILES.values()), QUANTILE_ACCURACY)

@@ -74,7 +74,9 @@ def extract_client_match(flat: DataFrame, clients: DataFrame) -> DataFrame:
             F.min("first_id").alias("first_id"),
         )
     )
-    meetings = _forms(_matchable(typed).select(*SPELLING).distinct()).join(offered, ["state", "form"])
+    # Spark's size estimate ignores that each name became many forms, and would broadcast them.
+    sought = _forms(_matchable(typed).select(*SPELLING).distinct())
+    meetings = sought.join(offered.hint("merge"), ["state", "form"])
 
     gap, client_gap = F.col("gap"), F.col("client_gap")
     is_equal = (gap == WHOLE) & (client_gap == WHOLE)

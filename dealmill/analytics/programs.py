@@ -38,7 +38,7 @@ def co_ownership(baskets: DataFrame) -> DataFrame:
 
 
 def program_cross_sell(deals: DataFrame, programs: DataFrame) -> DataFrame:
-    """For each ordered pair of program names, how many clients own both and the lift over chance."""
+    """For each ordered pair of program names, the clients who own both and the lift over chance."""
     wins = deals.where(is_won() & F.isnotnull("client_id"))
     baskets = (
         lookup(wins, programs.select("program_id", "program_name"), "program_id")

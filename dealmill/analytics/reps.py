@@ -91,7 +91,7 @@ def account_teams(deals: DataFrame, clients: DataFrame, reps: DataFrame) -> Data
     accounts = served.groupBy("client_id").agg(
         F.min("rep_id").alias("lead_rep"), total("revenue").alias("revenue")
     )
-    links = lookup(served.drop("revenue"), accounts.drop("revenue"), "client_id", spread_by="rep_id")
+    links = lookup(served, accounts.drop("revenue"), "client_id", spread_by="rep_id")
     led = accounts.groupBy(F.col("lead_rep").alias("rep_id")).agg(
         F.count("*").alias("clients"), total("revenue").alias("revenue")
     )

@@ -38,7 +38,9 @@ def client_events(clients: DataFrame, deals: DataFrame) -> DataFrame:
     churn_month = month_start(F.coalesce("last_win", "created_at"))
     arrivals = clients.groupBy(month_start("created_at").alias("month_year"))
     departures = (
-        departed(clients).join(last_wins, "client_id", "left").groupBy(churn_month.alias("month_year"))
+        departed(clients)
+        .join(last_wins, "client_id", "left")
+        .groupBy(churn_month.alias("month_year"))
     )
     events = [
         arrivals.agg(F.count("*").alias("new_clients")),
@@ -87,7 +89,11 @@ def cohort_trends(clients: DataFrame, deals: DataFrame) -> DataFrame:
 
 
 def revenue_bridge(deals: DataFrame, last_year: int) -> DataFrame:
-    """Split each year's change in revenue among new, returned, grown, shrunk, flat and lost clients."""
+    """Split each year's change in revenue by what its clients did.
+
+    A client is ``new`` in its first buying year, ``returned`` after a year off and ``lost`` in a
+    first year off. Otherwise it has ``grown``, ``shrunk`` or stayed ``flat``.
+    """
     bought = purchases(deals).where(F.col("close_date") < Period.of(last_year).end)
     yr, revenue, before = F.col("yr"), F.col("revenue"), F.col("before")
     client_years = Window.partitionBy("client_id").orderBy("yr")
@@ -133,8 +139,8 @@ def rolling_buyers(deals: DataFrame, days: int = 90) -> DataFrame:
     client_days = Window.partitionBy("client_id").orderBy("close_date")
 
     def unbridged(neighbour: Column) -> Column:
-        is_far = F.coalesce(F.abs(F.datediff(day, neighbour.over(client_days))) >= days, F.lit(True))
-        return (is_far & F.isnotnull("client_id")).cast("bigint")
+        gap = F.abs(F.datediff(day, neighbour.over(client_days)))
+        return ((gap.isNull() | (gap >= days)) & F.isnotnull("client_id")).cast("bigint")
 
     def event(on: Column, sign: int, buyers: str) -> Column:
         return F.struct(

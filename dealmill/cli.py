@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from dealmill.catalog import runnables
 from dealmill.plans.extracts import csv_to_report
 from dealmill.plans.warehouse import import_tables
-from dealmill.schema import CLIENTS, DEALS, TARGETS
+from dealmill.schema import CLIENTS, DEALS, TARGETS, Table
 from dealmill.session import build_session
 from dealmill.sources.database import Database
-from dealmill.sources.extracts import read_extract_files, stream_extract_files
+from dealmill.sources.extracts import read_extract_files
 from dealmill.sources.store import Store, publish
 from dealmill.sources.tables import read_tables
 from dealmill.streaming.activity import DailyActivity, LeadConversion, StageMoves
 from dealmill.streaming.deals import DealUpsert, StalledDeals
 from dealmill.streaming.extracts import ExtractIngest
-from dealmill.streaming.feeds import stream_changes
+from dealmill.streaming.feeds import stream_changes, stream_extracts
 from dealmill.streaming.kpis import MonthlyKpis, RegionFunnel
 
 CONVERTERS = {"int": int, "float": float, "date": date.fromisoformat}
@@ -52,13 +52,19 @@ def follow(
     spark: SparkSession,
     job: str,
     landing: str,
-    source: str,
     output: str,
     as_of: date,
+    source: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Run a stream_* job on a landing folder: every interval, or else until it is drained."""
     store = Store(spark, output)
+
+    def read(*tables: Table) -> list[DataFrame]:
+        if not source:
+            raise SystemExit(f"{job} starts from stored tables; name their folder with --source")
+        return read_tables(spark, source, *tables, verify=True)
+
     jobs = {
         "stream_csv_ingest": lambda: ExtractIngest(store),
         "stream_daily_activity": lambda: DailyActivity(store),
@@ -69,14 +75,10 @@ def follow(
         "stream_stage_moves": lambda: StageMoves(store),
         "stream_stalled_deals": lambda: StalledDeals(store),
     }
-
-    def read(*tables) -> list[DataFrame]:
-        return read_tables(spark, source, *tables, verify=True)
-
     if job not in jobs:
         raise SystemExit(f"unknown job {job!r}; choose from {', '.join(jobs)}")
     live = jobs[job]()
-    watch = stream_extract_files if isinstance(live, ExtractIngest) else stream_changes
+    watch = stream_extracts if isinstance(live, ExtractIngest) else stream_changes
     if interval:
         live.start(watch(spark, landing), interval).awaitTermination()
     return live.drain(watch(spark, landing))

@@ -96,11 +96,6 @@ def quarter_key(day: ColumnOrName) -> Column:
     return F.date_format(day, "yyyy-'Q'Q")
 
 
-def quarter_number(day: ColumnOrName) -> Column:
-    """A number that rises by one from each calendar quarter to the next."""
-    return F.year(day) * 4 + F.quarter(day) - 1
-
-
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Exact seconds between two zoneless timestamps, whatever the session's time zone."""
     return (as_column(end) - as_column(start)).cast("decimal(20,6)")

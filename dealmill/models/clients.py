@@ -22,6 +22,7 @@ from dealmill.sources.store import Store
 from dealmill.sources.tables import read_tables
 
 RISK_DECIMALS = 6
+SEGMENT_MEASURES = ("recency_days", "wins", "revenue")
 MIN_SPREAD = 1e-9
 
 
@@ -37,7 +38,7 @@ def lapse_recipe() -> Recipe:
 
 
 def buying_records(deals: DataFrame, clients: DataFrame, years: list[int]) -> DataFrame:
-    """For each ``yr`` and client who had bought before it: its record up to then, and if it ``lapsed``.
+    """For each ``yr`` and each client who had bought before it, the client's record up to then.
 
     Only ``lapsed``, no win in that year, depends on deals from the year itself or later.
     """
@@ -102,7 +103,7 @@ def client_segments(buyers: DataFrame, store: Store, k: int = 5, seed: int = 0)
     with the ``client_segments``, so that a new client can be placed later.
     """
     spark, buyers = store.spark, materialize(buyers, "buyers")
-    logs = {name: F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "wins", "revenue")}
+    logs = {name: F.log1p(F.greatest(name, F.lit(0))) for name in SEGMENT_MEASURES}
     moments = buyers.agg(
         *[F.struct(F.avg(value), F.stddev_pop(value)).alias(name) for name, value in logs.items()]
     ).first()

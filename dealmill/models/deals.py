@@ -55,7 +55,8 @@ def close_time_recipe() -> Recipe:
 def describe_deals(deals: DataFrame, clients: DataFrame, programs: DataFrame) -> DataFrame:
     """Deals with the attributes of their program and client that the recipes use."""
     firms = clients.select("client_id", "industry", F.col("created_at").alias("client_since"))
-    priced = lookup(deals.drop("notes"), programs.select("program_id", "base_price"), "program_id", "left")
+    prices = programs.select("program_id", "base_price")
+    priced = lookup(deals.drop("notes"), prices, "program_id", "left")
     return lookup(priced, firms, "client_id", "left", profile=deals)
 
 
@@ -88,7 +89,7 @@ def deal_value_estimate(described: DataFrame, store: Store, test_year: int) -> D
 
 
 def close_time_estimate(described: DataFrame, store: Store, test_year: int) -> DataFrame:
-    """Every deal's likely days from creation to a decision, learned from those before the test year."""
+    """Every deal's likely days to a decision, learned from those decided before the test year."""
     days = F.datediff("close_date", "created_at")
     actual = F.when(is_closed() & (days >= 0), days)
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))

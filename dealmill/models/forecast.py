@@ -1,20 +1,22 @@
-"""Revenue over time: forecasting a year ahead, and flagging weeks that break the pattern."""
+"""Forecasting a year of monthly revenue for every market, that is, client region and state.
+
+Most markets are too noisy to show a trend or a season of their own. The firm's total is projected
+instead, and shared out by each market's recent weight.
+"""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.analytics.kpis import wins_by
-from dealmill.functions.measures import money, outcomes, summed_outcomes, total
-from dealmill.functions.periods import DEFAULT_AS_OF, Period, month_key, month_start, week_start
-from dealmill.functions.stages import is_closed
+from dealmill.functions.measures import money, total
+from dealmill.functions.periods import DEFAULT_AS_OF, Period, month_key
 from dealmill.models.metrics import absolute_errors
-from dealmill.operators.joins import lookup
-from dealmill.schema import CLIENTS, DEALS, PROGRAMS
+from dealmill.schema import CLIENTS, DEALS
 from dealmill.sources.scratch import materialize
 from dealmill.sources.store import Store
 from dealmill.sources.tables import read_tables
@@ -22,11 +24,6 @@ from dealmill.sources.tables import read_tables
 HISTORY_MONTHS = 48
 SHARE_DECAY_PER_MONTH = 0.92
 
-TREND_WEEKS_EACH_WAY = 26
-SEASON_PRIOR_WEEKS = 8
-MIN_WEEKLY_DEALS = 3
-MAD_TO_SIGMA = 1.4826
-
 
 def project_year(history: np.ndarray) -> np.ndarray:
     """The next twelve values of a monthly series: a straight line, times each month's season.
@@ -44,44 +41,44 @@ def project_year(history: np.ndarray) -> np.ndarray:
     return np.maximum(line(np.arange(12)), 0) * season
 
 
-def revenue_forecast(deals: DataFrame, clients: DataFrame, year: int) -> DataFrame:
-    """Each market's monthly revenue for ``year``, forecast from earlier wins, beside what happened.
-
-    A market is a client region and state. Most are too noisy to show their own trend or season, so
-    the firm's total is projected and then shared out by each market's recent weight.
-    """
-    period, offset = Period.of(year), F.col("offset")
-    months_from_start = F.months_between(month_start("close_date"), F.lit(period.start)).cast("int")
-    monthly = materialize(
-        wins_by(deals.where(F.col("close_date") < period.end), "client_id", months_from_start.alias("offset"))
+def market_months(deals: DataFrame, clients: DataFrame, year: int) -> DataFrame:
+    """Won revenue per market and month up to the end of ``year``, whose January is ``offset`` 0."""
+    offset = (F.year("close_date") - year) * 12 + F.month("close_date") - 1
+    so_far = deals.where(F.col("close_date") < Period.of(year).end)
+    return (
+        wins_by(so_far, "client_id", offset.alias("offset"))
         .join(clients.select("client_id", "region", "state"), "client_id")
         .groupBy("region", "state", "offset")
-        .agg(total("revenue").alias("revenue")),
-        "market-months",
+        .agg(total("revenue").alias("revenue"))
     )
-    earned = F.greatest("revenue", F.lit(0)).cast("double")
-    is_learned_from = offset.between(-HISTORY_MONTHS, -1)
-    history = np.zeros(HISTORY_MONTHS)
-    for months_back, amount in monthly.where(is_learned_from).groupBy("offset").agg(F.sum(earned)).collect():
-        history[months_back] = round(amount, 2)
-    all_weight = history @ SHARE_DECAY_PER_MONTH ** np.arange(HISTORY_MONTHS, 0, -1)
-    per_weight = F.lit((project_year(history) / (all_weight or 1.0)).tolist())
-
-    weight = F.when(is_learned_from, earned * F.pow(SHARE_DECAY_PER_MONTH, -offset)).otherwise(0.0)
-    two_years = F.when(offset >= -12, F.struct("offset", "revenue"))
+
+
+def revenue_forecast(deals: DataFrame, clients: DataFrame, year: int) -> DataFrame:
+    """Twelve rows per market with a win before ``year``: the forecast beside what happened."""
+    monthly = materialize(market_months(deals, clients, year), "market-months")
+    offset, earned = F.col("offset"), F.greatest("revenue", F.lit(0))
+    is_history = offset.between(-HISTORY_MONTHS, -1)
+
+    firm_totals = dict(monthly.where(is_history).groupBy("offset").agg(F.sum(earned)).collect())
+    history = np.array([float(firm_totals.get(month, 0)) for month in range(-HISTORY_MONTHS, 0)])
+    firm_weight = history @ SHARE_DECAY_PER_MONTH ** np.arange(HISTORY_MONTHS, 0, -1)
+    per_weight = F.lit((project_year(history) / (firm_weight or 1.0)).tolist())
+
+    weight = F.when(is_history, earned * F.pow(SHARE_DECAY_PER_MONTH, -offset)).otherwise(0.0)
+    last_two_years = F.when(offset >= -12, F.struct("offset", "revenue"))
     return (
         monthly.groupBy("region", "state")
         .agg(
             F.min("offset").alias("first_offset"),
             F.round(F.sum(weight), 2).alias("weight"),
-            F.map_from_entries(F.collect_list(two_years)).alias("revenue"),
+            F.map_from_entries(F.collect_list(last_two_years)).alias("revenue"),
         )
         .where(F.col("first_offset") < 0)
         .select("*", F.posexplode(per_weight).alias("offset", "per_weight"))
         .select(
             "region",
             "state",
-            month_key(F.add_months(F.lit(period.start), offset)).alias("month"),
+            month_key(F.add_months(F.lit(date(year, 1, 1)), offset)).alias("month"),
             money(F.col("revenue")[offset]).alias("actual"),
             money(F.col("revenue")[offset - 12]).alias("last_year"),
             (F.col("weight") * F.col("per_weight")).alias("forecast"),
@@ -89,126 +86,12 @@ def revenue_forecast(deals: DataFrame, clients: DataFrame, year: int) -> DataFra
     )
 
 
-def weekly_series(deals: DataFrame, clients: DataFrame, programs: DataFrame, as_of: date) -> DataFrame:
-    """Revenue, wins and closed deals of each region and program for each week completed by ``as_of``.
-
-    Every week from a series' first has a row, so a week in which nothing closed can stand out.
-    """
-    end = as_of + timedelta(days=1)
-    end -= timedelta(days=end.weekday())
-    closed = deals.where(is_closed() & (F.col("close_date") < end))
-
-    def weekly(name: str, dimension: DataFrame, key: str, attribute: str) -> DataFrame:
-        return (
-            closed.groupBy(key, week_start("close_date").alias("week"))
-            .agg(*outcomes())
-            .join(dimension.select(key, F.col(attribute).alias("segment")), key)
-            .groupBy(F.lit(name).alias("dimension"), "segment", "week")
-            .agg(*summed_outcomes())
-        )
-
-    both = weekly("region", clients, "client_id", "region").unionByName(
-        weekly("program", programs, "program_id", "program_name")
-    )
-    following = F.lead("week").over(Window.partitionBy("dimension", "segment").orderBy("week"))
-    has_deals = (F.col("week_start") == F.col("week")).cast("int")
-    return (
-        both.withColumn("until", F.coalesce(following, F.lit(end)) - 7)
-        .withColumn("week_start", F.explode(F.sequence("week", "until", F.lit(timedelta(weeks=1)))))
-        .select(
-            *["dimension", "segment", "week_start"],
-            (F.col("revenue").cast("double") * has_deals).alias("revenue"),
-            (F.col("won") * has_deals).alias("won"),
-            ((F.col("won") + F.col("lost")) * has_deals).alias("closed"),
-        )
-    )
-
-
-def revenue_anomalies(series: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """The weeks of ``weekly_series`` whose revenue or win rate is ``threshold`` deviations off.
-
-    What is expected is the trend over the surrounding year, adjusted for the calendar month.
-    Revenue is compared on a square-root scale, where its noise doesn't grow with the business, in
-    units of the series' median deviation. The win rate is compared with binomial chance. Weeks of
-    a series with too few deals to judge are never flagged.
-    """
-    keys = ["dimension", "segment"]
-    whole = Window.partitionBy(*keys)
-    around = whole.orderBy("week_start").rowsBetween(-TREND_WEEKS_EACH_WAY, TREND_WEEKS_EACH_WAY)
-    same_month = Window.partitionBy(*keys, F.month("week_start"))
-    day, closed, rate = F.unix_date("week_start"), F.col("closed"), F.col("expected_rate")
-
-    def seasonal(actual: str, trend: Column) -> Column:
-        weeks = F.count("*").over(same_month)
-        factor = F.try_divide(F.sum(actual).over(same_month), F.sum(trend).over(same_month))
-        return 1 + (F.coalesce(factor, F.lit(1.0)) - 1) * weeks / (weeks + SEASON_PRIOR_WEEKS)
-
-    def root(amount: str) -> Column:
-        return F.signum(amount) * F.sqrt(F.abs(amount))
-
-    line = F.regr_intercept("revenue", day).over(around) + F.regr_slope("revenue", day).over(around) * day
-    scored = (
-        series.withColumns(
-            {
-                "trend": F.greatest(line, F.lit(0.0)),
-                "trend_rate": (F.sum("won").over(around) + 1) / (F.sum(closed).over(around) + 2),
-                "usual_wins": F.avg("won").over(around),
-            }
-        )
-        .withColumns(
-            {
-                "expected": F.col("trend") * seasonal("revenue", F.col("trend")),
-                "expected_rate": F.least(
-                    F.col("trend_rate") * seasonal("won", F.col("trend_rate") * closed), F.lit(0.99)
-                ),
-            }
-        )
-        .withColumn("gap", root("revenue") - root("expected"))
-        .withColumn("gap", F.when(F.col("usual_wins") >= MIN_WEEKLY_DEALS, F.col("gap")))
-        .withColumn("noise", F.median(F.abs("gap")).over(whole) * MAD_TO_SIGMA)
-    )
-
-    def finding(metric: str, actual: Column, expected: Column, deviations: Column) -> Column:
-        figures = {"actual": actual, "expected": expected, "z_score": deviations}
-        rounded = [F.round(value, 2).alias(name) for name, value in figures.items()]
-        return F.struct(F.lit(metric).alias("metric"), *rounded)
-
-    by_chance = F.when(closed >= MIN_WEEKLY_DEALS, F.sqrt(closed * rate * (1 - rate)))
-    findings = F.array(
-        finding(
-            "revenue",
-            F.col("revenue"),
-            F.col("expected"),
-            F.try_divide("gap", F.greatest("noise", root("expected") / 100)),
-        ),
-        finding(
-            "win_rate_pct",
-            F.try_divide(F.col("won") * 100, closed),
-            rate * 100,
-            F.try_divide(F.col("won") - closed * rate, by_chance),
-        ),
-    )
-    return (
-        scored.select(*keys, "week_start", F.inline(findings))
-        .where(F.abs("z_score") >= threshold)
-        .withColumn("direction", F.when(F.col("z_score") > 0, "high").otherwise("low"))
-    )
-
-
 def run_revenue_forecast(
     spark: SparkSession, source: str, output: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Forecast the reporting year for every market, and record its error beside last year's."""
-    forecast = revenue_forecast(*read_tables(spark, source, DEALS, CLIENTS, verify=True), as_of.year)
+    deals, clients = read_tables(spark, source, DEALS, CLIENTS, verify=True)
     with Store.at(spark, output, "forecast").commit() as draft:
-        forecast = draft.replace("forecast", forecast)
+        forecast = draft.replace("forecast", revenue_forecast(deals, clients, as_of.year))
         draft.replace("quality", absolute_errors(forecast, "actual", "forecast", "last_year"))
     return forecast
-
-
-def run_revenue_anomalies(
-    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, threshold: float = 3.0
-) -> DataFrame:
-    """Weeks in which a region or program departs from its trend and season."""
-    series = weekly_series(*read_tables(spark, source, DEALS, CLIENTS, PROGRAMS), as_of)
-    return revenue_anomalies(series, threshold)

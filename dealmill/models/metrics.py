@@ -33,7 +33,9 @@ def ranking_quality(rows: DataFrame, outcome: str, probability: str) -> DataFram
     )
 
 
-def absolute_errors(rows: DataFrame, actual: str, predicted: str, baseline: ColumnOrName) -> DataFrame:
+def absolute_errors(
+    rows: DataFrame, actual: str, predicted: str, baseline: ColumnOrName
+) -> DataFrame:
     """The number of ``cases``, and the mean absolute error of the model and of a naive guess."""
     truth = F.col(actual).cast("double")
     return rows.withColumn("guess", as_column(baseline)).agg(

@@ -12,6 +12,7 @@ from dealmill.analytics.retention import purchases
 from dealmill.functions.periods import DEFAULT_AS_OF, Period
 from dealmill.operators.joins import lookup
 from dealmill.schema import CLIENTS, DEALS, PROGRAMS
+from dealmill.session import shuffle_partitions
 from dealmill.sources.scratch import materialize
 from dealmill.sources.store import Store
 from dealmill.sources.tables import read_tables
@@ -20,43 +21,18 @@ PRIOR_OWNERS = 10
 SCORE_DECIMALS = 9
 
 
-def program_affinity(baskets: DataFrame, programs: DataFrame) -> DataFrame:
-    """For each ``owned`` program and each ``program_id``, the ``chance`` that an owner has both.
-
-    A program with few owners is pulled towards general popularity. The table's size depends on the
-    catalogue alone.
-    """
-    together = co_ownership(baskets).withColumnsRenamed({"program_a": "owned", "program_b": "program_id"})
-    catalogue = programs.agg(F.collect_list("program_id")).scalar()
-    cells = programs.select(F.col("program_id").alias("owned"), catalogue.alias("catalogue")).select(
-        "owned", F.explode("catalogue").alias("program_id")
-    )
-    counts = (
-        cells.join(together, ["owned", "program_id"], "left")
-        .fillna(0)
-        .withColumn("all_owners", F.greatest(F.max("all_owners").over(Window.partitionBy()), F.lit(1)))
-        .withColumn("clients_a", F.max("clients_a").over(Window.partitionBy("owned")))
-        .withColumn("owners", F.max("clients_b").over(Window.partitionBy("program_id")))
-    )
-    popularity = F.col("owners") / F.col("all_owners")
-    chance = (F.col("clients_both") + PRIOR_OWNERS * popularity) / (F.col("clients_a") + PRIOR_OWNERS)
-    return counts.select("owned", "program_id", "owners", chance.alias("chance"))
-
-
-def next_program(
-    deals: DataFrame, clients: DataFrame, programs: DataFrame, store: Store, year: int, n: int = 3
+def purchase_histories(
+    deals: DataFrame, clients: DataFrame, programs: DataFrame, year: int
 ) -> DataFrame:
-    """The ``n`` best unowned programs for each client who bought before ``year``.
+    """Per client who bought before ``year``: what it bought in the ``past``, and ``later`` in it.
 
-    A program's score is its ``program_affinity`` averaged over the client's earlier purchases.
-    ``hit`` says whether the client did buy it in ``year``. The stored ``quality`` sets those hits
-    against offering everyone the most widely owned programs.
+    Both lists name a program at most once, so the catalogue bounds them.
     """
     period = Period.of(year)
     bought = purchases(deals).where(F.col("close_date") < period.end)
     is_past = F.col("close_date") < period.start
     past = F.when(F.col("times") > 0, F.struct(F.col("program_id").alias("owned"), "times"))
-    histories = materialize(
+    return (
         lookup(bought, programs.select("program_id"), "program_id", "left_semi")
         .groupBy("client_id", "program_id")
         .agg(F.count_if(is_past).alias("times"), F.bool_or(~is_past).alias("in_year"))
@@ -66,35 +42,86 @@ def next_program(
             F.collect_list(F.when(F.col("in_year"), F.col("program_id"))).alias("later"),
         )
         .where(F.size("past") > 0)
-        .join(clients, "client_id", "left_semi"),
-        "purchase-histories",
+        .join(clients, "client_id", "left_semi")
+    )
+
+
+def program_affinity(histories: DataFrame, programs: DataFrame) -> DataFrame:
+    """For each ``owned`` program and each ``program_id``, the ``chance`` that an owner has both.
+
+    A program with few owners is pulled towards general popularity. The table's size depends on the
+    catalogue alone.
+    """
+    together = co_ownership(histories.select(F.col("past.owned").alias("basket")))
+    catalogue = programs.agg(F.collect_list("program_id").alias("ids"))
+    cells = catalogue.withColumn("program_a", F.explode("ids")).select(
+        "program_a", F.explode("ids").alias("program_b")
+    )
+    margins = {
+        "all_owners": F.max("all_owners").over(Window.partitionBy()),
+        "clients_a": F.max("clients_a").over(Window.partitionBy("program_a")),
+        "clients_b": F.max("clients_b").over(Window.partitionBy("program_b")),
+    }
+    prior = PRIOR_OWNERS * F.try_divide("clients_b", "all_owners")
+    return (
+        cells.join(together, ["program_a", "program_b"], "left")
+        .fillna(0)
+        .withColumns(margins)
+        .select(
+            F.col("program_a").alias("owned"),
+            F.col("program_b").alias("program_id"),
+            F.col("clients_b").alias("owners"),
+            ((F.col("clients_both") + prior) / (F.col("clients_a") + PRIOR_OWNERS)).alias("chance"),
+        )
     )
-    baskets = histories.select(F.col("past.owned").alias("basket"))
-    affinity = materialize(program_affinity(baskets, programs), "affinity")
 
-    # One shuffle of one row per client serves the scoring and both rankings.
-    owned = histories.repartition("client_id").select("*", F.inline("past"))
+
+def ranked_offers(histories: DataFrame, affinity: DataFrame) -> DataFrame:
+    """Each client's unowned programs, with their ``position`` by score and rank ``by_owners``.
+
+    The score is the ``program_affinity`` averaged over the client's earlier purchases. One shuffle
+    of one row per client serves the scoring and both rankings.
+    """
+    spread = histories.repartition(shuffle_partitions(histories.sparkSession), "client_id")
     score = F.round(F.sum(F.col("times") * F.col("chance")) / F.sum("times"), SCORE_DECIMALS)
+    hit = F.bool_or(F.array_contains("later", F.col("program_id")))
     client = Window.partitionBy("client_id")
-    offers = (
-        lookup(owned, affinity, "owned", spread_by="client_id")
+    ranks = {
+        "position": F.row_number().over(client.orderBy(F.desc("score"), "program_id")),
+        "by_owners": F.row_number().over(client.orderBy(F.desc("owners"), "program_id")),
+    }
+    return (
+        lookup(spread.select("*", F.inline("past")), affinity, "owned", spread_by="client_id")
         .where(~F.array_contains("past.owned", F.col("program_id")))
         .groupBy("client_id", "program_id", "owners")
-        .agg(score.alias("score"), F.bool_or(F.array_contains("later", F.col("program_id"))).alias("hit"))
-        .withColumn("position", F.row_number().over(client.orderBy(F.desc("score"), "program_id")))
-        .withColumn("by_owners", F.row_number().over(client.orderBy(F.desc("owners"), "program_id")))
+        .agg(score.alias("score"), hit.alias("hit"))
+        .withColumns(ranks)
     )
+
+
+def next_program(
+    deals: DataFrame, clients: DataFrame, programs: DataFrame, store: Store, year: int, n: int = 3
+) -> DataFrame:
+    """The ``n`` best unowned programs for each client who bought before ``year``.
+
+    ``hit`` says whether the client did buy the program in ``year``. The stored ``quality`` sets
+    those hits against offering everyone the most widely owned programs.
+    """
+    histories = materialize(purchase_histories(deals, clients, programs, year), "histories")
     is_recommended, is_popular = F.col("position") <= n, F.col("by_owners") <= n
-    offers = materialize(offers.where(is_recommended | is_popular), "offers")
-    tables = {
-        "recommendations": offers.where(is_recommended).select(
-            "client_id", "position", "program_id", "score", "hit"
-        ),
-        "quality": offers.where("hit").agg(
-            F.count_if(is_recommended).alias("hits"), F.count_if(is_popular).alias("baseline_hits")
-        ),
-    }
     with store.commit() as draft:
+        affinity = draft.replace("affinity", program_affinity(histories, programs))
+        offers = ranked_offers(histories, affinity).where(is_recommended | is_popular)
+        offers = materialize(offers, "offers")
+        tables = {
+            "recommendations": offers.where(is_recommended).select(
+                "client_id", "position", "program_id", "score", "hit"
+            ),
+            "quality": offers.where("hit").agg(
+                F.count_if(is_recommended).alias("hits"),
+                F.count_if(is_popular).alias("baseline_hits"),
+            ),
+        }
         return draft.replace_all(tables)["recommendations"]
 
 

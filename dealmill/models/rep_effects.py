@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.stages import is_closed, is_won
 from dealmill.operators.joins import lookup
-from dealmill.sources.scratch import materialize
 from dealmill.schema import DEALS
+from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import read_table
 
 MAX_STEPS = 500
 
 
-def rep_adjusted_win_rate(deals: DataFrame, penalty: float = 20.0, tolerance: float = 1e-9) -> DataFrame:
+def rep_adjusted_win_rate(
+    deals: DataFrame, penalty: float = 20.0, tolerance: float = 1e-9
+) -> DataFrame:
     """Each rep's closed deals, raw win rate, and the overall win rate plus the rep's effect.
 
     ``penalty`` is the weight of the squared effects: a rep with that many deals earns about half of
@@ -64,7 +66,7 @@ def rep_adjusted_win_rate(deals: DataFrame, penalty: float = 20.0, tolerance: fl
 def _conjugate_gradients(reps: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
     """Move ``effect`` until ``residual`` vanishes, preconditioned by the system's ``diagonal``.
 
-    The next residual's size is predicted from this step's inner products, which saves a second pass.
+    The next residual's size is predicted from this step's inner products, saving a second pass.
     """
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     diagonal = F.col("diagonal")
@@ -83,9 +85,10 @@ def _conjugate_gradients(reps: DataFrame, links: DataFrame, tolerance: float) ->
             return state
         step = seen["size"] / seen["curvature"]
         next_size = seen["size"] - 2 * step * seen["overlap"] + step**2 * seen["image_size"]
+        momentum = max(next_size, 0) / seen["size"]
         state = state.withColumns(
             {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
-        ).withColumn("direction", residual / diagonal + max(next_size, 0) / seen["size"] * direction)
+        ).withColumn("direction", residual / diagonal + momentum * direction)
     raise ArithmeticError(f"the rep effects did not converge in {MAX_STEPS} steps")
 
 

@@ -51,7 +51,8 @@ def lookup(
         return join(facts, dimension, keys, how)
 
     is_hot = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys]).isin(hot)
-    salts = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)).otherwise(1)
+    partitions = shuffle_partitions(facts.sparkSession)
+    salts = F.when(is_hot, SALTS_PER_PARTITION * partitions).otherwise(1)
     dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join(dealt, copied, [*keys, "_salt"], how).drop("_salt")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import ColumnOrName
@@ -32,6 +32,10 @@ class Running:
     combine: Callable[[Column, Column], Column]
     include_current: bool
 
+    def over(self, window: WindowSpec) -> Column:
+        last = Window.currentRow if self.include_current else -1
+        return self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, last))
+
 
 def running_sum(value: ColumnOrName, include_current: bool = True) -> Running:
     """The sum so far; null until a value has been seen."""
@@ -96,12 +100,7 @@ class OrderedGroups:
         """Add running columns. Chained calls may build on each other and share one shuffle."""
         in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
         rows = self.sliced_rows.withColumns(
-            {
-                name: spec.aggregate(spec.value).over(
-                    in_slice.rowsBetween(Window.unboundedPreceding, 0 if spec.include_current else -1)
-                )
-                for name, spec in columns.items()
-            }
+            {name: spec.over(in_slice) for name, spec in columns.items()}
         )
         if self.has_slices:
             carried = {name: f"_carried_{name}" for name in columns}
@@ -117,10 +116,9 @@ class OrderedGroups:
         return replace(self, sliced_rows=rows)
 
     def _carry(self, columns: dict[str, Running]) -> DataFrame:
-        """For each slice that continues a group, the aggregates over that group's earlier slices."""
-        earlier = (
-            Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        )
+        """For each slice that continues a group, the aggregates over its earlier slices."""
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         return (
             self.sliced_rows.where(F.col(_SLICE) != _WHOLE)
             .groupBy(*self.keys, _SLICE)

@@ -24,7 +24,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> D
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in schema]).limit(0)
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(*nulls).limit(0)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -48,7 +48,10 @@ def flatten(star: Star) -> DataFrame:
 
 
 def final_records(records: DataFrame, order: str) -> DataFrame:
-    """The last record sent for each deal, with a standard stage and no details of an unnamed client."""
+    """The last record sent for each deal, with its stage in standard spelling.
+
+    A record without a client name has no client, so its other client columns are cleared.
+    """
     last = last_per_key(
         records.where(F.isnotnull("deal_id")).select(order, *EXTRACT.columns), ["deal_id"], [order]
     )
@@ -109,7 +112,8 @@ def _resolve(records: DataFrame, star: Star, draft: Draft) -> DataFrame:
     for table, names in IDENTITY.items():
         existing = star.by_table()[table]
         mentioned = records.select(*names).where(F.isnotnull(next(iter(names)))).distinct()
-        unknown = join_nulls_equal(mentioned, _ids_by_name(existing, table), list(names), "left_anti")
+        known = _ids_by_name(existing, table)
+        unknown = join_nulls_equal(mentioned, known, list(names), "left_anti")
         added = new_rows(
             unknown.withColumnsRenamed(names), table, list(names.values()), [existing, star.deals]
         )
@@ -200,7 +204,7 @@ def run_extract_normalize(spark: SparkSession, source: str, output: str | None =
     with Store.at(spark, output, "normalized").commit() as draft:
         draft.replace(QUARANTINE, _without_deal_id(flat))
         star = normalize(final_records(flat, "row_id"), draft, programs)
-    return with_names(star).select("deal_id", "client_id", "program_id", "rep_id", *EXTRACT.columns[1:])
+    return with_names(star).select(*[table.key for table in STAR], *EXTRACT.columns[1:])
 
 
 def run_extract_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

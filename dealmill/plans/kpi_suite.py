@@ -1,4 +1,4 @@
-"""Publishing the KPI set: as stored tables with control totals, and as views for SQL users."""
+"""Publishing the whole KPI set as stored tables with control totals."""
 
 from __future__ import annotations
 
@@ -10,32 +10,10 @@ from pyspark.sql import functions as F
 from dealmill.analytics import kpis
 from dealmill.functions.measures import total
 from dealmill.functions.periods import DEFAULT_AS_OF
-from dealmill.functions.stages import WON
 from dealmill.operators.rows import literal_rows, stack
-from dealmill.schema import CLIENTS, DEALS, PROGRAMS, TOTAL
+from dealmill.schema import TOTAL
 from dealmill.sources.store import Store
-from dealmill.sources.tables import Star, read_star, read_tables
-
-SUMMARY_VIEW = "vw_kpi_summary"
-
-# A view made from SQL text looks up ``deals`` on every read; one made from a DataFrame would not.
-SUMMARY_VIEW_SQL = f"""
-    WITH client_quarters AS (
-        SELECT trunc(close_date, 'quarter') AS first_day, client_id,
-               count(*) AS wins, count(deal_value) AS valued, sum(deal_value) AS revenue
-        FROM {DEALS.name}
-        WHERE stage = '{WON}'
-        GROUP BY ALL
-    )
-    SELECT year(first_day) AS yr,
-           quarter(first_day) AS qtr,
-           sum(wins) AS deals_won,
-           CAST(sum(revenue) AS DECIMAL(22, 2)) AS total_revenue,
-           CAST(try_divide(total_revenue, sum(valued)) AS DECIMAL(16, 6)) AS avg_deal_size,
-           count(client_id) AS unique_clients
-    FROM client_quarters
-    GROUP BY first_day
-"""
+from dealmill.sources.tables import Star, read_star
 
 
 def publish_kpi_suite(star: Star, store: Store, year: int) -> DataFrame:
@@ -73,27 +51,9 @@ def publish_kpi_suite(star: Star, store: Store, year: int) -> DataFrame:
         return draft.replace("manifest", manifest)
 
 
-def publish_views(deals: DataFrame, clients: DataFrame, programs: DataFrame) -> None:
-    """Expose the tables and ``vw_kpi_summary`` to the session's SQL users.
-
-    The summary is defined over the view ``deals`` and stores no rows.
-    """
-    deals.createOrReplaceTempView(DEALS.name)
-    programs.createOrReplaceTempView(PROGRAMS.name)
-    for name in (CLIENTS.name, "clients"):
-        clients.createOrReplaceTempView(name)
-    deals.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY VIEW {SUMMARY_VIEW} AS {SUMMARY_VIEW_SQL}")
-
-
 def run_kpi_suite_publish(
     spark: SparkSession, source: str, output: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Store the whole KPI set, and return a manifest with control totals."""
     star = read_star(spark, source, verify=True)
     return publish_kpi_suite(star, Store.at(spark, output, "kpis"), as_of.year)
-
-
-def run_kpi_summary_view(spark: SparkSession, source: str) -> DataFrame:
-    """Publish the views for BI tools, and read the quarterly summary through them."""
-    publish_views(*read_tables(spark, source, DEALS, CLIENTS, PROGRAMS))
-    return spark.sql(f"SELECT * FROM {SUMMARY_VIEW}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dealmill.analytics.kpis import outcomes_by_month
 from dealmill.analytics.retention import client_events, departed, purchases
-from dealmill.functions.columns import any_of
+from dealmill.functions.columns import any_of, value_for
 from dealmill.functions.measures import OUTCOME_COLUMNS
 from dealmill.functions.periods import month_start, week_start
 from dealmill.functions.ratios import ratio
@@ -30,7 +30,7 @@ def month_totals(deals: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def as_monthly_kpis(totals: DataFrame) -> DataFrame:
-    """``month_totals`` in the snapshot table's columns, without months in which nothing happened."""
+    """``month_totals`` in the snapshot's columns, without months in which nothing happened."""
     return totals.where(F.greatest("won", "lost", "new_clients", "churned") > 0).select(
         (F.year("month_year") * 100 + F.month("month_year")).cast("bigint").alias("kpi_id"),
         "month_year",
@@ -80,15 +80,17 @@ def refresh_snapshot(
     if not weeks:
         return current_snapshot(store)
 
-    week_number = F.array_position(F.lit([week.monday for week in weeks]), week_start("received_at"))
-    step = F.when(is_pending, week_number.cast("int")).otherwise(ALREADY_APPLIED)
-    effects = _effects(deals, clients, changes.withColumn("step", step))
-    rewritten = materialize(_after_each_step(_newest(store.read(MONTH_VERSIONS)), effects), "months")
-    for number, week in enumerate(weeks, start=1):
+    numbers = {week.monday: number for number, week in enumerate(weeks, start=1)}
+    step = F.when(is_pending, value_for(week_start("received_at"), numbers))
+    effects = _effects(deals, clients, changes.withColumn("step", step.otherwise(ALREADY_APPLIED)))
+    stored = _newest(store.read(MONTH_VERSIONS))
+    rewritten = materialize(_after_each_step(stored, effects), "rewritten-months")
+    for week in weeks:
         applied = sorted({*store.notes["weeks_applied"], str(week.monday)})
+        months = rewritten.where(F.col("step") == numbers[week.monday]).drop("step")
         with store.commit(weeks_applied=applied, received_through=week.last_arrival) as draft:
-            months = rewritten.where(F.col("step") == number).drop("step")
-            draft.append(MONTH_VERSIONS, months.withColumn("version", F.lit(draft.version)), _newest)
+            versions = months.withColumn("version", F.lit(draft.version))
+            draft.append(MONTH_VERSIONS, versions, fold=_newest)
     return current_snapshot(store)
 
 

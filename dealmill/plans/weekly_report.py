@@ -45,7 +45,7 @@ def bundle(spark: SparkSession, output: str, report_date: date) -> Store:
 def publish_report(
     star: Star, output: str, report_date: date | None = None, file_format: str = "parquet"
 ) -> Store:
-    """Publish the six datasets and their ``row_counts`` as the bundle of a date, by default today."""
+    """Publish six datasets and their ``row_counts`` as one date's bundle, by default today's."""
     report_date = report_date or date.today()
     deals, clients, programs, reps = star
     store = bundle(deals.sparkSession, output, report_date)
@@ -120,7 +120,9 @@ def monday_headlines(deals: DataFrame, changes: DataFrame, report_dates: list[da
     )
 
 
-def catch_up(deals: DataFrame, changes: DataFrame, output: str, first: date, last: date) -> DataFrame:
+def catch_up(
+    deals: DataFrame, changes: DataFrame, output: str, first: date, last: date
+) -> DataFrame:
     """Publish the headline of each Monday in the span that lacks one, and return them all."""
     spark = deals.sparkSession
     stores = {day: bundle(spark, output, day) for day in mondays(first, last)}
@@ -147,7 +149,8 @@ def run_weekly_report(
 ) -> DataFrame:
     """Publish the weekly report as one dated bundle, and read it back."""
     star = read_star(spark, source, verify=True)
-    return overview(publish_report(star, output or scratch_path(spark, "reports"), as_of, file_format))
+    output = output or scratch_path(spark, "reports")
+    return overview(publish_report(star, output, as_of, file_format))
 
 
 def run_weekly_report_catch_up(

@@ -64,24 +64,14 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 
 def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of CSV files, with a ``line_id`` that sorts by file name, then place in the file."""
+    """The lines of CSV files, with a ``line_id`` that sorts by file, then by place in it."""
     text = spark.read.text(path, recursiveFileLookup=True)
     place = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
-    return text.select(place.alias("line_id"), *_line_columns())
-
-
-def stream_extract_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The lines of CSV files as they land in a folder."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder, recursiveFileLookup=True).select(*_line_columns())
+    return text.select(place.alias("line_id"), *line_columns())
 
 
 def parts_folder(file_name: str) -> Column:
@@ -92,7 +82,7 @@ def parts_folder(file_name: str) -> Column:
     return F.concat(F.lit("x"), F.hex(file_name)).alias(PARTS_FOLDER)
 
 
-def _line_columns() -> list[Column]:
+def line_columns() -> list[Column]:
     """``line_text`` and its ``file_name``: that of its ``parts_folder``, or else the file's own."""
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     prefix = f"{PARTS_FOLDER}=x"

@@ -61,6 +61,10 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self._read(name, self.folders(name))
 
+    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
+        """The table, or no rows with the columns of ``like`` if it has not been written yet."""
+        return self.read(name) if name in self else like.limit(0)
+
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         entry = self.tables[name]
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))

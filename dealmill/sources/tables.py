@@ -1,6 +1,6 @@
 """Typed reads of a deal book.
 
-A source is a folder of ``<table>.parquet`` files or folders, or the output of a loading job.
+A source is a folder of ``<table>.parquet`` files or folders, the output of a loading job, or both.
 """
 
 from __future__ import annotations
@@ -48,6 +48,11 @@ def check_schema(found: StructType, table: Table) -> None:
         raise SchemaMismatch(f"{table.name}: {'; '.join(problems)}")
 
 
+def table_folders(spark: SparkSession, source: str, table: Table) -> list[str]:
+    store = Store(spark, source)
+    return store.folders(table.name) if table.name in store else [f"{source}/{table.name}.parquet"]
+
+
 def read_tables(
     spark: SparkSession, source: str, *tables: Table, verify: bool = False
 ) -> list[DataFrame]:
@@ -56,21 +61,18 @@ def read_tables(
     Parquet reads an absent column as nulls. Jobs that store or publish their result pass
     ``verify``, which looks at the files' own schema first and raises ``SchemaMismatch``.
     """
-    store = Store(spark, source)
 
-    def read(table: Table) -> DataFrame:
-        if store.version:
-            rows = store.read(table.name)
-        else:
-            reader = spark.read if verify else spark.read.schema(table.schema)
-            rows = reader.parquet(f"{store.root}/{table.name}.parquet")
-        if verify:
-            check_schema(rows.schema, table)
-        return rows.select(*table.columns) if verify or store.version else rows
+    def declared(table: Table) -> DataFrame:
+        return spark.read.schema(table.schema).parquet(*table_folders(spark, source, table))
+
+    def verified(table: Table) -> DataFrame:
+        rows = spark.read.parquet(*table_folders(spark, source, table))
+        check_schema(rows.schema, table)
+        return rows.select(*table.columns)
 
     if verify:
-        return concurrently(spark, [partial(read, table) for table in tables])
-    return [read(table) for table in tables]
+        return concurrently(spark, [partial(verified, table) for table in tables])
+    return [declared(table) for table in tables]
 
 
 def read_table(spark: SparkSession, source: str, table: Table, verify: bool = False) -> DataFrame:

@@ -13,12 +13,12 @@ from dealmill.functions.ratios import percent
 from dealmill.functions.stages import is_won
 from dealmill.operators.changes import EDIT_ORDER, INSERT, is_live
 from dealmill.operators.joins import lookup
-from dealmill.operators.rows import add_up, stack
+from dealmill.operators.rows import stack
 from dealmill.schema import MOMENT, RATE
 from dealmill.sources.store import Draft, Store
 from dealmill.streaming.feeds import replay_changes
 from dealmill.streaming.job import LiveJob, cached
-from dealmill.streaming.ledgers import post, with_distinct_change
+from dealmill.streaming.ledgers import post, update_totals
 
 
 class DailyActivity(LiveJob):
@@ -53,8 +53,7 @@ class DailyActivity(LiveJob):
                 F.count_if(self.is_late).alias("late"),
                 F.count_if(~is_change).alias("deals"),
             )
-            days = add_up(stack([self.stored("daily", counts), counts]), ["change_date", "op"])
-            draft.replace("daily", days)
+            update_totals(draft, "daily", counts, ["change_date", "op"])
 
     def result(self) -> DataFrame:
         return self.store.read("daily")
@@ -67,10 +66,11 @@ class StageMoves(LiveJob):
     out again from ``stage_changes``, and the difference is posted to the ledger ``deal_moves``.
     """
 
-    LEDGER_KEYS = ("deal_id", "from_stage", "to_stage")
+    PAIR = ("from_stage", "to_stage")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_live() & F.isnotnull("stage")).select("deal_id", *EDIT_ORDER, "stage")
+        staged = stream.where(is_live() & F.isnotnull("stage"))
+        return staged.select("deal_id", *EDIT_ORDER, "stage")
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         incoming = draft.append("stage_changes", batch, fold=lambda rows: rows.distinct())
@@ -81,15 +81,14 @@ class StageMoves(LiveJob):
         now = stage_moves(history).withColumns(
             {"seconds": F.col("seconds").cast("decimal(28,6)"), "moves": F.lit(1).cast("bigint")}
         )
-        ledger = self.stored("deal_moves", now)
+        ledger = self.store.read_or_empty("deal_moves", now)
         withdrawn = ledger.join(touched, "deal_id", "left_semi").withColumns(
             {"seconds": -F.col("seconds"), "moves": -F.col("moves")}
         )
-        posted = post(draft, "deal_moves", stack([now, withdrawn]), self.LEDGER_KEYS)
-        changes = with_distinct_change(posted, ledger, self.LEDGER_KEYS, "moves", "deals")
-        changes = changes.drop("deal_id")
-        totals = add_up(stack([self.stored("moves", changes), changes]), ["from_stage", "to_stage"])
-        draft.replace("moves", totals.where(F.col("moves") > 0))
+        difference = stack([now, withdrawn])
+        posted = post(draft, "deal_moves", difference, ["deal_id", *self.PAIR], count="moves")
+        changes = posted.drop("deal_id").withColumnRenamed("members", "deals")
+        update_totals(draft, "moves", changes, self.PAIR)
 
     def result(self) -> DataFrame:
         mean_hours = F.col("seconds").cast("double") / F.col("moves") / 3_600
@@ -125,14 +124,14 @@ class LeadConversion(LiveJob):
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         incoming = draft.append("milestones", _merge_milestones(batch), fold=_merge_milestones)
         touched = incoming.select("deal_id").distinct()
-        known = self.stored("milestones", incoming).join(touched, "deal_id", "left_semi")
+        earlier = self.store.read_or_empty("milestones", incoming)
+        known = earlier.join(touched, "deal_id", "left_semi")
         before_and_after = [
             known.withColumn("sign", F.explode(F.lit([-1, 1]))),
             incoming.withColumn("sign", F.lit(1)),
         ]
         changes = self._signed_counts(_merge_milestones(stack(before_and_after), "sign"))
-        weeks = add_up(stack([self.stored("weekly", changes), changes]), ["week_start", "program_id"])
-        draft.replace("weekly", weeks.where(F.col("started") > 0))
+        update_totals(draft, "weekly", changes, ["week_start", "program_id"])
 
     def result(self) -> DataFrame:
         weeks = self.store.read("weekly")
@@ -171,7 +170,9 @@ def run_stream_daily_activity(
     return DailyActivity(store).drain(replay_changes(source, store))
 
 
-def run_stream_stage_moves(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def run_stream_stage_moves(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Track moves between stages from the change stream."""
     store = Store.at(spark, output, "stage-moves")
     return StageMoves(store).drain(replay_changes(source, store))

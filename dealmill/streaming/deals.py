@@ -78,7 +78,8 @@ class StalledDeals(LiveJob):
         draft.notes["clock"] = incoming.agg(newest_edit.cast("string")).first()[0]
 
         overdue = self._is_overdue(draft)
-        just_overdue = self.stored(DEAL_VERSIONS, incoming).where(overdue & ~self._is_overdue(self.store))
+        earlier = self.store.read_or_empty(DEAL_VERSIONS, incoming)
+        just_overdue = earlier.where(overdue & ~self._is_overdue(self.store))
         to_review = stack([incoming, just_overdue]).select("deal_id")
         reviewed = latest_changes(draft.read(DEAL_VERSIONS).join(to_review, "deal_id", "left_semi"))
         verdicts = reviewed.withColumn("stalled", is_live() & is_open() & overdue)
@@ -112,7 +113,9 @@ def _last_verdicts(alerts: DataFrame) -> DataFrame:
     return last_per_key(alerts, ["deal_id"], [*EDIT_ORDER, "stalled"])
 
 
-def run_stream_deal_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def run_stream_deal_upsert(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Keep the deal table current from the change stream."""
     store = Store.at(spark, output, "live-deals")
     job = DealUpsert(store, read_table(spark, source, DEALS, verify=True))

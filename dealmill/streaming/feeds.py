@@ -5,11 +5,12 @@ from __future__ import annotations
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from dealmill.operators.skew import estimated_bytes
 from dealmill.schema import CHANGES, EXTRACT_LINES
 from dealmill.session import shuffle_partitions
-from dealmill.sources.extracts import PARTS_FOLDER, parts_folder, stream_extract_files
+from dealmill.sources.extracts import PARTS_FOLDER, line_columns, parts_folder
 from dealmill.sources.store import Store
 from dealmill.sources.tables import read_table
 
@@ -17,12 +18,19 @@ REPLAY_BATCHES = 3
 MIN_FILE_BYTES = 1 << 20
 
 
-def stream_changes(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_changes(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Deal changes, as Parquet files land in a folder."""
-    reader = spark.readStream.schema(CHANGES.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return _file_reader(spark, files_per_batch).schema(CHANGES.schema).parquet(folder)
+
+
+def stream_extracts(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The lines of CSV files as they land in a folder."""
+    text = _file_reader(spark, files_per_batch).text(folder, recursiveFileLookup=True)
+    return text.select(*line_columns())
 
 
 def replay_changes(source: str, store: Store, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -50,7 +58,13 @@ def replay_extracts(source: str, store: Store, batches: int = REPLAY_BATCHES) ->
         with landing.commit() as draft:
             landed = draft.replace(name, files, "text", partition_by=[PARTS_FOLDER])
             draft.notes["files_per_batch"] = ceil(len(landed.inputFiles()) / batches)
-    return stream_extract_files(spark, landing.folders(name)[0], landing.notes["files_per_batch"])
+    return stream_extracts(spark, landing.folders(name)[0], landing.notes["files_per_batch"])
+
+
+def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """By default Spark would skip a file whose timestamp is a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def _landing(store: Store) -> Store:

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dealmill.operators.rows import no_rows
+from dealmill.sources.files import Folder
 from dealmill.sources.store import Draft, Store
 
 NO_BATCH = -1
+CHECKPOINT = "_checkpoint"
 
 
 @contextmanager
@@ -53,14 +55,17 @@ class LiveJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the stream every ``interval``, such as "1 minute", or else until it is drained."""
+        spark, root = self.store.spark, self.store.root
         if "batch" not in self.store.notes:
             with self.store.commit(batch=NO_BATCH) as draft:
                 self.open(draft)
+        if self.store.notes["batch"] != NO_BATCH and not Folder(spark, root).has(CHECKPOINT):
+            raise RuntimeError(f"{root} has lost its checkpoint, so its batch ids mean nothing")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.foreachBatch(self.commit_batch)
-            .option("checkpointLocation", f"{self.store.root}/_checkpoint")
+            .option("checkpointLocation", f"{root}/{CHECKPOINT}")
             .trigger(**trigger)
             .start()
         )
@@ -80,7 +85,3 @@ class LiveJob(ABC):
             return
         with self.store.commit(batch=batch_id) as draft:
             self.apply(batch, draft)
-
-    def stored(self, name: str, like: DataFrame) -> DataFrame:
-        """A table as it was before this batch: without rows, in the shape of ``like``, at first."""
-        return self.store.read(name) if name in self.store else like.limit(0)

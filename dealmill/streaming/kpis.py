@@ -20,7 +20,7 @@ from dealmill.sources.tables import read_table, read_tables
 from dealmill.streaming.deals import DEAL_VERSIONS, OPENING_DEALS, upsert_versions
 from dealmill.streaming.feeds import replay_changes
 from dealmill.streaming.job import LiveJob
-from dealmill.streaming.ledgers import post, with_distinct_change
+from dealmill.streaming.ledgers import post, update_totals
 
 
 class MonthlyKpis(LiveJob):
@@ -31,7 +31,6 @@ class MonthlyKpis(LiveJob):
     """
 
     COLUMNS = ("client_id", "stage", "close_date", "deal_value")
-    LEDGER_KEYS = ("month_year", "client_id")
 
     def __init__(self, store: Store, deals: DataFrame, targets: DataFrame):
         super().__init__(store)
@@ -53,12 +52,13 @@ class MonthlyKpis(LiveJob):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         incoming = upsert_versions(batch, draft)
-        known = stack([self.store.read(OPENING_DEALS), self.stored(DEAL_VERSIONS, incoming)])
+        earlier = self.store.read_or_empty(DEAL_VERSIONS, incoming)
+        known = stack([self.store.read(OPENING_DEALS), earlier])
         self._book(corrections(known, incoming.withColumn("step", F.lit(1)), self.COLUMNS), draft)
 
     def result(self) -> DataFrame:
-        months = self.store.read("monthly").join(targets_by_month(self.targets), "month_year", "left")
-        return months.select(
+        months, targets = self.store.read("monthly"), targets_by_month(self.targets)
+        return months.join(targets, "month_year", "left").select(
             month_key("month_year").alias("month"),
             *["won", "lost", "revenue", "buying_clients"],
             win_rate().alias("win_rate_pct"),
@@ -67,12 +67,9 @@ class MonthlyKpis(LiveJob):
 
     def _book(self, signed: DataFrame, draft: Draft) -> None:
         entries = outcomes_by_month(signed, "client_id", weight="sign").drop("valued")
-        posted = post(draft, "client_months", entries, self.LEDGER_KEYS)
-        ledger = self.stored("client_months", posted)
-        changes = with_distinct_change(posted, ledger, self.LEDGER_KEYS, "won", "buying_clients")
-        changes = changes.drop("client_id")
-        months = add_up(stack([self.stored("monthly", changes), changes]), ["month_year"])
-        draft.replace("monthly", months.where(F.col("won") + F.col("lost") > 0))
+        posted = post(draft, "client_months", entries, ["month_year", "client_id"], count="won")
+        changes = posted.drop("client_id").withColumnRenamed("members", "buying_clients")
+        update_totals(draft, "monthly", changes, ["month_year"])
 
 
 class RegionFunnel(LiveJob):
@@ -90,7 +87,7 @@ class RegionFunnel(LiveJob):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         incoming = upsert_versions(batch, draft)
-        known = self.stored(DEAL_VERSIONS, incoming)
+        known = self.store.read_or_empty(DEAL_VERSIONS, incoming)
         signed = (
             corrections(known, incoming.withColumn("step", F.lit(1)), self.COLUMNS)
             .where(self.year.holds("created_at"))
@@ -103,8 +100,7 @@ class RegionFunnel(LiveJob):
         )
         per_client = add_up(signed, ["client_id", "stage"])
         changes = per_client.join(self.regions, "client_id", "left").drop("client_id")
-        funnel = add_up(stack([self.stored("funnel", changes), changes]), ["region", "stage"])
-        draft.replace("funnel", funnel.where(F.col("deal_count") > 0))
+        update_totals(draft, "funnel", changes, ["region", "stage"])
 
     def result(self) -> DataFrame:
         return self.store.read("funnel")

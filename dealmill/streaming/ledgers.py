@@ -1,4 +1,4 @@
-"""Keeping sums and exact distinct counts current from signed corrections."""
+"""Keeping sums and exact distinct counts current from signed entries."""
 
 from __future__ import annotations
 
@@ -9,35 +9,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import any_of
-from dealmill.operators.rows import add_up
+from dealmill.operators.rows import add_up, stack
 from dealmill.sources.store import Draft
 
 
-def post(draft: Draft, name: str, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Append signed entries, netted per key, to a ledger table, and return them as stored."""
-    net = partial(_net, keys=keys)
-    return draft.append(name, net(entries), fold=net)
+def update_totals(draft: Draft, name: str, entries: DataFrame, keys: Sequence[str]) -> None:
+    """Add signed entries to a small table of totals. A row that falls to all zeros is removed."""
+    draft.replace(name, _net(stack([draft.read_or_empty(name, entries), entries]), keys))
 
 
-def with_distinct_change(
-    posted: DataFrame, ledger: DataFrame, keys: Sequence[str], count: str, name: str
-) -> DataFrame:
-    """Add ``name``: +1 where an entry lifts its key's ``count`` above 0, -1 where it empties it.
+def post(draft: Draft, name: str, entries: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """Append signed entries, netted per key, to a large ledger, and return them with ``members``.
 
-    ``ledger`` holds the entries from before ``posted``. Summed over the members of a group, the
-    new column is the change in the group's number of distinct members. Null keys count for nothing.
+    ``members`` is +1 where an entry lifts its key's ``count`` above 0 and -1 where it empties it.
+    Summed over a group, it is the change in the group's number of distinct keys. A key with a null
+    in it is never a member.
     """
-    balances = (
-        ledger.join(posted, list(keys), "left_semi").groupBy(*keys).agg(F.sum(count).alias("_before"))
-    )
-    before = F.coalesce("_before", F.lit(0))
-    change = (before + F.col(count) > 0).cast("bigint") - (before > 0).cast("bigint")
-    is_member = ~any_of(map(F.isnull, keys))
-    return (
-        posted.join(balances, list(keys), "left")
-        .withColumn(name, F.when(is_member, change).otherwise(0))
-        .drop("_before")
-    )
+    net, keys = partial(_net, keys=keys), list(keys)
+    ledger = draft.read_or_empty(name, entries)
+    posted = draft.append(name, net(entries), fold=net)
+
+    balances = ledger.join(posted, keys, "left_semi").groupBy(*keys).agg(F.sum(count).alias("_had"))
+    had = F.coalesce("_had", F.lit(0))
+    change = (had + F.col(count) > 0).cast("bigint") - (had > 0).cast("bigint")
+    members = F.when(any_of(map(F.isnull, keys)), 0).otherwise(change)
+    return posted.join(balances, keys, "left").withColumn("members", members).drop("_had")
 
 
 def _net(entries: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,10 +14,12 @@ from dealmill.functions.stages import LOST, OPEN_STAGES, WON
 from dealmill.sources.extracts import HEADER
 
 BIG_ID = 2**40
+CLIENT_IDS = [0, -3, *range(1, 58), BIG_ID]
 NAMES = [
-    *["Acme", "ACME ", "Acne", "Acmee", "Acmeee", "cme", "A.c.m.e, Inc", "Acme Inc", "Ácme", "Amce"],
-    *["Борей", "Бореи", "𝒜cme", 'The "Q" Co', "back\\slash", "two\nlines", "cr\rlf\r\n", " pad "],
-    *["", "!!", "a", "b", "ab", "#1", "x" * 150, "x" * 151, "🌿" * 150, "y" * 64, "y" * 65],
+    *["Acme", "ACME ", "Acne", "Acmee", "Acmeee", "cme", "A.c.m.e, Inc", "Acme Inc", "Ácme"],
+    *["Amce", "Борей", "Бореи", "𝒜cme", 'The "Q" Co', "back\\slash", "two\nlines", "cr\rlf\r\n"],
+    *[" pad ", "", "!!", "a", "b", "ab", "#1", "x" * 150, "x" * 151, "🌿" * 150],
+    *["y" * 64, "y" * 65],
 ]
 STAGES = [
     *[WON] * 12,
@@ -25,15 +27,18 @@ STAGES = [
     *OPEN_STAGES * 2,
     *[None, "", "closed won", " Closed  Won ", "Closed\tWon", "LEAD", "On Hold", "s" * 31],
 ]
-VALUES = [None, "0.00", "0.01", "-250.50", "100.00", "100.00", "700.00", "1000.50", "1600.00", "98765.43"]
+VALUES = [None, *"0.00 0.01 -250.50 100.00 100.00 700.00 1000.50 1600.00 98765.43".split()]
 DAYS = [
-    *[None, None, "2015-01-01", "2021-06-15", "2022-12-31", "2023-01-01", "2023-12-31", "2024-01-01"],
-    *["2024-02-29", "2024-03-30", "2024-03-31", "2024-06-30", "2024-07-01", "2024-09-30"],
-    *["2024-10-01", "2024-12-31", "2025-01-01", "2025-02-10", "2025-12-31", "2026-01-01"],
+    *[None, None, "2015-01-01", "2021-06-15", "2022-12-31", "2023-01-01", "2023-12-31"],
+    *["2024-01-01", "2024-02-29", "2024-03-30", "2024-03-31", "2024-06-30", "2024-07-01"],
+    *["2024-09-30", "2024-10-01", "2024-12-31"],
+    *["2025-01-01", "2025-02-10", "2025-12-31", "2026-01-01"],
 ]
 REGIONS = [None, "", "East", "east", "East ", "West", "Île", "North", "Others", "r" * 51]
-PROGRAM_NAMES = ["Plumbline Audit", "Plumbline Audit", "Core", "core", "", 'A "B", C', "p" * 101, "Idle"]
+PROGRAM_NAMES = [*["Plumbline Audit"] * 2, "Core", "core", "", 'A "B", C', "p" * 101, "Idle"]
 REP_NAMES = [None, "", "Kim Vo", "Kim Vo", "kim vo", "Ola Ek", "n" * 101]
+FILE_NAMES = ["a.csv", "a.csv", "b +%20=é.csv", "_x/y.csv", ""]
+OMISSIONS = [[], ["country"], ["is_active", "country"], ["region", None]]
 BAD_FIELDS = {
     0: ["", "x1", "-1", " 1", "1" * 19, "١٢"],
     1: ['a"b', '"open', '"a"b', "one,more", "two\nlines"],
@@ -42,122 +47,137 @@ BAD_FIELDS = {
 }
 
 
-def awkward_tables(seed: int) -> dict[schema.Table, list[dict]]:
-    random = Random(seed)
-    pick = random.choice
-    client_ids = [0, -3, *range(1, 58), BIG_ID]
+class Draws(Random):
+    """Draws single rows, or parts of rows, as dicts."""
 
-    def day():
-        text = pick(DAYS)
+    def day(self):
+        text = self.choice(DAYS)
         return text and date.fromisoformat(text)
 
-    def amount():
-        text = pick(VALUES)
+    def amount(self):
+        text = self.choice(VALUES)
         return text and Decimal(text)
 
-    def firm():
+    def firm(self):
+        return {
+            "client_name": self.choice(NAMES),
+            "industry": self.choice([None, "", "Packaging", "Packaging", "packaging", "All"]),
+            "region": self.choice(REGIONS),
+            "state": self.choice([None, "", "NY", "NY", "NY", "CA"]),
+        }
+
+    def client(self):
         return {
-            "client_name": pick(NAMES),
-            "industry": pick([None, "", "Packaging", "Packaging", "packaging", "All"]),
-            "region": pick(REGIONS),
-            "state": pick([None, "", "NY", "NY", "NY", "CA"]),
+            **self.firm(),
+            "country": self.choice([None, "USA", "usa"]),
+            "created_at": self.day(),
+            "is_active": self.choice([None, True, False]),
         }
 
-    def account():
-        flags = {"country": pick([None, "USA", "usa"]), "is_active": pick([None, True, False])}
-        return {**firm(), **flags, "created_at": day()}
+    def signup(self):
+        nameless = {"client_name": None} if self.random() < 0.25 else {}
+        return {**self.client(), **nameless, "omitted": self.choice(OMISSIONS)}
+
+    def rep(self):
+        return {
+            "full_name": self.choice(REP_NAMES),
+            "region": self.choice(REGIONS[:4]),
+            "hire_date": self.day(),
+        }
+
+    def outcome(self):
+        return {"deal_value": self.amount(), "stage": self.choice(STAGES), "close_date": self.day()}
+
+    def deal(self):
+        regular = self.choice([*CLIENT_IDS[:12], None, BIG_ID + 1])
+        remark = "n" * 40_000 if self.random() < 0.02 else "ok"
+        return {
+            "client_id": self.choice([1, regular, self.choice(CLIENT_IDS)]),
+            "program_id": self.choice([None, 1, 1, 2, 3, 4, 5, 6, 7, 99]),
+            "rep_id": self.choice([None, 99, 1, 1, *range(1, 14)]),
+            "created_at": self.day(),
+            "notes": self.choice([None, "", ' "é"\t\n', remark]),
+            **self.outcome(),
+        }
 
-    def outcome():
-        return {"deal_value": amount(), "stage": pick(STAGES), "close_date": day()}
+    def change(self):
+        day = timedelta(days=self.choice([0, 1, 3, 30, 33, 49, 56, 63, 70]))
+        instant, none, one_day = timedelta(microseconds=1), timedelta(), timedelta(days=1)
+        later = self.choice([none, none, instant, timedelta(hours=5.5)])
+        made = datetime(2025, 1, 5, 2, 30) + day + later
+        delay = self.choice([none, one_day, one_day + instant, one_day * self.randrange(30)])
+        return {
+            "deal_id": self.choice([7, self.randrange(60), self.randrange(900, 950)]),
+            "op": self.choice(["insert", "update", "update", "update", "delete", "DELETE"]),
+            "changed_at": made,
+            "received_at": made + delay,
+            **self.deal(),
+        }
 
-    def deal():
+    def record(self, clients):
+        known = self.choice(clients)
         return {
-            "client_id": pick([1, pick(client_ids), pick([*client_ids[:12], None, BIG_ID + 1])]),
-            "program_id": pick([None, 1, 1, 2, 3, 4, 5, 6, 7, 99]),
-            "rep_id": pick([None, 99, 1, 1, *range(1, 14)]),
-            "created_at": day(),
-            "notes": pick([None, "", ' "é"\t\n', "n" * 40_000 if random.random() < 0.02 else "ok"]),
-            **outcome(),
+            **self.choice([known, known, self.firm(), {**self.firm(), "client_name": None}]),
+            "deal_id": self.choice([None, 7, 7, *self.sample(range(380, 440), 5)]),
+            "program": self.choice([None, "New", *PROGRAM_NAMES]),
+            "rep": self.choice(["Al Bo", *REP_NAMES]),
+            **self.outcome(),
         }
 
-    clients = [{"client_id": key, **account()} for key in client_ids]
-    deals = [{"deal_id": key, **deal()} for key in [*range(-2, 400), BIG_ID]]
-    deals += [{**pick(deals[:9]), "deal_id": key, "stage": pick(STAGES)} for key in range(500, 540)]
+    def line(self, clients):
+        record = self.record(clients)
+        fields = [self.csv_field(record[name]) for name in schema.EXTRACT.columns]
+        if self.random() < 0.3:
+            place = self.choice(list(BAD_FIELDS))
+            fields[place] = self.choice(BAD_FIELDS[place])
+        text = ",".join(fields)
+        text = self.choice([*[text] * 20, "", " ", HEADER, text[: len(text) // 2], text + "\n"])
+        return {"file_name": self.choice(FILE_NAMES), "line_text": text}
+
+    def csv_field(self, value):
+        text = "" if value is None else str(value)
+        is_quoted = set(text) & set(',"\r\n') or self.random() < 0.1
+        return '"' + text.replace('"', '""') + '"' if is_quoted else text
+
+
+def awkward_tables(seed: int) -> dict[schema.Table, list[dict]]:
+    draw = Draws(seed)
+    clients = [{"client_id": key, **draw.client()} for key in CLIENT_IDS]
+    reps = [{"rep_id": key, **draw.rep()} for key in range(1, 17)]
     programs = [
-        {"program_id": key, "program_name": name, "base_price": amount(), "category": pick([None, "c"])}
+        {"program_id": key, "program_name": name, "base_price": draw.amount()}
         for key, name in enumerate(PROGRAM_NAMES, start=1)
     ]
-    reps = [
-        {"rep_id": key, "full_name": pick(REP_NAMES), "region": pick(REGIONS[:4]), "hire_date": day()}
-        for key in range(1, 17)
+    deals = [{"deal_id": key, **draw.deal()} for key in [*range(-2, 400), BIG_ID]]
+    keyed_in_again = [
+        {**draw.choice(deals[:9]), "deal_id": key, "stage": draw.choice(STAGES)}
+        for key in range(500, 540)
     ]
     targets = [
-        {"month_year": date(year, month, first), "target_revenue": amount()}
+        {"month_year": date(year, month, day), "target_revenue": draw.amount()}
         for year in (2024, 2025)
-        for month, first in [(1, 1), (2, 1), (2, 15), (5, 1), (10, 1), (12, 1)]
-    ]
-
-    def change(key):
-        tick = pick([timedelta(), timedelta(), timedelta(microseconds=1), timedelta(hours=5.5)])
-        made = datetime(2025, 1, 5, 2, 30) + timedelta(pick([0, 1, 3, 30, 33, 49, 56, 63, 70])) + tick
-        delay = pick([timedelta(), timedelta(1), timedelta(1, 0, 1), timedelta(random.randrange(30))])
-        op = pick(["insert", "update", "update", "update", "delete", "DELETE"])
-        deal_id = pick([7, random.randrange(60), random.randrange(900, 950)])
-        times = {"changed_at": made, "received_at": made + delay}
-        return {"change_id": key, "deal_id": deal_id, "op": op, **times, **deal()}
-
-    changes = [change(key) for key in range(400)]
-    changes += random.choices(changes, k=30)
-
-    def record():
-        client = {name: value for name, value in pick(clients).items() if name in firm()}
-        client = pick([client, client, firm(), {**firm(), "client_name": None}])
-        names = {"program": pick([None, "New", *PROGRAM_NAMES]), "rep": pick(["Al Bo", *REP_NAMES])}
-        deal_id = pick([None, 7, 7, *random.sample(range(380, 440), 5)])
-        return {"deal_id": deal_id, **client, **names, **outcome()}
-
-    def as_record(known):
-        client = next((row for row in clients if row["client_id"] == known["client_id"]), {})
-        program = {row["program_id"]: row["program_name"] for row in programs}.get(known["program_id"])
-        rep = {row["rep_id"]: row["full_name"] for row in reps}.get(known["rep_id"])
-        return {**client, **known, "program": program, "rep": rep}
-
-    records = [record() for _ in range(120)] + [as_record(known) for known in deals[20:60]]
-    records += random.choices(records, k=20)
-
-    def line():
-        values = record()
-        fields = ["" if values[name] is None else str(values[name]) for name in schema.EXTRACT.columns]
-        fields = [
-            '"' + text.replace('"', '""') + '"' if set(text) & set(',"\r\n') or random.random() < 0.1 else text
-            for text in fields
-        ]
-        if random.random() < 0.3:
-            place = pick(list(BAD_FIELDS))
-            fields[place] = pick(BAD_FIELDS[place])
-        text = ",".join(fields)
-        return pick([*[text] * 20, "", " ", HEADER, text[: len(text) // 2], text + "\n"])
-
-    files = ["a.csv", "a.csv", "b +%20=é.csv", "_x/y.csv", ""]
-    signups = [
-        {
-            "signup_id": key,
-            **account(),
-            **pick([{}, {}, {}, {"client_name": None}]),
-            "omitted": pick([[], ["country"], ["is_active", "country"], ["region", None]]),
-        }
-        for key in range(60)
+        for month, day in [(1, 1), (2, 1), (2, 15), (5, 1), (10, 1), (12, 1)]
     ]
+    changes = [{"change_id": key, **draw.change()} for key in range(400)]
+    signups = [{"signup_id": key, **draw.signup()} for key in range(60)]
+
+    def as_record(deal):
+        client, program, rep = (
+            next((row for row in rows if row[key] == deal[key]), {})
+            for key, rows in {"client_id": clients, "program_id": programs, "rep_id": reps}.items()
+        )
+        return client | deal | {"program": program.get("program_name"), "rep": rep.get("full_name")}
+
+    records = [draw.record(clients) for _ in range(120)] + list(map(as_record, deals[20:60]))
+    records += draw.choices(records, k=20)
     return {
-        schema.DEALS: deals,
+        schema.DEALS: deals + keyed_in_again,
         schema.CLIENTS: clients,
         schema.PROGRAMS: programs,
         schema.REPS: reps,
         schema.TARGETS: targets,
-        schema.CHANGES: changes,
+        schema.CHANGES: changes + draw.choices(changes, k=30),
         schema.FLAT_DEALS: [{**row, "row_id": key} for key, row in enumerate(records)],
-        schema.EXTRACT_LINES: [
-            {"line_id": key, "file_name": pick(files), "line_text": line()} for key in range(400)
-        ],
+        schema.EXTRACT_LINES: [{"line_id": key, **draw.line(clients)} for key in range(400)],
         schema.SIGNUPS: signups + signups[:9],
     }

@@ -25,7 +25,7 @@ BOOK = (
 
 def table_frame(spark, table, rows):
     """A DataFrame of a declared table from dicts. Columns left out are null."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema)), table.schema)
+    return spark.createDataFrame(_arrow(table, rows), table.schema)
 
 
 def frame(spark, columns, rows):
@@ -45,7 +45,11 @@ def write_book(folder, tables):
 
 def write_rows(path, table, rows):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema)), path)
+    pq.write_table(_arrow(table, rows), path)
+
+
+def _arrow(table, rows):
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema))
 
 
 def read_rows(folder, table):

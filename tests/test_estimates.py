@@ -33,7 +33,9 @@ def test_small_sketches_are_exact(spark, book, request):
     expected = [(*period, len(ids), len(set(ids))) for period, ids in buyers.items()]
     assert_same_rows(estimates.run_approx_unique_clients(spark, book), expected)
 
-    quarters = sorted((name, set(ids)) for (grain, name), ids in buyers.items() if grain == "quarter")
+    quarters = sorted(
+        (name, set(ids)) for (grain, name), ids in buyers.items() if grain == "quarter"
+    )
     expected = [(a, b, len(x), len(x & y)) for (a, x), (b, y) in combinations(quarters, 2)]
     assert_same_rows(estimates.run_approx_client_retention(spark, book), expected)
 
@@ -41,7 +43,9 @@ def test_small_sketches_are_exact(spark, book, request):
 def test_full_sketches_are_close_bounded_and_ignore_repeats(spark):
     def wins(first, last, day):
         return spark.range(first, last).select(
-            F.col("id").alias("client_id"), F.lit(WON).alias("stage"), F.lit(day).cast("date").alias("close_date")
+            F.col("id").alias("client_id"),
+            F.lit(WON).alias("stage"),
+            F.lit(day).cast("date").alias("close_date"),
         )
 
     deals = wins(0, 300_000, "2024-01-05").union(wins(200_000, 600_000, "2024-04-05"))
@@ -52,7 +56,9 @@ def test_full_sketches_are_close_bounded_and_ignore_repeats(spark):
     retention = estimates.approx_client_retention(sketches).first()
     assert retention.retained == pytest.approx(100_000, abs=10_000)
 
-    repeated = estimates.monthly_buyer_sketches(deals.union(wins(0, 90_000, "2024-01-09")).repartition(3))
+    repeated = estimates.monthly_buyer_sketches(
+        deals.union(wins(0, 90_000, "2024-01-09")).repartition(3)
+    )
     assert_same_rows(estimates.approx_unique_clients(repeated).select(*counts.columns), counts)
 
 

@@ -63,7 +63,8 @@ def test_money_labels(spark):
     dollars = {"1234567.50": "$1,234,568", "2.50": "$2", "-1200": "$-1,200", "-0.40": "$0"}
     thousands = {"11450": "$11.5K", "-50": "$-0.1K"}
     millions = {"1250295000": "$1250.30M", "0": "$0.00M"}
-    for label, cases in {labels.dollars: dollars, labels.thousands: thousands, labels.millions: millions}.items():
+    styles = {labels.dollars: dollars, labels.thousands: thousands, labels.millions: millions}
+    for label, cases in styles.items():
         assert_maps(spark, "decimal(22,2)", label, {Decimal(x): text for x, text in cases.items()})
 
 
@@ -76,7 +77,9 @@ def test_date_labels_and_keys(spark):
 
 
 def test_name_core_keeps_letters_digits_and_accents(spark):
-    assert_maps(spark, "string", name_core, {'"Élan" & Co. 24 🌿': "élanco24", "БОР-1": "бор1", "!": ""})
+    assert_maps(
+        spark, "string", name_core, {'"Élan" & Co. 24 🌿': "élanco24", "БОР-1": "бор1", "!": ""}
+    )
 
 
 def test_periods():

@@ -1,4 +1,4 @@
-"""The models beat their baselines on the held-out year, see nothing of it, and cope with odd data."""
+"""The models beat their baselines on a year that they never saw, and cope with odd data."""
 
 from datetime import date, timedelta
 from decimal import Decimal
@@ -9,7 +9,7 @@ import pytest
 
 from dealmill.catalog import runnables
 from dealmill.functions.stages import LOST, WON
-from dealmill.models import clients, deals, forecast, recommend
+from dealmill.models import anomalies, clients, deals, forecast, recommend
 from dealmill.models.regression import Regression
 from dealmill.schema import CLIENTS, DEALS, PROGRAMS, STAR
 from dealmill.session import concurrently
@@ -39,7 +39,8 @@ def quality(spark, output):
 
 
 def test_win_probability_ranks_and_is_calibrated(spark, medium_book, tmp_path):
-    test = deals.run_win_probability(spark, medium_book, tmp_path).where("split = 'test'").toPandas()
+    scores = deals.run_win_probability(spark, medium_book, tmp_path)
+    test = scores.where("split = 'test'").toPandas()
     assert auc(test.won, test.probability) > 0.68
     assert test.probability.mean() == pytest.approx(test.won.mean(), abs=0.03)
     assert quality(spark, tmp_path).auc == pytest.approx(auc(test.won, test.probability), abs=1e-3)
@@ -52,7 +53,9 @@ def test_win_probability_ranks_and_is_calibrated(spark, medium_book, tmp_path):
         ("close_time_estimate", "actual_days", deals.close_time_recipe, 0.7),
     ],
 )
-def test_estimates_beat_the_median_and_reload(spark, medium_book, tmp_path, name, actual, recipe, limit):
+def test_estimates_beat_the_median_and_reload(
+    spark, medium_book, tmp_path, name, actual, recipe, limit
+):
     scores = runnables()[name](spark, medium_book, tmp_path).toPandas().astype({actual: float})
     test, train = scores[scores.split == "test"], scores[scores.split == "train"]
     error = (test[actual] - test[PREDICTIONS[name]]).abs().mean()
@@ -112,7 +115,8 @@ def test_recommendations_beat_popularity(spark, medium_book, tmp_path):
     ]
 
     found = recommend.run_next_program(spark, medium_book, tmp_path).collect()
-    assert len({(row.client_id, row.program_id) for row in found} - owned) == len(found) == len(baseline)
+    offered = {(row.client_id, row.program_id) for row in found}
+    assert len(offered - owned) == len(found) == len(baseline)
     assert all(row.hit == ((row.client_id, row.program_id, 2024) in bought) for row in found)
     assert tuple(quality(spark, tmp_path)) == (sum(row.hit for row in found), sum(baseline))
     assert sum(row.hit for row in found) > 1.5 * sum(baseline)
@@ -120,7 +124,9 @@ def test_recommendations_beat_popularity(spark, medium_book, tmp_path):
 
 def test_the_forecast_beats_repeating_last_year(spark, medium_book):
     found = forecast.run_revenue_forecast(spark, medium_book).collect()
-    markets = {row["client_id"]: (row["region"], row["state"]) for row in read_rows(medium_book, CLIENTS)}
+    markets = {
+        row["client_id"]: (row["region"], row["state"]) for row in read_rows(medium_book, CLIENTS)
+    }
     revenue = {}
     for deal in read_rows(medium_book, DEALS):
         if deal["stage"] == WON and deal["close_date"] and deal["client_id"] in markets:
@@ -144,27 +150,34 @@ def test_projection_continues_trend_and_season():
 def test_planted_anomalies_are_found_amid_trend_and_season(spark):
     random = np.random.default_rng(0)
     weeks = [date(2020, 1, 6) + timedelta(weeks=n) for n in range(260)]
+    usual = [(1_000 + 10 * n) * (1.1 if week.month == 12 else 1) for n, week in enumerate(weeks)]
     rows = [
-        ["region", None, week, (1_000 + 10 * n) * (1.1 if week.month == 12 else 1) * random.uniform(0.9, 1.1), 60, 100]
-        for n, week in enumerate(weeks)
+        ["region", None, week, revenue * random.uniform(0.9, 1.1), 60, 100]
+        for week, revenue in zip(weeks, usual)
     ]
     rows[80][3] *= 2
     rows[150][3] = 0.0
     rows[200][4] = 25
-    columns = "dimension string, segment string, week_start date, revenue double, won bigint, closed bigint"
-    found = forecast.revenue_anomalies(frame(spark, columns, rows))
+    columns = "dimension string, segment string, week_start date, revenue double"
+    columns += ", won bigint, closed bigint"
+    found = anomalies.revenue_anomalies(frame(spark, columns, rows))
     assert_same_rows(
         found.select("week_start", "metric", "direction"),
-        [(weeks[80], "revenue", "high"), (weeks[150], "revenue", "low"), (weeks[200], "win_rate_pct", "low")],
+        [
+            (weeks[80], "revenue", "high"),
+            (weeks[150], "revenue", "low"),
+            (weeks[200], "win_rate_pct", "low"),
+        ],
     )
 
 
 def test_weekly_series_fill_gaps_and_drop_the_unfinished_week(spark):
+    sale = {"program_id": 1, "deal_value": Decimal(7)}
     rows = [
-        {"deal_id": day, "program_id": 1, "stage": stage, "deal_value": Decimal(7), "close_date": date(2024, 1, day)}
+        {**sale, "deal_id": day, "stage": stage, "close_date": date(2024, 1, day)}
         for day, stage in [(2, WON), (7, LOST), (16, WON), (30, WON)]
     ]
-    series = forecast.weekly_series(
+    series = anomalies.weekly_series(
         table_frame(spark, DEALS, rows),
         table_frame(spark, CLIENTS, []),
         table_frame(spark, PROGRAMS, [{"program_id": 1, "program_name": "Core"}]),
@@ -211,7 +224,10 @@ def one_deal_book(tmp_path_factory):
     tables = {
         DEALS: [{**ids, **dates, "stage": WON, "deal_value": Decimal(1)}],
         CLIENTS: [{"client_id": 1, "client_name": "Only"}],
-        PROGRAMS: [{"program_id": 1, "program_name": "Core"}, {"program_id": 2, "program_name": "Plus"}],
+        PROGRAMS: [
+            {"program_id": 1, "program_name": "Core"},
+            {"program_id": 2, "program_name": "Plus"},
+        ],
     }
     return write_book(tmp_path_factory.mktemp("one-deal"), tables)
 

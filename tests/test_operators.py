@@ -69,7 +69,8 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     chain = [(n, n + 1) for n in range(400)]
     star = [(1_000, n) for n in range(1_001, 1_100)]
     pairs = [(-1, -2), (-2, -1), (2**40, -7), (5_000, 5_000)]
-    labels = dict(connected_components(frame(spark, "a bigint, b bigint", chain + star + pairs)).collect())
+    edges = frame(spark, "a bigint, b bigint", chain + star + pairs)
+    labels = dict(connected_components(edges).collect())
     assert sorted(Counter(labels.values()).values()) == [2, 2, 100, 401]
     assert all(labels[a] == labels[b] for a, b in chain + star + pairs if a != b)
 
@@ -77,7 +78,9 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
 def test_banded_quantiles_equal_sorting(either):
     random = Random(2)
     groups = {
-        size: sorted(Decimal(random.choice([0, random.randrange(-9_000, 9_000)])) / 100 for _ in range(size))
+        size: sorted(
+            Decimal(random.choice([0, random.randrange(-9_000, 9_000)])) / 100 for _ in range(size)
+        )
         for size in (1, 2, 3, 4, 10, 333)
     }
     rows = [(n, size, value) for size, values in groups.items() for n, value in enumerate(values)]

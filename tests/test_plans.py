@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from dealmill.analytics import breakdowns, filters, kpis, latest
 from dealmill.functions.stages import LOST, WON
 from dealmill.operators.changes import apply_changes
-from dealmill.plans import dashboard, extracts, kpi_suite, merge, snapshot, warehouse, weekly_report
-from dealmill.schema import CHANGES, CLIENTS, DEALS, FLAT_DEALS, MONTHLY_KPIS, PROGRAMS, SIGNUPS
+from dealmill.plans import dashboard, extracts, merge, snapshot, views, warehouse, weekly_report
+from dealmill.schema import CHANGES, CLIENTS, DEALS, FLAT_DEALS, MONTHLY_KPIS, SIGNUPS
 from dealmill.sources.store import Store
 from dealmill.sources.tables import read_star, read_tables
 from dealmill.sql_files import load_sql
 from tests.helpers import assert_same_rows, read_rows, run_sql, table_frame, tuples, write_book
 
 
-def test_the_warehouse_is_a_source_and_a_rerun_doubles_nothing(spark, awkward_book, tmp_path, stop_at_commit):
+def test_the_warehouse_is_a_source_and_a_rerun_doubles_nothing(
+    spark, awkward_book, tmp_path, stop_at_commit
+):
     with stop_at_commit():
         warehouse.run_warehouse_load(spark, awkward_book, tmp_path)
-    report = {row.table_name: row for row in warehouse.run_warehouse_load(spark, awkward_book, tmp_path).collect()}
+    loaded = warehouse.run_warehouse_load(spark, awkward_book, tmp_path)
+    report = {row.table_name: row for row in loaded.collect()}
     store = Store(spark, tmp_path)
     for name, rows in read_star(spark, tmp_path, verify=True).by_name().items():
         assert rows.count() == report[name].rows_read - report[name].rows_rejected
@@ -37,7 +40,9 @@ def test_signups_are_inserted_once_with_defaults(spark, awkward_book, tmp_path):
     rejected = 0
     for row in signups.values():
         omitted = row.pop("omitted")
-        row |= {name: value for name, value in CLIENTS.defaults.items() if name in omitted and row[name] is None}
+        for name, default in CLIENTS.defaults.items():
+            if name in omitted and row[name] is None:
+                row[name] = default
         too_long = any(len(row[name] or "") > limit for name, limit in CLIENTS.max_lengths.items())
         if too_long or row["client_name"] is None:
             rejected += 1
@@ -87,11 +92,14 @@ def test_upsert_keeps_ids_that_fit_and_is_idempotent(spark, tmp_path):
         ],
     }
     source, output = write_book(tmp_path / "in", tables), tmp_path / "out"
-    actions = dict(extracts.run_extract_upsert(spark, source, output).select("deal_id", "action").collect())
+    actions = dict(
+        extracts.run_extract_upsert(spark, source, output).select("deal_id", "action").collect()
+    )
     assert actions == {1: "updated", 2: "unchanged", 3: "inserted", 4: "inserted"}
     first = read_star(spark, output)
     one, two, three, four = sorted(first.deals.collect())
-    assert (one.client_id, one.stage, one.notes, one.created_at) == (2, "Lead", "kept", date(2024, 1, 1))
+    assert (one.client_id, one.stage) == (2, "Lead")
+    assert (one.notes, one.created_at) == ("kept", date(2024, 1, 1))
     assert (two.client_id, three.client_id) == (90_000, 1) and four.client_id > 90_000
 
     extracts.run_extract_upsert(spark, source, output)
@@ -106,26 +114,44 @@ def change(change_id, deal_id, day, op="update", arrived=None, **values):
 
 def test_merges_log_their_counts_and_ignore_stale_changes(spark, tmp_path, stop_at_commit):
     deals = table_frame(spark, DEALS, [{"deal_id": key, "stage": "Lead"} for key in (1, 2, 3)])
-    first = [change(1, 1, 5, stage=WON), change(2, 2, 5, "delete"), change(3, 4, 5), change(4, 9, 5, "delete")]
+    first = [
+        change(1, 1, 5, stage=WON),
+        change(2, 2, 5, "delete"),
+        change(3, 4, 5),
+        change(4, 9, 5, "delete"),
+    ]
     stale = [change(5, 1, 2, stage=LOST), change(6, 2, 2, stage=LOST)]
 
     def run(changes):
-        return merge.merge_changes(deals, table_frame(spark, CHANGES, changes), Store(spark, tmp_path))
+        return merge.merge_changes(
+            deals, table_frame(spark, CHANGES, changes), Store(spark, tmp_path)
+        )
 
     run(first)
     with stop_at_commit():
         run([change(7, 3, 9, "delete")])
-    assert_same_rows(run(first + stale).select("deal_id", "stage"), [(1, WON), (3, "Lead"), (4, None)])
+    assert_same_rows(
+        run(first + stale).select("deal_id", "stage"), [(1, WON), (3, "Lead"), (4, None)]
+    )
     assert_same_rows(Store(spark, tmp_path).read("merge_log"), [(1, 1, 1, 1), (2, 0, 0, 0)])
 
 
 def test_a_refresh_writes_only_the_affected_months(spark, tmp_path):
     def win(month):
-        return {"client_id": 1, "stage": WON, "deal_value": Decimal(5), "close_date": date(2024, month, 9)}
+        return {
+            "client_id": 1,
+            "stage": WON,
+            "deal_value": Decimal(5),
+            "close_date": date(2024, month, 9),
+        }
 
     deals = table_frame(spark, DEALS, [{"deal_id": month, **win(month)} for month in (2, 3, 4)])
-    clients = table_frame(spark, CLIENTS, [{"client_id": 1, "is_active": False, "created_at": date(2024, 1, 1)}])
-    changes = table_frame(spark, CHANGES, [change(1, 4, 3, "delete"), change(2, 4, 2, arrived=7, **win(6))])
+    clients = table_frame(
+        spark, CLIENTS, [{"client_id": 1, "is_active": False, "created_at": date(2024, 1, 1)}]
+    )
+    changes = table_frame(
+        spark, CHANGES, [change(1, 4, 3, "delete"), change(2, 4, 2, arrived=7, **win(6))]
+    )
     store = Store(spark, tmp_path)
     found = snapshot.refresh_snapshot(deals, clients, changes, store)
 
@@ -137,7 +163,9 @@ def test_a_refresh_writes_only_the_affected_months(spark, tmp_path):
     assert store.version == 3
 
 
-def test_a_refresh_resumes_after_a_stop_and_within_a_week(spark, awkward_book, tmp_path, stop_at_commit):
+def test_a_refresh_resumes_after_a_stop_and_within_a_week(
+    spark, awkward_book, tmp_path, stop_at_commit
+):
     deals, clients, changes = read_tables(spark, awkward_book, DEALS, CLIENTS, CHANGES)
     early = changes.where("received_at < timestamp_ntz'2025-02-05 00:00:00'")
     with stop_at_commit(4):
@@ -175,14 +203,19 @@ def test_catching_up_leaves_finished_weeks_alone(spark, awkward_book, tmp_path,
 
 def test_the_summary_view_follows_the_deals(spark, awkward_book):
     session = spark.newSession()
-    deals, clients, programs = read_tables(session, awkward_book, DEALS, CLIENTS, PROGRAMS)
-    kpi_suite.publish_views(deals, clients, programs)
-    assert session.sql("SELECT * FROM clients").count() == clients.count()
-    fewer = deals.where("rep_id = 1")
+    views.publish_session_views(session, awkward_book)
+    assert session.sql("SELECT * FROM clients").count() == len(read_rows(awkward_book, CLIENTS))
+    fewer = read_star(session, awkward_book).deals.where("rep_id = 1")
     fewer.createOrReplaceTempView("deals")
     assert_same_rows(session.table("vw_kpi_summary"), kpis.kpi_summary(fewer))
 
 
+def test_catalog_views_are_seen_by_other_sessions(spark, awkward_book):
+    views.run_kpi_summary_view(spark, awkward_book, database="sales_bi")
+    found = spark.newSession().sql("SELECT * FROM sales_bi.vw_kpi_summary")
+    assert_same_rows(found, kpis.kpi_summary(read_star(spark, awkward_book).deals))
+
+
 def test_dashboard_panels_equal_the_filtered_queries(spark, awkward_book, tmp_path):
     dashboard.run_dashboard_refresh(spark, awkward_book, tmp_path)
     store, star = Store(spark, tmp_path), read_star(spark, awkward_book)
@@ -191,7 +224,11 @@ def test_dashboard_panels_equal_the_filtered_queries(spark, awkward_book, tmp_pa
         for row in tuples(store.read(name)):
             panels[name, *row[:3]].append(row[3:])
 
-    selections = [("FY", "all", "All"), ("H2", "program", "Plumbline Audit"), ("Q3", "industry", "Packaging")]
+    selections = [
+        ("FY", "all", "All"),
+        ("H2", "program", "Plumbline Audit"),
+        ("Q3", "industry", "Packaging"),
+    ]
     for selection in selections:
         period, kind, segment = selection
         choice = {} if kind == "all" else {kind: segment}
@@ -206,6 +243,7 @@ def test_dashboard_panels_equal_the_filtered_queries(spark, awkward_book, tmp_pa
         }
         for name, rows in expected.items():
             assert_same_rows(panels[name, *selection], rows)
-        monthly = kpis.monthly_revenue(closing, 2024).where("total_revenue != 0").drop("deals_closed")
-        assert_same_rows([row for row in panels["revenue_trend", *selection] if row[1]], monthly)
+        monthly = kpis.monthly_revenue(closing, 2024).where("total_revenue != 0")
+        trend = [row for row in panels["revenue_trend", *selection] if row[1]]
+        assert_same_rows(trend, monthly.drop("deals_closed"))
     assert "monthly_targets" in store and "client_movement" in store

@@ -13,20 +13,32 @@ def plan_of(spark, book, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["monthly_revenue", "executive_summary", "kpi_cards", "revenue_vs_target", "filter_period"]
+    "name",
+    ["monthly_revenue", "executive_summary", "kpi_cards", "revenue_vs_target", "filter_period"],
 )
 def test_date_ranges_reach_the_scan(spark, small_book, name):
-    assert re.search(r"PushedFilters: .*LessThan\(close_date,2025-01-01\)", plan_of(spark, small_book, name))
+    assert re.search(
+        r"PushedFilters: .*LessThan\(close_date,2025-01-01\)", plan_of(spark, small_book, name)
+    )
 
 
-@pytest.mark.parametrize("name", ["top_regions", "recent_deals", "deal_feed", "regions_with_others"])
+@pytest.mark.parametrize(
+    "name", ["top_regions", "recent_deals", "deal_feed", "regions_with_others"]
+)
 def test_top_lists_are_not_fully_sorted(spark, small_book, name):
     assert "TakeOrderedAndProject" in plan_of(spark, small_book, name)
 
 
 @pytest.mark.parametrize(
     "name",
-    ["top_regions", "drill_down", "client_profile", "cohort_trends", "rolling_buyers", "period_deltas"],
+    [
+        "top_regions",
+        "drill_down",
+        "client_profile",
+        "cohort_trends",
+        "rolling_buyers",
+        "period_deltas",
+    ],
 )
 def test_nothing_is_force_broadcast_or_read_needlessly(strained, small_book, name):
     assert not re.search("Broadcast|Cartesian|Python|notes", plan_of(strained, small_book, name))

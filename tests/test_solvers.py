@@ -49,7 +49,13 @@ def test_win_chances_equal_a_very_long_walk(setup):
 def test_a_loop_with_no_way_out_never_wins(spark):
     stories = [["Lead", "Qualified", "Lead"], ["Proposal", "Lead"], ["Proposal", WON]]
     changes = [
-        {"change_id": n, "deal_id": deal, "op": "update", "changed_at": datetime(2025, 1, 1), "stage": stage}
+        {
+            "change_id": n,
+            "deal_id": deal,
+            "op": "update",
+            "changed_at": datetime(2025, 1, 1),
+            "stage": stage,
+        }
         for deal, story in enumerate(stories)
         for n, stage in enumerate(story, start=10 * deal)
     ]

@@ -56,7 +56,9 @@ def test_appended_parts_are_folded(spark, tmp_path, monkeypatch):
     store = Store(spark, tmp_path)
     for number in range(6):
         with store.commit() as draft:
-            draft.append("log", spark.range(number, number + 1), lambda log: log.agg(F.sum("id").alias("id")))
+            draft.append(
+                "log", spark.range(number, number + 1), lambda log: log.agg(F.sum("id").alias("id"))
+            )
     assert len(store.folders("log")) == 3
     assert sorted(tuples(store.read("log"))) == [(0,), (5,), (10,)]
 
@@ -126,7 +128,9 @@ def test_the_last_file_and_line_win_when_loading_csv_files(spark, tmp_path):
     store = Store(spark, tmp_path / "out")
     found = csv_to_report(read_extract_files(spark, str(tmp_path / "in")), store, 2024)
     assert tuples(found) == [("2024-05", "Core", "East", 3, 1, 1)]
-    assert tuples(store.read("quarantine").select("file_name", "problem")) == [("b +1%.csv", "deal_value")]
+    assert tuples(store.read("quarantine").select("file_name", "problem")) == [
+        ("b +1%.csv", "deal_value")
+    ]
 
 
 # These credentials are made up for the tests.

@@ -1,6 +1,6 @@
 """Live jobs give the batch answer whatever the arrival order, and survive being stopped."""
 
-from datetime import datetime
+from datetime import date, datetime
 from random import Random
 
 import pytest
@@ -8,13 +8,13 @@ import pytest
 from dealmill.cli import follow
 from dealmill.schema import CHANGES
 from dealmill.sources import store as store_module
-from dealmill.sources.extracts import HEADER, stream_extract_files
+from dealmill.sources.extracts import HEADER
 from dealmill.sources.store import Store
 from dealmill.sql_files import load_sql
 from dealmill.streaming.activity import DailyActivity, StageMoves
 from dealmill.streaming.deals import StalledDeals
 from dealmill.streaming.extracts import ExtractIngest
-from dealmill.streaming.feeds import stream_changes
+from dealmill.streaming.feeds import stream_changes, stream_extracts
 from tests.helpers import assert_same_rows, read_rows, run_sql, tuples, write_rows
 
 JOBS = [
@@ -37,7 +37,9 @@ def forget_last_batch(output):
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_shuffled_arrivals_with_restarts(spark, awkward_book, tmp_path, monkeypatch, stop_at_commit, job):
+def test_shuffled_arrivals_with_restarts(
+    spark, awkward_book, tmp_path, monkeypatch, stop_at_commit, job
+):
     monkeypatch.setattr(store_module, "MAX_PARTS", 3)
     changes = read_rows(awkward_book, CHANGES)
     Random(3).shuffle(changes)
@@ -47,7 +49,7 @@ def test_shuffled_arrivals_with_restarts(spark, awkward_book, tmp_path, monkeypa
         write_rows(landing / f"{number}.parquet", CHANGES, changes[number::4])
 
     def run():
-        return follow(spark, job, str(landing), awkward_book, str(output), datetime(2025, 3, 31))
+        return follow(spark, job, str(landing), str(output), date(2025, 3, 31), awkward_book)
 
     deliver(0)
     run()
@@ -79,7 +81,8 @@ def feed(spark, tmp_path):
             for change_id, deal_id, day, stage in edits
         ]
         write_rows(tmp_path / "landing" / f"{edits[0][0]}.parquet", CHANGES, rows)
-        return job(Store(spark, tmp_path / "out")).drain(stream_changes(spark, str(tmp_path / "landing")))
+        stream = stream_changes(spark, str(tmp_path / "landing"))
+        return job(Store(spark, tmp_path / "out")).drain(stream)
 
     return deliver
 
@@ -92,7 +95,9 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_an_edit(feed):
 
 def test_a_late_change_splits_a_stored_move(feed):
     assert tuples(feed(StageMoves, (1, 1, 1, "A"), (2, 1, 4, "C"))) == [("A", "C", 1, 1, 72.0)]
-    assert_same_rows(feed(StageMoves, (3, 1, 2, "B")), [("A", "B", 1, 1, 24.0), ("B", "C", 1, 1, 48.0)])
+    assert_same_rows(
+        feed(StageMoves, (3, 1, 2, "B")), [("A", "B", 1, 1, 24.0), ("B", "C", 1, 1, 48.0)]
+    )
 
 
 def test_a_late_change_is_set_aside_once(spark, tmp_path, feed):
@@ -103,12 +108,19 @@ def test_a_late_change_is_set_aside_once(spark, tmp_path, feed):
     assert_same_rows(late.select("change_id"), [(1,), (2,)])
 
 
+def test_tables_without_their_checkpoint_are_not_resumed(spark, tmp_path, feed):
+    with Store(spark, tmp_path / "out").commit(batch=4):
+        pass
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        feed(StageMoves, (1, 1, 1, "A"))
+
+
 def test_each_extract_line_is_ingested_once(spark, tmp_path, stop_at_commit):
     landing, output = tmp_path / "landing", tmp_path / "out"
     landing.mkdir()
 
     def run():
-        return ExtractIngest(Store(spark, output)).drain(stream_extract_files(spark, str(landing)))
+        return ExtractIngest(Store(spark, output)).drain(stream_extracts(spark, str(landing)))
 
     assert tuples(run()) == []
     (landing / "a.csv").write_text(f"{HEADER}\n1,,,,,,5,,,\n1,,,,,,5,,,\n\ncut short\n")

@@ -52,7 +52,9 @@ def star(spark):
 
 
 def shown(rows):
-    return [" ".join("-" if value is None else str(value) for value in row) for row in rows.collect()]
+    return [
+        " ".join("-" if value is None else str(value) for value in row) for row in rows.collect()
+    ]
 
 
 def test_monthly_revenue_covers_the_whole_calendar_year(star):
@@ -164,7 +166,8 @@ def test_null_references_are_not_orphans(star):
 
 def test_missing_and_repeated_keys_are_reported(spark, star):
     extra = table_frame(spark, PROGRAMS, [{"program_id": 1, "program_name": "x"}] * 2 + [{}])
-    assert sorted(shown(quality.validate_tables(star._replace(programs=star.programs.union(extra))))) == [
+    broken = star._replace(programs=star.programs.union(extra))
+    assert sorted(shown(quality.validate_tables(broken))) == [
         "deals 12 client_id orphan",
         "programs - program_id missing",
         "programs - program_name missing",
