@@ -6,122 +6,123 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealmill.functions.periods import seconds_between
-from dealmill.functions.stages import LOST, OPEN_STAGES, WON
-from dealmill.operators.changes import EDIT_ORDER, VERSION_COLUMNS, is_live
+from dealmill.functions.stages import is_open
+from dealmill.operators.changes import DELETE, EDIT_ORDER, VERSION_COLUMNS, is_live
 from dealmill.operators.ordered import OrderedGroups, previous_row, running_max, running_sum
-from dealmill.operators.rows import stack
-from dealmill.schema import CHANGES, DEALS
+from dealmill.operators.rows import add_up, stack
+from dealmill.schema import CHANGES, DEALS, MOMENT
 from dealmill.sources.store import publish
 from dealmill.sources.tables import read_table, read_tables
 
-DESTINATIONS = (*OPEN_STAGES, WON, LOST)
-
 
 def with_previous_version(versions: DataFrame, *columns: str) -> OrderedGroups:
     """Put each deal's distinct versions in edit order, with ``columns`` of the one ``before``."""
-    ordered = OrderedGroups.many(versions.distinct(), ["deal_id"], EDIT_ORDER, profile=versions)
+    edits = versions.where(F.isnotnull("change_id"))
+    ordered = OrderedGroups.many(versions.distinct(), ["deal_id"], EDIT_ORDER, profile=edits)
     return ordered.with_running(before=previous_row(*EDIT_ORDER, *columns))
 
 
-def deal_history(deals: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each deal's spells: the unbroken stretches that it spent in one stage.
+def ended_spells(versions: DataFrame) -> DataFrame:
+    """The unbroken stretches that deals spent in one stage, as far as a later version ended them.
 
-    A spell is valid from the change that began it (null for the opening row) to the change of
-    stage or the delete that ended it (null while it lasts), and shows its last value.
+    The ending version, a delete or a move to ``next_stage``, can see all there is to know about
+    the spell by looking back.
     """
-    opening = deals.select("deal_id", "stage", "deal_value")
-    edited = changes.select("deal_id").distinct()
-    versions = stack(
-        [
-            changes.select(*VERSION_COLUMNS, "stage", "deal_value"),
-            opening.join(edited, "deal_id", "left_semi"),
-        ]
-    )
     was_live = F.isnotnull("before") & is_live("before.op")
     goes_on = was_live & is_live() & F.col("stage").eqNullSafe(F.col("before.stage"))
     begins = is_live() & ~goes_on
-    numbered = with_previous_version(versions, "op", "stage").with_running(
-        begun=running_sum(begins.cast("int"))
+    values = [name for name in versions.columns if name not in VERSION_COLUMNS]
+    tracked = with_previous_version(versions, "op", *values).with_running(
+        spell_no=running_sum(begins.cast("int"), include_current=False),
+        valid_from=running_max(F.when(begins, F.col("changed_at")), include_current=False),
     )
-
-    # A version may belong to one spell and end the one before.
-    own_spell = F.when(is_live(), F.col("begun"))
-    ended_spell = F.when(was_live & ~goes_on, F.col("begun") - begins.cast("int"))
-    roles = F.stack(F.lit(2), F.lit(True), own_spell, F.lit(False), ended_spell)
-    belongs = F.col("belongs")
-    spells = (
-        numbered.rows.select("*", roles.alias("belongs", "spell_no"))
-        .where(F.isnotnull("spell_no"))
-        .groupBy("deal_id", F.col("spell_no").cast("int").alias("spell_no"))
-        .agg(
-            F.max(F.when(belongs & begins, F.col("changed_at"))).alias("valid_from"),
-            F.max(F.when(~belongs, F.col("changed_at"))).alias("valid_to"),
-            F.max(F.when(belongs, F.struct(*EDIT_ORDER, "stage", "deal_value"))).alias("last"),
-        )
-        .select("deal_id", "spell_no", "last.stage", "valid_from", "valid_to", "last.deal_value")
+    return tracked.rows.where(was_live & ~goes_on).select(
+        "deal_id",
+        F.col("spell_no").cast("int"),
+        "valid_from",
+        F.col("changed_at").alias("valid_to"),
+        F.col("stage").alias("next_stage"),
+        *[f"before.{name}" for name in values],
     )
+
+
+def deal_history(deals: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each deal's spells in a stage, numbered from 1, each with the deal's last value in it.
+
+    A spell is valid from the change that began it (null for the opening row) to the change of
+    stage or the delete that ended it (null while it lasts).
+    """
+    opening = deals.select("deal_id", "stage", "deal_value")
+    edited = changes.select("deal_id").distinct()
+    end_of_time = F.lit("99999-01-01").cast(MOMENT)
+    versions = [
+        opening.join(edited, "deal_id", "left_semi"),
+        changes.select(*VERSION_COLUMNS, "stage", "deal_value"),
+        edited.withColumns({"changed_at": end_of_time, "op": F.lit(DELETE)}),
+    ]
+    spells = ended_spells(stack(versions)).withColumn("valid_to", F.nullif("valid_to", end_of_time))
     unedited = opening.join(edited, "deal_id", "left_anti").withColumn("spell_no", F.lit(1))
-    return stack([spells, unedited])
+    return stack([spells, unedited]).select(
+        "deal_id", "spell_no", "stage", "valid_from", "valid_to", "deal_value"
+    )
 
 
-def stage_moves(versions: DataFrame) -> DataFrame:
+def stage_moves(changes: DataFrame) -> DataFrame:
     """From changes that set a stage: each move, with the ``seconds`` spent in the stage it left."""
-    enters = ~F.col("stage").eqNullSafe(F.col("before.stage"))
-    timed = with_previous_version(versions.select("deal_id", *EDIT_ORDER, "stage"), "stage")
-    timed = timed.with_running(
-        entered_at=running_max(F.when(enters, F.col("changed_at")), include_current=False)
-    )
-    return timed.rows.where(enters & F.isnotnull("before")).select(
+    return ended_spells(changes.select(*VERSION_COLUMNS, "stage")).select(
         "deal_id",
-        F.col("before.stage").alias("from_stage"),
-        F.col("stage").alias("to_stage"),
-        seconds_between("entered_at", "changed_at").alias("seconds"),
+        F.col("stage").alias("from_stage"),
+        F.col("next_stage").alias("to_stage"),
+        seconds_between("valid_from", "valid_to").alias("seconds"),
     )
 
 
-def stage_win_chances(changes: DataFrame) -> DataFrame:
-    """Per program and open stage, the chance that a deal is eventually won.
+def funnel_history(history: DataFrame) -> DataFrame:
+    """From ``deal_history``: deals that entered and left each stage per day, and those then in it.
 
-    The observed moves form a Markov chain. Open stages are eliminated one by one, each time
-    passing what flows into the stage on to where its own moves lead. That solves the chain exactly,
-    loops included, on five short rows per program.
+    A stage has a row for each day on which a deal entered or left it.
     """
-    staged = changes.where(is_live() & F.col("stage").isin(*DESTINATIONS))
-    versions = staged.select("deal_id", *EDIT_ORDER, "stage", "program_id")
-    origin = F.col("before.stage")
-    counts = [F.count_if(F.col("destination") == name).cast("double") for name in DESTINATIONS]
-    chain = (
-        with_previous_version(versions, "stage", "program_id")
-        .rows.where(origin.isin(*OPEN_STAGES) & (origin != F.col("stage")))
-        .select("before.program_id", origin, F.col("stage").alias("destination"))
-        .groupBy("program_id", "stage")
-        .agg(F.count("*").alias("moves"), F.array(*counts).alias("flows"))
-    )
-    for stage in OPEN_STAGES:
-        onward = F.max(F.when(F.col("stage") == stage, _without(F.col("flows"), stage)))
-        chain = chain.withColumn("onward", onward.over(Window.partitionBy("program_id")))
-        chain = chain.withColumn("flows", _bypass(F.col("flows"), stage, F.col("onward")))
-    chance = F.col("flows")[DESTINATIONS.index(WON)] / _sum(F.col("flows"))
-    return chain.select("program_id", "stage", "moves", chance.alias("win_chance"))
-
-
-def _bypass(flows: Column, stage: str, onward: Column) -> Column:
-    """Share the flow into ``stage`` out like ``onward``. A stage with no way out never wins."""
-    dead_end = F.lit([float(name == LOST) for name in DESTINATIONS])
-    shares = F.when(_sum(onward) > 0, F.transform(onward, lambda flow: flow / _sum(onward)))
-    inflow = flows[DESTINATIONS.index(stage)]
-    return F.zip_with(
-        _without(flows, stage), shares.otherwise(dead_end), lambda own, share: own + inflow * share
-    )
 
+    def event(moment: str, entered: int) -> Column:
+        return F.struct(
+            F.col(moment).cast("date").alias("day"),
+            F.lit(entered).cast("bigint").alias("entered"),
+            F.lit(1 - entered).cast("bigint").alias("exited"),
+        )
+
+    events = F.array(event("valid_from", 1), F.when(F.isnotnull("valid_to"), event("valid_to", 0)))
+    calendar = Window.partitionBy("stage").orderBy(F.asc_nulls_first("day"))
+    return (
+        add_up(history.select("stage", F.inline(events)), ["day", "stage"])
+        .withColumn("deals", F.sum(F.col("entered") - F.col("exited")).over(calendar))
+        .where(F.isnotnull("day"))
+    )
 
-def _without(flows: Column, stage: str) -> Column:
-    place = DESTINATIONS.index(stage)
-    return F.transform(flows, lambda flow, index: F.when(index == place, 0.0).otherwise(flow))
 
+def close_date_slippage(changes: DataFrame) -> DataFrame:
+    """Per rep, how often and how far edits moved the planned close date of a deal that stayed open.
 
-def _sum(flows: Column) -> Column:
-    return F.aggregate(flows, F.lit(0.0), lambda so_far, flow: so_far + flow)
+    Plans that keep slipping make ``open_deal_outlook`` too hopeful. An edit counts for the rep that
+    it names.
+    """
+    versions = changes.select(
+        "deal_id",
+        *EDIT_ORDER,
+        "rep_id",
+        F.when(is_live() & is_open(), F.col("close_date")).alias("planned"),
+    )
+    days = F.datediff("planned", "before.planned")
+    return (
+        with_previous_version(versions, "planned")
+        .rows.where(days != 0)
+        .groupBy("rep_id")
+        .agg(
+            F.count_distinct("deal_id").alias("deals"),
+            F.count_if(days > 0).alias("pushed_out"),
+            F.count_if(days < 0).alias("pulled_in"),
+            F.sum(days).alias("net_days"),
+        )
+    )
 
 
 def run_deal_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -130,6 +131,11 @@ def run_deal_history(spark: SparkSession, source: str, output: str | None = None
     return publish(history, output, "deal_history")
 
 
-def run_stage_win_chances(spark: SparkSession, source: str) -> DataFrame:
-    """The chance of an eventual win from each open stage."""
-    return stage_win_chances(read_table(spark, source, CHANGES))
+def run_funnel_history(spark: SparkSession, source: str) -> DataFrame:
+    """How the number of deals in each stage changed from day to day."""
+    return funnel_history(deal_history(*read_tables(spark, source, DEALS, CHANGES)))
+
+
+def run_close_date_slippage(spark: SparkSession, source: str) -> DataFrame:
+    """How much each rep's planned close dates slip."""
+    return close_date_slippage(read_table(spark, source, CHANGES))

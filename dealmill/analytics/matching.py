@@ -26,23 +26,23 @@ from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import read_table, read_tables
 
 SPELLING = ["state", "core"]
+FORM = ["form_high", "form_low"]
 WHOLE = 0
-LONGEST_PLAIN_FORM = 64
 
 
 def client_duplicate_groups(clients: DataFrame) -> DataFrame:
     """For each client, the lowest id and the size of the group it reaches by chains of matches."""
     named = clients.select("client_id", "state", name_core("client_name").alias("core"))
-    spellings = materialize(_client_spellings(named), "spellings")
+    spellings = materialize(_spellings(named, "client_id"), "spellings")
 
     # Distinct cores that share a form differ in one character, so the alphabet bounds their number.
     shorter = F.min(F.when(F.col("gap") == WHOLE, F.col("first_id")))
     partner = F.coalesce(
-        shorter.over(Window.partitionBy("state", "form")),
-        F.min("first_id").over(Window.partitionBy("state", "form", "gap")),
+        shorter.over(Window.partitionBy(*FORM)),
+        F.min("first_id").over(Window.partitionBy(*FORM, "gap")),
     )
     links = _forms(spellings).select(F.col("first_id").alias("a"), partner.alias("b"))
-    totals = [F.min("first_id").alias("group_id"), F.sum("clients").alias("group_size")]
+    totals = [F.min("first_id").alias("group_id"), F.sum("rows").alias("group_size")]
     groups = with_component_totals(spellings, "first_id", links, totals, keep=SPELLING)
     return lookup(named, groups, SPELLING, "left", spread_by="client_id").select(
         "client_id",
@@ -56,28 +56,41 @@ def extract_client_match(flat: DataFrame, clients: DataFrame) -> DataFrame:
 
     The best has the fewest edits (``distance``), then the lowest id.
     """
-    typed = (
+    typed = materialize(
         flat.where(F.isnotnull("client_name"))
         .groupBy("client_name", "state")
-        .agg(F.count("*").alias("extract_rows"))
-        .withColumn("core", name_core("client_name"))
+        .agg(F.count("*").alias("extract_rows"), F.min("row_id").alias("row_id"))
+        .withColumn("core", name_core("client_name")),
+        "typed-names",
     )
-    typed = materialize(typed, "typed-names")
-    known = clients.select("client_id", "state", name_core("client_name").alias("core"))
+    sought = _spellings(typed, "row_id").select(*SPELLING, F.col("first_id").alias("sought_id"))
+    known = _spellings(clients.withColumn("core", name_core("client_name")), "client_id")
+    matches = sought.join(_matches(sought, known), "sought_id")
+    return lookup(typed, matches, SPELLING, "left", spread_by="row_id").select(
+        "client_name",
+        "state",
+        "extract_rows",
+        F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        "client_id",
+        "distance",
+    )
+
+
+def _matches(sought: DataFrame, known: DataFrame) -> DataFrame:
+    """Per ``sought_id`` with a match: ``candidates``, the best ``client_id`` and its ``distance``.
+
+    Clients are counted per form before the join, so matching pairs are never listed.
+    """
     offered = (
-        _forms(_client_spellings(known))
-        .repartition("state", "form")
-        .groupBy("state", "form", F.col("gap").alias("client_gap"))
+        _forms(known)
+        .repartition(*FORM)
+        .groupBy(*FORM, F.col("gap").alias("client_gap"))
         .agg(
-            F.sum("clients").alias("clients"),
-            tally(F.when(F.col("is_new_form"), F.col("clients"))).alias("clients_once"),
+            F.sum("rows").alias("clients"),
+            tally(F.when(F.col("is_new_form"), F.col("rows"))).alias("clients_once"),
             F.min("first_id").alias("first_id"),
         )
     )
-    # Spark's size estimate ignores that each name became many forms, and would broadcast them.
-    sought = _forms(_matchable(typed).select(*SPELLING).distinct())
-    meetings = sought.join(offered.hint("merge"), ["state", "form"])
-
     gap, client_gap = F.col("gap"), F.col("client_gap")
     is_equal = (gap == WHOLE) & (client_gap == WHOLE)
     matching_clients = (
@@ -86,59 +99,47 @@ def extract_client_match(flat: DataFrame, clients: DataFrame) -> DataFrame:
         .when((client_gap == WHOLE) & F.col("is_new_form"), F.col("clients"))
     )
     # A client with an equal core also shares each of the shortened forms.
-    counted_again = tally(F.when(is_equal, F.col("clients") * F.length("core")))
+    counted_again = tally(F.when(is_equal, F.col("clients") * F.col("length")))
     equal_id = F.min(F.when(is_equal, F.col("first_id")))
-    matches = (
-        meetings.where(matching_clients.isNotNull())
-        .groupBy(*SPELLING)
+    # Spark's size estimate ignores that each name became many forms, and would broadcast them.
+    return (
+        _forms(sought)
+        .join(offered.hint("merge"), FORM)
+        .where(matching_clients.isNotNull())
+        .groupBy("sought_id")
         .agg(
             (F.sum(matching_clients) - counted_again).alias("candidates"),
             F.coalesce(equal_id, F.min("first_id")).alias("client_id"),
             equal_id.isNull().cast("int").alias("distance"),
         )
     )
-    return lookup(typed, matches, SPELLING, "left", spread_by="client_name").select(
-        "client_name",
-        "state",
-        "extract_rows",
-        F.coalesce("candidates", F.lit(0)).alias("candidates"),
-        "client_id",
-        "distance",
-    )
 
 
-def _matchable(names: DataFrame) -> DataFrame:
-    return names.where(F.isnotnull("state") & (F.col("core") != ""))
-
-
-def _client_spellings(named: DataFrame) -> DataFrame:
-    """Each state and core once, with its number of ``clients`` and their ``first_id``."""
+def _spellings(named: DataFrame, key: str) -> DataFrame:
+    """Each matchable state and core once, with its number of ``rows`` and their ``first_id``."""
     return (
-        _matchable(named)
+        named.where(F.isnotnull("state") & (F.col("core") != ""))
         .groupBy(*SPELLING)
-        .agg(F.count("*").alias("clients"), F.min("client_id").alias("first_id"))
+        .agg(F.count("*").alias("rows"), F.min(key).alias("first_id"))
     )
 
 
 def _forms(spellings: DataFrame) -> DataFrame:
-    """Each core's whole ``form`` (``gap`` 0) and its form without the character at each ``gap``.
+    """Each core's whole form (``gap`` 0) and its form without the character at each ``gap``.
 
     Leaving out either of two equal neighbours gives the same form; ``is_new_form`` marks the first.
-    Long forms travel as their SHA-256, so the bytes shuffled grow only linearly with a name.
+    A form travels with its state as a 128-bit hash, so rows stay small however long the name.
     """
     core, gap = F.col("core"), F.col("gap")
     form = F.when(gap == WHOLE, core).otherwise(without_character(core, gap))
-    is_long = F.length(core) - F.least(gap, F.lit(1)) > LONGEST_PLAIN_FORM
+    is_new = (gap <= 1) | (F.substring(core, gap, 1) != F.substring(core, gap - 1, 1))
     return (
         spellings.repartition(shuffle_partitions(spellings.sparkSession), *SPELLING)
-        .withColumn("gap", F.explode(F.sequence(F.lit(WHOLE), F.length(core))))
-        .withColumns(
-            {
-                "form": F.when(is_long, F.concat(F.lit("#"), F.sha2(form, 256))).otherwise(form),
-                "is_new_form": (gap <= 1)
-                | (F.substring(core, gap, 1) != F.substring(core, gap - 1, 1)),
-            }
-        )
+        .withColumn("length", F.length(core))
+        .withColumn("gap", F.explode(F.sequence(F.lit(WHOLE), "length")))
+        .withColumns({"form": form, "is_new_form": is_new})
+        .withColumns({half: F.xxhash64(F.lit(half), "state", "form") for half in FORM})
+        .drop("form", *SPELLING)
     )
 
 

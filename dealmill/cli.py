@@ -20,6 +20,7 @@ from dealmill.schema import CLIENTS, DEALS, TARGETS, Table
 from dealmill.session import build_session
 from dealmill.sources.database import Database
 from dealmill.sources.extracts import read_extract_files
+from dealmill.sources.scratch import scratch_scope
 from dealmill.sources.store import Store, publish
 from dealmill.sources.tables import read_tables
 from dealmill.streaming.activity import DailyActivity, LeadConversion, StageMoves
@@ -118,7 +119,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, function, master, rows, folder = (
         options.pop(key) for key in ("command", "function", "master", "show", "save")
     )
-    result = function(build_session(master), **options)
-    if folder:
-        result = publish(result, folder, name)
-    result.show(rows, truncate=60)
+    with scratch_scope():
+        result = function(build_session(master), **options)
+        if folder:
+            result = publish(result, folder, name)
+        result.show(rows, truncate=60)

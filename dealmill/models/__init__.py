@@ -1 +1 @@
-"""Learned estimates. Each model learns from the years before a test year and is judged on it."""
+"""Learned estimates. Predictive models learn from before a test year and are judged on it."""

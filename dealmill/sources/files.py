@@ -37,5 +37,8 @@ class Folder:
             self._system.delete(pending, False)
             raise FileExistsError(f"{self._child(name)} was created by another run")
 
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
     def _child(self, name: str):
         return self._make_path(self._path, name)

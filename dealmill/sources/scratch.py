@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.session import is_single_process
+from dealmill.sources.files import Folder
+
+_written_in_scope: ContextVar[list[Folder]] = ContextVar("written_in_scope")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -33,4 +39,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
+    _written_in_scope.get([]).append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, remove the tables that it has materialized, and nothing else.
+
+    DataFrames built inside the block must have been used or published by then.
+    """
+    written: list[Folder] = []
+    token = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(token)
+        for folder in written:
+            folder.remove()

@@ -11,7 +11,7 @@ from dealmill.analytics.history import stage_moves
 from dealmill.functions.periods import seconds_between, week_start
 from dealmill.functions.ratios import percent
 from dealmill.functions.stages import is_won
-from dealmill.operators.changes import EDIT_ORDER, INSERT, is_live
+from dealmill.operators.changes import EDIT_ORDER, INSERT, VERSION_COLUMNS, is_live
 from dealmill.operators.joins import lookup
 from dealmill.operators.rows import stack
 from dealmill.schema import MOMENT, RATE
@@ -70,7 +70,7 @@ class StageMoves(LiveJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         staged = stream.where(is_live() & F.isnotnull("stage"))
-        return staged.select("deal_id", *EDIT_ORDER, "stage")
+        return staged.select(*VERSION_COLUMNS, "stage")
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         incoming = draft.append("stage_changes", batch, fold=lambda rows: rows.distinct())
@@ -111,7 +111,7 @@ class LeadConversion(LiveJob):
         self.window = window
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        is_insert, is_win = F.col("op") == INSERT, is_live() & is_won()
+        is_insert, is_win = F.col("op") == INSERT, VERSION_COLUMNS, is_live() & is_won()
         since_epoch = seconds_between(F.lit("1970-01-01").cast(MOMENT), "changed_at")
         return stream.where(is_insert | is_win).select(
             "deal_id",

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealmill.operators.rows import no_rows
 from dealmill.sources.files import Folder
+from dealmill.sources.scratch import scratch_scope
 from dealmill.sources.store import Draft, Store
 
 NO_BATCH = -1
@@ -83,5 +84,5 @@ class LiveJob(ABC):
             # Stateful operators upstream only save their state once the batch has been read.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.commit(batch=batch_id) as draft:
+        with scratch_scope(), self.store.commit(batch=batch_id) as draft:
             self.apply(batch, draft)

@@ -7,9 +7,9 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from dealmill.analytics.history import DESTINATIONS, run_stage_win_chances, stage_win_chances
 from dealmill.functions.stages import LOST, OPEN_STAGES, WON
 from dealmill.models.rep_effects import run_rep_adjusted_win_rate
+from dealmill.models.win_chances import DESTINATIONS, run_stage_win_chances, stage_win_chances
 from dealmill.schema import CHANGES, DEALS
 from tests.helpers import assert_same_rows, read_rows, table_frame
 

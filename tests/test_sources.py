@@ -3,6 +3,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from dealmill.sources import store as store_module
 from dealmill.sources.database import Database
 from dealmill.sources.embedded import embedded_database
 from dealmill.sources.extracts import HEADER, parse_lines, read_extract_files
-from dealmill.sources.scratch import scratch_path
+from dealmill.sources.scratch import materialize, scratch_path, scratch_scope
 from dealmill.sources.store import Store, publish
 from dealmill.sources.tables import SchemaMismatch, read_star, read_table
 from tests.helpers import frame, physical_plan, table_frame, tuples
@@ -67,6 +68,17 @@ def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     assert scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    def exists(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    outer = materialize(spark.range(3), "outer")
+    with scratch_scope():
+        inner = materialize(outer, "inner")
+        published = publish(inner, None, "kept")
+    assert [exists(rows) for rows in (outer, inner, published)] == [True, False, True]
+
+
 def test_a_cluster_never_gets_a_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
