@@ -21,11 +21,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from dealmill.operators.rows import no_rows
 from dealmill.session import concurrently
 from dealmill.sources.files import Folder
 from dealmill.sources.scratch import scratch_path
 
-MAX_PARTS = 24
+PARTS_PER_FOLD = 16
 
 # RFC 4180 quoting with a header. Spaces are kept, and null and empty text are both an empty field.
 CSV_OPTIONS = {
@@ -54,19 +55,23 @@ class Tables:
 
     def folders(self, name: str) -> list[str]:
         """Where a table's files lie, oldest first, for tools that read them directly."""
-        if name not in self:
-            raise LookupError(f"no table {name!r} has been published in {self.root}")
-        return [f"{self.root}/{part}" for part in self.tables[name]["parts"]]
+        return [f"{self.root}/{part}" for part in self._entry(name)["parts"]]
 
     def read(self, name: str) -> DataFrame:
-        return self._read(name, self.folders(name))
+        return self._read(name, self._entry(name)["parts"])
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of ``like`` if it has not been written yet."""
-        return self.read(name) if name in self else like.limit(0)
+        return self.read(name) if name in self else no_rows(self.spark, like.schema)
+
+    def _entry(self, name: str) -> dict:
+        if name not in self:
+            raise LookupError(f"no table {name!r} has been published in {self.root}")
+        return self.tables[name]
 
-    def _read(self, name: str, folders: list[str]) -> DataFrame:
-        entry = self.tables[name]
+    def _read(self, name: str, parts: Sequence[str]) -> DataFrame:
+        entry = self._entry(name)
+        folders = [f"{self.root}/{part}" for part in parts]
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
         return reader.load(folders, entry["format"], **FORMAT_OPTIONS[entry["format"]])
 
@@ -78,10 +83,6 @@ class Draft(Tables):
         super().__init__(store.spark, store.root, store.tables, {**store.notes, **notes})
         self.version = store.version + 1
 
-    def new_part(self, name: str) -> str:
-        """An unused subfolder, relative to the root."""
-        return f"{name}/{self.version:06d}-{uuid4().hex[:8]}"
-
     def replace(
         self,
         name: str,
@@ -90,13 +91,14 @@ class Draft(Tables):
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        part = self.new_part(name)
+        part = f"{name}/{self.version:06d}-{uuid4().hex[:8]}"
         writer = rows.write.partitionBy(*partition_by).options(**FORMAT_OPTIONS[file_format])
         writer.save(f"{self.root}/{part}", file_format)
         self.tables[name] = {
             "format": file_format,
             "schema": rows.schema.jsonValue(),
             "parts": [part],
+            "appends": 1,
         }
         return self.read(name)
 
@@ -110,18 +112,22 @@ class Draft(Tables):
     def append(
         self, name: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
-        """Add ``rows`` to a table, and return just those rows as read back.
+        """Add ``rows`` to a table as a new part, and return just those rows as read back.
 
-        A table that is a log of corrections passes ``fold``, which shortens any stretch of the
-        log without changing its meaning. Once parts pile up they are folded into one. The first
-        part, which holds the bulk of the opening data, is left alone.
+        Parts are merged like the digits of a counter: a run of single appends into one part, a run
+        of those into one again, and so on. The number of parts, and of times that a row is
+        rewritten, thus grows only logarithmically. A table that is a log passes ``fold``, which
+        shortens any stretch of the log without changing its meaning.
         """
-        earlier = self.tables[name]["parts"] if name in self else []
-        if fold and len(earlier) >= MAX_PARTS:
-            self.replace(name, fold(self._read(name, self.folders(name)[1:])))
-            earlier = [earlier[0], *self.tables[name]["parts"]]
+        before = self.tables.get(name, {"parts": [], "appends": 0})
         added = self.replace(name, rows)
-        self.tables[name]["parts"][:0] = earlier
+        parts, appends = before["parts"] + self.tables[name]["parts"], before["appends"] + 1
+        due = _parts_due(appends)
+        if due > 1:
+            stretch = self._read(name, parts[-due:])
+            self.replace(name, fold(stretch) if fold else stretch)
+            parts[-due:] = self.tables[name]["parts"]
+        self.tables[name].update(parts=parts, appends=appends)
         return added
 
 
@@ -169,5 +175,13 @@ def publish(
         return draft.replace(name, rows, file_format)
 
 
+def _parts_due(appends: int) -> int:
+    """How many of the last parts become one when a table has had this many appends."""
+    due = 1
+    while appends % PARTS_PER_FOLD == 0:
+        due, appends = due + PARTS_PER_FOLD - 1, appends // PARTS_PER_FOLD
+    return due
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:06d}.json"

@@ -34,38 +34,38 @@ def stream_extracts(
 
 
 def replay_changes(source: str, store: Store, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream an archived change table, cut by arrival time into several batches.
-
-    The files are laid out once beside the job's tables, so a restarted job finds the same ones.
-    """
-    spark, landing = store.spark, _landing(store)
-    if CHANGES.name not in landing:
-        changes = read_table(spark, source, CHANGES, verify=True)
-        files = ceil(estimated_bytes(changes) / batches / MIN_FILE_BYTES)
-        files = max(1, min(files, shuffle_partitions(spark)))
-        with landing.commit(files_per_batch=files) as draft:
-            by_arrival = changes.repartitionByRange(batches * files, "received_at", "change_id")
-            draft.replace(CHANGES.name, by_arrival)
-    return stream_changes(spark, landing.folders(CHANGES.name)[0], landing.notes["files_per_batch"])
+    """Stream an archived change table, cut by arrival time into several batches."""
+    changes = read_table(store.spark, source, CHANGES, verify=True)
+    files = ceil(estimated_bytes(changes) / batches / MIN_FILE_BYTES)
+    files = batches * max(1, min(files, shuffle_partitions(store.spark)))
+    by_arrival = changes.repartitionByRange(files, "received_at", "change_id")
+    return stream_changes(store.spark, *_land(by_arrival, store, batches))
 
 
 def replay_extracts(source: str, store: Store, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream archived extract lines as the text files that they came in, a large one in parts."""
-    spark, landing, name = store.spark, _landing(store), EXTRACT_LINES.name
-    if name not in landing:
-        lines = read_table(spark, source, EXTRACT_LINES, verify=True)
-        files = lines.select("line_text", parts_folder("file_name"))
-        with landing.commit() as draft:
-            landed = draft.replace(name, files, "text", partition_by=[PARTS_FOLDER])
+    lines = read_table(store.spark, source, EXTRACT_LINES, verify=True)
+    files = lines.select("line_text", parts_folder("file_name"))
+    layout = {"file_format": "text", "partition_by": [PARTS_FOLDER]}
+    return stream_extracts(store.spark, *_land(files, store, batches, **layout))
+
+
+def _land(archive: DataFrame, store: Store, batches: int, **layout) -> tuple[str, int]:
+    """Write an archive as files beside a job's tables; return their folder and files per batch.
+
+    They are written once, so a restarted job finds the same ones.
+    """
+    landing, size = Store(store.spark, f"{store.root}/landing"), estimated_bytes(archive)
+    if "files" not in landing:
+        with landing.commit(archive_bytes=size) as draft:
+            landed = draft.replace("files", archive, **layout)
             draft.notes["files_per_batch"] = ceil(len(landed.inputFiles()) / batches)
-    return stream_extracts(spark, landing.folders(name)[0], landing.notes["files_per_batch"])
+    if landing.notes["archive_bytes"] != size:
+        raise ValueError(f"{store.root} was filled from a different archive; choose a new output")
+    return landing.folders("files")[0], landing.notes["files_per_batch"]
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """By default Spark would skip a file whose timestamp is a week older than the newest."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def _landing(store: Store) -> Store:
-    return Store(store.spark, f"{store.root}/landing")

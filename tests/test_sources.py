@@ -52,16 +52,17 @@ def test_a_reopened_store_finds_the_newest_version(spark, tmp_path):
         assert Store(spark, tmp_path).notes == {"number": number}
 
 
-def test_appended_parts_are_folded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+def test_appended_parts_are_folded_in_tiers(spark, tmp_path, monkeypatch):
+    def fold(log):
+        return log.agg(F.sum("id").alias("id"))
+
+    monkeypatch.setattr(store_module, "PARTS_PER_FOLD", 3)
     store = Store(spark, tmp_path)
-    for number in range(6):
+    for _ in range(14):
         with store.commit() as draft:
-            draft.append(
-                "log", spark.range(number, number + 1), lambda log: log.agg(F.sum("id").alias("id"))
-            )
-    assert len(store.folders("log")) == 3
-    assert sorted(tuples(store.read("log"))) == [(0,), (5,), (10,)]
+            assert tuples(draft.append("log", spark.range(1, 2), fold)) == [(1,)]
+    assert len(store.folders("log")) == 4
+    assert sorted(tuples(store.read("log"))) == [(1,), (1,), (3,), (9,)]
 
 
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):

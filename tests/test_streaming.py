@@ -11,7 +11,7 @@ from dealmill.sources import store as store_module
 from dealmill.sources.extracts import HEADER
 from dealmill.sources.store import Store
 from dealmill.sql_files import load_sql
-from dealmill.streaming.activity import DailyActivity, StageMoves
+from dealmill.streaming.activity import DailyActivity, StageMoves, run_stream_daily_activity
 from dealmill.streaming.deals import StalledDeals
 from dealmill.streaming.extracts import ExtractIngest
 from dealmill.streaming.feeds import stream_changes, stream_extracts
@@ -40,7 +40,7 @@ def forget_last_batch(output):
 def test_shuffled_arrivals_with_restarts(
     spark, awkward_book, tmp_path, monkeypatch, stop_at_commit, job
 ):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    monkeypatch.setattr(store_module, "PARTS_PER_FOLD", 2)
     changes = read_rows(awkward_book, CHANGES)
     Random(3).shuffle(changes)
     landing, output = tmp_path / "landing", tmp_path / "out"
@@ -108,6 +108,15 @@ def test_a_late_change_is_set_aside_once(spark, tmp_path, feed):
     assert_same_rows(late.select("change_id"), [(1,), (2,)])
 
 
+def test_a_replay_can_be_repeated_but_not_with_another_archive(
+    spark, awkward_book, small_book, tmp_path
+):
+    first = run_stream_daily_activity(spark, awkward_book, tmp_path)
+    assert_same_rows(run_stream_daily_activity(spark, awkward_book, tmp_path), first)
+    with pytest.raises(ValueError, match="different archive"):
+        run_stream_daily_activity(spark, small_book, tmp_path)
+
+
 def test_tables_without_their_checkpoint_are_not_resumed(spark, tmp_path, feed):
     with Store(spark, tmp_path / "out").commit(batch=4):
         pass
