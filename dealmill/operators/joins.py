@@ -35,18 +35,22 @@ def lookup(
 ) -> DataFrame:
     """Join each fact to the one ``dimension`` row of its key (inner, left, semi or anti).
 
-    A dimension within the broadcast threshold is left to Spark, which broadcasts it. Beyond that
-    the facts are shuffled, and those of a hot key, null included, are dealt out over many tasks by
-    the column ``spread_by``. Only the dimension rows of hot keys are copied.
+    A dimension within the broadcast threshold is left to Spark, which broadcasts it. If instead
+    the facts are that small, the dimension is cut down to their keys before anything is shuffled.
+    In a shuffle the facts of a hot key, null included, are dealt out over many tasks by the column
+    ``spread_by``, and only the dimension rows of hot keys are copied.
 
-    Hot keys are looked for in ``profile``: by default the facts, or else a cheaper DataFrame with
-    the same keys.
+    ``profile`` stands in for the facts when their size and keys are looked at. It must hold all
+    their keys, and is worth passing if it is cheaper to read.
     """
     keys = [on] if isinstance(on, str) else list(on)
     join = join_nulls_equal if nulls_equal else type(facts).join
     if fits_broadcast(dimension):
         return join(facts, dimension, keys, how)
-    hot = hot_key_hashes(facts if profile is None else profile, keys)
+    profile = facts if profile is None else profile
+    if fits_broadcast(profile):
+        dimension = join(dimension, profile.select(*keys).distinct(), keys, "left_semi")
+    hot = hot_key_hashes(profile, keys)
     if not hot:
         return join(facts, dimension, keys, how)
 

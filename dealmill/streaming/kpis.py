@@ -12,9 +12,11 @@ from dealmill.functions.periods import DEFAULT_AS_OF, Period, month_key
 from dealmill.functions.ratios import percent, win_rate
 from dealmill.functions.stages import is_closed
 from dealmill.operators.changes import VERSION_COLUMNS, corrections
+from dealmill.operators.joins import lookup
 from dealmill.operators.rows import add_up, stack
 from dealmill.schema import CLIENTS, DEALS, TARGETS
 from dealmill.session import concurrently
+from dealmill.sources.scratch import materialize
 from dealmill.sources.store import Draft, Store
 from dealmill.sources.tables import read_table, read_tables
 from dealmill.streaming.deals import DEAL_VERSIONS, OPENING_DEALS, upsert_versions
@@ -98,9 +100,9 @@ class RegionFunnel(LiveJob):
                 money(F.col("deal_value") * F.col("sign")).alias("stage_value"),
             )
         )
-        per_client = add_up(signed, ["client_id", "stage"])
-        changes = per_client.join(self.regions, "client_id", "left").drop("client_id")
-        update_totals(draft, "funnel", changes, ["region", "stage"])
+        per_client = materialize(add_up(signed, ["client_id", "stage"]), "funnel-changes")
+        changes = lookup(per_client, self.regions, "client_id", "left", spread_by="stage")
+        update_totals(draft, "funnel", changes.drop("client_id"), ["region", "stage"])
 
     def result(self) -> DataFrame:
         return self.store.read("funnel")

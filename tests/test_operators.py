@@ -14,7 +14,7 @@ from dealmill.operators.ordered import OrderedGroups, position, previous_row, ru
 from dealmill.operators.quantiles import banded_quantiles
 from dealmill.operators.rules import screen
 from dealmill.schema import CLIENTS, PROGRAMS
-from tests.helpers import assert_same_rows, frame, table_frame
+from tests.helpers import assert_same_rows, frame, physical_plan, table_frame
 
 
 @pytest.mark.parametrize("nulls_equal", [False, True])
@@ -42,6 +42,17 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark):
     assert max(sizes) < 50_000
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_few_facts_cut_a_large_dimension_down(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    facts = frame(session, "deal_id bigint, k bigint", [(1, 5), (2, 5), (3, -1), (4, None)])
+    dimension = session.range(100_000).select(F.col("id").alias("k"), (-F.col("id")).alias("v"))
+    found = lookup(facts, dimension, "k", how)
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(found)
+    assert_same_rows(found, facts.join(dimension, "k", how))
+
+
 @pytest.mark.parametrize("build", [OrderedGroups.many, OrderedGroups.few])
 def test_running_values_equal_a_loop(either, build):
     random = Random(1)
