@@ -20,8 +20,8 @@ from dealmill.functions.measures import tally
 from dealmill.functions.names import name_core, without_character
 from dealmill.operators.components import with_component_totals
 from dealmill.operators.joins import lookup
+from dealmill.operators.skew import before_expanding
 from dealmill.schema import CLIENTS, FLAT_DEALS
-from dealmill.session import shuffle_partitions
 from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import read_table, read_tables
 
@@ -134,7 +134,7 @@ def _forms(spellings: DataFrame) -> DataFrame:
     form = F.when(gap == WHOLE, core).otherwise(without_character(core, gap))
     is_new = (gap <= 1) | (F.substring(core, gap, 1) != F.substring(core, gap - 1, 1))
     return (
-        spellings.repartition(shuffle_partitions(spellings.sparkSession), *SPELLING)
+        before_expanding(spellings, *SPELLING)
         .withColumn("length", F.length(core))
         .withColumn("gap", F.explode(F.sequence(F.lit(WHOLE), "length")))
         .withColumns({"form": form, "is_new_form": is_new})

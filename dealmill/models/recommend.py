@@ -11,8 +11,8 @@ from dealmill.analytics.programs import co_ownership
 from dealmill.analytics.retention import purchases
 from dealmill.functions.periods import DEFAULT_AS_OF, Period
 from dealmill.operators.joins import lookup
+from dealmill.operators.skew import before_expanding
 from dealmill.schema import CLIENTS, DEALS, PROGRAMS
-from dealmill.session import shuffle_partitions
 from dealmill.sources.scratch import materialize
 from dealmill.sources.store import Store
 from dealmill.sources.tables import read_tables
@@ -82,7 +82,7 @@ def ranked_offers(histories: DataFrame, affinity: DataFrame) -> DataFrame:
     The score is the ``program_affinity`` averaged over the client's earlier purchases. One shuffle
     of one row per client serves the scoring and both rankings.
     """
-    spread = histories.repartition(shuffle_partitions(histories.sparkSession), "client_id")
+    spread = before_expanding(histories, "client_id")
     score = F.round(F.sum(F.col("times") * F.col("chance")) / F.sum("times"), SCORE_DECIMALS)
     hit = F.bool_or(F.array_contains("later", F.col("program_id")))
     client = Window.partitionBy("client_id")

@@ -35,22 +35,17 @@ def lookup(
 ) -> DataFrame:
     """Join each fact to the one ``dimension`` row of its key (inner, left, semi or anti).
 
-    A dimension within the broadcast threshold is left to Spark, which broadcasts it. If instead
-    the facts are that small, the dimension is cut down to their keys before anything is shuffled.
-    In a shuffle the facts of a hot key, null included, are dealt out over many tasks by the column
-    ``spread_by``, and only the dimension rows of hot keys are copied.
+    A dimension within the broadcast threshold is left to Spark, which broadcasts it. Beyond that
+    the facts are shuffled, and those of a hot key, null included, are dealt out over many tasks by
+    the column ``spread_by``. Only the dimension rows of hot keys are copied.
 
-    ``profile`` stands in for the facts when their size and keys are looked at. It must hold all
-    their keys, and is worth passing if it is cheaper to read.
+    Hot keys are looked for in ``profile``, if that is cheaper to read than the facts.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    join = join_nulls_equal if nulls_equal else type(facts).join
+    join = join_nulls_equal if nulls_equal else DataFrame.join
     if fits_broadcast(dimension):
         return join(facts, dimension, keys, how)
-    profile = facts if profile is None else profile
-    if fits_broadcast(profile):
-        dimension = join(dimension, profile.select(*keys).distinct(), keys, "left_semi")
-    hot = hot_key_hashes(profile, keys)
+    hot = hot_key_hashes(facts if profile is None else profile, keys)
     if not hot:
         return join(facts, dimension, keys, how)
 
@@ -62,6 +57,16 @@ def lookup(
     return join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrowed(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """A large dimension cut down to the keys of a few facts, so that a left join shuffles little.
+
+    If the facts are too many to broadcast, or the dimension is small anyway, it stays as it is.
+    """
+    if fits_broadcast(dimension) or not fits_broadcast(facts.select(key)):
+        return dimension
+    return dimension.join(facts.select(key), key, "left_semi")
+
+
 def with_names(star: Star, profile: DataFrame | None = None) -> DataFrame:
     """Deals with ``client_name``, ``industry``, ``region``, ``state``, ``program`` and ``rep``.
 
@@ -76,7 +81,7 @@ def with_names(star: Star, profile: DataFrame | None = None) -> DataFrame:
     profile = star.deals if profile is None else profile
     named = star.deals.withColumn("all_known", F.lit(True))
     for key, dimension in dimensions.items():
-        marked = dimension.withColumn("_found", F.lit(True))
+        marked = narrowed(dimension, star.deals, key).withColumn("_found", F.lit(True))
         named = (
             lookup(named, marked, key, "left", profile=profile)
             .withColumn("all_known", F.col("all_known") & F.isnotnull("_found"))

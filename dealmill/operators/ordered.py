@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from dealmill.functions.columns import ColumnOrName
 from dealmill.operators.joins import join_nulls_equal
 from dealmill.operators.skew import hot_key_hashes
-from dealmill.session import shuffle_partitions
 from dealmill.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -136,5 +135,5 @@ class OrderedGroups:
 
 def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Number even, consecutive slices. Range bounds are sampled, so writing them pins them down."""
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    ranged = rows.repartitionByRange(*keys, *order)
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")

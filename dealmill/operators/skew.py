@@ -8,10 +8,13 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealmill.session import shuffle_partitions
+
 HOT_KEY_ROWS_SETTING = "spark.dealmill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 2_000
 SAMPLED_ROWS_PER_HOT_KEY = 200
+BYTES_PER_EXPANDING_TASK = 32 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -25,6 +28,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def partitions_for(rows: DataFrame, bytes_each: int) -> int:
+    """Enough partitions of about that size for ``rows``, up to ``spark.sql.shuffle.partitions``."""
+    wanted = estimated_bytes(rows) // bytes_each + 1
+    return min(wanted, shuffle_partitions(rows.sparkSession))
+
+
+def before_expanding(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows thinly by key, because Spark cannot know that each is about to become many."""
+    return rows.repartition(partitions_for(rows, BYTES_PER_EXPANDING_TASK), *keys)
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The ``xxhash64`` of the keys with more rows than ``spark.dealmill.hotKeyRows``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,6 @@ from dealmill.sources.store import Draft, Store, publish
 from dealmill.sources.tables import Star, read_star, read_table, read_tables, stored_star
 
 # The extract's columns that identify a row of each dimension, and that row's own column names.
-# Without the first of them, the deal has no such row.
 IDENTITY = {
     PROGRAMS: {"program": "program_name"},
     REPS: {"rep": "full_name"},
@@ -83,7 +83,7 @@ def upsert(records: DataFrame, star: Star, draft: Draft) -> None:
         before.select("deal_id", F.struct("*").alias("old")), "deal_id", "left"
     )
 
-    def same(columns) -> Column:
+    def same(columns: Collection[str]) -> Column:
         return F.struct(*columns) == F.struct(*[f"old.{name}" for name in columns])
 
     action = (
@@ -111,7 +111,7 @@ def _resolve(records: DataFrame, star: Star, draft: Draft) -> DataFrame:
     grown = {}
     for table, names in IDENTITY.items():
         existing = star.by_table()[table]
-        mentioned = records.select(*names).where(F.isnotnull(next(iter(names)))).distinct()
+        mentioned = records.select(*names).where(_is_named(table)).distinct()
         known = _ids_by_name(existing, table)
         unknown = join_nulls_equal(mentioned, known, list(names), "left_anti")
         added = new_rows(
@@ -133,10 +133,15 @@ def _ids_by_name(dimension: DataFrame, table: Table) -> DataFrame:
     return (
         dimension.groupBy(*[F.col(own).alias(name) for name, own in names.items()])
         .agg(F.min(table.key).alias(table.key))
-        .where(F.isnotnull(next(iter(names))))
+        .where(_is_named(table))
     )
 
 
+def _is_named(table: Table) -> Column:
+    """The name comes first in an identity. Without it there is no client, program or rep."""
+    return F.isnotnull(next(iter(IDENTITY[table])))
+
+
 def revenue_report(star: Star, year: int) -> DataFrame:
     """The year's won revenue, wins and distinct clients per month, program and client region."""
     names = star.programs.select("program_id", F.col("program_name").alias("program"))

@@ -36,12 +36,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def is_single_process(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this application's own JVM."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -64,7 +64,10 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 
 def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of CSV files, with a ``line_id`` that sorts by file, then by place in it."""
+    """The lines of CSV files, with a ``line_id`` that sorts by file, then by place in it.
+
+    Each line is one record, so that files can be split among tasks.
+    """
     text = spark.read.text(path, recursiveFileLookup=True)
     place = F.struct(
         "_metadata.file_path",

@@ -10,7 +10,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealmill.session import is_single_process
 from dealmill.sources.files import Folder
 
 _written_in_scope: ContextVar[list[Folder]] = ContextVar("written_in_scope")
@@ -19,12 +18,12 @@ _written_in_scope: ContextVar[list[Folder]] = ContextVar("written_in_scope")
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-process session may leave that setting out; it gets a temporary folder.
+    Only a session on one machine may leave that setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not is_single_process(spark):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="dealmill-"))
         root = context.getCheckpointDir()

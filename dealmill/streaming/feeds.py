@@ -7,9 +7,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from dealmill.operators.skew import estimated_bytes
+from dealmill.operators.skew import estimated_bytes, partitions_for
 from dealmill.schema import CHANGES, EXTRACT_LINES
-from dealmill.session import shuffle_partitions
 from dealmill.sources.extracts import PARTS_FOLDER, line_columns, parts_folder
 from dealmill.sources.store import Store
 from dealmill.sources.tables import read_table
@@ -36,8 +35,7 @@ def stream_extracts(
 def replay_changes(source: str, store: Store, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream an archived change table, cut by arrival time into several batches."""
     changes = read_table(store.spark, source, CHANGES, verify=True)
-    files = ceil(estimated_bytes(changes) / batches / MIN_FILE_BYTES)
-    files = batches * max(1, min(files, shuffle_partitions(store.spark)))
+    files = batches * partitions_for(changes, batches * MIN_FILE_BYTES)
     by_arrival = changes.repartitionByRange(files, "received_at", "change_id")
     return stream_changes(store.spark, *_land(by_arrival, store, batches))
 

@@ -12,7 +12,7 @@ from dealmill.functions.periods import DEFAULT_AS_OF, Period, month_key
 from dealmill.functions.ratios import percent, win_rate
 from dealmill.functions.stages import is_closed
 from dealmill.operators.changes import VERSION_COLUMNS, corrections
-from dealmill.operators.joins import lookup
+from dealmill.operators.joins import narrowed
 from dealmill.operators.rows import add_up, stack
 from dealmill.schema import CLIENTS, DEALS, TARGETS
 from dealmill.session import concurrently
@@ -101,8 +101,9 @@ class RegionFunnel(LiveJob):
             )
         )
         per_client = materialize(add_up(signed, ["client_id", "stage"]), "funnel-changes")
-        changes = lookup(per_client, self.regions, "client_id", "left", spread_by="stage")
-        update_totals(draft, "funnel", changes.drop("client_id"), ["region", "stage"])
+        regions = narrowed(self.regions, per_client, "client_id")
+        changes = per_client.join(regions, "client_id", "left").drop("client_id")
+        update_totals(draft, "funnel", changes, ["region", "stage"])
 
     def result(self) -> DataFrame:
         return self.store.read("funnel")

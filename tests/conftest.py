@@ -36,11 +36,12 @@ def spark(tmp_path_factory):
 def strained(spark):
     """A session that treats small data like huge data: no broadcasts, and nearly every key hot.
 
-    Its time zone also changes its clocks during the change feed.
+    Small partitions stay apart, and its time zone changes its clocks during the change feed.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     session.conf.set(HOT_KEY_ROWS_SETTING, "5")
     return session

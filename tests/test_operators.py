@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dealmill.operators.components import connected_components
 from dealmill.operators.inserts import new_rows, with_new_keys
-from dealmill.operators.joins import lookup
+from dealmill.operators.joins import lookup, narrowed
 from dealmill.operators.ordered import OrderedGroups, position, previous_row, running_sum
 from dealmill.operators.quantiles import banded_quantiles
 from dealmill.operators.rules import screen
@@ -42,15 +42,15 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark):
     assert max(sizes) < 50_000
 
 
-@pytest.mark.parametrize("how", ["left", "left_anti"])
-def test_few_facts_cut_a_large_dimension_down(spark, how):
+def test_few_facts_cut_a_large_dimension_down(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
     facts = frame(session, "deal_id bigint, k bigint", [(1, 5), (2, 5), (3, -1), (4, None)])
     dimension = session.range(100_000).select(F.col("id").alias("k"), (-F.col("id")).alias("v"))
-    found = lookup(facts, dimension, "k", how)
+    found = narrowed(dimension, facts, "k")
     assert "BroadcastHashJoin LeftSemi" in physical_plan(found)
-    assert_same_rows(found, facts.join(dimension, "k", how))
+    assert_same_rows(found, [(5, -5)])
+    assert narrowed(dimension, dimension, "k") is dimension
 
 
 @pytest.mark.parametrize("build", [OrderedGroups.many, OrderedGroups.few])
