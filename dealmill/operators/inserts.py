@@ -59,3 +59,13 @@ def new_rows(
     """
     keyed = with_new_keys(with_defaults(rows, table, omitted), table.key, identity, taken)
     return keyed.select(*table.columns, *[name for name in identity if name not in table.columns])
+
+
+def append_rows(
+    existing: DataFrame, rows: DataFrame, table: Table, referrers: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """A table with ``rows`` inserted under new keys, as in SQL's ``INSERT`` with a column list.
+
+    The keys also stay clear of those that ``referrers`` use, so no orphan gains a false parent.
+    """
+    return stack([existing, new_rows(rows, table, rows.columns, [existing, *referrers])])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dealmill.analytics.kpis import wins_by
 from dealmill.functions.periods import DEFAULT_AS_OF, Period, month_key, month_start
 from dealmill.functions.stages import standard_stage
-from dealmill.operators.inserts import new_rows
+from dealmill.operators.inserts import append_rows
 from dealmill.operators.joins import join_nulls_equal, lookup, with_names
 from dealmill.operators.rows import last_per_key, no_rows, stack
 from dealmill.schema import (
@@ -104,20 +104,15 @@ def upsert(records: DataFrame, star: Star, draft: Draft) -> None:
 
 
 def _resolve(records: DataFrame, star: Star, draft: Draft) -> DataFrame:
-    """Write the dimensions with a new row for each unknown name, and give the records their ids.
-
-    New ids also stay clear of the ids that deals refer to, so an orphan never gains a false parent.
-    """
+    """Write the dimensions with a new row for each unknown name; give the records their ids."""
     grown = {}
     for table, names in IDENTITY.items():
         existing = star.by_table()[table]
         mentioned = records.select(*names).where(_is_named(table)).distinct()
         known = _ids_by_name(existing, table)
         unknown = join_nulls_equal(mentioned, known, list(names), "left_anti")
-        added = new_rows(
-            unknown.withColumnsRenamed(names), table, list(names.values()), [existing, star.deals]
-        )
-        grown[table.name] = stack([existing, added])
+        added = unknown.withColumnsRenamed(names)
+        grown[table.name] = append_rows(existing, added, table, referrers=[star.deals])
     stored = draft.replace_all(grown)
 
     resolved = records

@@ -6,8 +6,10 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dealmill.catalog import runnables
+from dealmill.functions.periods import week_start
 from dealmill.functions.stages import LOST, WON
 from dealmill.models import anomalies, clients, deals, forecast, recommend
 from dealmill.models.regression import Regression
@@ -171,6 +173,21 @@ def test_planted_anomalies_are_found_amid_trend_and_season(spark):
     )
 
 
+def test_a_lost_week_of_one_program_is_flagged(spark, medium_book):
+    book, firms, programs = read_tables(spark, medium_book, DEALS, CLIENTS, PROGRAMS)
+    monday = date(2024, 5, 13)
+    busiest = book.groupBy("program_id").count().join(programs, "program_id").sort(F.desc("count"))
+    program = busiest.first()
+    is_hit = (F.col("program_id") == program.program_id) & (week_start("close_date") == monday)
+    shocked = book.withColumn("stage", F.when(is_hit, LOST).otherwise(F.col("stage")))
+
+    series = anomalies.weekly_series(shocked, firms, programs, date(2024, 12, 31))
+    flags = tuples(anomalies.revenue_anomalies(series).select("segment", "week_start", "metric"))
+    for metric in ("revenue", "win_rate_pct"):
+        assert (program.program_name, monday, metric) in flags
+    assert len(flags) < 0.01 * series.count()
+
+
 def test_weekly_series_fill_gaps_and_drop_the_unfinished_week(spark):
     sale = {"program_id": 1, "deal_value": Decimal(7)}
     rows = [

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealmill.operators.components import connected_components
-from dealmill.operators.inserts import new_rows, with_new_keys
+from dealmill.operators.inserts import append_rows, new_rows, with_new_keys
 from dealmill.operators.joins import lookup, narrowed
 from dealmill.operators.ordered import OrderedGroups, position, previous_row, running_sum
 from dealmill.operators.quantiles import banded_quantiles
@@ -120,6 +120,14 @@ def test_defaults_fill_absent_columns_but_not_explicit_nulls(spark):
     assert (row.client_id > 0, row.country, row.is_active, row.region) == (True, None, True, None)
 
 
+def test_appended_rows_join_the_existing_ones_even_as_namesakes(spark):
+    existing = table_frame(spark, PROGRAMS, [{"program_id": 7, "program_name": "Core"}])
+    rows = frame(spark, "program_name string", [("Core",), ("Core",), ("Plus",)])
+    names = dict(append_rows(existing, rows, PROGRAMS).select(*PROGRAMS.columns[:2]).collect())
+    assert min(names) == 7
+    assert sorted(names.values()) == ["Core", "Core", "Core", "Plus"]
+
+
 def test_screening_names_every_broken_rule(spark):
     rows = [{"program_id": 1, "program_name": "é" * 100}, {"program_id": 2, "category": "c" * 51}]
     accepted, rejected = screen(table_frame(spark, PROGRAMS, rows), PROGRAMS)
