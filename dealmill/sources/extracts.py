@@ -32,25 +32,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     only a bad line keeps its text.
     """
     line = F.col("line_text")
-    field = {name: _unquote(F.get("_fields", place)) for place, name in enumerate(EXTRACT.columns)}
-    deal_id, value, day = field["deal_id"], field["deal_value"], field["close_date"]
+    deal_id, value, day = map(_unquote, ("deal_id", "deal_value", "close_date"))
+    texts = [F.get("_fields", place).alias(name) for place, name in enumerate(EXTRACT.columns)]
     problem = (
-        F.when(~F.array_size("_fields").eqNullSafe(len(field)), "fields")
+        F.when(~F.array_size("_fields").eqNullSafe(len(texts)), "fields")
         .when(deal_id.isNull() | ~deal_id.rlike(_DEAL_ID), "deal_id")
         .when(~value.rlike(_AMOUNT), "deal_value")
         .when(day.isNotNull() & (~day.rlike(_DATE) | day.try_cast("date").isNull()), "close_date")
     )
     typed = {
-        column.name: F.when(F.isnull("problem"), field[column.name].try_cast(column.dataType))
+        column.name: F.when(F.isnull("problem"), _unquote(column.name).try_cast(column.dataType))
         for column in EXTRACT.schema
     }
-    # Exploding a one-item array has it computed once, where a pushed-down filter would repeat it.
+    # Exploding a one-item array ends a step. No pushed-down filter then repeats its work, and each
+    # step's generated code stays small enough for the JVM to compile.
     return (
         lines.where(~line.isin("", HEADER))
         .withColumn("_fields", F.explode(F.array(_split(line))))
+        .select("*", F.inline(F.array(F.struct(*texts))))
         .withColumn("problem", F.explode(F.array(problem)))
         .withColumns({**typed, "line_text": F.when(F.isnotnull("problem"), line)})
-        .drop("_fields")
+        .select(*lines.columns, "problem", *EXTRACT.columns)
     )
 
 
@@ -104,6 +106,8 @@ def _split(line: Column) -> Column:
     return F.when(is_plain, F.split(line, ",")).when(line.rlike(_RECORD), fields)
 
 
-def _unquote(field: Column) -> Column:
+def _unquote(name: str) -> Column:
+    """A field's text, null if empty."""
+    field = F.col(name)
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
