@@ -25,35 +25,42 @@ class DailyActivity(LiveJob):
     """Changes per day of editing and op, with those that took too long in ``late_changes``.
 
     Each change is a sighting of its ``change_id`` and, if on time, of its deal on that day. Spark's
-    state store lets each sighting through once, so a batch only has to be added to the counts.
+    state store lets each sighting through once, so a batch only has to be added to the counts. An
+    aggregation does that here because, unlike ``dropDuplicates``, it merges a flood of copies
+    before the shuffle.
     """
 
     def __init__(self, store: Store, allowed_delay: timedelta = timedelta(hours=24)):
         super().__init__(store)
-        self.is_late = F.col("received_at") > F.col("changed_at") + F.lit(allowed_delay)
+        self.allowed_delay = allowed_delay
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        is_late = F.col("received_at") > F.col("changed_at") + F.lit(self.allowed_delay)
         sightings = F.create_map(
-            F.lit("change"), "change_id", F.lit("deal"), F.when(~self.is_late, F.col("deal_id"))
+            *[F.when(is_late, "late").otherwise("on_time"), "change_id"],
+            *[F.lit("deals"), F.when(~is_late, F.col("deal_id"))],
         )
         return (
-            stream.withColumn("change_date", F.col("changed_at").cast("date"))
-            .select("*", F.explode(sightings).alias("sighted", "sighted_id"))
-            .where(F.isnotnull("sighted_id"))
-            .dropDuplicates(["sighted", "sighted_id", "change_date", "op"])
+            stream.select(
+                F.col("changed_at").cast("date").alias("change_date"),
+                "op",
+                F.explode(sightings).alias("counts_as", "id"),
+                F.when(is_late, F.struct(*stream.columns)).alias("late_change"),
+                F.current_timestamp().alias("batch_time"),
+            )
+            .where(F.isnotnull("id"))
+            .groupBy("change_date", "op", "counts_as", "id", "late_change")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
+            .where("is_first")
         )
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        is_change = F.col("sighted") == "change"
+        keys, kinds = ["change_date", "op"], ["on_time", "late", "deals"]
+        counts = [F.count_if(F.col("counts_as") == kind).alias(kind) for kind in kinds]
         with cached(batch):
-            late = batch.where(self.is_late).drop("sighted", "sighted_id", "change_date")
+            late = batch.where(F.isnotnull("late_change")).select("late_change.*")
             draft.append("late_changes", late)
-            counts = batch.groupBy("change_date", "op").agg(
-                F.count_if(is_change & ~self.is_late).alias("on_time"),
-                F.count_if(self.is_late).alias("late"),
-                F.count_if(~is_change).alias("deals"),
-            )
-            update_totals(draft, "daily", counts, ["change_date", "op"])
+            update_totals(draft, "daily", batch.groupBy(*keys).agg(*counts), keys)
 
     def result(self) -> DataFrame:
         return self.store.read("daily")
@@ -73,7 +80,7 @@ class StageMoves(LiveJob):
         return staged.select(*VERSION_COLUMNS, "stage")
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        incoming = draft.append("stage_changes", batch, fold=lambda rows: rows.distinct())
+        incoming = draft.append("stage_changes", batch.distinct(), fold=DataFrame.distinct)
         touched = incoming.select("deal_id").distinct()
         history = lookup(
             draft.read("stage_changes"), touched, "deal_id", "left_semi", spread_by="change_id"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from dealmill.operators.skew import estimated_bytes, partitions_for
@@ -36,7 +37,8 @@ def replay_changes(source: str, store: Store, batches: int = REPLAY_BATCHES) ->
     """Stream an archived change table, cut by arrival time into several batches."""
     changes = read_table(store.spark, source, CHANGES, verify=True)
     files = batches * partitions_for(changes, batches * MIN_FILE_BYTES)
-    by_arrival = changes.repartitionByRange(files, "received_at", "change_id")
+    numbered = changes.withColumn("row", F.col("_metadata.row_index"))
+    by_arrival = numbered.repartitionByRange(files, "received_at", "row").drop("row")
     return stream_changes(store.spark, *_land(by_arrival, store, batches))
 
 

@@ -66,6 +66,7 @@ class LiveJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.foreachBatch(self.commit_batch)
+            .outputMode("update")
             .option("checkpointLocation", f"{root}/{CHECKPOINT}")
             .trigger(**trigger)
             .start()

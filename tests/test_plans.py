@@ -7,10 +7,19 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from dealmill.analytics import breakdowns, filters, kpis, latest
+from dealmill.analytics import breakdowns, filters, kpis, latest, quality
 from dealmill.functions.stages import LOST, WON
 from dealmill.operators.changes import apply_changes
-from dealmill.plans import dashboard, extracts, merge, snapshot, views, warehouse, weekly_report
+from dealmill.plans import (
+    dashboard,
+    extracts,
+    kpi_suite,
+    merge,
+    snapshot,
+    views,
+    warehouse,
+    weekly_report,
+)
 from dealmill.schema import CHANGES, CLIENTS, DEALS, FLAT_DEALS, MONTHLY_KPIS, SIGNUPS
 from dealmill.sources.store import Store
 from dealmill.sources.tables import read_star, read_tables
@@ -201,6 +210,30 @@ def test_catching_up_leaves_finished_weeks_alone(spark, awkward_book, tmp_path,
     assert_same_rows(found, run_sql(awkward_book, load_sql("plans", "weekly_report_catch_up"))[1])
 
 
+def test_a_new_kpi_suite_replaces_the_old_only_when_complete(
+    spark, small_book, tmp_path, stop_at_commit
+):
+    def publish(year):
+        kpi_suite.run_kpi_suite_publish(spark, small_book, tmp_path, date(year, 1, 1))
+
+    def first_month():
+        return Store(spark, tmp_path).read("monthly_revenue").agg(F.min("month")).first()[0]
+
+    publish(2022)
+    with stop_at_commit():
+        publish(2023)
+    assert first_month() == "2022-01"
+    publish(2023)
+    assert first_month() == "2023-01"
+
+
+def test_cleaned_stages_need_no_more_cleaning(spark, awkward_book, tmp_path):
+    quality.run_stage_cleanup(spark, awkward_book, tmp_path)
+    cleaned = Store(spark, tmp_path).read(DEALS.name)
+    assert_same_rows(cleaned.drop("stage"), read_star(spark, awkward_book).deals.drop("stage"))
+    assert quality.stage_spellings(cleaned).where("status = 'respelled'").isEmpty()
+
+
 def test_the_summary_view_follows_the_deals(spark, awkward_book):
     session = spark.newSession()
     views.publish_session_views(session, awkward_book)

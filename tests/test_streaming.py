@@ -108,6 +108,21 @@ def test_a_late_change_is_set_aside_once(spark, tmp_path, feed):
     assert_same_rows(late.select("change_id"), [(1,), (2,)])
 
 
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    job = ExtractIngest(Store(spark, tmp_path / "out"))
+    query = job.start(stream_extracts(spark, str(tmp_path / "landing")), "200 milliseconds")
+    try:
+        (tmp_path / "upload").write_text("1,,,,,,5,,,\n")
+        (tmp_path / "upload").rename(tmp_path / "landing" / "a.csv")
+        # The first call may be answered by a look at the folder from before the file came.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert tuples(job.result()) == [("a.csv", 1, 0, 5)]
+    finally:
+        query.stop()
+
+
 def test_a_replay_can_be_repeated_but_not_with_another_archive(
     spark, awkward_book, small_book, tmp_path
 ):
