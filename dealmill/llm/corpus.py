@@ -13,7 +13,10 @@ from dealmill.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ON_WHILE_STAGING = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
 
 
 def read_corpus_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
@@ -36,7 +39,7 @@ def id_and_text(documents: DataFrame) -> DataFrame:
 
 def text_id() -> Column:
     """A 128-bit name for a text. Unlike ``doc_id``, it is never null and never ambiguous."""
-    return F.unhex(F.md5(text_or_empty()))
+    return F.unhex(F.md5(text_or_empty())).alias("text_id")
 
 
 def words_of(text: Column) -> Column:
@@ -48,12 +51,39 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def distinct_texts(documents: DataFrame, key: Column) -> DataFrame:
+    """One ``text`` per ``key``. Copies fall away in each task, before the shuffle."""
+    return id_and_text(documents).groupBy(key).agg(F.first("text").alias("text"))
+
+
+def whole_row() -> Column:
+    """All columns as the struct ``row``, in which they clash with no working column."""
+    return F.struct("*").alias("row")
+
+
+def unpack_row(rows: DataFrame, **columns: Column) -> DataFrame:
+    """The columns inside ``row``, with ``columns`` added or put in place of their namesakes."""
+    carried = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names}
+    return rows.select(*[value.alias(name) for name, value in {**carried, **columns}.items()])
+
+
+def attach(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join so that adaptive execution can split a hot key over many tasks.
+
+    It splits only joins whose sides both come straight from a shuffle. Recomputing the key keeps
+    Spark from reusing the partitioning of a dimension that was just aggregated.
+    """
+    return facts.join(dimension.withColumn(key, F.greatest(key, key)), key, how)
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that led to them."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _ON_WHILE_STAGING}
     try:
+        for name in _ON_WHILE_STAGING:
+            settings.set(name, "true")
         return materialize(rows, purpose)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
