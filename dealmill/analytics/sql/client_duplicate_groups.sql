@@ -1,7 +1,7 @@
 -- Clients connected through nearly equal names. Each code point is first mapped to one byte,
 -- since levenshtein counts bytes; that holds for up to 127 different characters in a pair.
 WITH RECURSIVE named AS (
-    SELECT client_id, state, regexp_replace(lower(client_name), '[^\p{L}\p{Nd}]', '', 'g') AS core
+    SELECT client_id, state, regexp_replace(replace(lower(client_name), 'ς', 'σ'), '[^\p{L}\p{Nd}]', '', 'g') AS core
     FROM client_accounts WHERE core <> ''
 ), near AS (
     SELECT x.client_id, y.client_id AS other, x.core AS a, y.core AS b,

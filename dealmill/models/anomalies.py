@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -16,7 +17,7 @@ from dealmill.sources.tables import read_tables
 SERIES = ("dimension", "segment")
 TREND_WEEKS_EACH_WAY = 26
 SEASON_PRIOR_WEEKS = 8
-MIN_WEEKLY_DEALS = 3
+LONGEST_LULL_DAYS = 364
 MAD_TO_SIGMA = 1.4826
 
 
@@ -25,7 +26,8 @@ def weekly_series(
 ) -> DataFrame:
     """Revenue, wins and closed deals per region and per program, for the weeks over by ``as_of``.
 
-    Every week from a series' first has a row, so a week in which nothing closed can stand out.
+    A week in which nothing closed has a row too, so that it can stand out. A gap of more than a
+    year between two deals is a break in the record, as after a placeholder date, and has no rows.
     """
     tomorrow = as_of + timedelta(days=1)
     end = tomorrow - timedelta(days=tomorrow.weekday())
@@ -41,11 +43,13 @@ def weekly_series(
         )
 
     following = F.lead("week").over(Window.partitionBy(*SERIES).orderBy("week"))
+    is_break = F.datediff(following, "week") > LONGEST_LULL_DAYS
+    until = F.when(is_break, F.col("week")).otherwise(F.coalesce(following, F.lit(end)) - 7)
     has_deals = (F.col("week_start") == F.col("week")).cast("int")
     return (
         weekly("region", clients, "client_id", "region")
         .unionByName(weekly("program", programs, "program_id", "program_name"))
-        .withColumn("until", F.coalesce(following, F.lit(end)) - 7)
+        .withColumn("until", until)
         .withColumn("week_start", F.explode(F.sequence("week", "until", F.lit(timedelta(weeks=1)))))
         .select(
             *SERIES,
@@ -57,28 +61,29 @@ def weekly_series(
     )
 
 
-def revenue_anomalies(series: DataFrame, threshold: float = 3.0) -> DataFrame:
+def revenue_anomalies(series: DataFrame, threshold: float = 3.0, min_deals: int = 3) -> DataFrame:
     """The weeks of ``weekly_series`` whose revenue or win rate is ``threshold`` deviations off.
 
-    What is expected is the trend over the surrounding year, adjusted for the calendar month. Weeks
-    with too few deals to judge are never flagged. A series has one row per week, so its windows
-    don't grow with the number of deals.
+    What is expected is the trend over the surrounding year, adjusted for the calendar month.
+    Revenue is judged where that year averages ``min_deals`` wins a week, and a win rate where the
+    week has that many closed deals. A series has one row per week, so its windows don't grow with
+    the number of deals.
     """
     return (
-        series.transform(_judge_revenue)
-        .transform(_judge_win_rate)
+        series.transform(_judge_revenue, min_deals)
+        .transform(_judge_win_rate, min_deals)
         .select(*SERIES, "week_start", F.inline(F.array("revenue_verdict", "win_rate_verdict")))
         .where(F.abs("z_score") >= threshold)
         .withColumn("direction", F.when(F.col("z_score") > 0, "high").otherwise("low"))
     )
 
 
-def _judge_revenue(series: DataFrame) -> DataFrame:
+def _judge_revenue(series: DataFrame, min_deals: int) -> DataFrame:
     """Compare square roots, whose noise doesn't grow with the business, to the median deviation."""
     day, actual, expected = F.unix_date("week_start"), F.col("revenue"), F.col("expected")
     level = F.regr_intercept(actual, day).over(_surrounding_year())
     slope = F.regr_slope(actual, day).over(_surrounding_year())
-    is_busy = F.avg("won").over(_surrounding_year()) >= MIN_WEEKLY_DEALS
+    is_busy = F.avg("won").over(_surrounding_year()) >= min_deals
     gap = F.signum(actual) * F.sqrt(F.abs(actual)) - F.sqrt(expected)
     usual_gap = F.median(F.abs("gap")).over(Window.partitionBy(*SERIES)) * MAD_TO_SIGMA
     z_score = F.try_divide("gap", F.greatest(usual_gap, F.sqrt(expected) / 100))
@@ -90,11 +95,11 @@ def _judge_revenue(series: DataFrame) -> DataFrame:
     )
 
 
-def _judge_win_rate(series: DataFrame) -> DataFrame:
+def _judge_win_rate(series: DataFrame, min_deals: int) -> DataFrame:
     """Compare the number of wins with what binomial chance allows."""
     won, closed, rate = F.col("won"), F.col("closed"), F.col("rate")
     year = _surrounding_year()
-    by_chance = F.when(closed >= MIN_WEEKLY_DEALS, F.sqrt(closed * rate * (1 - rate)))
+    by_chance = F.when(closed >= min_deals, F.sqrt(closed * rate * (1 - rate)))
     z_score = F.try_divide(won - closed * rate, by_chance)
     verdict = _verdict("win_rate_pct", F.try_divide(won * 100, closed), rate * 100, z_score)
     return (
@@ -105,8 +110,8 @@ def _judge_win_rate(series: DataFrame) -> DataFrame:
 
 
 def _surrounding_year() -> WindowSpec:
-    weeks = Window.partitionBy(*SERIES).orderBy("week_start")
-    return weeks.rowsBetween(-TREND_WEEKS_EACH_WAY, TREND_WEEKS_EACH_WAY)
+    days = Window.partitionBy(*SERIES).orderBy(F.unix_date("week_start"))
+    return days.rangeBetween(-7 * TREND_WEEKS_EACH_WAY, 7 * TREND_WEEKS_EACH_WAY)
 
 
 def _season(actual: str, trend: Column) -> Column:
@@ -124,8 +129,13 @@ def _verdict(metric: str, actual: Column, expected: Column, z_score: Column) ->
 
 
 def run_revenue_anomalies(
-    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, threshold: float = 3.0
+    spark: SparkSession,
+    source: str,
+    as_of: date = DEFAULT_AS_OF,
+    threshold: float = 3.0,
+    min_deals: int = 3,
+    deal_table: str = DEALS.name,
 ) -> DataFrame:
     """Weeks in which a region or program departs from its trend and season."""
-    series = weekly_series(*read_tables(spark, source, DEALS, CLIENTS, PROGRAMS), as_of)
-    return revenue_anomalies(series, threshold)
+    tables = read_tables(spark, source, replace(DEALS, name=deal_table), CLIENTS, PROGRAMS)
+    return revenue_anomalies(weekly_series(*tables, as_of), threshold, min_deals)

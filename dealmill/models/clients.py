@@ -24,6 +24,7 @@ from dealmill.sources.tables import read_tables
 RISK_DECIMALS = 6
 SEGMENT_MEASURES = ("recency_days", "wins", "revenue")
 MIN_SPREAD = 1e-9
+MAX_STEPS = 500
 
 
 def lapse_recipe() -> Recipe:
@@ -34,7 +35,7 @@ def lapse_recipe() -> Recipe:
         "log_idle_days": F.log1p("idle_days"),
         "log_known_days": F.log1p("known_days"),
     }
-    return Recipe(LOGISTIC, numbers, categories={"industry": "industry"})
+    return Recipe(LOGISTIC, numbers, shrinkage={"industry": 4}, row_key="client_id")
 
 
 def buying_records(deals: DataFrame, clients: DataFrame, years: list[int]) -> DataFrame:
@@ -132,8 +133,10 @@ def _centres(buyers: DataFrame, point: list[Column], k: int, seed: int) -> list[
     few = [row.point for row in points.distinct().limit(k + 1).collect()]
     if len(few) <= k:
         return few or [[0.0] * len(point)]
-    kmeans = KMeans(k=k, seed=seed, maxIter=60, tol=2e-3)
+    kmeans = KMeans(k=k, seed=seed, maxIter=MAX_STEPS, tol=2e-3)
     model = kmeans.fit(points.select(array_to_vector("point").alias("features")))
+    if model.summary.numIter >= MAX_STEPS:
+        raise ArithmeticError(f"the segments did not converge in {MAX_STEPS} steps")
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

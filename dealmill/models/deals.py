@@ -28,8 +28,8 @@ def win_recipe() -> Recipe:
     return Recipe(
         LOGISTIC,
         numbers={"markup": _markup(), "rep_experience": clamp(rep_days / 365, 0, 1)},
-        categories={"program": "program_id", "industry": "industry"},
-        shrinkage={"rep_id": 8, "client_id": 4},
+        categories={"program": "program_id"},
+        shrinkage={"industry": 4, "rep_id": 8, "client_id": 4},
     )
 
 
@@ -38,8 +38,8 @@ def value_recipe() -> Recipe:
     return Recipe(
         LINEAR,
         numbers={"log_price": log_price, "client_age": _client_age()},
-        categories={"program": "program_id", "industry": "industry", "free": log_price.isNull()},
-        shrinkage={"client_id": 1},
+        categories={"program": "program_id", "free": log_price.isNull()},
+        shrinkage={"industry": 4, "client_id": 1},
     )
 
 
@@ -47,8 +47,8 @@ def close_time_recipe() -> Recipe:
     return Recipe(
         LINEAR,
         numbers={"markup": _markup(), "client_age": _client_age()},
-        categories={"program": "program_id", "industry": "industry"},
-        shrinkage={"client_id": 8},
+        categories={"program": "program_id"},
+        shrinkage={"industry": 8, "client_id": 8},
     )
 
 

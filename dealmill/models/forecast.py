@@ -1,7 +1,7 @@
 """Forecasting a year of monthly revenue for every market, that is, client region and state.
 
 Most markets are too noisy to show a trend or a season of their own. The firm's total is projected
-instead, and shared out by each market's recent weight.
+instead, and shared out by each market's recent weight. Every earlier month counts, the older less.
 """
 
 from __future__ import annotations
@@ -21,23 +21,23 @@ from dealmill.sources.scratch import materialize
 from dealmill.sources.store import Store
 from dealmill.sources.tables import read_tables
 
-HISTORY_MONTHS = 48
+TREND_DECAY_PER_MONTH = 0.99
 SHARE_DECAY_PER_MONTH = 0.92
 
 
 def project_year(history: np.ndarray) -> np.ndarray:
     """The next twelve values of a monthly series: a straight line, times each month's season.
 
-    Leading months without revenue are ignored. Less than two years cannot tell a trend from a
-    season, and give the plain mean.
+    A month without any revenue is a gap in the record, and doesn't pull the line down. Less than
+    two years cannot tell a trend from a season, and give the plain mean since the first revenue.
     """
-    history = np.trim_zeros(history, "f")
-    if len(history) < 24:
-        return np.full(12, history.mean() if len(history) else 0.0)
-    past = np.arange(-len(history), 0)
-    line = np.polynomial.Polynomial.fit(past, history, 1)
-    trend = np.bincount(past % 12, np.maximum(line(past), history.mean() / 100))
-    season = np.bincount(past % 12, history) / trend
+    past = np.flatnonzero(history) - len(history)
+    if len(past) < 24:
+        return np.full(12, history.sum() / -past[0] if len(past) else 0.0)
+    revenue, weight = history[past], TREND_DECAY_PER_MONTH ** -past
+    line = np.polynomial.Polynomial.fit(past, revenue, 1, w=np.sqrt(weight))
+    trend = np.bincount(past % 12, weight * np.maximum(line(past), revenue.mean() / 100), 12)
+    season = np.bincount(past % 12, weight * revenue, 12) / np.where(trend > 0, trend, 1)
     return np.maximum(line(np.arange(12)), 0) * season
 
 
@@ -57,11 +57,12 @@ def revenue_forecast(deals: DataFrame, clients: DataFrame, year: int) -> DataFra
     """Twelve rows per market with a win before ``year``: the forecast beside what happened."""
     monthly = materialize(market_months(deals, clients, year), "market-months")
     offset, earned = F.col("offset"), F.greatest("revenue", F.lit(0))
-    is_history = offset.between(-HISTORY_MONTHS, -1)
+    is_history = offset < 0
 
     firm_totals = dict(monthly.where(is_history).groupBy("offset").agg(F.sum(earned)).collect())
-    history = np.array([float(firm_totals.get(month, 0)) for month in range(-HISTORY_MONTHS, 0)])
-    firm_weight = history @ SHARE_DECAY_PER_MONTH ** np.arange(HISTORY_MONTHS, 0, -1)
+    months = np.arange(min(firm_totals, default=0), 0)
+    history = np.array([float(firm_totals.get(month, 0)) for month in months])
+    firm_weight = history @ SHARE_DECAY_PER_MONTH**-months
     per_weight = F.lit((project_year(history) / (firm_weight or 1.0)).tolist())
 
     weight = F.when(is_history, earned * F.pow(SHARE_DECAY_PER_MONTH, -offset)).otherwise(0.0)
@@ -70,7 +71,7 @@ def revenue_forecast(deals: DataFrame, clients: DataFrame, year: int) -> DataFra
         monthly.groupBy("region", "state")
         .agg(
             F.min("offset").alias("first_offset"),
-            F.round(F.sum(weight), 2).alias("weight"),
+            F.sum(weight.cast("decimal(38,16)")).cast("double").alias("weight"),
             F.map_from_entries(F.collect_list(last_two_years)).alias("revenue"),
         )
         .where(F.col("first_offset") < 0)

@@ -1,9 +1,9 @@
-"""A generalised linear model with an extra effect for each client or rep.
+"""A generalised linear model with an extra effect for each industry, client or rep.
 
-Training rows are first counted per cell of categories and rounded numbers, and MLlib fits the
-weighted cells, so its iterations never touch the full data. Ids are far too many for a coefficient
-vector. Each gets its effect from one aggregation of the residuals, shrunk towards 0. The fitted
-model is a few tables, and scoring is plain column arithmetic.
+Numbers and the few catalogue categories get coefficients, by Newton's method on all training rows:
+a step is one aggregation, and steps run until the coefficients stop moving. Free text and ids have
+far too many values for a coefficient vector. Each value gets its effect from one aggregation of the
+residuals, shrunk towards 0. The fitted model is a few tables, and scoring is column arithmetic.
 """
 
 from __future__ import annotations
@@ -11,23 +11,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import ColumnOrName, as_column, clamp, value_for
 from dealmill.operators.joins import lookup
 from dealmill.operators.rows import literal_rows
-from dealmill.sources.scratch import materialize
 from dealmill.sources.store import Draft, Tables
 
 LINEAR, LOGISTIC = "gaussian", "binomial"
 INTERCEPT = "intercept"
-MAX_CATEGORY_TERMS = 512
-CELL_WIDTH = 0.2
-RIDGE = 1e-3
+RIDGE = 0.1
+INTERCEPT_RIDGE = 1e-3
+TOLERANCE = 1e-6
+MAX_STEPS = 100
 MAX_MARGIN = 30.0
 
 
@@ -35,14 +33,16 @@ MAX_MARGIN = 30.0
 class Recipe:
     """What a model looks at.
 
-    ``numbers`` should be of the order of 1, and count as 0 where null. ``shrinkage`` names the id
-    columns, each with the evidence that it takes to earn half of an observed effect.
+    ``numbers`` count as 0 where null. ``categories`` must have few levels, like the programs.
+    ``shrinkage`` names the open-ended columns, each with the evidence that it takes to earn half of
+    an observed effect. ``row_key`` tells rows apart.
     """
 
     family: str
     numbers: Mapping[str, Column]
-    categories: Mapping[str, ColumnOrName]
+    categories: Mapping[str, ColumnOrName] = field(default_factory=dict)
     shrinkage: Mapping[str, float] = field(default_factory=dict)
+    row_key: str = "deal_id"
 
     def number(self, name: str) -> Column:
         return F.coalesce(self.numbers[name], F.lit(0.0))
@@ -50,6 +50,11 @@ class Recipe:
     def level(self, name: str) -> Column:
         return as_column(self.categories[name]).cast("string")
 
+    def evidence(self) -> Column:
+        """How much a row says about its margin, given its ``prediction``."""
+        chance = F.col("prediction")
+        return chance * (1 - chance) if self.family == LOGISTIC else F.lit(1.0)
+
 
 @dataclass(frozen=True)
 class Regression:
@@ -61,15 +66,17 @@ class Regression:
 
     @classmethod
     def fit(cls, recipe: Recipe, train: DataFrame, draft: Draft) -> Regression:
-        """Learn the column ``label`` of ``train``, and store the model in ``draft``."""
+        """Learn the column ``label`` of ``train``, and store the model in ``draft``.
+
+        Raises ``ArithmeticError`` if the coefficients do not converge.
+        """
         model = cls(recipe, _fit_coefficients(recipe, train), {})
         terms = [{"term": term, "coefficient": value} for term, value in model.coefficients.items()]
         draft.replace("coefficients", literal_rows(draft.spark, terms))
 
-        predicted = F.col("prediction")
-        evidence = predicted * (1 - predicted) if recipe.family == LOGISTIC else F.lit(1.0)
+        residual = F.col("label") - F.col("prediction")
         for key, shrinkage in recipe.shrinkage.items():
-            effect = F.sum(F.col("label") - predicted) / (F.sum(evidence) + shrinkage)
+            effect = F.sum(residual) / (F.sum(recipe.evidence()) + shrinkage)
             per_id = model.predict(train).where(F.isnotnull(key)).groupBy(key)
             model.effects[key] = draft.replace(f"{key}_effects", per_id.agg(effect.alias("effect")))
         return model
@@ -84,7 +91,7 @@ class Regression:
         scored = rows.withColumn("margin", self._shared_margin())
         for key, effects in self.effects.items():
             scored = (
-                lookup(scored, effects, key, "left", profile=rows)
+                lookup(scored, effects, key, "left", spread_by=self.recipe.row_key, profile=rows)
                 .withColumn("margin", F.col("margin") + F.coalesce("effect", F.lit(0.0)))
                 .drop("effect")
             )
@@ -108,28 +115,38 @@ class Regression:
 
 
 def _fit_coefficients(recipe: Recipe, train: DataFrame) -> dict[str, float]:
-    bins = [F.floor(recipe.number(name) / CELL_WIDTH) for name in recipe.numbers]
-    tokens = [F.concat(F.lit(f"{name}="), name) for name in recipe.categories]
-    cells = materialize(
-        train.groupBy(*bins, *[recipe.level(name).alias(name) for name in recipe.categories])
-        .agg(
-            *[F.avg(recipe.number(name)).alias(name) for name in recipe.numbers],
-            F.avg("label").alias("label"),
-            F.count("*").alias("rows"),
-        )
-        .select(*recipe.numbers, "label", "rows", F.array_compact(F.array(*tokens)).alias("terms")),
-        "training-cells",
-    )
-    if cells.isEmpty():
-        return {INTERCEPT: 0.0}
-
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="indicators", vocabSize=MAX_CATEGORY_TERMS),
-        VectorAssembler(inputCols=[*recipe.numbers, "indicators"], outputCol="features"),
-        GeneralizedLinearRegression(
-            family=recipe.family, weightCol="rows", regParam=RIDGE, tol=1e-2, maxIter=8
-        ),
+    inputs = [F.lit(1.0), *map(recipe.number, recipe.numbers)]
+    residual, evidence = F.col("label") - F.col("prediction"), recipe.evidence()
+    levels = [F.concat(F.lit(f"{name}="), recipe.level(name)) for name in recipe.categories]
+    sums = [
+        F.array(*[F.sum(residual * x) for x in inputs]).alias("gradient"),
+        F.array(*[F.sum(evidence * x * y) for x in inputs for y in inputs]).alias("curvature"),
     ]
-    vectorizer, _, fitted = Pipeline(stages=stages).fit(cells).stages
-    terms = [INTERCEPT, *recipe.numbers, *vectorizer.vocabulary]
-    return dict(zip(terms, [fitted.intercept, *fitted.coefficients.toArray().tolist()]))
+    coefficients = {INTERCEPT: 0.0}
+    for _ in range(MAX_STEPS):
+        scored = Regression(recipe, coefficients, {}).predict(train)
+        step = _newton_step(recipe, coefficients, scored.groupBy(*levels).agg(*sums).collect())
+        coefficients = {term: coefficients.get(term, 0.0) + move for term, move in step.items()}
+        if all(abs(move) < TOLERANCE for move in step.values()):
+            return coefficients
+    raise ArithmeticError(f"the regression did not converge in {MAX_STEPS} steps")
+
+
+def _newton_step(
+    recipe: Recipe, coefficients: Mapping[str, float], cells: list[Row]
+) -> dict[str, float]:
+    """Within a cell of equal categories, each level's indicator is 1, just like the intercept."""
+    shared, width = [INTERCEPT, *recipe.numbers], len(recipe.categories)
+    terms = shared + sorted({level for cell in cells for level in cell[:width] if level})
+    place = {term: number for number, term in enumerate(terms)}
+    ridge = np.array([INTERCEPT_RIDGE] + [RIDGE] * (len(terms) - 1))
+    gradient = -ridge * [coefficients.get(term, 0.0) for term in terms]
+    curvature = np.diag(ridge)
+    for cell in sorted((cell for cell in cells if cell.gradient[0] is not None), key=str):
+        levels = [level for level in cell[:width] if level]
+        places = [place[term] for term in shared + levels]
+        inputs = [*range(len(shared)), *[0] * len(levels)]
+        gradient[places] += np.array(cell.gradient)[inputs]
+        own = np.reshape(cell.curvature, (len(shared), -1))
+        curvature[np.ix_(places, places)] += own[np.ix_(inputs, inputs)]
+    return dict(zip(terms, np.linalg.solve(curvature, gradient).tolist()))

@@ -3,22 +3,28 @@
 Every rep and every client gets an effect on the chance of a win, by ridge regression. The client
 effects can be written in terms of the rep effects, which leaves one sparse linear system over the
 reps. Conjugate gradients solves it. All vectors are tables: each step is one Spark job, and only a
-few inner products come back from it.
+few inner products come back from it. The links between reps and clients are shuffled once by each
+end, and stay in place for all steps.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.stages import is_closed, is_won
-from dealmill.operators.joins import lookup
+from dealmill.operators.joins import lookup, repeated_lookup
 from dealmill.schema import DEALS
 from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import read_table
 
 MAX_STEPS = 500
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def rep_adjusted_win_rate(
     deals: DataFrame, penalty: float = 20.0, tolerance: float = 1e-9
@@ -57,13 +63,18 @@ def rep_adjusted_win_rate(
         F.sum("unexplained").alias("residual"),
         F.lit(0.0).alias("effect"),
     )
-    solved = reps if links.isEmpty() else _conjugate_gradients(reps, links, tolerance)
+    with (
+        repeated_lookup(links, "rep_id", spread_by="client_id") as from_reps,
+        repeated_lookup(links, "client_id", spread_by="rep_id") as from_clients,
+    ):
+        with_image = partial(_with_image, from_reps=from_reps, from_clients=from_clients)
+        solved = reps if links.isEmpty() else _conjugate_gradients(reps, with_image, tolerance)
     return solved.select(
         "rep_id", "closed", "raw_rate", (F.col("effect") + overall).alias("adjusted_rate")
     )
 
 
-def _conjugate_gradients(reps: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
+def _conjugate_gradients(reps: DataFrame, with_image: Transform, tolerance: float) -> DataFrame:
     """Move ``effect`` until ``residual`` vanishes, preconditioned by the system's ``diagonal``.
 
     The next residual's size is predicted from this step's inner products, saving a second pass.
@@ -79,7 +90,7 @@ def _conjugate_gradients(reps: DataFrame, links: DataFrame, tolerance: float) ->
     state = reps.withColumn("direction", residual / diagonal)
     for _ in range(MAX_STEPS):
         observation = Observation()
-        state = materialize(_with_image(state, links).observe(observation, *products), "solver")
+        state = materialize(with_image(state).observe(observation, *products), "solver")
         seen = observation.get
         if seen["size"] <= tolerance**2:
             return state
@@ -92,15 +103,15 @@ def _conjugate_gradients(reps: DataFrame, links: DataFrame, tolerance: float) ->
     raise ArithmeticError(f"the rep effects did not converge in {MAX_STEPS} steps")
 
 
-def _with_image(state: DataFrame, links: DataFrame) -> DataFrame:
+def _with_image(state: DataFrame, from_reps: Transform, from_clients: Transform) -> DataFrame:
     """Multiply ``direction`` by the system's matrix: out from reps to their clients, and back."""
     at_clients = (
-        lookup(links, state.select("rep_id", "direction"), "rep_id", spread_by="client_id")
+        from_reps(state.select("rep_id", "direction"))
         .groupBy("client_id")
         .agg(F.sum(F.col("link") * F.col("direction")).alias("pull"))
     )
     at_reps = (
-        lookup(links, at_clients, "client_id", spread_by="rep_id")
+        from_clients(at_clients)
         .groupBy("rep_id")
         .agg(F.sum(F.col("link") * F.col("pull")).alias("echo"))
     )

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.operators.skew import fits_broadcast, hot_key_hashes
+from dealmill.operators.skew import fits_broadcast, hot_key_shares
 from dealmill.session import shuffle_partitions
 from dealmill.sources.tables import Star
 
+MAX_PUSHED_KEYS = 256
 SALTS_PER_PARTITION = 4
 
 
@@ -37,7 +41,8 @@ def lookup(
 
     A dimension within the broadcast threshold is left to Spark, which broadcasts it. Beyond that
     the facts are shuffled, and those of a hot key, null included, are dealt out over many tasks by
-    the column ``spread_by``. Only the dimension rows of hot keys are copied.
+    the column ``spread_by``. Only the dimension rows of hot keys are copied, each in proportion to
+    its share of the facts.
 
     Hot keys are looked for in ``profile``, if that is cheaper to read than the facts.
     """
@@ -45,16 +50,58 @@ def lookup(
     join = join_nulls_equal if nulls_equal else DataFrame.join
     if fits_broadcast(dimension):
         return join(facts, dimension, keys, how)
-    hot = hot_key_hashes(facts if profile is None else profile, keys)
-    if not hot:
-        return join(facts, dimension, keys, how)
+    (shares,) = hot_key_shares(facts if profile is None else profile, keys)
+    return _salted_join(facts, dimension, keys, shares, spread_by, how, join)
+
 
-    is_hot = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys]).isin(hot)
-    partitions = shuffle_partitions(facts.sparkSession)
-    salts = F.when(is_hot, SALTS_PER_PARTITION * partitions).otherwise(1)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+def left_lookups(
+    deals: DataFrame, dimensions: Mapping[str, DataFrame], profile: DataFrame | None = None
+) -> DataFrame:
+    """A left ``lookup`` of each dimension by its key, with one search for all their hot keys."""
+    large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
+    found = hot_key_shares(deals if profile is None else profile, *[[key] for key in large])
+    shares = dict(zip(large, found))
+    for key, dimension in dimensions.items():
+        deals = _salted_join(deals, dimension, [key], shares.get(key, {}), "deal_id", "left")
+    return deals
+
+
+@contextmanager
+def repeated_lookup(
+    facts: DataFrame, key: str, spread_by: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield an inner ``lookup`` into the same facts, which are salted and shuffled only once."""
+    salts = _salt_counts(facts, [key], hot_key_shares(facts, [key])[0])
+    dealt = (
+        _dealt(facts, salts, spread_by)
+        .repartition(shuffle_partitions(facts.sparkSession), key, "_salt")
+        .sortWithinPartitions(key, "_salt")
+        .persist()
+    )
+    try:
+        yield lambda dimension: dealt.join(_copied(dimension, salts), [key, "_salt"]).drop("_salt")
+    finally:
+        dealt.unpersist()
+
+
+def rows_for(state: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of stored ``state`` whose non-null ``key`` occurs in a stored or cached batch."""
+    return scanned_for(state, batch, key).join(batch.select(key).distinct(), key, "left_semi")
+
+
+def scanned_for(state: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least the ``rows_for`` a batch, through a filter that reaches the Parquet scan.
+
+    If the state is clustered by ``key``, the scan skips every page without one of the batch's keys.
+    A batch with more than ``MAX_PUSHED_KEYS`` pushes their range. Small state is simply read.
+    """
+    if fits_broadcast(state):
+        return state
+    keys = batch.select(key).dropna()
+    few = [row[0] for row in keys.distinct().limit(MAX_PUSHED_KEYS + 1).collect()]
+    if len(few) > MAX_PUSHED_KEYS:
+        return state.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+    return state.where(_equals_any(F.col(key), few))
 
 
 def narrowed(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
@@ -78,13 +125,54 @@ def with_names(star: Star, profile: DataFrame | None = None) -> DataFrame:
         "rep_id": star.reps.select("rep_id", F.col("full_name").alias("rep")),
         "client_id": star.clients.select("client_id", "client_name", "industry", "region", "state"),
     }
-    profile = star.deals if profile is None else profile
-    named = star.deals.withColumn("all_known", F.lit(True))
-    for key, dimension in dimensions.items():
-        marked = narrowed(dimension, star.deals, key).withColumn("_found", F.lit(True))
-        named = (
-            lookup(named, marked, key, "left", profile=profile)
-            .withColumn("all_known", F.col("all_known") & F.isnotnull("_found"))
-            .drop("_found")
-        )
-    return named
+    marks = {key: f"_found_{key}" for key in dimensions}
+    marked = {
+        key: narrowed(dimension, star.deals, key).withColumn(marks[key], F.lit(True))
+        for key, dimension in dimensions.items()
+    }
+    all_known = F.expr(" AND ".join(f"{mark} IS NOT NULL" for mark in marks.values()))
+    named = left_lookups(star.deals, marked, profile)
+    return named.withColumn("all_known", all_known).drop(*marks.values())
+
+
+def _salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: list[str],
+    shares: Mapping[int, float],
+    spread_by: str,
+    how: str,
+    join: Callable[..., DataFrame] = DataFrame.join,
+) -> DataFrame:
+    if not shares:
+        return join(facts, dimension, keys, how)
+    salts = _salt_counts(facts, keys, shares)
+    sides = _dealt(facts, salts, spread_by), _copied(dimension, salts)
+    return join(*sides, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salt_counts(facts: DataFrame, keys: Sequence[str], shares: Mapping[int, float]) -> Column:
+    """Each key's number of salts: its share of all the salts, rounded up to a power of two."""
+    all_salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    keys_with = defaultdict(list)
+    for hashed, share in shares.items():
+        keys_with[2 ** max(1, ceil(log2(share * all_salts)))].append(hashed)
+    key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
+    counts = [F.when(key_hash.isin(hashes), count) for count, hashes in keys_with.items()]
+    return F.coalesce(*counts, F.lit(1))
+
+
+def _dealt(facts: DataFrame, salts: Column, spread_by: str) -> DataFrame:
+    return facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+
+
+def _copied(dimension: DataFrame, salts: Column) -> DataFrame:
+    return dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def _equals_any(column: Column, values: Sequence[object]) -> Column:
+    """A balanced tree of comparisons. Parquet would reduce a long ``IN`` list to its range."""
+    if len(values) < 2:
+        return column == values[0] if values else F.lit(False)
+    half = len(values) // 2
+    return _equals_any(column, values[:half]) | _equals_any(column, values[half:])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import any_of
-from dealmill.operators.joins import lookup
+from dealmill.operators.joins import left_lookups
 from dealmill.schema import DIMENSIONS, Table
 from dealmill.sources.tables import Star
 
@@ -37,13 +37,12 @@ def orphan_checks(star: Star) -> tuple[DataFrame, list[Check]]:
 
     A null id refers to nothing and is allowed.
     """
-    marked, checks = star.deals, []
+    known, checks = {}, []
     for table in DIMENSIONS:
-        mark = f"_known_{table.key}"
-        known = star.by_table()[table].select(table.key, F.lit(True).alias(mark)).distinct()
-        marked = lookup(marked, known, table.key, "left", profile=star.deals)
-        checks.append(Check(table.key, "orphan", F.col(table.key).isNotNull() & F.isnull(mark)))
-    return marked, checks
+        key, mark = table.key, f"_known_{table.key}"
+        known[key] = star.by_table()[table].select(key, F.lit(True).alias(mark)).distinct()
+        checks.append(Check(key, "orphan", F.col(key).isNotNull() & F.isnull(mark)))
+    return left_lookups(star.deals, known), checks
 
 
 def any_broken(checks: Sequence[Check]) -> Column:

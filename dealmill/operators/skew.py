@@ -39,28 +39,41 @@ def before_expanding(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions_for(rows, BYTES_PER_EXPANDING_TASK), *keys)
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of the keys with more rows than ``spark.dealmill.hotKeyRows``.
+def hot_key_shares(rows: DataFrame, *key_sets: Sequence[str]) -> list[dict[int, float]]:
+    """For each set of columns, its keys with more rows than ``spark.dealmill.hotKeyRows``.
 
-    The answer is estimated from a sample. It only decides how work is spread, so a miss or a hash
-    collision cannot change a result. A key beyond the ``MAX_HOT_KEYS`` largest holds too small a
-    share of the rows to need splitting.
+    A key is given as its ``xxhash64``, with its share of all rows. The answer is estimated from one
+    sample. It only decides how work is spread, so a miss or a hash collision cannot change a
+    result. A key beyond the ``MAX_HOT_KEYS`` largest holds too small a share to need splitting.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    return _sampled_hot_keys(rows, tuple(keys), threshold)
+    return _sampled_shares(rows, tuple(map(tuple, key_sets)), threshold) if key_sets else []
+
+
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    return list(hot_key_shares(rows, keys)[0])
 
 
 @lru_cache(maxsize=8)
-def _sampled_hot_keys(rows: DataFrame, keys: tuple[str, ...], threshold: int) -> list[int]:
+def _sampled_shares(
+    rows: DataFrame, key_sets: tuple[tuple[str, ...], ...], threshold: int
+) -> list[dict[int, float]]:
     """Remembered per DataFrame, because iterative jobs join the same rows again and again."""
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
+    every_row = F.lit(0).cast("bigint")
+    hashes = F.array(*[F.xxhash64(*keys) for keys in key_sets], every_row)
     hottest = (
-        rows.select(*keys)
+        rows.select(*dict.fromkeys(key for keys in key_sets for key in keys))
         .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .select(F.posexplode(hashes).alias("key_set", "key_hash"))
+        .groupBy("key_set", "key_hash")
         .count()
         .where(F.col("count") > threshold * fraction)
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS * len(key_sets) + 1)
+        .collect()
     )
-    return [row.key_hash for row in hottest.collect()]
+    return [
+        {key: count / hottest[0]["count"] for owner, key, count in hottest if owner == number}
+        for number in range(len(key_sets))
+    ]

@@ -82,6 +82,11 @@ def test_name_core_keeps_letters_digits_and_accents(spark):
     )
 
 
+def test_spacing_does_not_decide_a_greek_sigma(spark):
+    spellings = ["ΝΙΚΟΣ ΠΑΠΑΣ ΑΕ", "ΝΙΚΟΣΠΑΠΑΣΑΕ", "Νικος Παπας αε"]
+    assert_maps(spark, "string", name_core, dict.fromkeys(spellings, "νικοσπαπασαε"))
+
+
 def test_periods():
     assert Period.of(2024, "H2").end == date(2025, 1, 1)
     assert Period.of(2024, "Q1").previous == Period.of(2023, "Q4")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from dealmill.catalog import runnables
 from dealmill.functions.periods import week_start
 from dealmill.functions.stages import LOST, WON
-from dealmill.models import anomalies, clients, deals, forecast, recommend
-from dealmill.models.regression import Regression
+from dealmill.models import anomalies, clients, deals, forecast, recommend, regression
+from dealmill.models.regression import LINEAR, LOGISTIC, Recipe, Regression
 from dealmill.schema import CLIENTS, DEALS, PROGRAMS, STAR
 from dealmill.session import concurrently
 from dealmill.sources.store import Store
@@ -70,6 +70,54 @@ def test_estimates_beat_the_median_and_reload(
     assert np.corrcoef(both[PREDICTIONS[name]], np.exp(both.prediction))[0, 1] == pytest.approx(1)
 
 
+def test_labels_and_splits_follow_from_the_deals(spark, awkward_book):
+    def split(deal, is_labelled):
+        year = deal["close_date"].year if is_labelled and deal["close_date"] else 9999
+        return "train" if year < 2024 else "test" if year == 2024 else "score"
+
+    wins, values, durations = [], [], []
+    for deal in read_rows(awkward_book, DEALS):
+        key, value, won = deal["deal_id"], deal["deal_value"], {WON: True, LOST: False}.get(deal["stage"])
+        is_dated = won is not None and deal["close_date"] and deal["created_at"]
+        days = (deal["close_date"] - deal["created_at"]).days if is_dated else -1
+        wins.append((key, split(deal, won is not None), won))
+        values.append((key, split(deal, won and (value or 0) > 0), value))
+        durations.append((key, split(deal, days >= 0), days if days >= 0 else None))
+    runs = deals.run_win_probability, deals.run_deal_value_estimate, deals.run_close_time_estimate
+    for run, expected in zip(runs, (wins, values, durations)):
+        assert_same_rows([row[:3] for row in run(spark, awkward_book).collect()], expected)
+
+
+def test_every_industry_gets_an_effect(spark, tmp_path):
+    train = spark.range(7_000).selectExpr(
+        "id AS client_id", "string(id % 700) AS industry", "double(id % 2) AS label"
+    )
+    records = dict.fromkeys("past_wins past_deals recent_deals idle_days known_days".split(), F.lit(1))
+    with Store(spark, tmp_path).commit() as draft:
+        model = Regression.fit(clients.lapse_recipe(), train.withColumns(records), draft)
+    effects = dict(model.effects["industry"].collect())
+    assert {name: effect > 0 for name, effect in effects.items()} == {
+        str(n): n % 2 == 1 for n in range(700)
+    }
+
+
+def test_a_fit_uses_exact_values_and_says_if_it_does_not_converge(spark, tmp_path, monkeypatch):
+    train = spark.range(50_000).selectExpr("id / 5e5 AS x", "1 + 3 * x AS label")
+    with Store(spark, tmp_path).commit() as draft:
+        model = Regression.fit(Recipe(LINEAR, {"x": F.col("x")}), train, draft)
+        assert model.coefficients == pytest.approx({"intercept": 1, "x": 3}, rel=0.01)
+        monkeypatch.setattr(regression, "MAX_STEPS", 2)
+        with pytest.raises(ArithmeticError, match="did not converge"):
+            outcomes = train.withColumn("label", F.expr("double(x > 0.02)"))
+            Regression.fit(Recipe(LOGISTIC, {"x": F.col("x")}), outcomes, draft)
+
+
+def test_segments_that_do_not_settle_are_not_published(spark, small_book, monkeypatch):
+    monkeypatch.setattr(clients, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        clients.run_client_segments(spark, small_book)
+
+
 def test_lapse_risk_ranks_clients(spark, medium_book):
     scores = clients.run_client_lapse_risk(spark, medium_book).toPandas()
     assert auc(scores.lapsed, scores.risk) > 0.77
@@ -142,6 +190,18 @@ def test_the_forecast_beats_repeating_last_year(spark, medium_book):
     assert error < 0.9 * sum(abs(float(row.actual - row.last_year)) for row in found)
 
 
+def test_the_oldest_wins_count_in_the_forecast(spark, small_book):
+    book, firms = read_tables(spark, small_book, DEALS, CLIENTS)
+    raised = F.expr("if(year(close_date) = 2019, 999999, deal_value)")
+    before, after = (
+        sum(row.forecast for row in forecast.revenue_forecast(rows, firms, 2024).collect())
+        for rows in (book, book.withColumn("deal_value", raised))
+    )
+    assert after != pytest.approx(before, rel=0.01)
+    only_old = forecast.revenue_forecast(book.where("year(close_date) = 2019"), firms, 2024)
+    assert sum(row.forecast for row in only_old.collect()) > 0
+
+
 def test_projection_continues_trend_and_season():
     months = np.arange(60)
     series = (100 + 2 * months) * np.where(months % 12 == 5, 1.5, 1.0)
@@ -188,12 +248,13 @@ def test_a_lost_week_of_one_program_is_flagged(spark, medium_book):
     assert len(flags) < 0.01 * series.count()
 
 
-def test_weekly_series_fill_gaps_and_drop_the_unfinished_week(spark):
+def test_weekly_series_fill_lulls_but_not_breaks_and_drop_the_unfinished_week(spark):
     sale = {"program_id": 1, "deal_value": Decimal(7)}
     rows = [
         {**sale, "deal_id": day, "stage": stage, "close_date": date(2024, 1, day)}
         for day, stage in [(2, WON), (7, LOST), (16, WON), (30, WON)]
     ]
+    rows.append({**sale, "deal_id": 0, "stage": LOST, "close_date": date(2015, 1, 1)})
     series = anomalies.weekly_series(
         table_frame(spark, DEALS, rows),
         table_frame(spark, CLIENTS, []),
@@ -201,7 +262,7 @@ def test_weekly_series_fill_gaps_and_drop_the_unfinished_week(spark):
         date(2024, 1, 31),
     )
     found = tuples(series.orderBy("week_start").select("revenue", "won", "closed"))
-    assert found == [(7, 1, 2), (0, 0, 0), (7, 1, 1), (0, 0, 0)]
+    assert found == [(0, 0, 1), (7, 1, 2), (0, 0, 0), (7, 1, 1), (0, 0, 0)]
 
 
 @pytest.fixture(scope="module")
@@ -221,6 +282,8 @@ def rewritten_year(small_book, tmp_path_factory):
     ("name", "keys"),
     [
         ("win_probability", ["deal_id"]),
+        ("deal_value_estimate", ["deal_id"]),
+        ("close_time_estimate", ["deal_id"]),
         ("client_lapse_risk", ["client_id"]),
         ("revenue_forecast", ["region", "state", "month"]),
         ("next_program", ["client_id", "position", "program_id"]),
