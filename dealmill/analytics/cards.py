@@ -25,7 +25,7 @@ from dealmill.functions.periods import (
 from dealmill.functions.ratios import percent, ratio, win_rate
 from dealmill.operators.rows import add_up, literal_rows, stack
 from dealmill.schema import AMOUNT, CLIENTS, DEALS, TARGETS, TOTAL
-from dealmill.sources.tables import read_table, read_tables
+from dealmill.sources.tables import read_deals_closing_in, read_table, read_tables
 
 WIN_RATE = "win_rate_pct"
 
@@ -223,4 +223,5 @@ def run_revenue_vs_target(
     spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Monthly revenue against the plan."""
-    return revenue_vs_target(*read_tables(spark, source, DEALS, TARGETS), as_of.year)
+    deals = read_deals_closing_in(spark, source, as_of.year)
+    return revenue_vs_target(deals, read_table(spark, source, TARGETS), as_of.year)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dealmill.functions.periods import DEFAULT_AS_OF, Period
 from dealmill.operators.joins import lookup
 from dealmill.schema import CLIENTS, DEALS, PROGRAMS
-from dealmill.sources.tables import read_table, read_tables
+from dealmill.sources.tables import read_deals_closing_in, read_table, read_tables
 
 ALL = "All"
 
@@ -46,6 +46,8 @@ def run_filter_period(
     on: str = "close_date",
 ) -> DataFrame:
     """The deals of one period of the reporting year."""
+    if on == "close_date":
+        return filter_period(read_deals_closing_in(spark, source, as_of.year), as_of.year, period)
     return filter_period(read_table(spark, source, DEALS), as_of.year, period, on)
 
 

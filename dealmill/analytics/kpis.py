@@ -13,11 +13,20 @@ from dealmill.functions.periods import DEFAULT_AS_OF, Period, month_key, month_s
 from dealmill.functions.ratios import growth, percent, ratio, win_rate
 from dealmill.functions.stages import is_closed, is_lost, is_won, stage_position
 from dealmill.schema import CLIENTS, DEALS, FINE_MEAN, PROGRAMS, REPS, TOTAL
-from dealmill.sources.tables import read_table, read_tables
+from dealmill.sources.tables import read_deals_closing_in, read_table, read_tables
 
 
 def wins_by(deals: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Per key, won ``revenue`` (null without values), won ``deals`` and those ``valued``."""
+    """Per key, won ``revenue`` (null without values), won ``deals`` and those ``valued``.
+
+    An earlier result, such as ``win_totals``, may stand in for the deals and is then rolled up.
+    """
+    if "valued" in deals.columns:
+        return deals.groupBy(*keys).agg(
+            F.sum("revenue").cast(TOTAL).alias("revenue"),
+            F.sum("deals").alias("deals"),
+            F.sum("valued").alias("valued"),
+        )
     return (
         deals.where(is_won())
         .groupBy(*keys)
@@ -29,20 +38,16 @@ def wins_by(deals: DataFrame, *keys: ColumnOrName) -> DataFrame:
     )
 
 
+def win_totals(deals: DataFrame) -> DataFrame:
+    """Wins per program and month: one small table that serves every query by either."""
+    return wins_by(deals, "program_id", month_start("close_date").alias("close_date"))
+
+
 def wins_by_attribute(
     deals: DataFrame, dimension: DataFrame, key: str, *attributes: str
 ) -> DataFrame:
     """``wins_by`` the attributes of a dimension. Deals with a null or unknown key drop out."""
-    return (
-        wins_by(deals, key)
-        .join(dimension.select(key, *attributes), key)
-        .groupBy(*attributes)
-        .agg(
-            F.sum("revenue").cast(TOTAL).alias("revenue"),
-            F.sum("deals").alias("deals"),
-            F.sum("valued").alias("valued"),
-        )
-    )
+    return wins_by(wins_by(deals, key).join(dimension.select(key, *attributes), key), *attributes)
 
 
 def wins_by_month(deals: DataFrame, year: int | None = None) -> DataFrame:
@@ -178,7 +183,7 @@ def new_clients(clients: DataFrame) -> DataFrame:
 
 def run_monthly_revenue(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Won revenue for each month of the reporting year."""
-    return monthly_revenue(read_table(spark, source, DEALS), as_of.year)
+    return monthly_revenue(read_deals_closing_in(spark, source, as_of.year), as_of.year)
 
 
 def run_program_share(spark: SparkSession, source: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dealmill.functions.measures import tally, total
 from dealmill.functions.periods import DEFAULT_AS_OF
 from dealmill.functions.ratios import ratio
 from dealmill.schema import AMOUNT, CLIENTS, DEALS, PROGRAMS, REPS
-from dealmill.sources.tables import read_table, read_tables
+from dealmill.sources.tables import read_deals_closing_in, read_tables
 
 
 def report_monthly(deals: DataFrame, year: int) -> DataFrame:
@@ -77,7 +77,7 @@ def executive_summary(deals: DataFrame, as_of: date) -> DataFrame:
 
 def run_report_monthly(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The report's table of monthly revenue."""
-    return report_monthly(read_table(spark, source, DEALS), as_of.year)
+    return report_monthly(read_deals_closing_in(spark, source, as_of.year), as_of.year)
 
 
 def run_report_programs(spark: SparkSession, source: str) -> DataFrame:
@@ -99,4 +99,4 @@ def run_executive_summary(
     spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The report's headline totals."""
-    return executive_summary(read_table(spark, source, DEALS), as_of)
+    return executive_summary(read_deals_closing_in(spark, source, as_of.year), as_of)

@@ -36,7 +36,6 @@ def rep_ranking(deals: DataFrame, reps: DataFrame) -> DataFrame:
         .with_running(ahead=running_sum("reps", include_current=False))
         .rows.withColumn("rank", F.coalesce("ahead", F.lit(0)) + 1)
     )
-    ranks = materialize(ranks, "ranks")
     overall = ranks.where("overall").select("revenue", F.col("rank").alias("revenue_rank"))
     regional = ranks.where(~F.col("overall")).select(
         "region", "revenue", F.col("rank").alias("region_rank")

@@ -1,7 +1,7 @@
 """The command line: ``python -m dealmill <command> ...``.
 
-Every runnable query and job is a command whose options are its function's parameters. Three more
-commands work on live inputs: a database server, CSV files and landing folders.
+Every runnable query and job is a command whose options are its function's parameters. Further
+commands work on a database server, CSV files, landing folders and an existing warehouse.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealmill.catalog import runnables
 from dealmill.plans.extracts import csv_to_report
+from dealmill.plans.merge import compact_deals
 from dealmill.plans.warehouse import import_tables
 from dealmill.schema import CLIENTS, DEALS, TARGETS, Table
 from dealmill.session import build_session
@@ -44,9 +46,21 @@ def import_database(
     return import_tables(database, Store(spark, output), connections, {CLIENTS: client_table}).deals
 
 
-def load_csv(spark: SparkSession, files: str, output: str, as_of: date) -> DataFrame:
-    """Load CSV extract files into a new star and report the year's revenue."""
-    return csv_to_report(read_extract_files(spark, files), Store(spark, output), as_of.year)
+def load_csv(
+    spark: SparkSession, files: str, output: str, as_of: date, multi_line: bool = False
+) -> DataFrame:
+    """Load CSV extract files into a new star and report the year's revenue.
+
+    Use --multi-line for files from deals_csv_export, whose records may span lines.
+    """
+    lines = read_extract_files(spark, files, multi_line)
+    return csv_to_report(lines, Store(spark, output), as_of.year, any_id=multi_line)
+
+
+def compact(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Fold merged changes into a warehouse's deals, and list the folders that it no longer needs."""
+    superseded = F.lit(compact_deals(Store(spark, warehouse))).cast("array<string>")
+    return spark.range(1).select(F.explode(superseded).alias("superseded_folder"))
 
 
 def follow(
@@ -88,7 +102,7 @@ def follow(
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dealmill", description="Sales analytics on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
-    extras = {function.__name__: function for function in (import_database, load_csv, follow)}
+    extras = {extra.__name__: extra for extra in (import_database, load_csv, compact, follow)}
     for name, function in sorted({**runnables(), **extras}.items()):
         summary = inspect.getdoc(function)
         command = subparsers.add_parser(name, help=summary, description=summary)
@@ -103,11 +117,14 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> None:
     for parameter in list(inspect.signature(function).parameters.values())[1:]:
         default = date.today() if parameter.name == "as_of" else parameter.default
+        option = f"--{parameter.name.replace('_', '-')}"
         if default is parameter.empty:
             command.add_argument(parameter.name)
+        elif default is False:
+            command.add_argument(option, action="store_true")
         else:
             command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
+                option,
                 type=CONVERTERS.get(parameter.annotation, str),
                 default=default,
                 help="(default: %(default)s)",

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.analytics.breakdowns import funnel_steps, leading_markets, whole_percent_shares
-from dealmill.analytics.cards import card_ratios, revenue_vs_target
+from dealmill.analytics.cards import card_ratios, revenue_vs_target, targets_by_month
 from dealmill.analytics.filters import ALL
 from dealmill.analytics.latest import feed_columns, newest_first
-from dealmill.analytics.retention import client_movement, purchases
+from dealmill.analytics.retention import client_movement
 from dealmill.functions.columns import value_for
 from dealmill.functions.labels import millions, thousands
 from dealmill.functions.measures import outcomes, summed_outcomes, tally, total
@@ -24,13 +24,16 @@ from dealmill.functions.periods import (
     month_key,
     month_start,
 )
-from dealmill.functions.stages import is_closed, is_won
-from dealmill.operators.joins import with_names
+from dealmill.functions.stages import FUNNEL
+from dealmill.operators.joins import left_lookups, lookup, with_names
 from dealmill.operators.rows import first_n, stack
-from dealmill.schema import STAR, TARGETS
+from dealmill.plans.merge import merge_into
+from dealmill.plans.warehouse import load_warehouse
+from dealmill.schema import CHANGES, STAR, TARGETS, TOTAL
+from dealmill.session import concurrently
 from dealmill.sources.scratch import materialize
 from dealmill.sources.store import Store
-from dealmill.sources.tables import Star, read_tables
+from dealmill.sources.tables import Star, read_tables, stored_star
 
 Periods = Mapping[str, Period]
 
@@ -43,43 +46,74 @@ FEED_LENGTH = 10
 def refresh_dashboard(star: Star, targets: DataFrame, store: Store, year: int) -> DataFrame:
     """Replace all the dashboard's panels at once, and return the ``cards``.
 
-    The year's deals are joined to their dimensions once. Each panel reduces them first and only
-    then copies what is left into the overlapping periods and segments.
+    The year's deals are summed by ids once, and only those sums get their segments. Each panel
+    reduces them further before it copies what is left into the overlapping periods and segments.
+    Names are looked up only for the few deals that a feed shows.
     """
     periods = {name: Period.of(year, name) for name in DASHBOARD_PERIODS}
-    closes, created = Period.of(year).holds("close_date"), Period.of(year).holds("created_at")
-    named = with_names(star._replace(deals=star.deals.where(closes | created)))
-    deals = materialize(named.drop("notes", "program_id", "rep_id"), "dashboard-deals")
-    closing = deals.where(closes)
-    panels = {
-        "cards": _cards(closing, periods),
-        "top_regions": _top_regions(closing, periods),
-        "program_mix": _program_mix(closing, periods),
-        "funnel": _funnel(deals.where(created), periods),
-        "latest_deals": _latest_deals(closing, periods),
-        "monthly_targets": revenue_vs_target(closing, targets, year),
-        "client_movement": client_movement(star.clients, star.deals),
-    }
     with store.commit(year=year) as draft:
-        cards = draft.replace_all(panels)["cards"]
-        draft.replace("revenue_trend", _revenue_trend(cards, periods))
-    return cards
 
+        def write_summed_panels() -> None:
+            sums = materialize(_sums_with_segments(star, year), "dashboard-sums")
+            wins = sums.where((F.col("won") > 0) & F.isnotnull("close_date"))
+            panels = {
+                "cards": _cards(sums, wins, periods),
+                "revenue_trend": _revenue_trend(sums, periods),
+                "top_regions": _top_regions(wins, periods),
+                "program_mix": _program_mix(wins, periods),
+                "funnel": _funnel(sums, periods),
+                "monthly_targets": revenue_vs_target(
+                    wins.withColumn("deals", F.col("won")), targets, year
+                ),
+            }
+            draft.replace_all(panels)
+
+        writes = [
+            write_summed_panels,
+            lambda: draft.replace("latest_deals", _latest_deals(star, year, periods)),
+            lambda: draft.replace("client_movement", client_movement(star.clients, star.deals)),
+        ]
+        concurrently(store.spark, writes)
+    return store.read("cards")
+
+
+def _sums_with_segments(star: Star, year: int) -> DataFrame:
+    """Outcomes per client, program, funnel stage, month of closing and quarter of creation.
+
+    A date outside the year becomes null.
+    """
+    closes, created = (Period.of(year).holds(day) for day in ("close_date", "created_at"))
+    sums = (
+        star.deals.where(closes | created)
+        .groupBy(
+            "client_id",
+            "program_id",
+            F.when(F.col("stage").isin(*FUNNEL), F.col("stage")).alias("stage"),
+            F.when(closes, month_start("close_date")).alias("close_date"),
+            F.when(created, F.trunc("created_at", "quarter")).alias("created_at"),
+        )
+        .agg(F.count("*").alias("count"), *outcomes())
+    )
+    firms = star.clients.select("client_id", "industry", "region", F.lit(True).alias("is_client"))
+    with_firms = sums.join(firms, "client_id", "left")
+    return lookup(with_firms, _program_names(star), "program_id", "left", spread_by="client_id")
+
+
+def _program_names(star: Star) -> DataFrame:
+    return star.programs.select("program_id", F.col("program_name").alias("program"))
 
-def _cards(closing: DataFrame, periods: Periods) -> DataFrame:
-    monthly = _monthly_per_selection(closing.where(is_closed()), periods, [], outcomes())
+
+def _cards(sums: DataFrame, wins: DataFrame, periods: Periods) -> DataFrame:
+    monthly = _monthly_per_selection(sums, periods, [], summed_outcomes())
     bought = [F.bool_or(span.holds("close_date")).alias(name) for name, span in periods.items()]
     buyers = (
-        _in_segments(purchases(closing))
+        _in_segments(wins.where(F.isnotnull("client_id")))
         .groupBy(*SEGMENT, "client_id")
         .agg(*bought)
         .groupBy(*SEGMENT)
         .agg(*[F.count_if(name).alias(name) for name in periods])
         .unpivot(SEGMENT, list(periods), "period", "buying_clients")
     )
-    by_month = [total(F.when(F.month("month_year") == n, F.col("revenue"))) for n in range(1, 13)]
-    first_month = value_for("period", {name: span.start.month for name, span in periods.items()})
-    months = value_for("period", {name: span.length for name, span in periods.items()})
     avg_deal, win_rate = card_ratios()
     return (
         stack([monthly, buyers])
@@ -87,7 +121,7 @@ def _cards(closing: DataFrame, periods: Periods) -> DataFrame:
         .agg(
             *summed_outcomes(),
             tally("buying_clients").alias("buying_clients"),
-            F.array(*by_month).alias("by_month"),
+            _series(total, "revenue", periods).alias("revenue_series"),
         )
         .where(F.col("won") + F.col("lost") > 0)
         .select(
@@ -98,58 +132,87 @@ def _cards(closing: DataFrame, periods: Periods) -> DataFrame:
             win_rate,
             millions("revenue").alias("revenue_label"),
             thousands(avg_deal).alias("avg_deal_label"),
-            F.slice("by_month", first_month, months).alias("revenue_series"),
+            "revenue_series",
         )
     )
 
 
-def _revenue_trend(cards: DataFrame, periods: Periods) -> DataFrame:
+def _revenue_trend(sums: DataFrame, periods: Periods) -> DataFrame:
+    """Revenue and wins for every month of each selection that has a card."""
     start = value_for("period", {name: span.start for name, span in periods.items()})
-    month = month_key(F.add_months(start, "offset"))
-    points = cards.select(*SELECTION, F.posexplode("revenue_series").alias("offset", "revenue"))
-    return points.select(*SELECTION, month.alias("month"), "revenue")
+    closed = sums.where(F.col("won") + F.col("lost") > 0)
+    return (
+        _monthly_per_selection(closed, periods, [], summed_outcomes())
+        .groupBy(*SELECTION)
+        .agg(
+            _series(total, "revenue", periods).alias("revenue"),
+            _series(tally, "won", periods).alias("deals"),
+        )
+        .select(*SELECTION, F.posexplode(F.arrays_zip("revenue", "deals")).alias("offset", "point"))
+        .select(*SELECTION, month_key(F.add_months(start, "offset")).alias("month"), "point.*")
+    )
+
+
+def _series(add: Callable[[Column], Column], measure: str, periods: Periods) -> Column:
+    """An aggregate: the sum of a measure in each month of the selection's period."""
+    by_month = [add(F.expr(f"if(month(month_year) = {n}, {measure}, null)")) for n in range(1, 13)]
+    first_month = value_for("period", {name: span.start.month for name, span in periods.items()})
+    months = value_for("period", {name: span.length for name, span in periods.items()})
+    return F.slice(F.array(*by_month), first_month, months)
 
 
-def _top_regions(closing: DataFrame, periods: Periods) -> DataFrame:
-    wins = closing.where(is_won() & F.isnotnull("client_name"))
-    monthly = _monthly_per_selection(wins, periods, ["region"], [total().alias("revenue")])
+def _top_regions(wins: DataFrame, periods: Periods) -> DataFrame:
+    revenue = total("revenue").alias("revenue")
+    monthly = _monthly_per_selection(wins.where("is_client"), periods, ["region"], [revenue])
     return leading_markets(monthly.withColumnRenamed("region", "market"), within=SELECTION)
 
 
-def _program_mix(closing: DataFrame, periods: Periods) -> DataFrame:
-    wins = closing.where(is_won() & F.isnotnull("program"))
+def _program_mix(wins: DataFrame, periods: Periods) -> DataFrame:
+    valued = F.sum(F.when(F.col("valued") > 0, F.col("revenue"))).alias("revenue")
     per_program = (
-        _monthly_per_selection(wins, periods, [], [F.sum("deal_value").alias("revenue")])
+        _monthly_per_selection(wins.where(F.isnotnull("program")), periods, [], [valued])
         .groupBy(*SELECTION, F.col("program").alias("program_name"))
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(F.sum("revenue").cast(TOTAL).alias("revenue"))
     )
     return whole_percent_shares(per_program, SELECTION)
 
 
-def _funnel(created: DataFrame, periods: Periods) -> DataFrame:
-    count = F.count("*").alias("count")
-    per_stage = _monthly_per_selection(created, periods, ["stage"], [count], day="created_at")
+def _funnel(sums: DataFrame, periods: Periods) -> DataFrame:
+    count = F.sum("count").alias("count")
+    per_stage = _monthly_per_selection(sums, periods, ["stage"], [count], day="created_at")
     return funnel_steps(per_stage, SELECTION)
 
 
-def _latest_deals(closing: DataFrame, periods: Periods) -> DataFrame:
+def _latest_deals(star: Star, year: int, periods: Periods) -> DataFrame:
     """A selection's latest deals are among the latest of the quarters and segments inside it."""
-    complete = closing.where("all_known").withColumn("qtr", F.quarter("close_date"))
+    dimensions = {
+        "program_id": _program_names(star),
+        "rep_id": star.reps.select("rep_id", F.lit(True).alias("is_rep")),
+        "client_id": star.clients.select("client_id", "industry", F.lit(True).alias("is_client")),
+    }
+    closing = star.deals.where(Period.of(year).holds("close_date")).drop("notes", "created_at")
+    complete = (
+        left_lookups(closing, dimensions)
+        .where("is_rep AND is_client AND program IS NOT NULL")
+        .withColumn("qtr", F.quarter("close_date"))
+    )
     contenders = first_n(complete, FEED_LENGTH, newest_first(), ["qtr", *SEGMENT_COLUMNS])
-    copies = _in_segments(in_periods(contenders.drop("position"), "close_date", periods))
+    contenders = materialize(contenders.select(*closing.columns), "feed-contenders")
+    named = with_names(star._replace(deals=contenders))
+    copies = _in_segments(in_periods(named, "close_date", periods))
     latest = first_n(copies, FEED_LENGTH, newest_first(), SELECTION)
     return latest.select(*SELECTION, "position", *feed_columns())
 
 
 def _monthly_per_selection(
-    deals: DataFrame,
+    sums: DataFrame,
     periods: Periods,
     keys: Sequence[str],
     measures: Sequence[Column],
     day: str = "close_date",
 ) -> DataFrame:
     """Monthly ``measures`` by ``keys``, copied into each selection and still to be summed there."""
-    monthly = deals.groupBy(month_start(day).alias("month_year"), *SEGMENT_COLUMNS, *keys)
+    monthly = sums.groupBy(F.col(day).alias("month_year"), *SEGMENT_COLUMNS, *keys)
     return _in_segments(in_periods(monthly.agg(*measures), "month_year", periods))
 
 
@@ -167,3 +230,26 @@ def run_dashboard_refresh(
     """Refresh every panel of the dashboard for every period and segment."""
     targets, *star = read_tables(spark, source, TARGETS, *STAR, verify=True)
     return refresh_dashboard(Star(*star), targets, Store.at(spark, output, "dashboard"), as_of.year)
+
+
+def run_warehouse_to_dashboard(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    output: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Load the warehouse, merge its feed, refresh the dashboard from it, and return the trend."""
+    stored, dashboard = Store.at(spark, warehouse, "warehouse"), Store.at(spark, output, "dashboard")
+    with stored.commit() as draft:
+        load_warehouse(source, draft)
+        merge_into(draft, draft.read(CHANGES.name))
+    refresh_dashboard(stored_star(stored), stored.read(TARGETS.name), dashboard, as_of.year)
+
+    trend = dashboard.read("revenue_trend").where(F.col("period") == "FY")
+    with_wins = trend.join(trend.where(F.col("deals") > 0).select(*SEGMENT), SEGMENT, "left_semi")
+    planned = dashboard.read("monthly_targets").select("month", "target")
+    target = F.when(F.col("segment_type") == "all", F.col("target")).alias("target")
+    return with_wins.join(planned, "month", "left").select(
+        *SEGMENT, "month", "revenue", "deals", target
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from dealmill.analytics.kpis import wins_by
 from dealmill.functions.periods import DEFAULT_AS_OF, Period, month_key, month_start
 from dealmill.functions.stages import standard_stage
-from dealmill.operators.inserts import append_rows
-from dealmill.operators.joins import join_nulls_equal, lookup, with_names
+from dealmill.operators.inserts import append_rows, new_rows
+from dealmill.operators.joins import join_nulls_equal, lookup, rows_for, with_names
 from dealmill.operators.rows import last_per_key, no_rows, stack
+from dealmill.plans.merge import APPLIED
 from dealmill.schema import (
     CLIENTS,
     DEALS,
@@ -26,7 +28,8 @@ from dealmill.schema import (
     TOTAL,
     Table,
 )
-from dealmill.sources.extracts import bad_lines, good_records, parse_lines
+from dealmill.session import concurrently
+from dealmill.sources.extracts import bad_lines, good_records, parse_lines, read_extract_files
 from dealmill.sources.scratch import materialize
 from dealmill.sources.store import Draft, Store, publish
 from dealmill.sources.tables import Star, read_star, read_table, read_tables, stored_star
@@ -42,6 +45,10 @@ QUARANTINE = "quarantine"
 ACTIONS = "merge_actions"
 
 
+class ControlTotalMismatch(RuntimeError):
+    """A load holds another number of deals, or another total value, than it should."""
+
+
 def flatten(star: Star) -> DataFrame:
     """All deals as an extract. An unknown client, program or rep gives nulls."""
     return with_names(star).select(*EXTRACT.columns)
@@ -65,6 +72,8 @@ def normalize(records: DataFrame, draft: Draft, programs: DataFrame | None = Non
     known = Star(*[no_rows(draft.spark, table.schema) for table in STAR])
     if programs is not None:
         known = known._replace(programs=programs)
+    for name in (APPLIED, *known.by_name()):
+        draft.drop(name)
     resolved = _resolve(materialize(records, "records"), known, draft)
     draft.replace(DEALS.name, stack([known.deals, resolved]).select(*DEALS.columns))
     return stored_star(draft)
@@ -74,10 +83,11 @@ def upsert(records: DataFrame, star: Star, draft: Draft) -> None:
     """Merge ``final_records`` into the star, and write what happened to each as ``merge_actions``.
 
     A known deal keeps its creation date and notes, and any id that already gives the names sent.
+    Tables that ``draft`` lacks are first copied from ``star``. After that, only new and changed
+    rows are written.
     """
     records = materialize(records, "records")
-    sent_ids = records.select("deal_id")
-    affected = materialize(star.deals.join(sent_ids, "deal_id", "left_semi"), "affected-deals")
+    affected = materialize(rows_for(star.deals, records, "deal_id"), "affected-deals")
     before = with_names(star._replace(deals=affected))
     compared = _resolve(records, star, draft).join(
         before.select("deal_id", F.struct("*").alias("old")), "deal_id", "left"
@@ -98,26 +108,33 @@ def upsert(records: DataFrame, star: Star, draft: Draft) -> None:
     merged = compared.select(
         "deal_id", *ids, *OWN_VALUES, "old.created_at", "old.notes", action.alias("action")
     )
-    merged = draft.replace(ACTIONS, merged)
-    untouched = star.deals.join(sent_ids, "deal_id", "left_anti")
-    draft.replace(DEALS.name, stack([untouched, merged.drop("action")]))
+    merged = materialize(merged, "merged-records")
+    draft.replace(ACTIONS, merged.select("deal_id", "action"))
+    if DEALS.name not in draft:
+        draft.replace(DEALS.name, star.deals)
+    changed = merged.where(F.col("action") != "unchanged")
+    draft.upsert(DEALS.name, changed.select(*DEALS.columns, F.lit(False).alias("deleted")))
 
 
 def _resolve(records: DataFrame, star: Star, draft: Draft) -> DataFrame:
-    """Write the dimensions with a new row for each unknown name; give the records their ids."""
-    grown = {}
+    """Add a row to the stored dimensions for each unknown name; give the records their ids."""
+    writes = []
     for table, names in IDENTITY.items():
         existing = star.by_table()[table]
         mentioned = records.select(*names).where(_is_named(table)).distinct()
         known = _ids_by_name(existing, table)
         unknown = join_nulls_equal(mentioned, known, list(names), "left_anti")
         added = unknown.withColumnsRenamed(names)
-        grown[table.name] = append_rows(existing, added, table, referrers=[star.deals])
-    stored = draft.replace_all(grown)
+        if table.name in draft:
+            rows = new_rows(added, table, added.columns, taken=[existing, star.deals])
+        else:
+            rows = append_rows(existing, added, table, referrers=[star.deals])
+        writes.append(partial(draft.append, table.name, rows))
+    concurrently(draft.spark, writes)
 
     resolved = records
     for table, names in IDENTITY.items():
-        ids = _ids_by_name(stored[table.name], table)
+        ids = _ids_by_name(draft.read(table.name), table)
         resolved = lookup(resolved, ids, list(names), "left", nulls_equal=True, profile=records)
     return resolved
 
@@ -160,18 +177,44 @@ def revenue_report(star: Star, year: int) -> DataFrame:
     )
 
 
-def read_extract(lines: DataFrame, draft: Draft) -> DataFrame:
-    """Parse raw lines once into ``parsed_lines``, and copy the bad ones to the ``quarantine``."""
-    parsed = draft.replace("parsed_lines", parse_lines(lines))
-    draft.replace(QUARANTINE, bad_lines(parsed))
-    return parsed
+def load_lines(lines: DataFrame, draft: Draft, any_id: bool = False) -> Star:
+    """Write raw extract lines as a new star, and the bad ones as the ``quarantine``."""
+    parsed = materialize(parse_lines(lines, any_id), "parsed-lines")
+    writes = [
+        partial(normalize, final_records(good_records(parsed), "line_id"), draft),
+        partial(draft.replace, QUARANTINE, bad_lines(parsed)),
+    ]
+    return concurrently(draft.spark, writes)[0]
+
 
+def load_export(
+    spark: SparkSession, files: str, output: str, expected: DataFrame | None = None
+) -> Star:
+    """Load a folder of exported CSV files, whose records may span lines, as a new star.
 
-def csv_to_report(lines: DataFrame, store: Store, year: int) -> DataFrame:
+    Given the ``expected`` deals, nothing is published unless count and total value equal theirs.
+    """
+    with Store(spark, output).commit() as draft:
+        star = load_lines(read_extract_files(spark, files, multi_line=True), draft, any_id=True)
+        if expected is not None:
+            loaded, wanted = (
+                tuple(deals.agg(F.count("*"), F.sum("deal_value")).first())
+                for deals in (star.deals, expected)
+            )
+            if loaded != wanted:
+                raise ControlTotalMismatch(f"deals and value loaded: {loaded}, expected: {wanted}")
+    return star
+
+
+def csv_to_report(lines: DataFrame, store: Store, year: int, any_id: bool = False) -> DataFrame:
     """From raw extract lines to a stored star and its ``revenue_report``, published as one."""
     with store.commit() as draft:
-        records = final_records(good_records(read_extract(lines, draft)), "line_id")
-        return draft.replace("revenue_report", revenue_report(normalize(records, draft), year))
+        star = load_lines(lines, draft, any_id)
+        return draft.replace("revenue_report", revenue_report(star, year))
+
+
+def _with_ids_and_names(star: Star) -> DataFrame:
+    return with_names(star).select(*[table.key for table in STAR], *EXTRACT.columns[1:])
 
 
 def _without_deal_id(flat: DataFrame) -> DataFrame:
@@ -187,7 +230,19 @@ def run_deals_csv_read(spark: SparkSession, source: str, output: str | None = No
     """Turn raw extract lines into typed records, setting bad lines aside with a reason."""
     lines = read_table(spark, source, EXTRACT_LINES, verify=True)
     with Store.at(spark, output, "extract").commit() as draft:
-        return read_extract(lines, draft).select("line_id", "problem", *EXTRACT.columns)
+        parsed = draft.replace("parsed_lines", parse_lines(lines))
+        draft.replace(QUARANTINE, bad_lines(parsed))
+    return parsed.select("line_id", "problem", *EXTRACT.columns)
+
+
+def run_extract_reload(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Export all deals as CSV, rebuild the star from those files alone, and list its deals."""
+    star = read_star(spark, source, verify=True)
+    store = Store.at(spark, output, "reloaded")
+    with store.commit() as draft:
+        draft.replace(EXTRACT.name, flatten(star), "csv")
+    (files,) = store.folders(EXTRACT.name)
+    return _with_ids_and_names(load_export(spark, files, store.root, expected=star.deals))
 
 
 def run_csv_to_report(
@@ -204,7 +259,7 @@ def run_extract_normalize(spark: SparkSession, source: str, output: str | None =
     with Store.at(spark, output, "normalized").commit() as draft:
         draft.replace(QUARANTINE, _without_deal_id(flat))
         star = normalize(final_records(flat, "row_id"), draft, programs)
-    return with_names(star).select(*[table.key for table in STAR], *EXTRACT.columns[1:])
+    return _with_ids_and_names(star)
 
 
 def run_extract_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -213,8 +268,9 @@ def run_extract_upsert(spark: SparkSession, source: str, output: str | None = No
     store = Store.at(spark, output, "star")
     with store.commit() as draft:
         draft.replace(QUARANTINE, _without_deal_id(flat))
-        star = stored_star(store) if DEALS.name in store else Star(*opening)
-        upsert(final_records(flat, "row_id"), star, draft)
+        tables = Star(*opening).by_name()
+        tables |= {name: store.read(name) for name in tables if name in store}
+        upsert(final_records(flat, "row_id"), Star(*tables.values()), draft)
     star = stored_star(store)
     marked = star.deals.join(store.read(ACTIONS).select("deal_id", "action"), "deal_id", "left")
     return with_names(star._replace(deals=marked), profile=star.deals).select(

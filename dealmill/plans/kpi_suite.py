@@ -12,6 +12,7 @@ from dealmill.functions.measures import total
 from dealmill.functions.periods import DEFAULT_AS_OF
 from dealmill.operators.rows import literal_rows, stack
 from dealmill.schema import TOTAL
+from dealmill.sources.scratch import cached
 from dealmill.sources.store import Store
 from dealmill.sources.tables import Star, read_star
 
@@ -23,17 +24,18 @@ def publish_kpi_suite(star: Star, store: Store, year: int) -> DataFrame:
     was written, so that a consumer can check its own copy.
     """
     deals, clients, programs, reps = star
+    wins = kpis.win_totals(deals).coalesce(1)
     suite = {
-        "monthly_revenue": (kpis.monthly_revenue(deals, year), "total_revenue"),
-        "program_share": (kpis.program_share(deals, programs), "revenue"),
+        "monthly_revenue": (kpis.monthly_revenue(wins, year), "total_revenue"),
+        "program_share": (kpis.program_share(wins, programs), "revenue"),
         "top_regions": (kpis.top_regions(deals, clients), "revenue"),
         "stage_funnel": (kpis.stage_funnel(deals, year), "stage_value"),
         "rep_win_rate": (kpis.rep_win_rate(deals, reps), "total_revenue"),
-        "mom_growth": (kpis.mom_growth(deals), "revenue"),
+        "mom_growth": (kpis.mom_growth(wins), "revenue"),
         "kpi_summary_view": (kpis.kpi_summary(deals), "total_revenue"),
         "new_clients": (kpis.new_clients(clients), "new_clients"),
     }
-    with store.commit() as draft:
+    with cached(wins), store.commit() as draft:
         written = draft.replace_all({name: rows for name, (rows, _) in suite.items()})
         entries = [
             written[name].select(

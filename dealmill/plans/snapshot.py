@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,15 +13,24 @@ from dealmill.functions.columns import any_of, value_for
 from dealmill.functions.measures import OUTCOME_COLUMNS
 from dealmill.functions.periods import month_start, week_start
 from dealmill.functions.ratios import ratio
-from dealmill.operators.changes import corrections
-from dealmill.operators.joins import lookup
+from dealmill.operators.changes import (
+    EDIT_ORDER,
+    VERSION_COLUMNS,
+    apply_changes,
+    corrections,
+    latest_changes,
+)
+from dealmill.operators.joins import lookup, scanned_for
 from dealmill.operators.rows import add_up, last_per_key, stack
-from dealmill.schema import AMOUNT, CHANGES, CLIENTS, DEALS, MOMENT, MONTHLY_KPIS
+from dealmill.schema import AMOUNT, CHANGES, CLIENTS, DEALS, MONTHLY_KPIS
+from dealmill.session import concurrently
 from dealmill.sources.scratch import materialize
-from dealmill.sources.store import Store, publish
+from dealmill.sources.store import Store, publish, upserts_of
 from dealmill.sources.tables import read_tables
 
-MONTH_VERSIONS = "monthly_kpi_versions"
+MONTH_VERSIONS = upserts_of(MONTHLY_KPIS.name)
+COUNTED_CHANGES = "counted_changes"
+DEAL_COLUMNS = ("client_id", "stage", "close_date", "deal_value")
 MEASURES = (*OUTCOME_COLUMNS, "new_clients", "churned")
 ALREADY_APPLIED = 0
 
@@ -31,7 +42,67 @@ def month_totals(deals: DataFrame, clients: DataFrame) -> DataFrame:
 
 def as_monthly_kpis(totals: DataFrame) -> DataFrame:
     """``month_totals`` in the snapshot's columns, without months in which nothing happened."""
-    return totals.where(F.greatest("won", "lost", "new_clients", "churned") > 0).select(
+    return totals.where(_is_eventful()).select(*_kpi_columns())
+
+
+def monthly_snapshot(deals: DataFrame, clients: DataFrame) -> DataFrame:
+    """One row for each month with a closed deal, a new client or a churn."""
+    return as_monthly_kpis(month_totals(deals, clients))
+
+
+def refresh_snapshot(
+    deals: DataFrame, clients: DataFrame, changes: DataFrame, store: Store
+) -> DataFrame:
+    """Bring the stored ``monthly_kpis`` up to date with the feed, one week of arrivals per commit.
+
+    ``deals`` is the book as it was before the feed began. A week's commit upserts just the months
+    whose figures it changes, stores the deal versions that it has counted, and notes a checksum of
+    the week. A later run takes up every week whose checksum differs, so a change is applied however
+    late it reaches the feed. Only versions newer than the counted ones have an effect.
+
+    The effects of a whole backlog are worked out together.
+    """
+    deals = deals.select("deal_id", *DEAL_COLUMNS)
+    if MONTH_VERSIONS not in store:
+        with store.commit(weeks_applied={}) as draft:
+            first = materialize(month_totals(deals, clients), "month-totals")
+            draft.drop(COUNTED_CHANGES)
+            draft.replace(MONTHLY_KPIS.name, as_monthly_kpis(first))
+            draft.upsert(MONTHLY_KPIS.name, _month_versions(first))
+
+    week = week_start("received_at").cast("string")
+    checksum = F.sum(F.xxhash64("change_id").cast("decimal(28,0)")).cast("string")
+    arrived = map(tuple, changes.groupBy(week).agg(checksum).collect())
+    due = dict(sorted(set(arrived) - set(store.notes["weeks_applied"].items())))
+    if not due:
+        return store.read(MONTHLY_KPIS.name)
+
+    steps = {monday: step for step, monday in enumerate(due, start=ALREADY_APPLIED + 1)}
+    pending = changes.select(*VERSION_COLUMNS, *DEAL_COLUMNS, value_for(week, steps).alias("step"))
+    pending = last_per_key(pending.where(F.isnotnull("step")), ["step", "deal_id"], EDIT_ORDER)
+    pending = materialize(pending.sortWithinPartitions("step"), "pending-changes")
+    counted = store.read_or_empty(COUNTED_CHANGES, pending.drop("step"))
+    effects = _effects(deals, clients, counted, pending)
+    rewritten = materialize(_after_each_step(_stored_totals(store), effects), "rewritten-months")
+    for monday, step in steps.items():
+        months, versions = (rows.where(F.col("step") == step) for rows in (rewritten, pending))
+        applied = {**store.notes["weeks_applied"], monday: due[monday]}
+        with store.commit(weeks_applied=applied) as draft:
+            count = partial(draft.append, fold=latest_changes, cluster_by=["deal_id"])
+            writes = [
+                partial(draft.upsert, MONTHLY_KPIS.name, _month_versions(months)),
+                partial(count, COUNTED_CHANGES, versions.drop("step")),
+            ]
+            concurrently(store.spark, writes)
+    return store.read(MONTHLY_KPIS.name)
+
+
+def _is_eventful() -> Column:
+    return F.greatest("won", "lost", "new_clients", "churned") > 0
+
+
+def _kpi_columns() -> list[Column | str]:
+    return [
         (F.year("month_year") * 100 + F.month("month_year")).cast("bigint").alias("kpi_id"),
         "month_year",
         F.col("revenue").alias("total_revenue"),
@@ -40,70 +111,29 @@ def as_monthly_kpis(totals: DataFrame) -> DataFrame:
         F.col("won").alias("deals_won"),
         F.col("lost").alias("deals_lost"),
         ratio("revenue", "valued", AMOUNT).alias("avg_deal_size"),
-    )
+    ]
 
 
-def monthly_snapshot(deals: DataFrame, clients: DataFrame) -> DataFrame:
-    """One row for each month with a closed deal, a new client or a churn."""
-    return as_monthly_kpis(month_totals(deals, clients))
+def _month_versions(totals: DataFrame) -> DataFrame:
+    """Upserts for these months. They also carry ``valued``, which the next mean will need."""
+    return totals.select(*_kpi_columns(), "valued", (~_is_eventful()).alias("deleted"))
 
 
-def current_snapshot(store: Store) -> DataFrame:
-    """The snapshot that ``refresh_snapshot`` keeps."""
-    return as_monthly_kpis(_newest(store.read(MONTH_VERSIONS)))
+def _stored_totals(store: Store) -> DataFrame:
+    names = {"total_revenue": "revenue", "deals_won": "won", "deals_lost": "lost"}
+    newest = last_per_key(store.read(MONTH_VERSIONS), ["month_year"], ["version"])
+    return newest.withColumnsRenamed(names).select("month_year", *MEASURES)
 
 
-def refresh_snapshot(
-    deals: DataFrame, clients: DataFrame, changes: DataFrame, store: Store
+def _effects(
+    deals: DataFrame, clients: DataFrame, counted: DataFrame, pending: DataFrame
 ) -> DataFrame:
-    """Bring the stored snapshot up to date with the feed, one week of arrivals per commit.
-
-    ``deals`` is the book as it was before the feed began. A week's commit writes a new version of
-    just the months whose figures it changes, all zeros if one becomes empty, and notes the week
-    and the last arrival applied. The next run resumes there, even within a week.
-
-    The effects of a whole backlog are worked out in one pass over the deals.
-    """
-    if MONTH_VERSIONS not in store:
-        with store.commit(weeks_applied=[], received_through=None) as draft:
-            first = month_totals(deals, clients).withColumn("version", F.lit(draft.version))
-            draft.replace(MONTH_VERSIONS, first)
-
-    mark = F.lit(store.notes["received_through"]).cast(MOMENT)
-    is_pending = mark.isNull() | (F.col("received_at") > mark)
-    weeks = sorted(
-        changes.where(is_pending)
-        .groupBy(week_start("received_at").alias("monday"))
-        .agg(F.max("received_at").cast("string").alias("last_arrival"))
-        .collect()
-    )
-    if not weeks:
-        return current_snapshot(store)
-
-    numbers = {week.monday: number for number, week in enumerate(weeks, start=1)}
-    step = F.when(is_pending, value_for(week_start("received_at"), numbers))
-    effects = _effects(deals, clients, changes.withColumn("step", step.otherwise(ALREADY_APPLIED)))
-    stored = _newest(store.read(MONTH_VERSIONS))
-    rewritten = materialize(_after_each_step(stored, effects), "rewritten-months")
-    for week in weeks:
-        applied = sorted({*store.notes["weeks_applied"], str(week.monday)})
-        months = rewritten.where(F.col("step") == numbers[week.monday]).drop("step")
-        with store.commit(weeks_applied=applied, received_through=week.last_arrival) as draft:
-            versions = months.withColumn("version", F.lit(draft.version))
-            draft.append(MONTH_VERSIONS, versions, fold=_newest)
-    return current_snapshot(store)
-
-
-def _newest(versions: DataFrame) -> DataFrame:
-    return last_per_key(versions, ["month_year"], ["version"])
-
-
-def _effects(deals: DataFrame, clients: DataFrame, changes: DataFrame) -> DataFrame:
-    """What each pending ``step`` adds to each month's measures."""
-    signed = corrections(deals, changes, ["client_id", "stage", "close_date", "deal_value"])
-    signed = materialize(signed, "corrections")
-    both = [outcomes_by_month(signed, "step", weight="sign"), _churn_moves(deals, clients, signed)]
-    effects = add_up(stack(both).where(F.col("step") > ALREADY_APPLIED), ["month_year", "step"])
+    """What each ``step`` of the pending changes adds to each month's measures."""
+    known = scanned_for(stack([deals, counted]), pending, "deal_id")
+    signed = materialize(corrections(known, pending, DEAL_COLUMNS), "corrections")
+    churn = _churn_moves(apply_changes(deals, counted), clients, signed)
+    both = stack([outcomes_by_month(signed, "step", weight="sign"), churn])
+    effects = add_up(both.where(F.col("step") > ALREADY_APPLIED), ["month_year", "step"])
     return effects.where(any_of(F.col(name) != 0 for name in (*OUTCOME_COLUMNS, "churned")))
 
 

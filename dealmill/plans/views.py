@@ -1,17 +1,27 @@
-"""Views through which BI tools and SQL users read the book."""
+"""Views through which BI tools and SQL users read the book.
+
+The views are SQL text over paths, so Spark looks for the files on every read. For a job's output
+they also read the newest manifest each time, and scan only the parts that it lists. They therefore
+show every finished write and no unfinished one, in any session, without being published again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealmill.functions.stages import WON
-from dealmill.schema import CLIENTS, DEALS, PROGRAMS
-from dealmill.sources.tables import read_tables, table_folders
+from dealmill.operators.rows import no_rows
+from dealmill.plans.merge import merge_changes
+from dealmill.schema import CHANGES, CLIENTS, DEALS, PROGRAMS, Table
+from dealmill.sources.files import Folder
+from dealmill.sources.scratch import materialize
+from dealmill.sources.store import EMPTY_PART, PART_COLUMN, Store, upserts_of
+from dealmill.sources.tables import plain_path, read_tables
 
 SUMMARY_VIEW = "vw_kpi_summary"
-TABLE_VIEWS = {"deals": DEALS, "clients": CLIENTS, "client_accounts": CLIENTS, "programs": PROGRAMS}
+TABLE_VIEWS = {table.name: table for table in (DEALS, CLIENTS, PROGRAMS)}
 
-# A view made from SQL text looks up the deals on every read; one made from a DataFrame would not.
 SUMMARY_DEFINITION = """
     WITH client_quarters AS (
         SELECT trunc(close_date, 'quarter') AS first_day, client_id,
@@ -33,30 +43,61 @@ SUMMARY_DEFINITION = """
 
 def publish_session_views(spark: SparkSession, source: str) -> str:
     """Expose the tables and the quarterly summary in this session; return the summary's name."""
-    for name, rows in zip(TABLE_VIEWS, read_tables(spark, source, *TABLE_VIEWS.values())):
-        rows.createOrReplaceTempView(name)
-    definition = SUMMARY_DEFINITION.format(deals="deals", won=WON)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {SUMMARY_VIEW} AS {definition}")
-    return SUMMARY_VIEW
+    return _publish(spark, source, "TEMPORARY VIEW", prefix="")
 
 
 def publish_catalog_views(spark: SparkSession, source: str, database: str) -> str:
-    """The same views in a catalog database, where they outlast the session and others see them.
+    """The same views in a catalog database, where they outlast the session and others see them."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    return _publish(spark, source, "VIEW", prefix=f"{_quoted(database)}.")
+
+
+def _publish(spark: SparkSession, source: str, kind: str, prefix: str) -> str:
+    store = Store(spark, Folder(spark, str(source)).full_path())
+    definitions = {name: _current_rows(store, table) for name, table in TABLE_VIEWS.items()}
+    definitions["clients"] = f"SELECT * FROM {prefix}{CLIENTS.name}"
+    definitions[SUMMARY_VIEW] = SUMMARY_DEFINITION.format(deals=f"{prefix}deals", won=WON)
+    for name, definition in definitions.items():
+        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {definition}")
+    return prefix + SUMMARY_VIEW
+
+
+def _current_rows(store: Store, table: Table) -> str:
+    """What ``read_table`` returns, in SQL."""
+    columns, key = ", ".join(table.columns), table.key
+    if table.name not in store:
+        return f"SELECT {columns} FROM parquet.{_quoted(plain_path(store.root, table))}"
+    stored = f"""
+        WITH manifest AS (
+            SELECT max_by(value, lpad(_metadata.file_name, 24, '0')) AS json
+            FROM text.{_quoted(f"{store.root}/_commits/*.json")}
+        )
+        SELECT {columns} FROM ({_listed_parts(store, table.name)})
+    """
+    if table is not DEALS:
+        return stored
 
-    If the source is a job's output, the views show its current version. Publish them again after
-    the next load.
+    # A path can only be queried if it holds a file, and the first merge may be yet to come.
+    marks = {"deleted": F.lit(False), "version": F.lit(0)}
+    none = no_rows(store.spark, table.schema).withColumns(marks)
+    none.write.parquet(f"{store.root}/{upserts_of(table.name)}/{EMPTY_PART}", mode="ignore")
+    upserts = _listed_parts(store, upserts_of(table.name))
+    return f"""
+        {stored} LEFT ANTI JOIN ({upserts}) USING ({key})
+        UNION ALL
+        SELECT {key}, {", ".join(f"newest.{name}" for name in table.columns[1:])}
+        FROM (SELECT {key}, max_by(struct(*), version) AS newest FROM ({upserts}) GROUP BY {key})
+        WHERE NOT newest.deleted
+    """
+
+
+def _listed_parts(store: Store, name: str) -> str:
+    parts = f"from_json(get_json_object(json, '$.tables.{name}.parts'), 'array<string>')"
+    return f"""
+        SELECT * FROM parquet.{_quoted(f"{store.root}/{name}")}
+        WHERE array_contains(
+            (SELECT {parts} FROM manifest), concat('{name}/{PART_COLUMN}=', `{PART_COLUMN}`))
     """
-    home = _quoted(database)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {home}")
-    for name, table in TABLE_VIEWS.items():
-        parts = [
-            f"SELECT {', '.join(table.columns)} FROM parquet.{_quoted(folder)}"
-            for folder in table_folders(spark, source, table)
-        ]
-        spark.sql(f"CREATE OR REPLACE VIEW {home}.{name} AS {' UNION ALL '.join(parts)}")
-    definition = SUMMARY_DEFINITION.format(deals=f"{home}.deals", won=WON)
-    spark.sql(f"CREATE OR REPLACE VIEW {home}.{SUMMARY_VIEW} AS {definition}")
-    return f"{home}.{SUMMARY_VIEW}"
 
 
 def _quoted(identifier: str) -> str:
@@ -72,3 +113,17 @@ def run_kpi_summary_view(
     else:
         view = publish_session_views(spark, source)
     return spark.sql(f"SELECT * FROM {view}")
+
+
+def run_warehouse_live_views(
+    spark: SparkSession, source: str, output: str | None = None, database: str = "deal_warehouse"
+) -> DataFrame:
+    """Publish a warehouse's views once, and read the summary before and after merging the feed."""
+    changes, *opening = read_tables(spark, source, CHANGES, *TABLE_VIEWS.values(), verify=True)
+    store = Store.at(spark, output, "live-warehouse")
+    with store.commit() as draft:
+        draft.replace_all({n: rows for n, rows in zip(TABLE_VIEWS, opening) if n not in store})
+    view = publish_catalog_views(spark, store.root, database)
+    before = materialize(spark.sql(f"SELECT 'before' AS reading, * FROM {view}"), "first-reading")
+    merge_changes(store.read(DEALS.name), changes, store)
+    return before.union(spark.sql(f"SELECT 'after' AS reading, * FROM {view}"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.analytics import report
+from dealmill.analytics.kpis import win_totals
 from dealmill.analytics.latest import recent_deals
 from dealmill.functions.measures import outcomes
 from dealmill.functions.periods import DEFAULT_AS_OF, Period
@@ -18,7 +19,7 @@ from dealmill.operators.changes import corrections
 from dealmill.operators.rows import add_up, literal_rows, stack
 from dealmill.schema import AMOUNT, CHANGES, DEALS, ID, TEXT, TOTAL
 from dealmill.session import concurrently
-from dealmill.sources.scratch import materialize, scratch_path
+from dealmill.sources.scratch import cached, materialize, scratch_path
 from dealmill.sources.store import Store
 from dealmill.sources.tables import Star, read_star, read_tables
 
@@ -49,21 +50,22 @@ def publish_report(
     report_date = report_date or date.today()
     deals, clients, programs, reps = star
     store = bundle(deals.sparkSession, output, report_date)
+    wins = win_totals(deals).coalesce(1)
     datasets = {
-        "monthly": report.report_monthly(deals, report_date.year),
-        "program": report.report_programs(deals, programs),
+        "monthly": report.report_monthly(wins, report_date.year),
+        "program": report.report_programs(wins, programs),
         "region": report.report_regions(deals, clients),
         "rep": report.report_reps(deals, reps),
         "recent": recent_deals(deals, clients, programs).orderBy("position").drop("position"),
     }
-    with store.commit() as draft:
+    with cached(wins), store.commit() as draft:
         written = draft.replace_all(datasets, file_format)
         summary = report.headline(written["monthly"], report_date)
         written["summary"] = draft.replace("summary", summary, file_format)
-        row_counts = stack(
-            rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
-            for name, rows in written.items()
-        )
+        entries = [rows.select(F.lit(name).alias("dataset")) for name, rows in written.items()]
+        one_extra_each = literal_rows(store.spark, [{"dataset": name} for name in written])
+        counted = stack([*entries, one_extra_each]).groupBy("dataset")
+        row_counts = counted.agg((F.count("*") - 1).alias("row_count"))
         draft.replace("row_counts", row_counts, file_format)
     return store
 

@@ -125,6 +125,7 @@ CHANGES = Table(
     _columns(
         change_id=ID, deal_id=ID, op=TEXT, changed_at=MOMENT, received_at=MOMENT, **_DEAL_FIELDS
     ),
+    max_lengths=DEALS.max_lengths,
 )
 SIGNUPS = Table(
     "client_signups",

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmill.functions.columns import any_of
+from dealmill.functions.columns import ColumnOrName, any_of, as_column
 from dealmill.schema import EXTRACT
+from dealmill.sources.store import CSV_OPTIONS
 
 HEADER = ",".join(EXTRACT.columns)
 
@@ -18,25 +19,25 @@ HEADER = ",".join(EXTRACT.columns)
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DEAL_ID = r"\A[0-9]{1,18}\z"
+_ANY_ID = r"\A-?[0-9]{1,19}\z"
 _AMOUNT = r"\A-?[0-9]{1,10}(?:\.[0-9]{1,2})?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-PARTS_FOLDER = "extract"
 
-
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, any_id: bool = False) -> DataFrame:
     """Add ``problem`` and the ten typed columns to rows that have a ``line_text``.
 
     Empty lines and headers are skipped. ``problem`` names the first thing wrong (``fields``,
     ``deal_id``, ``deal_value`` or ``close_date``). A bad line has nulls in the ten columns, and
-    only a bad line keeps its text.
+    only a bad line keeps its text. An id has 1 to 18 digits, or with ``any_id`` is any bigint.
     """
     line = F.col("line_text")
     deal_id, value, day = map(_unquote, ("deal_id", "deal_value", "close_date"))
     texts = [F.get("_fields", place).alias(name) for place, name in enumerate(EXTRACT.columns)]
+    is_id = deal_id.rlike(_ANY_ID if any_id else _DEAL_ID)
     problem = (
         F.when(~F.array_size("_fields").eqNullSafe(len(texts)), "fields")
-        .when(deal_id.isNull() | ~deal_id.rlike(_DEAL_ID), "deal_id")
+        .when(deal_id.try_cast("bigint").isNull() | ~is_id, "deal_id")
         .when(~value.rlike(_AMOUNT), "deal_value")
         .when(day.isNotNull() & (~day.rlike(_DATE) | day.try_cast("date").isNull()), "close_date")
     )
@@ -65,38 +66,32 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("problem")).drop(*EXTRACT.columns)
 
 
-def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of CSV files, with a ``line_id`` that sorts by file, then by place in it.
+def read_extract_files(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The records of CSV files, with a ``line_id`` that sorts by file, then by place in it.
 
-    Each line is one record, so that files can be split among tasks.
+    By default each line is one record, so that files can be split among tasks and a stray quote
+    spoils only its own line. With ``multi_line``, a quoted field may hold line breaks, as in this
+    library's own export; each file must then open with the header, and is read by one task.
     """
-    text = spark.read.text(path, recursiveFileLookup=True)
     place = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
-    )
-    return text.select(place.alias("line_id"), *line_columns())
+    ).alias("line_id")
+    reader = spark.read.option("recursiveFileLookup", True)
+    if not multi_line:
+        return reader.text(path).select(place, *line_columns())
 
+    columns = ", ".join(f"{name} string" for name in (*EXTRACT.columns, "unreadable"))
+    records = reader.csv(path, columns, columnNameOfCorruptRecord="unreadable", **CSV_OPTIONS)
+    rebuilt = F.concat_ws(",", *map(_quote, EXTRACT.columns))
+    return records.select(place, *line_columns(F.coalesce("unreadable", rebuilt)))
 
-def parts_folder(file_name: str) -> Column:
-    """The partition column under which a large extract can land in several parts.
-
-    Its value is the name in hexadecimal, which survives any file system, after a fixed letter.
-    """
-    return F.concat(F.lit("x"), F.hex(file_name)).alias(PARTS_FOLDER)
 
-
-def line_columns() -> list[Column]:
-    """``line_text`` and its ``file_name``: that of its ``parts_folder``, or else the file's own."""
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    prefix = f"{PARTS_FOLDER}=x"
-    whole_name = F.unhex(F.substr(folder, F.lit(len(prefix) + 1))).cast("string")
-    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return [
-        F.when(folder.startswith(prefix), whole_name).otherwise(own_name).alias("file_name"),
-        F.col("value").alias("line_text"),
-    ]
+def line_columns(text: ColumnOrName = "value") -> list[Column]:
+    """``file_name`` and ``line_text`` of rows that come straight from a file."""
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return [name.alias("file_name"), as_column(text).alias("line_text")]
 
 
 def _split(line: Column) -> Column:
@@ -106,6 +101,11 @@ def _split(line: Column) -> Column:
     return F.when(is_plain, F.split(line, ",")).when(line.rlike(_RECORD), fields)
 
 
+def _quote(name: str) -> Column:
+    quote = F.lit('"')
+    return F.concat_ws("", quote, F.replace(name, quote, F.lit('""')), quote)
+
+
 def _unquote(name: str) -> Column:
     """A field's text, null if empty."""
     field = F.col(name)

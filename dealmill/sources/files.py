@@ -18,6 +18,17 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def names(self) -> list[str]:
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def full_path(self) -> str:
+        """The path with its file system, so that it means the same to any other program."""
+        return self._system.makeQualified(self._path).toString()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:

@@ -7,12 +7,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.sources.files import Folder
 
 _written_in_scope: ContextVar[list[Folder]] = ContextVar("written_in_scope")
+_folder_of: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -38,8 +40,25 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
-    _written_in_scope.get([]).append(Folder(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[stored] = Folder(spark, path)
+    _written_in_scope.get([]).append(_folder_of[stored])
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _folder_of.pop(table).remove()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once although the block uses them several times. Lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 @contextmanager

@@ -1,13 +1,15 @@
 """An output folder whose tables change together or not at all.
 
-Spark writes each table into a fresh subfolder. A numbered JSON manifest, created last, then says
-which subfolders make up each table::
+Spark writes each part of a table into a fresh subfolder. A numbered JSON manifest, created last,
+then says which subfolders make up each table::
 
-    <root>/deals/000002-5f0c1e9a/part-....parquet
+    <root>/deals/commit=000001-5f0c1e9a/close_year=2024/part-....parquet
+    <root>/deals_upserts/commit=000002-77d2b0c4/part-....parquet
     <root>/_commits/000002.json
 
 Readers follow the newest manifest. A run that stops early therefore leaves the previous tables
-readable and shows nothing of its own. Published data is never moved, overwritten or deleted.
+readable and shows nothing of its own. Changed rows are stored beside their table and merged when it
+is read, so a change costs its own size. Published data is never moved or overwritten.
 """
 
 from __future__ import annotations
@@ -19,14 +21,19 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dealmill.operators.rows import no_rows
+from dealmill.operators.rows import last_per_key, no_rows, stack
+from dealmill.schema import DEALS
 from dealmill.session import concurrently
 from dealmill.sources.files import Folder
 from dealmill.sources.scratch import scratch_path
 
 PARTS_PER_FOLD = 16
+PART_COLUMN = "commit"
+EMPTY_PART = f"{PART_COLUMN}=none"
+YEAR_COLUMN = "close_year"
 
 # RFC 4180 quoting with a header. Spaces are kept, and null and empty text are both an empty field.
 CSV_OPTIONS = {
@@ -40,6 +47,13 @@ CSV_OPTIONS = {
 }
 FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "json": {}, "text": {}, "csv": CSV_OPTIONS}
 
+_written_in_this_run: set[str] = set()
+
+
+def upserts_of(name: str) -> str:
+    """The table that holds a table's changed rows, with their ``version`` and ``deleted``."""
+    return f"{name}_upserts"
+
 
 class Tables:
     """The tables and notes that one manifest lists."""
@@ -54,11 +68,18 @@ class Tables:
         return name in self.tables
 
     def folders(self, name: str) -> list[str]:
-        """Where a table's files lie, oldest first, for tools that read them directly."""
+        """Where a table's files lie, oldest first. Its upserts are a table of their own."""
         return [f"{self.root}/{part}" for part in self._entry(name)["parts"]]
 
-    def read(self, name: str) -> DataFrame:
-        return self._read(name, self._entry(name)["parts"])
+    def read(self, name: str, close_year: int | None = None) -> DataFrame:
+        """The current rows. For deals, ``close_year`` picks a year and opens no other's files."""
+        rows = self._read(name, self._entry(name)["parts"], close_year)
+        if upserts_of(name) in self:
+            key, upserts = rows.columns[0], self.read(upserts_of(name))
+            changed = last_per_key(upserts, [key], ["version"]).where(~F.col("deleted"))
+            untouched = rows.join(upserts.select(key), key, "left_anti")
+            rows = stack([untouched, changed]).select(*rows.columns)
+        return rows if close_year is None else rows.where(F.year("close_date") == close_year)
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of ``like`` if it has not been written yet."""
@@ -69,11 +90,19 @@ class Tables:
             raise LookupError(f"no table {name!r} has been published in {self.root}")
         return self.tables[name]
 
-    def _read(self, name: str, parts: Sequence[str]) -> DataFrame:
+    def _read(self, name: str, parts: Sequence[str], close_year: int | None = None) -> DataFrame:
         entry = self._entry(name)
-        folders = [f"{self.root}/{part}" for part in parts]
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.load(folders, entry["format"], **FORMAT_OPTIONS[entry["format"]])
+        schema = StructType.fromJson(entry["schema"])
+        if not parts:
+            return no_rows(self.spark, schema)
+        if entry.get("by_year"):
+            schema.add(YEAR_COLUMN, "integer")
+        reader = self.spark.read.schema(schema).options(**FORMAT_OPTIONS[entry["format"]])
+        rows = reader.load([f"{self.root}/{part}" for part in parts], entry["format"])
+        if not entry.get("by_year"):
+            return rows
+        wanted = rows if close_year is None else rows.where(F.col(YEAR_COLUMN) == close_year)
+        return wanted.drop(YEAR_COLUMN)
 
 
 class Draft(Tables):
@@ -89,17 +118,27 @@ class Draft(Tables):
         rows: DataFrame,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
-        part = f"{name}/{self.version:06d}-{uuid4().hex[:8]}"
-        writer = rows.write.partitionBy(*partition_by).options(**FORMAT_OPTIONS[file_format])
-        writer.save(f"{self.root}/{part}", file_format)
-        self.tables[name] = {
-            "format": file_format,
-            "schema": rows.schema.jsonValue(),
-            "parts": [part],
-            "appends": 1,
-        }
+        """Make ``rows`` the whole table, and return them as read back.
+
+        With ``cluster_by``, the files hold sorted ranges, so that a search by the first of those
+        columns skips nearly all. Deals always go into one folder per year of closing.
+        """
+        part = f"{name}/{PART_COLUMN}={self.version:06d}-{uuid4().hex[:8]}"
+        entry = {"format": file_format, "schema": rows.schema.jsonValue(), "parts": [part]}
+        folder = f"{self.root}/{part}"
+        _written_in_this_run.add(folder)
+        if (name, file_format) == (DEALS.name, "parquet") and "close_date" in rows.columns:
+            entry["by_year"] = True
+            _write_by_year(rows, folder)
+        else:
+            if cluster_by:
+                rows = rows.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+            writer = rows.write.partitionBy(*partition_by).options(**FORMAT_OPTIONS[file_format])
+            writer.save(folder, file_format)
+        self.tables[name] = {**entry, "appends": 1}
+        self.drop(upserts_of(name))
         return self.read(name)
 
     def replace_all(
@@ -110,7 +149,11 @@ class Draft(Tables):
         return dict(zip(tables, concurrently(self.spark, writes)))
 
     def append(
-        self, name: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+        cluster_by: Sequence[str] = (),
     ) -> DataFrame:
         """Add ``rows`` to a table as a new part, and return just those rows as read back.
 
@@ -120,16 +163,32 @@ class Draft(Tables):
         shortens any stretch of the log without changing its meaning.
         """
         before = self.tables.get(name, {"parts": [], "appends": 0})
-        added = self.replace(name, rows)
+        if before.get("by_year") or upserts_of(name) in self:
+            raise ValueError(f"{name} has one row per key; change it with upsert")
+        if name in self and StructType.fromJson(before["schema"]).names != rows.columns:
+            rows = stack([self._read(name, []), rows])
+        added = self.replace(name, rows, cluster_by=cluster_by)
         parts, appends = before["parts"] + self.tables[name]["parts"], before["appends"] + 1
         due = _parts_due(appends)
         if due > 1:
             stretch = self._read(name, parts[-due:])
-            self.replace(name, fold(stretch) if fold else stretch)
+            self.replace(name, fold(stretch) if fold else stretch, cluster_by=cluster_by)
             parts[-due:] = self.tables[name]["parts"]
         self.tables[name].update(parts=parts, appends=appends)
         return added
 
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        """Set rows by their first column, the key, or remove those marked as ``deleted``."""
+        if name not in self:
+            schema = rows.drop("deleted").schema.jsonValue()
+            self.tables[name] = {"format": "parquet", "schema": schema, "parts": [], "appends": 0}
+        key = rows.columns[:1]
+        newest = partial(last_per_key, keys=key, order=["version"])
+        self.append(upserts_of(name), rows.withColumn("version", F.lit(self.version)), newest, key)
+
+    def drop(self, name: str) -> None:
+        self.tables.pop(name, None)
+
 
 class Store(Tables):
     """The newest published version of the tables under ``root``. It has one writer at a time."""
@@ -156,6 +215,24 @@ class Store(Tables):
         self._commits.create_text(_manifest_name(draft.version), manifest)
         self.version, self.tables, self.notes = draft.version, draft.tables, draft.notes
 
+    def expire(self) -> list[str]:
+        """Remove the superseded parts that this run of the program wrote. Returns the others.
+
+        Folders from earlier runs are never removed here; they are for their owner to clear.
+        DataFrames that were read from a superseded version must have been used by now.
+        """
+        newest = Store(self.spark, self.root)
+        current = {folder for name in newest.tables for folder in newest.folders(name)}
+        superseded = {
+            f"{self.root}/{name}/{part}"
+            for name in {*newest.tables, *map(upserts_of, newest.tables)}
+            for part in Folder(self.spark, f"{self.root}/{name}").names()
+            if part.startswith(f"{PART_COLUMN}=") and part != EMPTY_PART
+        } - current
+        for folder in _written_in_this_run & superseded:
+            Folder(self.spark, folder).remove()
+        return sorted(superseded - _written_in_this_run)
+
     def _newest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing them all."""
         newest, step = 0, 1
@@ -175,6 +252,15 @@ def publish(
         return draft.replace(name, rows, file_format)
 
 
+def _write_by_year(deals: DataFrame, folder: str) -> None:
+    """Each task splits its own rows, so nothing is shuffled. No deals still leave their schema."""
+    dated = deals.withColumn(YEAR_COLUMN, F.year("close_date"))
+    in_order = dated.sortWithinPartitions(YEAR_COLUMN, deals.columns[0])
+    in_order.write.partitionBy(YEAR_COLUMN).parquet(folder)
+    if not any(name.startswith(YEAR_COLUMN) for name in Folder(deals.sparkSession, folder).names()):
+        deals.limit(0).write.parquet(f"{folder}/{YEAR_COLUMN}=0")
+
+
 def _parts_due(appends: int) -> int:
     """How many of the last parts become one when a table has had this many appends."""
     due = 1

@@ -11,8 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dealmill.schema import STAR, Table
+from dealmill.functions.periods import Period
+from dealmill.schema import DEALS, STAR, Table
 from dealmill.session import concurrently
+from dealmill.sources.files import Folder
 from dealmill.sources.store import Store, Tables
 
 
@@ -48,9 +50,12 @@ def check_schema(found: StructType, table: Table) -> None:
         raise SchemaMismatch(f"{table.name}: {'; '.join(problems)}")
 
 
-def table_folders(spark: SparkSession, source: str, table: Table) -> list[str]:
-    store = Store(spark, source)
-    return store.folders(table.name) if table.name in store else [f"{source}/{table.name}.parquet"]
+def plain_path(source: str, table: Table) -> str:
+    return f"{source}/{table.name}.parquet"
+
+
+def has_table(spark: SparkSession, source: str, table: Table) -> bool:
+    return Folder(spark, plain_path(source, table)).exists() or table.name in Store(spark, source)
 
 
 def read_tables(
@@ -61,24 +66,35 @@ def read_tables(
     Parquet reads an absent column as nulls. Jobs that store or publish their result pass
     ``verify``, which looks at the files' own schema first and raises ``SchemaMismatch``.
     """
+    store = Store(spark, source)
 
-    def declared(table: Table) -> DataFrame:
-        return spark.read.schema(table.schema).parquet(*table_folders(spark, source, table))
-
-    def verified(table: Table) -> DataFrame:
-        rows = spark.read.parquet(*table_folders(spark, source, table))
+    def read(table: Table) -> DataFrame:
+        if table.name in store:
+            rows = store.read(table.name)
+        elif verify:
+            rows = spark.read.parquet(plain_path(source, table))
+        else:
+            return spark.read.schema(table.schema).parquet(plain_path(source, table))
         check_schema(rows.schema, table)
         return rows.select(*table.columns)
 
     if verify:
-        return concurrently(spark, [partial(verified, table) for table in tables])
-    return [declared(table) for table in tables]
+        return concurrently(spark, [partial(read, table) for table in tables])
+    return [read(table) for table in tables]
 
 
 def read_table(spark: SparkSession, source: str, table: Table, verify: bool = False) -> DataFrame:
     return read_tables(spark, source, table, verify=verify)[0]
 
 
+def read_deals_closing_in(spark: SparkSession, source: str, year: int) -> DataFrame:
+    """The deals with a close date in one year. A warehouse opens only that year's files."""
+    store = Store(spark, source)
+    if DEALS.name in store:
+        return store.read(DEALS.name, close_year=year).select(*DEALS.columns)
+    return read_table(spark, source, DEALS).where(Period.of(year).holds("close_date"))
+
+
 def read_star(spark: SparkSession, source: str, verify: bool = False) -> Star:
     return Star(*read_tables(spark, source, *STAR, verify=verify))
 

@@ -12,55 +12,49 @@ from dealmill.functions.periods import seconds_between, week_start
 from dealmill.functions.ratios import percent
 from dealmill.functions.stages import is_won
 from dealmill.operators.changes import EDIT_ORDER, INSERT, VERSION_COLUMNS, is_live
-from dealmill.operators.joins import lookup
+from dealmill.operators.joins import lookup, rows_for, scanned_for
 from dealmill.operators.rows import stack
 from dealmill.schema import MOMENT, RATE
+from dealmill.sources.scratch import cached
 from dealmill.sources.store import Draft, Store
 from dealmill.streaming.feeds import replay_changes
-from dealmill.streaming.job import LiveJob, cached
+from dealmill.streaming.job import LiveJob
 from dealmill.streaming.ledgers import post, update_totals
 
 
 class DailyActivity(LiveJob):
     """Changes per day of editing and op, with those that took too long in ``late_changes``.
 
-    Each change is a sighting of its ``change_id`` and, if on time, of its deal on that day. Spark's
-    state store lets each sighting through once, so a batch only has to be added to the counts. An
-    aggregation does that here because, unlike ``dropDuplicates``, it merges a flood of copies
-    before the shuffle.
+    Each change is a sighting of its ``change_id`` and, if on time, of its deal on that day. The
+    ledger ``sightings`` lets each through once, however far apart its copies are, so a batch only
+    has to be added to the counts. It is clustered by day, and a batch reads only its own days.
     """
 
     def __init__(self, store: Store, allowed_delay: timedelta = timedelta(hours=24)):
         super().__init__(store)
         self.allowed_delay = allowed_delay
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def apply(self, batch: DataFrame, draft: Draft) -> None:
+        keys, kinds = ["change_date", "op"], ["on_time", "late", "deals"]
         is_late = F.col("received_at") > F.col("changed_at") + F.lit(self.allowed_delay)
-        sightings = F.create_map(
+        sighted = F.create_map(
             *[F.when(is_late, "late").otherwise("on_time"), "change_id"],
             *[F.lit("deals"), F.when(~is_late, F.col("deal_id"))],
         )
-        return (
-            stream.select(
-                F.col("changed_at").cast("date").alias("change_date"),
-                "op",
-                F.explode(sightings).alias("counts_as", "id"),
-                F.when(is_late, F.struct(*stream.columns)).alias("late_change"),
-                F.current_timestamp().alias("batch_time"),
-            )
-            .where(F.isnotnull("id"))
-            .groupBy("change_date", "op", "counts_as", "id", "late_change")
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
-            .where("is_first")
-        )
-
-    def apply(self, batch: DataFrame, draft: Draft) -> None:
-        keys, kinds = ["change_date", "op"], ["on_time", "late", "deals"]
-        counts = [F.count_if(F.col("counts_as") == kind).alias(kind) for kind in kinds]
         with cached(batch):
-            late = batch.where(F.isnotnull("late_change")).select("late_change.*")
+            day = F.col("changed_at").cast("date").alias("change_date")
+            sightings = batch.select(day, "op", F.explode(sighted).alias("counts_as", "id"))
+            sightings = sightings.where(F.isnotnull("id"))
+            seen = self.store.read_or_empty("sightings", sightings)
+            seen = scanned_for(scanned_for(seen, sightings, "change_date"), sightings, "id")
+            first = sightings.distinct().join(seen, sightings.columns, "left_anti")
+            first = draft.append("sightings", first, cluster_by=["change_date", "id"])
+
+            newly_late = first.where(F.col("counts_as") == "late").selectExpr("id AS change_id")
+            late = batch.where(is_late).distinct().join(newly_late, "change_id", "left_semi")
             draft.append("late_changes", late)
-            update_totals(draft, "daily", batch.groupBy(*keys).agg(*counts), keys)
+        counts = [F.count_if(F.col("counts_as") == kind).alias(kind) for kind in kinds]
+        update_totals(draft, "daily", first.groupBy(*keys).agg(*counts), keys)
 
     def result(self) -> DataFrame:
         return self.store.read("daily")
@@ -80,16 +74,16 @@ class StageMoves(LiveJob):
         return staged.select(*VERSION_COLUMNS, "stage")
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        incoming = draft.append("stage_changes", batch.distinct(), fold=DataFrame.distinct)
+        by_deal = ["deal_id", "change_id"]
+        incoming = draft.append("stage_changes", batch.distinct(), DataFrame.distinct, by_deal)
         touched = incoming.select("deal_id").distinct()
-        history = lookup(
-            draft.read("stage_changes"), touched, "deal_id", "left_semi", spread_by="change_id"
-        )
+        nearby = scanned_for(draft.read("stage_changes"), incoming, "deal_id")
+        history = lookup(nearby, touched, "deal_id", "left_semi", spread_by="change_id")
         now = stage_moves(history).withColumns(
             {"seconds": F.col("seconds").cast("decimal(28,6)"), "moves": F.lit(1).cast("bigint")}
         )
         ledger = self.store.read_or_empty("deal_moves", now)
-        withdrawn = ledger.join(touched, "deal_id", "left_semi").withColumns(
+        withdrawn = rows_for(ledger, incoming, "deal_id").withColumns(
             {"seconds": -F.col("seconds"), "moves": -F.col("moves")}
         )
         difference = stack([now, withdrawn])
@@ -129,10 +123,9 @@ class LeadConversion(LiveJob):
         )
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        incoming = draft.append("milestones", _merge_milestones(batch), fold=_merge_milestones)
-        touched = incoming.select("deal_id").distinct()
-        earlier = self.store.read_or_empty("milestones", incoming)
-        known = earlier.join(touched, "deal_id", "left_semi")
+        merged = _merge_milestones(batch)
+        incoming = draft.append("milestones", merged, _merge_milestones, cluster_by=["deal_id"])
+        known = rows_for(self.store.read_or_empty("milestones", incoming), incoming, "deal_id")
         before_and_after = [
             known.withColumn("sign", F.explode(F.lit([-1, 1]))),
             incoming.withColumn("sign", F.lit(1)),

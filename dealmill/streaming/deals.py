@@ -9,21 +9,17 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.periods import seconds_between
 from dealmill.functions.stages import is_open
-from dealmill.operators.changes import (
-    EDIT_ORDER,
-    VERSION_COLUMNS,
-    apply_latest,
-    is_live,
-    latest_changes,
-)
-from dealmill.operators.rows import last_per_key, stack
+from dealmill.operators.changes import VERSION_COLUMNS, is_live, latest_changes
+from dealmill.operators.joins import rows_for
+from dealmill.operators.rows import stack
+from dealmill.plans.merge import merge_into, with_last_change
 from dealmill.schema import DEALS, MOMENT
+from dealmill.sources.scratch import materialize
 from dealmill.sources.store import Draft, Store, Tables
 from dealmill.sources.tables import read_table
 from dealmill.streaming.feeds import replay_changes
 from dealmill.streaming.job import LiveJob
 
-OPENING_DEALS = "opening_deals"
 DEAL_VERSIONS = "deal_versions"
 
 
@@ -32,29 +28,25 @@ def upsert_versions(changes: DataFrame, draft: Draft) -> DataFrame:
 
     Deletes are stored too, so that an older change that arrives later cannot revive a deal.
     """
-    return draft.append(DEAL_VERSIONS, latest_changes(changes), fold=latest_changes)
+    return draft.append(DEAL_VERSIONS, latest_changes(changes), latest_changes, ["deal_id"])
 
 
 class DealUpsert(LiveJob):
-    """The deal table, kept current.
-
-    It is stored as the opening rows plus the newer versions that override them, and merged when
-    read. A batch therefore costs its own size, not the table's.
-    """
+    """The stored table ``deals``, kept current by merging each batch into it."""
 
     def __init__(self, store: Store, deals: DataFrame):
         super().__init__(store)
         self.deals = deals
 
     def open(self, draft: Draft) -> None:
-        draft.replace(OPENING_DEALS, self.deals)
+        if DEALS.name not in draft:
+            draft.replace(DEALS.name, self.deals)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        upsert_versions(batch, draft)
+        merge_into(draft, batch)
 
     def result(self) -> DataFrame:
-        latest = latest_changes(self.store.read(DEAL_VERSIONS))
-        return apply_latest(self.store.read(OPENING_DEALS), latest)
+        return with_last_change(self.store)
 
 
 class StalledDeals(LiveJob):
@@ -62,7 +54,7 @@ class StalledDeals(LiveJob):
 
     The clock is the latest edit time seen, not the wall clock. Each batch reviews the deals that it
     touches and those that the clock's advance has just made overdue, and raises or withdraws their
-    ``alerts``.
+    ``alerts``. The latter are found in ``open_edits``, which is clustered by time.
     """
 
     def __init__(self, store: Store, patience: timedelta = timedelta(days=14)):
@@ -77,42 +69,39 @@ class StalledDeals(LiveJob):
         newest_edit = F.greatest(F.max("changed_at"), _clock(self.store))
         draft.notes["clock"] = incoming.agg(newest_edit.cast("string")).first()[0]
 
-        overdue = self._is_overdue(draft)
-        earlier = self.store.read_or_empty(DEAL_VERSIONS, incoming)
-        just_overdue = earlier.where(overdue & ~self._is_overdue(self.store))
-        to_review = stack([incoming, just_overdue]).select("deal_id")
-        reviewed = latest_changes(draft.read(DEAL_VERSIONS).join(to_review, "deal_id", "left_semi"))
-        verdicts = reviewed.withColumn("stalled", is_live() & is_open() & overdue)
-        draft.append("alerts", verdicts, fold=_last_verdicts)
+        can_stall, overdue = is_live() & is_open(), self._is_overdue(draft)
+        day = F.col("changed_at").cast("date").alias("day")
+        edits = incoming.where(can_stall).select(*VERSION_COLUMNS, day)
+        draft.append("open_edits", edits, latest_changes, cluster_by=["day", "deal_id"])
+        passed = [self._deadline(tables).cast("date") for tables in (self.store, draft)]
+        just_overdue = self.store.read_or_empty("open_edits", edits).where(
+            F.col("day").between(*passed) & overdue & ~self._is_overdue(self.store)
+        )
 
-    def result(self) -> DataFrame:
-        idle_days = F.floor(seconds_between("changed_at", _clock(self.store)) / 86_400)
-        return (
-            _last_verdicts(self.store.read("alerts"))
-            .where("stalled")
-            .select(
-                "deal_id",
-                F.col("change_id").alias("last_change_id"),
-                "rep_id",
-                "stage",
-                "deal_value",
-                idle_days.cast("int").alias("idle_days"),
-            )
+        to_review = materialize(stack([incoming, just_overdue]).select("deal_id"), "to-review")
+        verdicts = latest_changes(rows_for(draft.read(DEAL_VERSIONS), to_review, "deal_id")).select(
+            "deal_id",
+            F.col("change_id").alias("last_change_id"),
+            *["rep_id", "stage", "deal_value", "changed_at"],
+            (~(can_stall & overdue)).alias("deleted"),
         )
+        draft.upsert("alerts", verdicts)
+
+    def result(self) -> DataFrame:
+        idle_days = F.floor(seconds_between("changed_at", _clock(self.store)) / 86_400).cast("int")
+        return self.store.read("alerts").withColumn("idle_days", idle_days).drop("changed_at")
+
+    def _deadline(self, tables: Tables) -> Column:
+        return _clock(tables) - F.lit(self.patience)
 
     def _is_overdue(self, tables: Tables) -> Column:
-        return F.col("changed_at") < _clock(tables) - F.lit(self.patience)
+        return F.col("changed_at") < self._deadline(tables)
 
 
 def _clock(tables: Tables) -> Column:
     return F.lit(tables.notes.get("clock")).cast(MOMENT)
 
 
-def _last_verdicts(alerts: DataFrame) -> DataFrame:
-    """One version of a deal can only go from fresh to stalled, so that settles ties."""
-    return last_per_key(alerts, ["deal_id"], [*EDIT_ORDER, "stalled"])
-
-
 def run_stream_deal_upsert(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:

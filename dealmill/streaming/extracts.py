@@ -9,9 +9,10 @@ from dealmill.functions.measures import total
 from dealmill.operators.rows import add_up, stack
 from dealmill.schema import EXTRACT
 from dealmill.sources.extracts import bad_lines, good_records, parse_lines
+from dealmill.sources.scratch import cached
 from dealmill.sources.store import Draft, Store
 from dealmill.streaming.feeds import replay_extracts
-from dealmill.streaming.job import LiveJob, cached
+from dealmill.streaming.job import LiveJob
 
 
 class ExtractIngest(LiveJob):

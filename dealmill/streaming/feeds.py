@@ -10,12 +10,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from dealmill.operators.skew import estimated_bytes, partitions_for
 from dealmill.schema import CHANGES, EXTRACT_LINES
-from dealmill.sources.extracts import PARTS_FOLDER, line_columns, parts_folder
+from dealmill.sources.extracts import line_columns
 from dealmill.sources.store import Store
 from dealmill.sources.tables import read_table
 
 REPLAY_BATCHES = 3
 MIN_FILE_BYTES = 1 << 20
+FILE_KEY = "file_key"
 
 
 def stream_changes(
@@ -43,11 +44,26 @@ def replay_changes(source: str, store: Store, batches: int = REPLAY_BATCHES) ->
 
 
 def replay_extracts(source: str, store: Store, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream archived extract lines as the text files that they came in, a large one in parts."""
+    """Stream archived extract lines as the text files that they came in, a large one in parts.
+
+    A file's parts land in a folder named by a digest, which suits any file system whatever the
+    file's own name. That name is joined back.
+    """
     lines = read_table(store.spark, source, EXTRACT_LINES, verify=True)
-    files = lines.select("line_text", parts_folder("file_name"))
-    layout = {"file_format": "text", "partition_by": [PARTS_FOLDER]}
-    return stream_extracts(store.spark, *_land(files, store, batches, **layout))
+    keyed = lines.withColumn(FILE_KEY, F.concat(F.lit("x"), F.md5("file_name")))
+    layout = {"file_format": "text", "partition_by": [FILE_KEY]}
+    folder, files_per_batch = _land(keyed.select("line_text", FILE_KEY), store, batches, **layout)
+    landing = _landing(store)
+    if "file_names" not in landing:
+        with landing.commit() as draft:
+            draft.replace("file_names", keyed.select(FILE_KEY, "file_name").distinct())
+    reader = _file_reader(store.spark, files_per_batch).schema(f"value string, {FILE_KEY} string")
+    named = reader.text(folder).join(landing.read("file_names"), FILE_KEY)
+    return named.select("file_name", F.col("value").alias("line_text"))
+
+
+def _landing(store: Store) -> Store:
+    return Store(store.spark, f"{store.root}/landing")
 
 
 def _land(archive: DataFrame, store: Store, batches: int, **layout) -> tuple[str, int]:
@@ -55,7 +71,7 @@ def _land(archive: DataFrame, store: Store, batches: int, **layout) -> tuple[str
 
     They are written once, so a restarted job finds the same ones.
     """
-    landing, size = Store(store.spark, f"{store.root}/landing"), estimated_bytes(archive)
+    landing, size = _landing(store), estimated_bytes(archive)
     if "files" not in landing:
         with landing.commit(archive_bytes=size) as draft:
             landed = draft.replace("files", archive, **layout)

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -18,16 +16,6 @@ NO_BATCH = -1
 CHECKPOINT = "_checkpoint"
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
-    """Compute a batch once although the block writes it several times."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()
-
-
 class LiveJob(ABC):
     """Stored tables that follow a stream.
 
@@ -82,8 +70,6 @@ class LiveJob(ABC):
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.store.notes["batch"]:
-            # Stateful operators upstream only save their state once the batch has been read.
-            batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(), self.store.commit(batch=batch_id) as draft:
             self.apply(batch, draft)

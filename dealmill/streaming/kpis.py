@@ -12,18 +12,20 @@ from dealmill.functions.periods import DEFAULT_AS_OF, Period, month_key
 from dealmill.functions.ratios import percent, win_rate
 from dealmill.functions.stages import is_closed
 from dealmill.operators.changes import VERSION_COLUMNS, corrections
-from dealmill.operators.joins import narrowed
+from dealmill.operators.joins import narrowed, scanned_for
 from dealmill.operators.rows import add_up, stack
 from dealmill.schema import CLIENTS, DEALS, TARGETS
 from dealmill.session import concurrently
 from dealmill.sources.scratch import materialize
 from dealmill.sources.store import Draft, Store
 from dealmill.sources.tables import read_table, read_tables
-from dealmill.streaming.deals import DEAL_VERSIONS, OPENING_DEALS, upsert_versions
+from dealmill.streaming.deals import DEAL_VERSIONS, upsert_versions
 from dealmill.streaming.feeds import replay_changes
 from dealmill.streaming.job import LiveJob
 from dealmill.streaming.ledgers import post, update_totals
 
+OPENING_DEALS = "opening_deals"
+
 
 class MonthlyKpis(LiveJob):
     """Wins, losses, revenue, distinct buyers and target attainment per close month.
@@ -47,7 +49,7 @@ class MonthlyKpis(LiveJob):
         concurrently(
             draft.spark,
             [
-                lambda: draft.replace(OPENING_DEALS, counted),
+                lambda: draft.replace(OPENING_DEALS, counted, cluster_by=["deal_id"]),
                 lambda: self._book(counted.withColumn("sign", F.lit(1)), draft),
             ],
         )
@@ -55,7 +57,7 @@ class MonthlyKpis(LiveJob):
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         incoming = upsert_versions(batch, draft)
         earlier = self.store.read_or_empty(DEAL_VERSIONS, incoming)
-        known = stack([self.store.read(OPENING_DEALS), earlier])
+        known = scanned_for(stack([self.store.read(OPENING_DEALS), earlier]), incoming, "deal_id")
         self._book(corrections(known, incoming.withColumn("step", F.lit(1)), self.COLUMNS), draft)
 
     def result(self) -> DataFrame:
@@ -69,7 +71,7 @@ class MonthlyKpis(LiveJob):
 
     def _book(self, signed: DataFrame, draft: Draft) -> None:
         entries = outcomes_by_month(signed, "client_id", weight="sign").drop("valued")
-        posted = post(draft, "client_months", entries, ["month_year", "client_id"], count="won")
+        posted = post(draft, "client_months", entries, ["client_id", "month_year"], count="won")
         changes = posted.drop("client_id").withColumnRenamed("members", "buying_clients")
         update_totals(draft, "monthly", changes, ["month_year"])
 
@@ -89,7 +91,7 @@ class RegionFunnel(LiveJob):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         incoming = upsert_versions(batch, draft)
-        known = self.store.read_or_empty(DEAL_VERSIONS, incoming)
+        known = scanned_for(self.store.read_or_empty(DEAL_VERSIONS, incoming), incoming, "deal_id")
         signed = (
             corrections(known, incoming.withColumn("step", F.lit(1)), self.COLUMNS)
             .where(self.year.holds("created_at"))

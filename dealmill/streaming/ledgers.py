@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import any_of
+from dealmill.operators.joins import scanned_for
 from dealmill.operators.rows import add_up, stack
 from dealmill.sources.store import Draft
 
@@ -23,11 +24,12 @@ def post(draft: Draft, name: str, entries: DataFrame, keys: Sequence[str], count
 
     ``members`` is +1 where an entry lifts its key's ``count`` above 0 and -1 where it empties it.
     Summed over a group, it is the change in the group's number of distinct keys. A key with a null
-    in it is never a member.
+    in it is never a member. The ledger is clustered by its keys, and searched by the first.
     """
     net, keys = partial(_net, keys=keys), list(keys)
     ledger = draft.read_or_empty(name, entries)
-    posted = draft.append(name, net(entries), fold=net)
+    posted = draft.append(name, net(entries), fold=net, cluster_by=keys)
+    ledger = scanned_for(ledger, posted, keys[0])
 
     balances = ledger.join(posted, keys, "left_semi").groupBy(*keys).agg(F.sum(count).alias("_had"))
     had = F.coalesce("_had", F.lit(0))

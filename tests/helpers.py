@@ -57,12 +57,12 @@ def read_rows(folder, table):
 
 
 def run_sql(folder, statement):
-    """The column names and rows that DuckDB returns for a source folder."""
+    """The columns, with their types, and the rows that DuckDB returns for a source folder."""
     with duckdb.connect() as connection:
         for table in BOOK:
             connection.execute(f"CREATE VIEW {table.name} AS FROM '{folder}/{table.name}.parquet'")
         result = connection.sql(statement)
-        return list(result.columns), result.fetchall()
+        return dict(zip(result.columns, map(str, result.types))), result.fetchall()
 
 
 def tuples(rows):
@@ -83,7 +83,21 @@ def assert_same_rows(actual, expected, ordered=False):
 
 
 def _sort_key(row):
-    return [(value is not None, value) for value in row if not isinstance(value, float)]
+    """Doubles only break ties, because their last digits may differ."""
+    doubles_last = sorted(row, key=lambda value: isinstance(value, float))
+    return [(value is not None, value) for value in doubles_last]
+
+
+def rows_scanned(spark):
+    """How many rows each of the application's latest stages has read from files."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, [])
+    return {
+        stage.stageId(): stage.inputRecords()
+        for stage in (stages.apply(place) for place in range(min(stages.size(), 300)))
+    }
 
 
 def physical_plan(rows):

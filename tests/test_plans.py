@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealmill.analytics import breakdowns, filters, kpis, latest, quality
+from dealmill.cli import load_csv
 from dealmill.functions.stages import LOST, WON
 from dealmill.operators.changes import apply_changes
 from dealmill.plans import (
@@ -16,15 +17,31 @@ from dealmill.plans import (
     kpi_suite,
     merge,
     snapshot,
-    views,
     warehouse,
     weekly_report,
 )
-from dealmill.schema import CHANGES, CLIENTS, DEALS, FLAT_DEALS, MONTHLY_KPIS, SIGNUPS
-from dealmill.sources.store import Store
+from dealmill.schema import (
+    CHANGES,
+    CLIENTS,
+    DEALS,
+    FLAT_DEALS,
+    MONTHLY_KPIS,
+    PROGRAMS,
+    REPS,
+    SIGNUPS,
+)
+from dealmill.sources.store import Store, upserts_of
 from dealmill.sources.tables import read_star, read_tables
 from dealmill.sql_files import load_sql
-from tests.helpers import assert_same_rows, read_rows, run_sql, table_frame, tuples, write_book
+from tests.helpers import (
+    assert_same_rows,
+    frame,
+    read_rows,
+    run_sql,
+    table_frame,
+    tuples,
+    write_book,
+)
 
 
 def test_the_warehouse_is_a_source_and_a_rerun_doubles_nothing(
@@ -114,6 +131,59 @@ def test_upsert_keeps_ids_that_fit_and_is_idempotent(spark, tmp_path):
     extracts.run_extract_upsert(spark, source, output)
     for before, after in zip(first, read_star(spark, output)):
         assert_same_rows(after, before)
+    assert Store(spark, output).read(upserts_of(DEALS.name)).count() == 3
+
+
+def test_an_export_reloads_whole_whatever_its_names_hold(spark, tmp_path):
+    names = ["two\nlines", "cr\rand\r\nboth\n", ' "a", \\"b\\" \\', "#x\t", "\ufeffÜ 漢", "null", "\n"]
+    sale = {"stage": "closed  won", "close_date": date(2024, 5, 1), "deal_value": Decimal("0.01")}
+    tables = {
+        CLIENTS: [{"client_id": n, "client_name": name} for n, name in enumerate(names)],
+        REPS: [{"rep_id": n, "full_name": name} for n, name in enumerate(names)],
+        DEALS: [{"deal_id": n - 3, "client_id": n, "rep_id": n, **sale} for n in range(8)],
+    }
+    source, output = write_book(tmp_path / "in", tables), tmp_path / "out"
+    expected = [(n - 3, name, name, WON) for n, name in enumerate([*names, None])]
+    for _ in range(2):
+        found = extracts.run_extract_reload(spark, source, output)
+        assert_same_rows(found.select("deal_id", "client_name", "rep", "stage"), expected)
+
+    (files,) = Store(spark, output).folders("deal_extract")
+    report = load_csv(spark, files, tmp_path / "again", date(2024, 6, 1), multi_line=True)
+    assert tuples(report.select("revenue", "deals")) == [(Decimal("0.08"), 8)]
+    with pytest.raises(extracts.ControlTotalMismatch):
+        extracts.load_export(spark, files, tmp_path / "short", read_star(spark, source).deals.limit(1))
+    assert Store(spark, tmp_path / "short").version == 0
+
+
+def test_new_programs_and_reps_are_inserted_once(spark, awkward_book, tmp_path):
+    expected, flat = [], sorted(read_rows(awkward_book, FLAT_DEALS), key=lambda row: -row["row_id"])
+    for table, sent_as in ((PROGRAMS, "program"), (REPS, "rep")):
+        stored = {row[table.key]: row[table.columns[1]] for row in read_rows(awkward_book, table)}
+        sent = {row[sent_as]: row["row_id"] for row in flat if row[sent_as] is not None}
+        expected += [(table.name, "existing", key, name) for key, name in stored.items()]
+        expected += [
+            (table.name, "new", row_id, name)
+            for name, row_id in sent.items()
+            if name not in stored.values() and len(name) <= 100
+        ]
+    first = warehouse.run_program_rep_append(spark, awkward_book, tmp_path).collect()
+    assert_same_rows([(*row[:3], row.name) for row in first], expected)
+    assert len({(row.table_name, row.id) for row in first}) == len(first)
+    assert any(row.origin == "new" for row in first)
+    assert_same_rows(warehouse.run_program_rep_append(spark, awkward_book, tmp_path), first)
+
+
+def test_rows_can_be_inserted_into_a_missing_table(spark, tmp_path):
+    rows = [("Core", "Advice"), (None, "Advice"), ("x" * 101, None)]
+    store = Store(spark, tmp_path)
+    for _ in range(2):
+        with store.commit() as draft:
+            sent = frame(spark, "program_name string, category string", rows)
+            warehouse.insert_rows(PROGRAMS, sent, draft)
+    assert tuples(store.read(PROGRAMS.name).drop("program_id")) == [("Core", None, "Advice")]
+    reasons = store.read("rejected_new_programs").selectExpr("inline(broken_rules)")
+    assert_same_rows(reasons, [("program_name", "missing"), ("program_name", "too_long")])
 
 
 def change(change_id, deal_id, day, op="update", arrived=None, **values):
@@ -167,11 +237,31 @@ def test_a_refresh_writes_only_the_affected_months(spark, tmp_path):
     assert_same_rows(found.select("kpi_id", "churned"), [(202401, 0), (202402, 0), (202403, 1)])
     written = store.read(snapshot.MONTH_VERSIONS).where("version > 1")
     assert_same_rows(written.select("version", F.month("month_year")), [(2, 3), (2, 4)])
-    assert store.notes["weeks_applied"] == ["2024-12-30", "2025-01-06"]
+    assert list(store.notes["weeks_applied"]) == ["2024-12-30", "2025-01-06"]
     snapshot.refresh_snapshot(deals, clients, changes, store)
     assert store.version == 3
 
 
+def test_a_refresh_applies_changes_that_reach_the_feed_late(spark, tmp_path):
+    def win(month, value):
+        return {"stage": WON, "deal_value": Decimal(value), "close_date": date(2025, month, 9)}
+
+    deals, clients = table_frame(spark, DEALS, []), table_frame(spark, CLIENTS, [])
+    feed = [
+        change(1, 1, 20, **win(2, 200)),
+        change(2, 1, 20, **win(3, 900)),
+        change(3, 2, 2, **win(4, 50)),
+        change(4, 1, 3, **win(5, 7)),
+    ]
+    totals = [[(202502, 200)], [(202503, 900)], *[[(202503, 900), (202504, 50)]] * 2]
+    for arrived, expected in enumerate(totals, start=1):
+        changes = table_frame(spark, CHANGES, feed[:arrived])
+        snapshot.refresh_snapshot(deals, clients, changes, Store(spark, tmp_path))
+        stored = Store(spark, tmp_path).read(MONTHLY_KPIS.name)
+        assert stored.columns == MONTHLY_KPIS.columns
+        assert_same_rows(stored.select("kpi_id", "total_revenue"), expected)
+
+
 def test_a_refresh_resumes_after_a_stop_and_within_a_week(
     spark, awkward_book, tmp_path, stop_at_commit
 ):
@@ -234,21 +324,6 @@ def test_cleaned_stages_need_no_more_cleaning(spark, awkward_book, tmp_path):
     assert quality.stage_spellings(cleaned).where("status = 'respelled'").isEmpty()
 
 
-def test_the_summary_view_follows_the_deals(spark, awkward_book):
-    session = spark.newSession()
-    views.publish_session_views(session, awkward_book)
-    assert session.sql("SELECT * FROM clients").count() == len(read_rows(awkward_book, CLIENTS))
-    fewer = read_star(session, awkward_book).deals.where("rep_id = 1")
-    fewer.createOrReplaceTempView("deals")
-    assert_same_rows(session.table("vw_kpi_summary"), kpis.kpi_summary(fewer))
-
-
-def test_catalog_views_are_seen_by_other_sessions(spark, awkward_book):
-    views.run_kpi_summary_view(spark, awkward_book, database="sales_bi")
-    found = spark.newSession().sql("SELECT * FROM sales_bi.vw_kpi_summary")
-    assert_same_rows(found, kpis.kpi_summary(read_star(spark, awkward_book).deals))
-
-
 def test_dashboard_panels_equal_the_filtered_queries(spark, awkward_book, tmp_path):
     dashboard.run_dashboard_refresh(spark, awkward_book, tmp_path)
     store, star = Store(spark, tmp_path), read_star(spark, awkward_book)
@@ -278,5 +353,5 @@ def test_dashboard_panels_equal_the_filtered_queries(spark, awkward_book, tmp_pa
             assert_same_rows(panels[name, *selection], rows)
         monthly = kpis.monthly_revenue(closing, 2024).where("total_revenue != 0")
         trend = [row for row in panels["revenue_trend", *selection] if row[1]]
-        assert_same_rows(trend, monthly.drop("deals_closed"))
+        assert_same_rows(trend, monthly)
     assert "monthly_targets" in store and "client_movement" in store

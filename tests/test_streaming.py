@@ -5,17 +5,33 @@ from random import Random
 
 import pytest
 
+from dealmill.analytics.kpis import monthly_revenue, run_monthly_revenue
 from dealmill.cli import follow
-from dealmill.schema import CHANGES
+from dealmill.schema import CHANGES, CLIENTS, DEALS, EXTRACT_LINES, TARGETS
 from dealmill.sources import store as store_module
 from dealmill.sources.extracts import HEADER
 from dealmill.sources.store import Store
 from dealmill.sql_files import load_sql
-from dealmill.streaming.activity import DailyActivity, StageMoves, run_stream_daily_activity
-from dealmill.streaming.deals import StalledDeals
-from dealmill.streaming.extracts import ExtractIngest
+from dealmill.streaming.activity import (
+    DailyActivity,
+    LeadConversion,
+    StageMoves,
+    run_stream_daily_activity,
+)
+from dealmill.streaming.deals import StalledDeals, run_stream_deal_upsert
+from dealmill.streaming.extracts import ExtractIngest, run_stream_csv_ingest
 from dealmill.streaming.feeds import stream_changes, stream_extracts
-from tests.helpers import assert_same_rows, read_rows, run_sql, tuples, write_rows
+from dealmill.streaming.kpis import MonthlyKpis, RegionFunnel
+from tests.helpers import (
+    assert_same_rows,
+    read_rows,
+    rows_scanned,
+    run_sql,
+    table_frame,
+    tuples,
+    write_book,
+    write_rows,
+)
 
 JOBS = [
     "stream_daily_activity",
@@ -87,10 +103,59 @@ def feed(spark, tmp_path):
     return deliver
 
 
-def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_an_edit(feed):
+def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_an_edit(spark, tmp_path, feed):
     assert tuples(feed(StalledDeals, (1, 1, 1, "Lead"), (2, 2, 15, "Lead"))) == []
     assert tuples(feed(StalledDeals, (3, 2, 16, "Lead"))) == [(1, 1, None, "Lead", None, 15)]
+    assert tuples(Store(spark, tmp_path / "out").read("alerts").select("deal_id")) == [(1,)]
     assert tuples(feed(StalledDeals, (4, 1, 10, "Proposal"))) == []
+    assert Store(spark, tmp_path / "out").read("alerts").isEmpty()
+
+
+def test_the_live_deal_table_is_a_source(spark, awkward_book, tmp_path):
+    current = run_stream_deal_upsert(spark, awkward_book, tmp_path)
+    assert_same_rows(run_monthly_revenue(spark, tmp_path), monthly_revenue(current, 2024))
+
+
+@pytest.mark.parametrize(
+    "job", [DailyActivity, LeadConversion, MonthlyKpis, RegionFunnel, StageMoves, StalledDeals]
+)
+def test_a_one_deal_batch_skips_most_stored_state(spark, tmp_path, job):
+    session, deals = spark.newSession(), 30_000
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    session.conf.set("parquet.page.row.count.limit", "200")
+
+    def changes(first, end):
+        return session.range(first, end).selectExpr(
+            "id AS change_id",
+            f"id % {deals} AS deal_id",
+            f"if(id < {deals}, 'insert', 'update') AS op",
+            "timestamp_ntz'2025-01-01' + id * INTERVAL 1 MINUTE AS changed_at",
+            "changed_at AS received_at",
+            *[f"deal_id AS {name}" for name in ("client_id", "rep_id")],
+            "1L AS program_id",
+            "CAST(id AS DECIMAL(12, 2)) AS deal_value",
+            f"array('Lead', 'Closed Won', 'Proposal')[int(id / {deals})] AS stage",
+            *[f"date'2025-01-01' AS {name}" for name in ("close_date", "created_at")],
+            "'' AS notes",
+        )
+
+    inputs = {MonthlyKpis: (DEALS, TARGETS), RegionFunnel: (CLIENTS,)}.get(job, ())
+    arguments = [table_frame(session, table, []) for table in inputs]
+    live = job(Store(session, tmp_path), *arguments, *[2025] * (job is RegionFunnel))
+    with live.store.commit(batch=-1) as draft:
+        live.open(draft)
+    live.commit_batch(live.prepare(changes(0, 2 * deals)), 0)
+    last_stage = max(rows_scanned(session))
+    live.commit_batch(live.prepare(changes(2 * deals + 5, 2 * deals + 6)), 1)
+    scanned = sum(rows for stage, rows in rows_scanned(session).items() if stage > last_stage)
+    assert 0 < scanned < deals / 5
+
+
+def test_a_file_name_of_any_length_is_ingested(spark, tmp_path):
+    name = "ü/" * 200 + ".csv"
+    lines = [{"line_id": 1, "file_name": name, "line_text": "1,,,,,,5,,,"}]
+    found = run_stream_csv_ingest(spark, write_book(tmp_path, {EXTRACT_LINES: lines}))
+    assert tuples(found) == [(name, 1, 0, 5)]
 
 
 def test_a_late_change_splits_a_stored_move(feed):
