@@ -49,13 +49,20 @@ def either(request):
 
 
 @pytest.fixture(scope="session")
-def small_book():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_book():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_book(data_folder):
+    return str(data_folder / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_book(data_folder):
+    return str(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")

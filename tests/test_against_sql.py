@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 
 import dealmill
-from dealmill.catalog import runnables
+from dealmill.catalog import PACKAGES, runnables
 from dealmill.sql_files import load_sql
 from tests.helpers import assert_same_rows, run_sql
 
 PACKAGE_OF = {
-    path.stem: path.parent.parent.name
-    for path in sorted(Path(dealmill.__file__).parent.glob("*/sql/*.sql"))
+    path.stem: package
+    for package in PACKAGES
+    for path in sorted(Path(dealmill.__file__).parent.glob(f"{package}/sql/*.sql"))
 }
 SETUPS = {
     "typical": ("spark", "small_book"),
@@ -23,9 +24,22 @@ ORDERED = {
     *["monthly_revenue", "program_share", "top_regions", "stage_funnel", "rep_win_rate"],
     *["mom_growth", "new_clients", "recent_deals", "deal_feed", "kpi_trends", "revenue_vs_target"],
     *["report_monthly", "report_programs", "report_regions", "report_reps"],
-    *["regions_with_others", "funnel_conversion"],
+    *["regions_with_others", "funnel_conversion", "client_movement"],
 }
 
+# DuckDB's names for Spark's types. It widens all sums to 128 bits.
+TYPE_NAMES = {
+    "varchar": "string",
+    "integer": "int",
+    "hugeint": "bigint",
+    "decimal(38,2)": "decimal(22,2)",
+}
+
+
+def spark_type(duckdb_type):
+    name = duckdb_type.lower().replace("timestamp", "timestamp_ntz")
+    return f"array<{spark_type(name[:-2])}>" if name.endswith("[]") else TYPE_NAMES.get(name, name)
+
 
 @pytest.fixture(scope="module", params=SETUPS)
 def results(request):
@@ -35,7 +49,7 @@ def results(request):
 
     def run(name):
         rows = queries[name](session, book)
-        return rows.columns, rows.collect()
+        return rows.dtypes, rows.collect()
 
     selected = dict.fromkeys(
         item.callspec.params["name"]
@@ -52,5 +66,5 @@ def test_query_matches_its_sql(results, name):
     book, started = results
     columns, rows = started[name].result()
     expected_columns, expected = run_sql(book, load_sql(PACKAGE_OF[name], name))
-    assert columns == expected_columns
     assert_same_rows(rows, expected, ordered=name in ORDERED)
+    assert columns == [(column, spark_type(kind)) for column, kind in expected_columns.items()]

@@ -1,12 +1,25 @@
-"""The KPI and report queries on twelve deals whose results were worked out by hand."""
+"""The KPI, report and dashboard queries on twelve deals, with results worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-
-from dealmill.analytics import filters, kpis, latest, quality, report
-from dealmill.schema import CLIENTS, DEALS, PROGRAMS, REPS
+from pyspark.sql import functions as F
+
+from dealmill.analytics import (
+    breakdowns,
+    cards,
+    filters,
+    history,
+    kpis,
+    latest,
+    quality,
+    report,
+    reps,
+    retention,
+)
+from dealmill.plans.snapshot import monthly_snapshot
+from dealmill.schema import CHANGES, CLIENTS, DEALS, PROGRAMS, REPS, TARGETS
 from dealmill.sources.tables import Star
 from tests.helpers import table_frame
 
@@ -160,6 +173,170 @@ def test_filters_compose_and_all_keeps_orphans(star):
     assert sorted(row.deal_id for row in chosen.collect()) == [3, 4]
 
 
+def test_cards_count_a_deal_in_its_quarter_half_and_year(star):
+    assert sorted(shown(cards.kpi_cards(star.deals, star.clients, 2024))) == [
+        "FY 2101.50 3 3 525.38 83.3",
+        "H1 1700.00 3 3 566.67 75.0",
+        "H2 401.50 3 1 401.50 100.0",
+        "Q1 1700.00 3 3 566.67 75.0",
+        "Q2 0.00 3 0 - -",
+        "Q3 0.00 3 0 - -",
+        "Q4 401.50 3 1 401.50 100.0",
+    ]
+
+
+def test_deltas_are_percent_but_points_for_the_win_rate(star):
+    deltas = cards.period_deltas(star.deals, star.clients, 2024)
+    assert sorted(shown(deltas.where("period = 'FY' OR metric = 'revenue'"))) == [
+        "FY avg_deal 525.38 1600.00 -67.2",
+        "FY buying_clients 3.00 1.00 200.0",
+        "FY revenue 2101.50 1600.00 31.3",
+        "FY total_clients 3.00 1.00 200.0",
+        "FY win_rate_pct 83.30 100.00 -16.7",
+        "H2 revenue 401.50 1700.00 -76.4",
+        "Q3 revenue 0.00 0.00 -",
+        "Q4 revenue 401.50 0.00 -",
+    ]
+
+
+def test_year_on_year(star):
+    assert sorted(shown(cards.yoy_summary(star.deals, 2024))) == [
+        "avg_deal 420.30 1600.00 -73.7",
+        "deals_closed 5.00 1.00 400.0",
+        "revenue 2101.50 1600.00 31.3",
+        "win_rate_pct 83.30 100.00 -16.7",
+    ]
+
+
+def test_trends_have_a_point_for_every_month(star):
+    assert shown(cards.kpi_trends(star.deals, star.clients, date(2024, 4, 30), 6)) == [
+        "2023-11 0.00 0 - -",
+        "2023-12 1600.00 1 1600.00 100.0",
+        "2024-01 1700.00 3 850.00 100.0",
+        "2024-02 0.00 3 - 0.0",
+        "2024-03 0.00 3 0.00 100.0",
+        "2024-04 0.00 3 - -",
+    ]
+
+
+def test_revenue_beside_missed_zero_and_missing_targets(spark, star):
+    plan = [(date(2024, 1, 1), Decimal(2000)), (date(2024, 2, 1), Decimal(0))]
+    targets = table_frame(spark, TARGETS, [dict(zip(TARGETS.columns, row)) for row in plan])
+    assert shown(cards.revenue_vs_target(star.deals, targets, 2024)) == [
+        "2024-01 1700.00 2000.00 -300.00 85.0",
+        "2024-02 0.00 0.00 0.00 -",
+        "2024-03 0.00 - - -",
+        "2024-11 401.50 - - -",
+    ]
+
+
+def test_others_hold_the_remaining_markets(star):
+    assert shown(breakdowns.regions_with_others(star.deals, star.clients, n=1)) == [
+        "1 East 2600.00 100.0",
+        "2 Others 1101.50 42.4",
+    ]
+
+
+def test_program_mix(star):
+    mix = breakdowns.program_mix(star.deals, star.programs)
+    assert sorted(shown(mix)) == ["Core 81 Core 81%", "Plus 19 Plus 19%"]
+
+
+def test_lost_and_unlisted_deals_count_as_leads_only(star):
+    assert shown(breakdowns.funnel_conversion(star.deals, 2024)) == [
+        "1 Lead 10 100.0 -",
+        "2 Qualified 6 60.0 60.0",
+        "3 Proposal 6 60.0 100.0",
+        "4 Negotiation 6 60.0 100.0",
+        "5 Closed Won 5 50.0 83.3",
+    ]
+
+
+def test_a_departed_client_churns_in_the_month_of_its_last_win(star):
+    clients = star.clients.withColumn("is_active", F.col("client_id") == 2)
+    movement = retention.client_movement(clients, star.deals)
+    assert shown(movement) == ["2023-12 1 0 1", "2024-01 2 1 1", "2024-03 0 1 -1"]
+    assert sorted(shown(monthly_snapshot(star.deals, clients))) == [
+        "202312 2023-12-01 1600.00 1 0 1 0 1600.00",
+        "202401 2024-01-01 1700.00 2 1 2 0 850.00",
+        "202402 2024-02-01 0.00 0 0 0 1 -",
+        "202403 2024-03-01 0.00 0 1 1 0 0.00",
+        "202411 2024-11-01 401.50 0 0 2 0 401.50",
+    ]
+
+
+def test_the_feed_names_rep_and_status(star):
+    assert shown(latest.deal_feed(star, n=2)) == [
+        "1 10 Gamma Core - 250.00 2024-12-01 In Progress Rep C",
+        "2 6 Beta Plus West - 2024-11-30 Won Rep A",
+    ]
+
+
+def test_reps_are_ranked_overall_and_in_their_region(star):
+    placed = star.reps.withColumn("region", F.expr("if(rep_id = 1, 'North', 'South')"))
+    assert sorted(shown(reps.rep_ranking(star.deals, placed))) == [
+        "1 Rep A North 3001.50 1 1",
+        "2 Rep A South 700.00 2 1",
+        "3 Rep C South 0.00 3 2",
+    ]
+
+
+def test_cohorts_count_calendar_months(star):
+    assert sorted(shown(retention.cohort_trends(star.clients, star.deals))) == [
+        "2023-12 0 1 1 100.0 1600.00",
+        "2023-12 1 1 1 100.0 1000.00",
+        "2024-01 0 2 1 50.0 700.00",
+        "2024-01 10 2 1 50.0 401.50",
+        "2024-01 2 2 1 50.0 0.00",
+    ]
+
+
+def test_depth_tells_a_subtotal_from_a_null_region(star):
+    levels = breakdowns.drill_down(star.deals, star.clients).where("depth != 2")
+    assert sorted(shown(levels)) == [
+        "0 - - - - 3701.50 6",
+        "1 - - - - 0.00 1",
+        "1 East - - - 2600.00 2",
+        "1 West - - - 1101.50 3",
+        "3 - - 3 Gamma 0.00 1",
+        "3 East NY 1 Alpha 2600.00 2",
+        "3 West CA 2 Beta 1101.50 3",
+    ]
+
+
+@pytest.fixture(scope="module")
+def edits(spark):
+    """Deal 9 is planned, slips ten days while it advances, gains three, and is won."""
+    story = [(1, "Lead", 10), (2, "Proposal", 20), (3, "Proposal", 17), (4, "Closed Won", 1)]
+    rows = [
+        {
+            "change_id": day,
+            "deal_id": 9,
+            "rep_id": 3,
+            "op": "update",
+            "changed_at": datetime(2025, 1, day),
+            "stage": stage,
+            "close_date": date(2025, 2, planned),
+        }
+        for day, stage, planned in story
+    ]
+    return table_frame(spark, CHANGES, rows + rows[:2])
+
+
+def test_the_funnel_follows_a_deal_through_its_stages(star, edits):
+    stays = history.deal_history(star.deals.where("deal_id = 9"), edits)
+    assert sorted(shown(history.funnel_history(stays).where("day >= '2025-01-01'"))) == [
+        "2025-01-02 Lead 0 1 0",
+        "2025-01-02 Proposal 1 0 1",
+        "2025-01-04 Closed Won 1 0 1",
+        "2025-01-04 Proposal 0 1 0",
+    ]
+
+
+def test_only_the_plans_of_open_deals_slip(edits):
+    assert shown(history.close_date_slippage(edits)) == ["3 1 1 1 7"]
+
+
 def test_null_references_are_not_orphans(star):
     assert shown(quality.validate_tables(star)) == ["deals 12 client_id orphan"]
 
