@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -46,12 +46,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return stored
 
 
-def release(*tables: DataFrame) -> None:
-    """Remove tables that ``materialize`` returned, once nothing will read them again."""
-    for table in tables:
-        _folder_of.pop(table).remove()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once although the block uses them several times. Lost parts are recomputed."""
@@ -62,15 +56,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """When the block ends, remove the tables that it has materialized, and nothing else.
 
-    DataFrames built inside the block must have been used or published by then.
+    DataFrames built inside the block must have been used or published by then. The block is given
+    a function that lets a materialized table outlive it.
     """
     written: list[Folder] = []
+    outer = _written_in_scope.get([])
+
+    def keep(table: DataFrame) -> DataFrame:
+        written.remove(_folder_of[table])
+        outer.append(_folder_of[table])
+        return table
+
     token = _written_in_scope.set(written)
     try:
-        yield
+        yield keep
     finally:
         _written_in_scope.reset(token)
         for folder in written:
