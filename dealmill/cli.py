@@ -58,7 +58,7 @@ def load_csv(
 
 
 def compact(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Fold merged changes into a warehouse's deals, and list the folders that it no longer needs."""
+    """Fold merged changes into a warehouse's deals, and list the folders no longer needed."""
     superseded = F.lit(compact_deals(Store(spark, warehouse))).cast("array<string>")
     return spark.range(1).select(F.explode(superseded).alias("superseded_folder"))
 

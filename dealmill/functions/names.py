@@ -9,7 +9,7 @@ from dealmill.functions.columns import ColumnOrName
 def name_core(name: ColumnOrName) -> Column:
     """The name in lower case with only its letters and digits. Accents stay.
 
-    Greek has a lower-case sigma for the end of a word; spacing must not matter, so it is evened out.
+    Greek has a sigma of its own for the end of a word. Spacing must not matter, so it is replaced.
     """
     return F.regexp_replace(F.translate(F.lower(name), "ς", "σ"), r"[^\p{L}\p{Nd}]+", "")
 

@@ -15,6 +15,7 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 2_000
 SAMPLED_ROWS_PER_HOT_KEY = 200
 BYTES_PER_EXPANDING_TASK = 32 * 1024
+SPREAD_BYTES = range(1 << 20, 16 << 20)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -39,6 +40,13 @@ def before_expanding(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions_for(rows, BYTES_PER_EXPANDING_TASK), *keys)
 
 
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly work, spread a table of a few megabytes that Spark would leave to one task."""
+    if estimated_bytes(rows) not in SPREAD_BYTES:
+        return rows
+    return rows.repartition(partitions_for(rows, SPREAD_BYTES.start // 4), key)
+
+
 def hot_key_shares(rows: DataFrame, *key_sets: Sequence[str]) -> list[dict[int, float]]:
     """For each set of columns, its keys with more rows than ``spark.dealmill.hotKeyRows``.
 

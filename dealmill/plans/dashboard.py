@@ -240,10 +240,11 @@ def run_warehouse_to_dashboard(
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Load the warehouse, merge its feed, refresh the dashboard from it, and return the trend."""
-    stored, dashboard = Store.at(spark, warehouse, "warehouse"), Store.at(spark, output, "dashboard")
+    stored = Store.at(spark, warehouse, "warehouse")
     with stored.commit() as draft:
         load_warehouse(source, draft)
         merge_into(draft, draft.read(CHANGES.name))
+    dashboard = Store.at(spark, output, "dashboard")
     refresh_dashboard(stored_star(stored), stored.read(TARGETS.name), dashboard, as_of.year)
 
     trend = dashboard.read("revenue_trend").where(F.col("period") == "FY")

@@ -15,6 +15,7 @@ from dealmill.functions.stages import standard_stage
 from dealmill.operators.inserts import append_rows, new_rows
 from dealmill.operators.joins import join_nulls_equal, lookup, rows_for, with_names
 from dealmill.operators.rows import last_per_key, no_rows, stack
+from dealmill.operators.skew import on_all_cores
 from dealmill.plans.merge import APPLIED
 from dealmill.schema import (
     CLIENTS,
@@ -51,7 +52,8 @@ class ControlTotalMismatch(RuntimeError):
 
 def flatten(star: Star) -> DataFrame:
     """All deals as an extract. An unknown client, program or rep gives nulls."""
-    return with_names(star).select(*EXTRACT.columns)
+    spread = star._replace(deals=on_all_cores(star.deals, "deal_id"))
+    return with_names(spread, profile=star.deals).select(*EXTRACT.columns)
 
 
 def final_records(records: DataFrame, order: str) -> DataFrame:
@@ -249,7 +251,7 @@ def run_csv_to_report(
     spark: SparkSession, source: str, output: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Load raw extract lines into a new star and report the year's revenue from it."""
-    lines = read_table(spark, source, EXTRACT_LINES, verify=True)
+    lines = on_all_cores(read_table(spark, source, EXTRACT_LINES, verify=True), "line_id")
     return csv_to_report(lines, Store.at(spark, output, "extract-report"), as_of.year)
 
 

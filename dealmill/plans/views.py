@@ -7,6 +7,8 @@ show every finished write and no unfinished one, in any session, without being p
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from dealmill.functions.stages import WON
 from dealmill.operators.rows import no_rows
 from dealmill.plans.merge import merge_changes
 from dealmill.schema import CHANGES, CLIENTS, DEALS, PROGRAMS, Table
+from dealmill.session import concurrently
 from dealmill.sources.files import Folder
 from dealmill.sources.scratch import materialize
 from dealmill.sources.store import EMPTY_PART, PART_COLUMN, Store, upserts_of
@@ -54,11 +57,14 @@ def publish_catalog_views(spark: SparkSession, source: str, database: str) -> st
 
 def _publish(spark: SparkSession, source: str, kind: str, prefix: str) -> str:
     store = Store(spark, Folder(spark, str(source)).full_path())
-    definitions = {name: _current_rows(store, table) for name, table in TABLE_VIEWS.items()}
-    definitions["clients"] = f"SELECT * FROM {prefix}{CLIENTS.name}"
-    definitions[SUMMARY_VIEW] = SUMMARY_DEFINITION.format(deals=f"{prefix}deals", won=WON)
-    for name, definition in definitions.items():
-        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {definition}")
+    tables = {name: _current_rows(store, table) for name, table in TABLE_VIEWS.items()}
+    derived = {
+        "clients": f"SELECT * FROM {prefix}{CLIENTS.name}",
+        SUMMARY_VIEW: SUMMARY_DEFINITION.format(deals=f"{prefix}deals", won=WON),
+    }
+    for views in (tables, derived):
+        statements = [f"CREATE OR REPLACE {kind} {prefix}{n} AS {sql}" for n, sql in views.items()]
+        concurrently(spark, [partial(spark.sql, statement) for statement in statements])
     return prefix + SUMMARY_VIEW
 
 

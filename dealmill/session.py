@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +26,10 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many small steps spend much of their time describing plans and compiling code.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -46,5 +51,6 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     All jobs have ended by the time this returns or raises.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        in_session = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, in_session(job)) for job in jobs]
     return [future.result() for future in futures]

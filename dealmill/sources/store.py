@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealmill.operators.rows import last_per_key, no_rows, stack
+from dealmill.operators.skew import on_all_cores
 from dealmill.schema import DEALS
 from dealmill.session import concurrently
 from dealmill.sources.files import Folder
@@ -253,8 +254,8 @@ def publish(
 
 
 def _write_by_year(deals: DataFrame, folder: str) -> None:
-    """Each task splits its own rows, so nothing is shuffled. No deals still leave their schema."""
-    dated = deals.withColumn(YEAR_COLUMN, F.year("close_date"))
+    """Each task splits its own rows by year. An empty table still leaves its schema."""
+    dated = on_all_cores(deals.withColumn(YEAR_COLUMN, F.year("close_date")), YEAR_COLUMN)
     in_order = dated.sortWithinPartitions(YEAR_COLUMN, deals.columns[0])
     in_order.write.partitionBy(YEAR_COLUMN).parquet(folder)
     if not any(name.startswith(YEAR_COLUMN) for name in Folder(deals.sparkSession, folder).names()):

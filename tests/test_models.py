@@ -77,7 +77,8 @@ def test_labels_and_splits_follow_from_the_deals(spark, awkward_book):
 
     wins, values, durations = [], [], []
     for deal in read_rows(awkward_book, DEALS):
-        key, value, won = deal["deal_id"], deal["deal_value"], {WON: True, LOST: False}.get(deal["stage"])
+        key, value = deal["deal_id"], deal["deal_value"]
+        won = {WON: True, LOST: False}.get(deal["stage"])
         is_dated = won is not None and deal["close_date"] and deal["created_at"]
         days = (deal["close_date"] - deal["created_at"]).days if is_dated else -1
         wins.append((key, split(deal, won is not None), won))
@@ -92,7 +93,8 @@ def test_every_industry_gets_an_effect(spark, tmp_path):
     train = spark.range(7_000).selectExpr(
         "id AS client_id", "string(id % 700) AS industry", "double(id % 2) AS label"
     )
-    records = dict.fromkeys("past_wins past_deals recent_deals idle_days known_days".split(), F.lit(1))
+    measures = "past_wins", "past_deals", "recent_deals", "idle_days", "known_days"
+    records = dict.fromkeys(measures, F.lit(1))
     with Store(spark, tmp_path).commit() as draft:
         model = Regression.fit(clients.lapse_recipe(), train.withColumns(records), draft)
     effects = dict(model.effects["industry"].collect())

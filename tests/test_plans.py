@@ -135,7 +135,8 @@ def test_upsert_keeps_ids_that_fit_and_is_idempotent(spark, tmp_path):
 
 
 def test_an_export_reloads_whole_whatever_its_names_hold(spark, tmp_path):
-    names = ["two\nlines", "cr\rand\r\nboth\n", ' "a", \\"b\\" \\', "#x\t", "\ufeffÜ 漢", "null", "\n"]
+    names = ["two\nlines", "cr\rand\r\nboth\n", ' "a", \\"b\\" \\', "#x\t"]
+    names += ["\ufeffÜ 漢", "null", "\n"]
     sale = {"stage": "closed  won", "close_date": date(2024, 5, 1), "deal_value": Decimal("0.01")}
     tables = {
         CLIENTS: [{"client_id": n, "client_name": name} for n, name in enumerate(names)],
@@ -151,8 +152,9 @@ def test_an_export_reloads_whole_whatever_its_names_hold(spark, tmp_path):
     (files,) = Store(spark, output).folders("deal_extract")
     report = load_csv(spark, files, tmp_path / "again", date(2024, 6, 1), multi_line=True)
     assert tuples(report.select("revenue", "deals")) == [(Decimal("0.08"), 8)]
+    fewer = read_star(spark, source).deals.limit(1)
     with pytest.raises(extracts.ControlTotalMismatch):
-        extracts.load_export(spark, files, tmp_path / "short", read_star(spark, source).deals.limit(1))
+        extracts.load_export(spark, files, tmp_path / "short", expected=fewer)
     assert Store(spark, tmp_path / "short").version == 0
 
 

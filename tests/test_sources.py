@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dealmill.plans.extracts import csv_to_report, run_deals_csv_export
 from dealmill.plans.warehouse import RowCountMismatch, import_tables
 from dealmill.schema import DEALS, EXTRACT, REPS
+from dealmill.session import concurrently
 from dealmill.sources import store as store_module
 from dealmill.sources.database import Database
 from dealmill.sources.embedded import embedded_database
@@ -74,10 +75,11 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
         return Path(urlparse(rows.inputFiles()[0]).path).exists()
 
     outer = materialize(spark.range(3), "outer")
-    with scratch_scope():
-        inner = materialize(outer, "inner")
+    with scratch_scope() as keep:
+        (inner,) = concurrently(spark, [lambda: materialize(outer, "inner")])
         published = publish(inner, None, "kept")
-    assert [exists(rows) for rows in (outer, inner, published)] == [True, False, True]
+        result = keep(materialize(inner, "result"))
+    assert [exists(rows) for rows in (outer, inner, published, result)] == [True, False, True, True]
 
 
 def test_a_cluster_never_gets_a_local_scratch_folder():
