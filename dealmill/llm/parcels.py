@@ -50,15 +50,19 @@ class Inbox:
         self.shard = rows["receiver"][0].as_py()
         self._by_kind = defaultdict(dict)
         for row in sorted(rows.to_pylist(), key=lambda row: row["sender"]):
-            columns = pickle.loads(zstandard.decompress(row["payload"]))
-            self._by_kind[row["kind"]][row["sender"]] = columns
+            packed = pickle.loads(row["payload"])
+            self._by_kind[row["kind"]][row["sender"]] = [_unpacked(*column) for column in packed]
 
     def __contains__(self, kind: str) -> bool:
         return bool(self._by_kind[kind])
 
+    def each(self, kind: str) -> list[list[np.ndarray]]:
+        """The columns of each parcel of a kind."""
+        return list(self._by_kind[kind].values())
+
     def columns(self, kind: str) -> list[np.ndarray]:
         """The records of all parcels of a kind, end to end."""
-        return [np.concatenate(parts) for parts in zip(*self._by_kind[kind].values())]
+        return [np.concatenate(parts) for parts in zip(*self.each(kind))]
 
     def senders(self, kind: str) -> np.ndarray:
         """Who sent each of those records."""
@@ -70,7 +74,7 @@ Handler = Callable[[Inbox], Iterable[Parcel]]
 
 
 def parcel(kind: str, receiver: int, *columns: np.ndarray) -> Parcel:
-    return Parcel(kind, int(receiver), zstandard.compress(pickle.dumps(columns), 1))
+    return Parcel(kind, int(receiver), pickle.dumps([_packed(column) for column in columns]))
 
 
 def subtotals(values: Sequence[float]) -> Parcel:
@@ -80,10 +84,15 @@ def subtotals(values: Sequence[float]) -> Parcel:
 
 def scatter(kind: str, receivers: np.ndarray, *columns: np.ndarray) -> Iterator[Parcel]:
     """One parcel per receiver, holding its records in their present order."""
+    for receiver, records in per_receiver(receivers):
+        yield parcel(kind, receiver, *[column[records] for column in columns])
+
+
+def per_receiver(receivers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each receiver with the places of its records."""
     order = _by_receiver(receivers)
-    receivers = receivers[order]
-    for first, end in pairwise([*arrays.run_starts(receivers), len(order)]):
-        yield parcel(kind, receivers[first], *[column[order[first:end]] for column in columns])
+    for first, end in pairwise([*arrays.run_starts(receivers[order]), len(order)]):
+        yield receivers[order[first]], order[first:end]
 
 
 def answers(inbox: Inbox, kind: str, receivers: np.ndarray) -> list[np.ndarray]:
@@ -131,6 +140,25 @@ def collect_rows(
     return spread.groupBy("receiver").applyInArrow(lambda rows: handler(Inbox(rows)), schema)
 
 
+def _packed(column: np.ndarray) -> tuple[str, int, dict[int, bytes]]:
+    """Compress each byte of the values on its own. The high bytes of small numbers vanish."""
+    width = column.itemsize
+    planes = np.ascontiguousarray(column).view(np.uint8).reshape(-1, width).T
+    used = np.bitwise_or.reduce(column.view(f"u{width}"), keepdims=True).view(np.uint8)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    compressed = {int(n): compress(planes[n].tobytes()) for n in np.flatnonzero(used)}
+    return column.dtype.str, len(column), compressed
+
+
+def _unpacked(dtype: str, length: int, compressed: dict[int, bytes]) -> np.ndarray:
+    column = np.zeros(length, dtype)
+    planes = column.view(np.uint8).reshape(-1, column.itemsize).T
+    decompress = zstandard.ZstdDecompressor().decompress
+    for number, plane in compressed.items():
+        planes[number] = np.frombuffer(decompress(plane), np.uint8)
+    return column
+
+
 def _by_receiver(receivers: np.ndarray) -> np.ndarray:
     narrow = receivers.astype(np.min_scalar_type(receivers.max(initial=0)))
     return np.argsort(narrow, kind="stable")

@@ -13,7 +13,7 @@ restaurants and then the parent. As in Newman et al., "Distributed algorithms fo
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from dealmill.llm import arrays, parcels, seating
 from dealmill.llm.corpus import read_corpus_table, stage, text_or_empty
 from dealmill.llm.parcels import Inbox, Parcel, answers, deliver, of_kind, parcel, scatter
+from dealmill.sources.scratch import scratch_scope
 
 PARENT_STRENGTH = 1.0
 SCORE_COLUMNS = (
@@ -62,8 +63,10 @@ class Totals(NamedTuple):
     def new_word_weight(self, discount: float) -> float:
         return (PARENT_STRENGTH + discount * self.parent_tables) / (self.words + 1)
 
-    def parent_probability(self, seated_weight: np.ndarray, discount: float) -> np.ndarray:
-        weight = seated_weight + self.new_word_weight(discount)
+    def parent_probability(
+        self, customers: np.ndarray, tables: np.ndarray, discount: float
+    ) -> np.ndarray:
+        weight = customers - discount * tables + self.new_word_weight(discount)
         return weight / (PARENT_STRENGTH + self.parent_customers)
 
 
@@ -79,9 +82,10 @@ class Block(NamedTuple):
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The context and word of each distinct pair, and which pair each token is."""
-        keys = np.roll(self.codes, 1).astype(np.int64) << 32 | self.codes
-        distinct, pair_of_token = np.unique(keys, return_inverse=True)
-        return self.words[distinct >> 32], self.words[distinct & 0xFFFFFFFF], pair_of_token
+        words, rank = np.unique(self.words, return_inverse=True)
+        ranks = rank[self.codes]
+        distinct, pair_of_token = np.unique(np.roll(ranks, 1) << 32 | ranks, return_inverse=True)
+        return words[distinct >> 32], words[distinct & 0xFFFFFFFF], pair_of_token
 
 
 def score_documents(
@@ -106,43 +110,55 @@ def score_documents(
     blocks = stage(texts.mapInArrow(partial(_blocks, sampler), parcels.PARCEL_SCHEMA), "blocks")
     shards = [int(n) // sampler.records_per_shard + 1 for n in _grand_totals(blocks, 2)]
     model = _Shards(sampler, *shards)
+    with scratch_scope() as keep:
+        replies, strength, totals = _sample_and_look_up(model, blocks)
+        replies = [keep(stage(reply, "replies")) for reply in replies]
+    score = partial(model.score, strength, totals)
+    scores = parcels.collect_rows([blocks, *replies], score, SCORE_COLUMNS)
+    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+
+
+def run_language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score all documents with a model of four fifths of them, chosen by a checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_documents(read_corpus_table(spark, source), held_out)
+
 
+def _sample_and_look_up(
+    model: _Shards, blocks: DataFrame
+) -> tuple[list[DataFrame], float, list[Totals]]:
+    """Run the sampler, and return what each block needs to know about its pairs and words."""
+    sampler = model.sampler
     counted = stage(deliver([parcels.open_each(blocks, model.send_pairs)], model.count), "pairs")
-    contexts, parent, totals, strength = counted, counted, None, None
-    kept_totals, seatings, parent_seatings = {}, [], []
+    dishes = stage(of_kind(counted, "dishes"), "dishes")
+    lexicon = stage(deliver([of_kind(counted, "tallies", "wanted")], model.list_words), "lexicon")
+
+    totals, extra_tables = None, []
+    kept, context_seatings, parent_seatings = {}, [], []
     for sweep in range(sampler.burn_in + sampler.samples + 1):
-        if sweep:
-            reseat = partial(model.seat_contexts, sweep, strength, totals)
-            sent = [of_kind(contexts, "dishes"), of_kind(parent, "restaurants")]
-            contexts = stage(deliver(sent, reseat), "context-seating")
-        sent = [of_kind(parent, "lexicon"), of_kind(contexts, "extra tables")]
-        parent = stage(deliver(sent, partial(model.seat_parent, sweep, totals)), "parent-seating")
+        reseat = partial(model.seat_parent, sweep, totals)
+        parent = stage(deliver([lexicon, *extra_tables], reseat), "parent-seating")
         sums = _grand_totals(parent, len(Totals._fields) + len(seating.STRENGTHS))
         totals = Totals(*sums[: len(Totals._fields)])
         if sweep <= sampler.burn_in:
             rng = np.random.default_rng([sampler.seed, sweep])
             strength = seating.STRENGTHS[seating.draw(sums[len(totals) :], rng)]
         else:
-            kept_totals[sweep] = totals
-            seatings.append(of_kind(contexts, f"seating {sweep}"))
+            kept[sweep] = totals
             parent_seatings.append(of_kind(parent, f"seating {sweep}"))
-
-    pair_state = [of_kind(counted, "slots"), of_kind(contexts, "dishes"), *seatings]
-    word_state = [of_kind(parent, "lexicon"), *parent_seatings]
-    asked_words = parcels.open_each(blocks, model.send_words)
+        if len(kept) < sampler.samples:
+            reseat = partial(model.seat_contexts, sweep + 1, strength, totals)
+            contexts = stage(deliver([dishes, of_kind(parent, "restaurants")], reseat), "seating")
+            extra_tables = [of_kind(contexts, "extra tables")]
+            context_seatings.append(of_kind(contexts, f"seating {sweep + 1}"))
+
+    pair_state = [of_kind(counted, "slots"), dishes, *context_seatings[sampler.burn_in :]]
+    word_state = [parcels.open_each(blocks, model.send_words), lexicon, *parent_seatings]
     replies = [
-        deliver(pair_state, partial(model.describe_pairs, kept_totals)),
-        deliver([asked_words, *word_state], partial(model.describe_words, strength, kept_totals)),
+        deliver(pair_state, partial(model.describe_pairs, list(kept))),
+        deliver(word_state, partial(model.describe_words, list(kept))),
     ]
-    score = partial(model.score, strength, totals)
-    scores = parcels.collect_rows([of_kind(blocks, "block"), *replies], score, SCORE_COLUMNS)
-    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
-
-
-def run_language_model_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Score all documents with a model of four fifths of them, chosen by a checksum of the id."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
-    return score_documents(read_corpus_table(spark, source), held_out)
+    return replies, strength, list(kept.values())
 
 
 @dataclass(frozen=True)
@@ -158,7 +174,10 @@ class _Shards:
         context, word, pair_of_token = block.pairs()
         learned = pair_of_token[np.repeat(~block.held_out, block.lengths)]
         counts = np.bincount(learned, minlength=len(word)).astype(np.int32)
-        yield from scatter("pairs", self._pair_shard(context, word), context, word, counts)
+        for shard, own in parcels.per_receiver(self._pair_shard(context, word)):
+            words, as_context, as_word = _numbered(context[own], word[own])
+            yield parcel("pair words", shard, words)
+            yield parcel("pairs", shard, np.diff(as_context, prepend=0), as_word, counts[own])
 
     def count(self, inbox: Inbox) -> Iterator[Parcel]:
         """Add up a shard's pairs, and seat each at one table.
@@ -166,7 +185,10 @@ class _Shards:
         A lone customer has no choice, so only dishes with more are kept for sampling. A block's
         pair has slot 0 if unseen, 1 if seen once, and otherwise 2 plus its dish's number.
         """
-        context, word, counts = inbox.columns("pairs")
+        sent = list(zip(inbox.each("pair words"), inbox.each("pairs")))
+        context = np.concatenate([words[np.cumsum(pairs[0])] for (words,), pairs in sent])
+        word = np.concatenate([words[pairs[1]] for (words,), pairs in sent])
+        counts = np.concatenate([pairs[2] for _, pairs in sent])
         _, pair = np.unique(arrays.mix(context) + word, return_inverse=True)
         customers = _sums(pair, counts)
         example = np.empty(len(customers), np.int64)
@@ -179,98 +201,98 @@ class _Shards:
         words, as_context, as_word = _numbered(context[seen], word[seen])
         tallies = [np.bincount(places, minlength=len(words)) for places in (as_context, as_word)]
         tokens = _sums(as_word, customers[seen], len(words))
-        yield from scatter("lexicon", self._word_shard(words), words, tokens, *tallies)
+        yield from scatter("tallies", self._word_shard(words), words, tokens, *tallies)
         if free.any():
             words, as_context, as_word = _numbered(context[free], word[free])
-            yield parcel("dishes", inbox.shard, words, as_context, as_word, customers[free])
-            none = np.zeros(len(words), np.int64)
-            yield from scatter("extra tables", self._word_shard(words), words, none, none)
+            word_shards = self._word_shard(words)
+            yield parcel("dishes", inbox.shard, word_shards, as_context, as_word, customers[free])
+            yield from scatter("wanted", word_shards, words)
+
+    def list_words(self, inbox: Inbox) -> Iterator[Parcel]:
+        """Each word's tokens, its dishes as a context and as a word, and who will ask for it."""
+        listed, *tallies = inbox.columns("tallies")
+        words, place = np.unique(listed, return_inverse=True)
+        yield parcel("lexicon", inbox.shard, words, *[_sums(place, tally) for tally in tallies])
+        if "wanted" in inbox:
+            asked = np.searchsorted(words, *inbox.columns("wanted"))
+            yield parcel("askers", inbox.shard, inbox.senders("wanted"), asked)
 
     def seat_contexts(
         self, sweep: int, strength: float, totals: Totals, inbox: Inbox
     ) -> Iterator[Parcel]:
         discount = self.sampler.discount
-        dishes = words, as_context, as_word, customers = inbox.columns("dishes")
-        open_tables, seated_weight = answers(inbox, "restaurants", self._word_shard(words))
-        from_parent = totals.parent_probability(seated_weight[as_word], discount)
-        rates = (strength + discount * open_tables[as_context]) * from_parent
+        word_shards, as_context, as_word, customers = inbox.columns("dishes")
+        open_tables, *in_parent = answers(inbox, "restaurants", word_shards)
+        from_parent = totals.parent_probability(*in_parent, discount)
+        rates = (strength + discount * open_tables[as_context]) * from_parent[as_word]
         tables = seating.sample_tables(customers, rates, discount, self._rng(sweep, 1, inbox))
 
-        yield parcel("dishes", inbox.shard, *dishes)
         yield parcel(f"seating {sweep}", inbox.shard, tables)
-        extra = [_sums(places, tables - 1, len(words)) for places in (as_context, as_word)]
-        yield from scatter("extra tables", self._word_shard(words), words, *extra)
+        extra = [_sums(places, tables - 1, len(word_shards)) for places in (as_context, as_word)]
+        yield from scatter("extra tables", word_shards, *extra)
 
     def seat_parent(self, sweep: int, before: Totals | None, inbox: Inbox) -> Iterator[Parcel]:
-        """Total each word's tables as a context and as a dish, and seat the latter in the parent."""
+        """Total each word's tables as a context and as a dish; seat the latter in the parent."""
         discount = self.sampler.discount
-        listed, *tallies = inbox.columns("lexicon")
-        words, place = np.unique(listed, return_inverse=True)
-        tokens, open_tables, customers = (_sums(place, tally) for tally in tallies)
-        yield parcel("lexicon", inbox.shard, words, tokens, open_tables, customers)
-
+        words, tokens, open_tables, customers = inbox.columns("lexicon")
         if "extra tables" in inbox:
-            asked, as_context, as_word = inbox.columns("extra tables")
-            asked = np.searchsorted(words, asked)
-            open_tables = open_tables + _sums(asked, as_context, len(words))
-            customers = customers + _sums(asked, as_word, len(words))
+            _, asked = inbox.columns("askers")
+            as_context, as_word = inbox.columns("extra tables")
+            open_tables += _sums(asked, as_context, len(words))
+            customers += _sums(asked, as_word, len(words))
         rates = np.full(len(words), before.new_word_weight(discount) if before else discount)
         tables = seating.sample_tables(customers, rates, discount, self._rng(sweep, 2, inbox))
-        seated_weight = customers - discount * tables
 
-        yield parcel(f"seating {sweep}", inbox.shard, open_tables, seated_weight)
-        if "extra tables" in inbox:
-            askers = inbox.senders("extra tables")
-            yield from scatter("restaurants", askers, open_tables[asked], seated_weight[asked])
+        state = open_tables, customers, tables
+        yield parcel(f"seating {sweep}", inbox.shard, *state)
+        if "askers" in inbox:
+            askers, asked = inbox.columns("askers")
+            yield from scatter("restaurants", askers, *[column[asked] for column in state])
         totals = Totals(len(words), tokens.sum(), customers.sum(), tables.sum())
         likelihoods = seating.strength_log_likelihoods(tokens, open_tables, discount)
         yield parcels.subtotals([*totals, *likelihoods])
 
-    def describe_pairs(self, sweeps: Mapping[int, Totals], inbox: Inbox) -> Iterator[Parcel]:
-        """Tell each block the mean weight of the tables that already serve its pairs."""
-        weights = np.array([0, 1 - self.sampler.discount])
+    def describe_pairs(self, sweeps: list[int], inbox: Inbox) -> Iterator[Parcel]:
+        """Tell each block its pairs' customers, and their tables beyond one over all samples."""
+        customers, extra_tables = np.array([0, 1]), np.array([0, 0])
         if "dishes" in inbox:
-            tables = np.mean([inbox.columns(f"seating {sweep}")[0] for sweep in sweeps], axis=0)
-            customers = inbox.columns("dishes")[-1]
-            weights = np.append(weights, customers - self.sampler.discount * tables)
+            customers = np.append(customers, inbox.columns("dishes")[-1])
+            extra = sum(inbox.columns(f"seating {sweep}")[0] - 1 for sweep in sweeps)
+            extra_tables = np.append(extra_tables, extra)
         blocks, slots = inbox.columns("slots")
-        yield from scatter("pair weights", blocks, weights[slots])
+        yield from scatter("pair seatings", blocks, customers[slots], extra_tables[slots])
 
     def send_words(self, inbox: Inbox) -> Iterator[Parcel]:
         words = Block(*inbox.columns("block")).words
         yield from scatter("words", self._word_shard(words), words)
 
-    def describe_words(
-        self, strength: float, sweeps: Mapping[int, Totals], inbox: Inbox
-    ) -> Iterator[Parcel]:
-        """Tell each block its words' counts, and per sample their two sides of a new table."""
-        discount = self.sampler.discount
+    def describe_words(self, sweeps: list[int], inbox: Inbox) -> Iterator[Parcel]:
+        """Tell each block its words' tokens and their state in each sample; zeros if unseen."""
         (asked,) = inbox.columns("words")
-        tokens = np.zeros(len(asked), np.int64)
-        seatings = np.zeros((len(sweeps), 2, len(asked)))
+        columns = np.zeros((1 + 3 * len(sweeps), len(asked)), np.int64)
         if "lexicon" in inbox:
-            words, counts, *_ = inbox.columns("lexicon")
+            words, tokens, *_ = inbox.columns("lexicon")
             place = np.minimum(np.searchsorted(words, asked), len(words) - 1)
             known = words[place] == asked
-            tokens = counts[place] * known
-            seatings = np.array([inbox.columns(f"seating {n}") for n in sweeps])[..., place] * known
-        opening = strength + discount * seatings[:, 0]
-        from_parent = [
-            totals.parent_probability(seated_weight, discount)
-            for totals, seated_weight in zip(sweeps.values(), seatings[:, 1])
-        ]
-        yield from scatter("word weights", inbox.senders("words"), tokens, *opening, *from_parent)
-
-    def score(self, strength: float, totals: Totals, inbox: Inbox) -> pa.Table:
+            states = [column for sweep in sweeps for column in inbox.columns(f"seating {sweep}")]
+            columns = [column[place] * known for column in (tokens, *states)]
+        yield from scatter("word seatings", inbox.senders("words"), *columns)
+
+    def score(self, strength: float, samples: list[Totals], inbox: Inbox) -> pa.Table:
         """A word is a context exactly as often as it is a token, so one count serves both."""
-        block = Block(*inbox.columns("block"))
+        discount, block = self.sampler.discount, Block(*inbox.columns("block"))
         context, word, pair_of_token = block.pairs()
-        (seated,) = answers(inbox, "pair weights", self._pair_shard(context, word))
-        counts, *sides = answers(inbox, "word weights", self._word_shard(block.words))
-        samples, previous = self.sampler.samples, np.roll(block.codes, 1)
-        weight = seated[pair_of_token]
-        for opening, from_parent in zip(sides[:samples], sides[samples:]):
-            weight += opening[previous] * from_parent[block.codes] / samples
+        customers, extra_tables = answers(inbox, "pair seatings", self._pair_shard(context, word))
+        mean_tables = (customers > 0) + extra_tables / len(samples)
+        weight = (customers - discount * mean_tables)[pair_of_token]
+
+        counts, *states = answers(inbox, "word seatings", self._word_shard(block.words))
+        previous = np.roll(block.codes, 1)
+        for number, totals in enumerate(samples):
+            open_tables, *in_parent = states[3 * number : 3 * number + 3]
+            opening = (strength + discount * open_tables) / len(samples)
+            from_parent = totals.parent_probability(*in_parent, discount)
+            weight += opening[previous] * from_parent[block.codes]
 
         add_half = np.log10((counts + 0.5) / (totals.tokens + 0.5 * (totals.words + 1)))
         per_document = partial(np.add.reduceat, indices=arrays.offsets_of(block.lengths)[:-1])
