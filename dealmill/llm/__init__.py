@@ -4,8 +4,8 @@ Nothing else in the library imports this package. Its task-side code travels wit
 executors need only the third-party packages of the ``llm`` extra.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import dealmill
+
+cloudpickle.register_pickle_by_value(dealmill)
