@@ -13,7 +13,7 @@ from dealmill.llm.corpus import attach, stage
 
 
 def star_components(links: DataFrame) -> DataFrame:
-    """Every ``node`` linked to another by ``a`` and ``b``, with the smallest in its ``component``."""
+    """Every ``node`` in the links ``a`` to ``b``, with the smallest of its ``component``."""
     ends = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = stage(ends.where(F.col("high") != F.col("low")), "edges")
     while not _only_stars(edges):

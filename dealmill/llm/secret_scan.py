@@ -181,6 +181,6 @@ def _candidate_ends() -> Column:
 
     def add_earlier(totals: Column, doubling: Column) -> Column:
         reach = F.pow(2, doubling).cast("int")
-        return F.transform(totals, lambda n, at: n + F.coalesce(F.get(totals, at - reach), F.lit(0)))
+        return F.transform(totals, lambda n, i: n + F.coalesce(F.get(totals, i - reach), F.lit(0)))
 
     return F.aggregate(doublings, F.slice(steps, 1, F.size("values")), add_earlier)

@@ -17,7 +17,7 @@ from dealmill.llm import arrays
 
 
 def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
-    """The starts of all suffixes of a non-empty block, in the order of their first ``depth`` bytes."""
+    """The starts of all suffixes of a non-empty block, ordered by their first ``depth`` bytes."""
     smaller = _smaller_than_successor(data)
     counts = np.bincount(2 * data.astype(np.int16) + smaller, minlength=512)
     order = np.empty(len(data), np.int64)

@@ -51,7 +51,8 @@ def test_secrets_are_told_from_look_alikes_it_was_not_trained_on(spark, scanner)
 def test_findings_locate_what_is_redacted(spark, scanner):
     secret, digest = made_up_hex(1), made_up_hex(2)
     edge = "-----{} RSA PRIVATE KEY-----"
-    block = "\n".join([edge.format("BEGIN"), *[made_up(n, 64) for n in range(9)], edge.format("END")])
+    body = [made_up(n, 64) for n in range(9)]
+    block = "\n".join([edge.format("BEGIN"), *body, edge.format("END")])
     text = f'漢👋 commit {digest}, token = "{secret}"\n{block}'
     scanned = scanner.scan(documents(spark, [(1, text)]))
     (row,) = scanned.collect()
