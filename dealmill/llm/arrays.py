@@ -75,6 +75,12 @@ def concatenated(lists: pa.ListArray, picks: np.ndarray, per_row: np.ndarray) ->
     return pa.ListArray.from_arrays(picked.offsets.take(offsets_of(per_row)), picked.values)
 
 
+def numbered_together(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct values of two equally long arrays, and each array as places among them."""
+    values, numbers = np.unique(np.concatenate([one, other]), return_inverse=True)
+    return values, *numbers.astype(np.int32).reshape(2, -1)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

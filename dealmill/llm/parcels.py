@@ -3,6 +3,10 @@
 A record of two hashes and a count would cost more in row overhead than in content. As in the
 blocked ALS of Spark's MLlib, all records from one sender to one receiver travel as one compressed
 row instead, and Spark groups these rows by receiver.
+
+With very many shards, such rows would shrink to single records again. No task therefore addresses
+much more than ``fan_out`` others. Beyond that, records are sorted out in several shuffles, one
+digit of their receiver's hash at a time.
 """
 
 from __future__ import annotations
@@ -10,13 +14,15 @@ from __future__ import annotations
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
-from itertools import pairwise
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -24,6 +30,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from dealmill.llm import arrays
 from dealmill.session import shuffle_partitions
 
+FAN_OUT = 512
+
 _LAYOUT = pa.schema(
     {
         "kind": pa.string(),
@@ -33,10 +41,15 @@ _LAYOUT = pa.schema(
         "sender": pa.int64(),
     }
 )
-PARCEL_SCHEMA = from_arrow_schema(_LAYOUT)
+PARCEL_SCHEMA = from_arrow_schema(_LAYOUT).simpleString()
+
+# The sender of a parcel whose first column holds the sender of each record.
+_SEVERAL_SENDERS = -1
 
 
 class Parcel(NamedTuple):
+    """Packed columns, and any ``totals`` that are to be added up over all parcels."""
+
     kind: str
     receiver: int
     payload: bytes | None = None
@@ -44,62 +57,101 @@ class Parcel(NamedTuple):
 
 
 class Inbox:
-    """The parcels that reached one shard, in the order of their senders."""
+    """The records that reached one shard, by kind and in the order of their senders."""
 
     def __init__(self, rows: pa.Table | pa.RecordBatch):
         self.shard = rows["receiver"][0].as_py()
-        self._by_kind = defaultdict(dict)
+        self._parcels = defaultdict(list)
         for row in sorted(rows.to_pylist(), key=lambda row: row["sender"]):
-            packed = pickle.loads(row["payload"])
-            self._by_kind[row["kind"]][row["sender"]] = [_unpacked(*column) for column in packed]
+            self._parcels[row["kind"]].append((row["sender"], row["payload"]))
 
     def __contains__(self, kind: str) -> bool:
-        return bool(self._by_kind[kind])
-
-    def each(self, kind: str) -> list[list[np.ndarray]]:
-        """The columns of each parcel of a kind."""
-        return list(self._by_kind[kind].values())
+        return kind in self._parcels
 
     def columns(self, kind: str) -> list[np.ndarray]:
-        """The records of all parcels of a kind, end to end."""
-        return [np.concatenate(parts) for parts in zip(*self.each(kind))]
+        return self.senders_and_columns(kind)[1:]
 
-    def senders(self, kind: str) -> np.ndarray:
-        """Who sent each of those records."""
-        parcels = self._by_kind[kind]
-        return np.repeat(list(parcels), [len(columns[0]) for columns in parcels.values()])
+    def senders_and_columns(self, kind: str) -> list[np.ndarray]:
+        senders, payloads = zip(*self._parcels[kind])
+        contents = [_unpacked(payload) for payload in payloads]
+        columns = [np.concatenate(parts) for parts in zip(*contents)]
+        if senders[0] != _SEVERAL_SENDERS:
+            return [np.repeat(senders, [len(content[0]) for content in contents]), *columns]
+        order = np.argsort(columns[0], kind="stable")
+        return [column[order] for column in columns]
 
+    def answers(self, kind: str, receivers: np.ndarray) -> list[np.ndarray]:
+        """The replies to records scattered over ``receivers``, in the order of those records."""
+        place = np.empty(len(receivers), np.int64)
+        place[_by_receiver(receivers)] = np.arange(len(receivers))
+        return [column[place] for column in self.columns(kind)]
 
-Handler = Callable[[Inbox], Iterable[Parcel]]
-
-
-def parcel(kind: str, receiver: int, *columns: np.ndarray) -> Parcel:
-    return Parcel(kind, int(receiver), pickle.dumps([_packed(column) for column in columns]))
 
-
-def subtotals(values: Sequence[float]) -> Parcel:
-    """Numbers that ``grand_totals`` adds up over all shards."""
-    return Parcel("totals", 0, totals=[float(value) for value in values])
-
-
-def scatter(kind: str, receivers: np.ndarray, *columns: np.ndarray) -> Iterator[Parcel]:
-    """One parcel per receiver, holding its records in their present order."""
-    for receiver, records in per_receiver(receivers):
-        yield parcel(kind, receiver, *[column[records] for column in columns])
+Handler = Callable[[Inbox], Iterable[Parcel]]
 
 
-def per_receiver(receivers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each receiver with the places of its records."""
-    order = _by_receiver(receivers)
-    for first, end in pairwise([*arrays.run_starts(receivers[order]), len(order)]):
-        yield receivers[order[first]], order[first:end]
+@dataclass(frozen=True)
+class Post:
+    """Delivers records among up to ``shards`` senders and receivers."""
+
+    shards: int
+    fan_out: int = FAN_OUT
+
+    @property
+    def relays(self) -> int:
+        return next(relays for relays in count() if self.fan_out ** (relays + 1) >= self.shards)
+
+    def scatter(self, kind: str, receivers: np.ndarray, *columns: np.ndarray) -> Iterator[Parcel]:
+        """Send each record to its receiver, which gets them in their present order."""
+        if not self.relays:
+            return _split(kind, receivers, columns)
+        receivers = receivers.astype(np.int64)
+        return _split(kind, self._lanes(receivers, digits=1), [receivers, *columns])
+
+    def deliver(
+        self, handler: Handler, scattered: Sequence[DataFrame], held: Sequence[DataFrame] = ()
+    ) -> DataFrame:
+        """Hand each receiver its records and the parcels it holds; return what it sends on."""
+
+        def forward(inbox: Inbox) -> pa.Table:
+            return pa.table(as_rows(handler(inbox), inbox.shard))
+
+        return self.collect_rows(forward, PARCEL_SCHEMA, scattered, held)
+
+    def collect_rows(
+        self,
+        handler: Callable[[Inbox], pa.Table],
+        schema: str,
+        scattered: Sequence[DataFrame],
+        held: Sequence[DataFrame] = (),
+    ) -> DataFrame:
+        """Like ``deliver``, for a handler that makes ordinary rows."""
+        arrived = reduce(DataFrame.unionByName, [*map(self._relayed, scattered), *held])
+        return _per_group(arrived, [], lambda rows: handler(Inbox(rows)), schema)
+
+    def _relayed(self, parcels: DataFrame) -> DataFrame:
+        """Each relay takes one lane of ``fan_out`` senders, so it holds as much as one sent."""
+        for hop in range(1, self.relays + 1):
+            relay = F.pmod(F.xxhash64("sender"), F.lit(-(-self.shards // self.fan_out**hop)))
+            routed, keys = parcels.withColumn("relay", relay), ["kind", "relay"]
+            parcels = _per_group(routed, keys, partial(self._relay, hop), PARCEL_SCHEMA)
+        return parcels
+
+    def _relay(self, hop: int, rows: pa.Table) -> pa.Table:
+        kind, inbox = rows["kind"][0].as_py(), Inbox(rows)
+        records = inbox.senders_and_columns(kind) if hop == 1 else inbox.columns(kind)
+        senders, receivers, *columns = records
+        if hop == self.relays:
+            return pa.table(as_rows(_split(kind, receivers, [senders, *columns]), _SEVERAL_SENDERS))
+        onward = _split(kind, self._lanes(receivers, digits=hop + 1), records)
+        return pa.table(as_rows(onward, rows["relay"][0].as_py()))
+
+    def _lanes(self, receivers: np.ndarray, digits: int) -> np.ndarray:
+        return arrays.mix(receivers.view(np.uint64)) % self.fan_out**digits
 
 
-def answers(inbox: Inbox, kind: str, receivers: np.ndarray) -> list[np.ndarray]:
-    """The replies to records scattered over ``receivers``, in the order of those records."""
-    place = np.empty(len(receivers), np.int64)
-    place[_by_receiver(receivers)] = np.arange(len(receivers))
-    return [column[place] for column in inbox.columns(kind)]
+def parcel(kind: str, receiver: int, *columns: np.ndarray) -> Parcel:
+    return Parcel(kind, int(receiver), _packed(columns))
 
 
 def as_rows(parcels: Iterable[Parcel], sender: int) -> pa.RecordBatch:
@@ -122,43 +174,59 @@ def open_each(parcels: DataFrame, handler: Handler) -> DataFrame:
     return parcels.mapInArrow(handle, PARCEL_SCHEMA)
 
 
-def deliver(sources: Sequence[DataFrame], handler: Handler) -> DataFrame:
-    """Hand each receiver all its parcels, and return the parcels that it sends on."""
+def sender_numbers() -> Iterator[int]:
+    """Numbers for a task's blocks. The prime stride spreads them over any number of partitions."""
+    return count(TaskContext.get().partitionId() * 1_000_000_007)
+
 
-    def forward(inbox: Inbox) -> pa.Table:
-        return pa.table(as_rows(handler(inbox), inbox.shard))
+def _per_group(
+    parcels: DataFrame, keys: Sequence[str], handle: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Parcels are small for the work that they hold, so Spark must not merge their partitions."""
+    spread = parcels.repartition(shuffle_partitions(parcels.sparkSession), "receiver", *keys)
+    return spread.groupBy("receiver", *keys).applyInArrow(lambda rows: handle(rows), schema)
 
-    return collect_rows(sources, forward, PARCEL_SCHEMA.simpleString())
 
+def _split(kind: str, receivers: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[Parcel]:
+    order = _by_receiver(receivers)
+    for first, end in pairwise([*arrays.run_starts(receivers[order]), len(order)]):
+        own = order[first:end]
+        yield parcel(kind, receivers[own[0]], *[column[own] for column in columns])
 
-def collect_rows(
-    sources: Sequence[DataFrame], handler: Callable[[Inbox], pa.Table], schema: str
-) -> DataFrame:
-    """Hand each receiver all its parcels, and return the ordinary rows that it makes of them."""
-    parcels = reduce(DataFrame.unionByName, sources)
-    spread = parcels.repartition(shuffle_partitions(parcels.sparkSession), "receiver")
-    return spread.groupBy("receiver").applyInArrow(lambda rows: handler(Inbox(rows)), schema)
 
+def _by_receiver(receivers: np.ndarray) -> np.ndarray:
+    narrow = receivers.astype(np.min_scalar_type(receivers.max(initial=0)))
+    return np.argsort(narrow, kind="stable")
 
-def _packed(column: np.ndarray) -> tuple[str, int, dict[int, bytes]]:
+
+def _packed(columns: Sequence[np.ndarray]) -> bytes:
+    """Two leading columns of hashes, as of word pairs, are spelled from one sorted dictionary."""
+    is_pair = [column.dtype for column in columns[:2]] == [np.uint64] * 2
+    if is_pair:
+        hashes, first, second = arrays.numbered_together(*columns[:2])
+        columns = [hashes, np.diff(first, prepend=np.int32(0)), second, *columns[2:]]
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pickle.dumps((is_pair, [_byte_planes(column, compress) for column in columns]))
+
+
+def _byte_planes(column: np.ndarray, compress: Callable) -> tuple[str, int, dict[int, bytes]]:
     """Compress each byte of the values on its own. The high bytes of small numbers vanish."""
     width = column.itemsize
     planes = np.ascontiguousarray(column).view(np.uint8).reshape(-1, width).T
     used = np.bitwise_or.reduce(column.view(f"u{width}"), keepdims=True).view(np.uint8)
-    compress = zstandard.ZstdCompressor(level=1).compress
     compressed = {int(n): compress(planes[n].tobytes()) for n in np.flatnonzero(used)}
     return column.dtype.str, len(column), compressed
 
 
-def _unpacked(dtype: str, length: int, compressed: dict[int, bytes]) -> np.ndarray:
-    column = np.zeros(length, dtype)
-    planes = column.view(np.uint8).reshape(-1, column.itemsize).T
+def _unpacked(payload: bytes) -> list[np.ndarray]:
+    is_pair, packed = pickle.loads(payload)
     decompress = zstandard.ZstdDecompressor().decompress
-    for number, plane in compressed.items():
-        planes[number] = np.frombuffer(decompress(plane), np.uint8)
-    return column
-
-
-def _by_receiver(receivers: np.ndarray) -> np.ndarray:
-    narrow = receivers.astype(np.min_scalar_type(receivers.max(initial=0)))
-    return np.argsort(narrow, kind="stable")
+    columns = [np.zeros(length, dtype) for dtype, length, _ in packed]
+    for column, (_, _, compressed) in zip(columns, packed):
+        planes = column.view(np.uint8).reshape(-1, column.itemsize).T
+        for number, plane in compressed.items():
+            planes[number] = np.frombuffer(decompress(plane), np.uint8)
+    if not is_pair:
+        return columns
+    hashes, first, second, *others = columns
+    return [hashes[np.cumsum(first)], hashes[second], *others]

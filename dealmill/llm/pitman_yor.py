@@ -21,13 +21,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.llm import arrays, parcels, seating
 from dealmill.llm.corpus import read_corpus_table, stage, text_or_empty
-from dealmill.llm.parcels import Inbox, Parcel, answers, deliver, of_kind, parcel, scatter
+from dealmill.llm.parcels import Inbox, Parcel, Post, of_kind, open_each, parcel
 from dealmill.sources.scratch import scratch_scope
 
 PARENT_STRENGTH = 1.0
@@ -50,6 +49,7 @@ class Sampler:
     seed: int = 0
     text_bytes_per_block: int = 8 << 20
     records_per_shard: int = 1_000_000
+    fan_out: int = parcels.FAN_OUT
 
 
 class Totals(NamedTuple):
@@ -108,13 +108,14 @@ def score_documents(
         text_or_empty().alias("text"),
     )
     blocks = stage(texts.mapInArrow(partial(_blocks, sampler), parcels.PARCEL_SCHEMA), "blocks")
-    shards = [int(n) // sampler.records_per_shard + 1 for n in _grand_totals(blocks, 2)]
-    model = _Shards(sampler, *shards)
+    block_count, *records = _grand_totals(blocks, 3).astype(int).tolist()
+    shards = [number // sampler.records_per_shard + 1 for number in records]
+    model = _Shards(sampler, Post(max(block_count, *shards), sampler.fan_out), *shards)
     with scratch_scope() as keep:
         replies, strength, totals = _sample_and_look_up(model, blocks)
         replies = [keep(stage(reply, "replies")) for reply in replies]
     score = partial(model.score, strength, totals)
-    scores = parcels.collect_rows([blocks, *replies], score, SCORE_COLUMNS)
+    scores = model.post.collect_rows(score, SCORE_COLUMNS, replies, held=[blocks])
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -124,20 +125,25 @@ def run_language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     return score_documents(read_corpus_table(spark, source), held_out)
 
 
+def _count_pairs(model: _Shards, blocks: DataFrame) -> list[DataFrame]:
+    """The state that sampling doesn't change."""
+    deliver = model.post.deliver
+    counted = stage(deliver(model.count, [open_each(blocks, model.send_pairs)]), "pairs")
+    lexicon = stage(deliver(model.list_words, [of_kind(counted, "tallies", "wanted")]), "lexicon")
+    return [of_kind(counted, "slots"), stage(of_kind(counted, "dishes"), "dishes"), lexicon]
+
+
 def _sample_and_look_up(
     model: _Shards, blocks: DataFrame
 ) -> tuple[list[DataFrame], float, list[Totals]]:
     """Run the sampler, and return what each block needs to know about its pairs and words."""
-    sampler = model.sampler
-    counted = stage(deliver([parcels.open_each(blocks, model.send_pairs)], model.count), "pairs")
-    dishes = stage(of_kind(counted, "dishes"), "dishes")
-    lexicon = stage(deliver([of_kind(counted, "tallies", "wanted")], model.list_words), "lexicon")
-
+    sampler, deliver = model.sampler, model.post.deliver
+    slots, dishes, lexicon = _count_pairs(model, blocks)
     totals, extra_tables = None, []
     kept, context_seatings, parent_seatings = {}, [], []
     for sweep in range(sampler.burn_in + sampler.samples + 1):
         reseat = partial(model.seat_parent, sweep, totals)
-        parent = stage(deliver([lexicon, *extra_tables], reseat), "parent-seating")
+        parent = stage(deliver(reseat, extra_tables, held=[lexicon]), "parent-seating")
         sums = _grand_totals(parent, len(Totals._fields) + len(seating.STRENGTHS))
         totals = Totals(*sums[: len(Totals._fields)])
         if sweep <= sampler.burn_in:
@@ -148,15 +154,16 @@ def _sample_and_look_up(
             parent_seatings.append(of_kind(parent, f"seating {sweep}"))
         if len(kept) < sampler.samples:
             reseat = partial(model.seat_contexts, sweep + 1, strength, totals)
-            contexts = stage(deliver([dishes, of_kind(parent, "restaurants")], reseat), "seating")
+            contexts = stage(deliver(reseat, [of_kind(parent, "restaurants")], [dishes]), "seating")
             extra_tables = [of_kind(contexts, "extra tables")]
             context_seatings.append(of_kind(contexts, f"seating {sweep + 1}"))
 
-    pair_state = [of_kind(counted, "slots"), dishes, *context_seatings[sampler.burn_in :]]
-    word_state = [parcels.open_each(blocks, model.send_words), lexicon, *parent_seatings]
+    pair_state = [slots, dishes, *context_seatings[sampler.burn_in :]]
+    asked_words = open_each(blocks, model.send_words)
+    word_state = [lexicon, *parent_seatings]
     replies = [
-        deliver(pair_state, partial(model.describe_pairs, list(kept))),
-        deliver(word_state, partial(model.describe_words, list(kept))),
+        deliver(partial(model.describe_pairs, list(kept)), [], held=pair_state),
+        deliver(partial(model.describe_words, list(kept)), [asked_words], held=word_state),
     ]
     return replies, strength, list(kept.values())
 
@@ -166,6 +173,7 @@ class _Shards:
     """What a block, a pair shard or a word shard does with the parcels that it receives."""
 
     sampler: Sampler
+    post: Post
     pair_shards: int
     word_shards: int
 
@@ -174,10 +182,8 @@ class _Shards:
         context, word, pair_of_token = block.pairs()
         learned = pair_of_token[np.repeat(~block.held_out, block.lengths)]
         counts = np.bincount(learned, minlength=len(word)).astype(np.int32)
-        for shard, own in parcels.per_receiver(self._pair_shard(context, word)):
-            words, as_context, as_word = _numbered(context[own], word[own])
-            yield parcel("pair words", shard, words)
-            yield parcel("pairs", shard, np.diff(as_context, prepend=0), as_word, counts[own])
+        shards = self._pair_shard(context, word)
+        yield from self.post.scatter("pairs", shards, context, word, counts)
 
     def count(self, inbox: Inbox) -> Iterator[Parcel]:
         """Add up a shard's pairs, and seat each at one table.
@@ -185,10 +191,7 @@ class _Shards:
         A lone customer has no choice, so only dishes with more are kept for sampling. A block's
         pair has slot 0 if unseen, 1 if seen once, and otherwise 2 plus its dish's number.
         """
-        sent = list(zip(inbox.each("pair words"), inbox.each("pairs")))
-        context = np.concatenate([words[np.cumsum(pairs[0])] for (words,), pairs in sent])
-        word = np.concatenate([words[pairs[1]] for (words,), pairs in sent])
-        counts = np.concatenate([pairs[2] for _, pairs in sent])
+        blocks, context, word, counts = inbox.senders_and_columns("pairs")
         _, pair = np.unique(arrays.mix(context) + word, return_inverse=True)
         customers = _sums(pair, counts)
         example = np.empty(len(customers), np.int64)
@@ -197,16 +200,16 @@ class _Shards:
 
         seen, free = customers > 0, customers > 1
         slots = np.where(free, 1 + np.cumsum(free), customers).astype(np.int32)
-        yield parcel("slots", inbox.shard, inbox.senders("pairs"), slots[pair])
-        words, as_context, as_word = _numbered(context[seen], word[seen])
+        yield parcel("slots", inbox.shard, blocks, slots[pair])
+        words, as_context, as_word = arrays.numbered_together(context[seen], word[seen])
         tallies = [np.bincount(places, minlength=len(words)) for places in (as_context, as_word)]
         tokens = _sums(as_word, customers[seen], len(words))
-        yield from scatter("tallies", self._word_shard(words), words, tokens, *tallies)
+        yield from self.post.scatter("tallies", self._word_shard(words), words, tokens, *tallies)
         if free.any():
-            words, as_context, as_word = _numbered(context[free], word[free])
+            words, as_context, as_word = arrays.numbered_together(context[free], word[free])
             word_shards = self._word_shard(words)
             yield parcel("dishes", inbox.shard, word_shards, as_context, as_word, customers[free])
-            yield from scatter("wanted", word_shards, words)
+            yield from self.post.scatter("wanted", word_shards, words)
 
     def list_words(self, inbox: Inbox) -> Iterator[Parcel]:
         """Each word's tokens, its dishes as a context and as a word, and who will ask for it."""
@@ -214,22 +217,22 @@ class _Shards:
         words, place = np.unique(listed, return_inverse=True)
         yield parcel("lexicon", inbox.shard, words, *[_sums(place, tally) for tally in tallies])
         if "wanted" in inbox:
-            asked = np.searchsorted(words, *inbox.columns("wanted"))
-            yield parcel("askers", inbox.shard, inbox.senders("wanted"), asked)
+            askers, wanted = inbox.senders_and_columns("wanted")
+            yield parcel("askers", inbox.shard, askers, np.searchsorted(words, wanted))
 
     def seat_contexts(
         self, sweep: int, strength: float, totals: Totals, inbox: Inbox
     ) -> Iterator[Parcel]:
         discount = self.sampler.discount
         word_shards, as_context, as_word, customers = inbox.columns("dishes")
-        open_tables, *in_parent = answers(inbox, "restaurants", word_shards)
+        open_tables, *in_parent = inbox.answers("restaurants", word_shards)
         from_parent = totals.parent_probability(*in_parent, discount)
         rates = (strength + discount * open_tables[as_context]) * from_parent[as_word]
         tables = seating.sample_tables(customers, rates, discount, self._rng(sweep, 1, inbox))
 
         yield parcel(f"seating {sweep}", inbox.shard, tables)
         extra = [_sums(places, tables - 1, len(word_shards)) for places in (as_context, as_word)]
-        yield from scatter("extra tables", word_shards, *extra)
+        yield from self.post.scatter("extra tables", word_shards, *extra)
 
     def seat_parent(self, sweep: int, before: Totals | None, inbox: Inbox) -> Iterator[Parcel]:
         """Total each word's tables as a context and as a dish; seat the latter in the parent."""
@@ -247,10 +250,10 @@ class _Shards:
         yield parcel(f"seating {sweep}", inbox.shard, *state)
         if "askers" in inbox:
             askers, asked = inbox.columns("askers")
-            yield from scatter("restaurants", askers, *[column[asked] for column in state])
+            yield from self.post.scatter("restaurants", askers, *[part[asked] for part in state])
         totals = Totals(len(words), tokens.sum(), customers.sum(), tables.sum())
         likelihoods = seating.strength_log_likelihoods(tokens, open_tables, discount)
-        yield parcels.subtotals([*totals, *likelihoods])
+        yield Parcel("totals", inbox.shard, totals=np.append(totals, likelihoods).tolist())
 
     def describe_pairs(self, sweeps: list[int], inbox: Inbox) -> Iterator[Parcel]:
         """Tell each block its pairs' customers, and their tables beyond one over all samples."""
@@ -260,15 +263,15 @@ class _Shards:
             extra = sum(inbox.columns(f"seating {sweep}")[0] - 1 for sweep in sweeps)
             extra_tables = np.append(extra_tables, extra)
         blocks, slots = inbox.columns("slots")
-        yield from scatter("pair seatings", blocks, customers[slots], extra_tables[slots])
+        yield from self.post.scatter("pair seatings", blocks, customers[slots], extra_tables[slots])
 
     def send_words(self, inbox: Inbox) -> Iterator[Parcel]:
         words = Block(*inbox.columns("block")).words
-        yield from scatter("words", self._word_shard(words), words)
+        yield from self.post.scatter("words", self._word_shard(words), words)
 
     def describe_words(self, sweeps: list[int], inbox: Inbox) -> Iterator[Parcel]:
         """Tell each block its words' tokens and their state in each sample; zeros if unseen."""
-        (asked,) = inbox.columns("words")
+        blocks, asked = inbox.senders_and_columns("words")
         columns = np.zeros((1 + 3 * len(sweeps), len(asked)), np.int64)
         if "lexicon" in inbox:
             words, tokens, *_ = inbox.columns("lexicon")
@@ -276,17 +279,17 @@ class _Shards:
             known = words[place] == asked
             states = [column for sweep in sweeps for column in inbox.columns(f"seating {sweep}")]
             columns = [column[place] * known for column in (tokens, *states)]
-        yield from scatter("word seatings", inbox.senders("words"), *columns)
+        yield from self.post.scatter("word seatings", blocks, *columns)
 
     def score(self, strength: float, samples: list[Totals], inbox: Inbox) -> pa.Table:
         """A word is a context exactly as often as it is a token, so one count serves both."""
         discount, block = self.sampler.discount, Block(*inbox.columns("block"))
         context, word, pair_of_token = block.pairs()
-        customers, extra_tables = answers(inbox, "pair seatings", self._pair_shard(context, word))
+        customers, extra_tables = inbox.answers("pair seatings", self._pair_shard(context, word))
         mean_tables = (customers > 0) + extra_tables / len(samples)
         weight = (customers - discount * mean_tables)[pair_of_token]
 
-        counts, *states = answers(inbox, "word seatings", self._word_shard(block.words))
+        counts, *states = inbox.answers("word seatings", self._word_shard(block.words))
         previous = np.roll(block.codes, 1)
         for number, totals in enumerate(samples):
             open_tables, *in_parent = states[3 * number : 3 * number + 3]
@@ -321,7 +324,7 @@ class _Shards:
 
 def _blocks(sampler: Sampler, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     slices = arrays.text_slices(batches, sampler.text_bytes_per_block)
-    for number, batch in enumerate(slices, TaskContext.get().partitionId() << 32):
+    for number, batch in zip(parcels.sender_numbers(), slices):
         codes, vocabulary, per_text = arrays.split_words(pc.ascii_lower(batch["text"]))
         block = Block(
             doc_ids=batch["doc_id"].fill_null(0).to_numpy(),
@@ -331,8 +334,8 @@ def _blocks(sampler: Sampler, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             words=np.append(arrays.hash_strings(vocabulary), arrays.hash_strings(pa.array([""]))),
             codes=np.insert(codes, np.cumsum(per_text), len(vocabulary)),
         )
-        sizes = parcels.subtotals([len(block.codes), len(block.words)])
-        yield parcels.as_rows([parcel("block", number, *block)._replace(totals=sizes.totals)], 0)
+        sizes = [1, len(block.codes), len(block.words)]
+        yield parcels.as_rows([parcel("block", number, *block)._replace(totals=sizes)], number)
 
 
 def _grand_totals(sent: DataFrame, count: int) -> np.ndarray:
@@ -342,11 +345,5 @@ def _grand_totals(sent: DataFrame, count: int) -> np.ndarray:
     return sums
 
 
-def _numbered(context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words of some pairs, and each pair's two places among them."""
-    words, places = np.unique(np.concatenate([context, word]), return_inverse=True)
-    return words, *places.astype(np.int32).reshape(2, -1)
-
-
 def _sums(places: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
     return np.bincount(places, values, size).astype(np.int64)

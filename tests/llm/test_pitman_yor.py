@@ -2,18 +2,21 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from dealmill.llm import seating
+from dealmill.llm.parcels import Post
 from dealmill.llm.pitman_yor import Sampler, run_language_model_scores, score_documents
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import (
     documents,
     lower_ascii,
     odd_rows,
+    prose,
     table_rows,
     with_clashing_columns,
     words_in,
@@ -68,7 +71,8 @@ def test_predictions_approach_the_observed_shares_of_each_context(strained):
     probes += [f"a {word}" for word in [*words, "unseen"]]
     rows = [*enumerate(map(" ".join, cycles)), *enumerate(probes, 1000)]
     scored = score_documents(documents(strained, rows), F.col("doc_id") >= 1000, BRIEF)
-    chance = {probes[row.doc_id - 1000]: 10**row.score for row in scored.where("held_out").collect()}
+    held_out = scored.where("held_out").collect()
+    chance = {probes[row.doc_id - 1000]: 10**row.score for row in held_out}
 
     assert chance["a b c d"] > 1e6 * chance["d c b a"]
     assert chance["a b"] > 1000 * chance["a c"] > 0
@@ -79,6 +83,17 @@ def test_predictions_approach_the_observed_shares_of_each_context(strained):
         assert chance[word] == pytest.approx(observed, rel=0.1)
 
 
+def test_relaying_parcels_changes_no_score(spark):
+    table = documents(spark, [(n, prose(n, 150)) for n in range(40)])
+    sampler = Sampler(burn_in=0, samples=1, text_bytes_per_block=4_000, records_per_shard=500)
+    direct, relayed = (
+        score_documents(table, F.col("doc_id") % 4 == 0, replace(sampler, fan_out=fan_out))
+        for fan_out in (512, 3)
+    )
+    assert Post(13, fan_out=3).relays == 2
+    assert_same_rows(relayed, direct)
+
+
 def test_odd_rows_are_counted_exactly_and_scored(spark):
     rows = [*odd_rows(), (1, "A b É"), (2, "a B É"), (3, "a b é never")]
     table = with_clashing_columns(documents(spark, rows))
