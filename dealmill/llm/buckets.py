@@ -3,60 +3,115 @@
 Each member is first compared with its bucket's most central member alone, which joins a family of
 near copies in linear time. A bucket that then lies within one group has nothing more to give. Only
 in the remaining buckets are members of different groups compared, and only where exact bounds
-allow a link. The groups are those that comparing all pairs of every bucket would give.
+allow a link. No link is lost that comparing all pairs of every bucket would find.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealmill.llm import arrays, parcels
 from dealmill.llm.components import star_components
 from dealmill.llm.corpus import attach, stage
 
 MEMBERS_PER_SLICE = 256
+ENTRIES_PER_SHARD = 1_000_000
 
 
-def bucket_members(nodes: DataFrame) -> DataFrame:
+def bucket_members(items: DataFrame, buckets_each: int) -> DataFrame:
     """From ``node``, ``size`` and ``buckets``, a row for each ``bucket`` shared with another node.
 
-    A node's ``centrality`` is the total size of its shared buckets.
+    Nearly all entries are alone in their bucket, so they travel as parcels and only the rest become
+    rows. A node may be listed repeatedly. Its ``centrality`` is the total size of its buckets.
     """
-    entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    post = parcels.Post(items.count() * buckets_each // ENTRIES_PER_SHARD + 1)
+    listed = items.select("node", "size", "buckets")
+    sent = listed.mapInArrow(partial(_send_entries, post), parcels.PARCEL_SCHEMA)
+    shared = post.collect_rows(_shared_entries, "bucket bigint, node bigint, size bigint", [sent])
+    shared = stage(shared.distinct(), "entries")
     centrality = F.sum("count").over(Window.partitionBy("node"))
-    members = attach(entries, shared, "bucket").withColumn("centrality", centrality)
-    return stage(members.drop("count"), "members")
+    members = attach(shared, shared.groupBy("bucket").count(), "bucket")
+    return stage(members.withColumn("centrality", centrality).drop("count"), "members")
 
 
 def linked_groups(
     members: DataFrame,
     may_link: Callable[[Column, Column], Column],
     confirm: Callable[[DataFrame], DataFrame],
-    tighten: Callable[[DataFrame], DataFrame] | None = None,
+    refine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The ``component`` of every ``node`` that is linked to another.
 
     ``may_link`` is a cheap necessary condition on two structs of ``size`` and ``reach``, the most
-    that a node can have in common with one outside its group. ``confirm`` keeps the pairs of nodes
-    ``a`` and ``b`` that are truly linked. ``tighten`` may lower the ``reach`` of the members of
-    unsettled buckets, given their ``component``, and leave out those that can link no further.
+    that a node can have in common with another that it meets in this bucket. ``confirm`` keeps the
+    pairs of nodes ``a`` and ``b`` that are truly linked. ``refine`` may move the members of
+    unsettled buckets, given their ``component``, into finer buckets that lose no link.
     """
     members = members.withColumn("reach", F.col("size"))
     labels = star_components(confirm(_distinct_pairs(_with_leaders(members), may_link)))
 
     placed = members.join(labels, "node", "left")
     unsettled = _unsettled(placed.withColumn("component", F.coalesce("component", "node")))
-    if tighten and unsettled.count():
-        unsettled = _unsettled(stage(tighten(unsettled.drop("main", "slices")), "tightened"))
+    if refine and unsettled.count():
+        unsettled = _unsettled(stage(refine(unsettled), "refined"))
     if not unsettled.count():
         return labels
     bridges = confirm(_distinct_pairs(_across_groups(unsettled), may_link))
     return star_components(bridges.select("a", "b").union(labels))
 
 
+def _send_entries(
+    post: parcels.Post, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A bucket's own shard gets one entry per block, so no bucket is hot.
+
+    Further nodes of the block are known to share the bucket already, and go to any shard.
+    """
+    for number, block in zip(parcels.sender_numbers(), _blocks(batches)):
+        block = block.take(np.unique(block["node"].to_numpy(), return_index=True)[1])
+        item = arrays.owners(block["buckets"].value_lengths().to_numpy())
+        bucket = block["buckets"].flatten().to_numpy()
+        node, size = (block[name].to_numpy()[item] for name in ("node", "size"))
+        is_first, is_shared = _compare_entries(bucket, node)
+        receivers = np.where(is_first, bucket, bucket ^ node) % post.shards
+        columns = (receivers, bucket, node, size, is_shared)
+        sent = post.scatter("entries", *[column[is_first | is_shared] for column in columns])
+        yield parcels.as_rows(sent, number)
+
+
+def _shared_entries(inbox: parcels.Inbox) -> pa.Table:
+    bucket, node, size, was_shared = inbox.columns("entries")
+    entries = pa.table({"bucket": bucket, "node": node, "size": size.astype(np.int64)})
+    return entries.filter(was_shared | _compare_entries(bucket, node)[1])
+
+
+def _compare_entries(bucket: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks on one entry of each bucket, and on all entries of buckets with several nodes."""
+    _, place = np.unique(bucket, return_inverse=True)
+    chosen = np.empty(len(bucket), np.int64)
+    chosen[place] = np.arange(len(bucket))
+    has_several = np.zeros(len(bucket), dtype=bool)
+    has_several[place[node != node[chosen[place]]]] = True
+    return chosen[place] == np.arange(len(bucket)), has_several[place]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, entries = [], 0
+    for batch in batches:
+        waiting, entries = [*waiting, batch], entries + len(batch["buckets"].flatten())
+        if entries >= ENTRIES_PER_SHARD:
+            yield pa.concat_batches(waiting)
+            waiting, entries = [], 0
+    if entries:
+        yield pa.concat_batches(waiting)
+
+
 def _profile() -> Column:
     return F.struct("node", "size", "reach")
 

@@ -13,10 +13,11 @@ from dealmill.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_ON_WHILE_STAGING = (
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin",
-)
+_WHILE_STAGING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def read_corpus_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
@@ -79,11 +80,13 @@ def attach(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that led to them."""
     settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _ON_WHILE_STAGING}
+    before = {name: settings.get(name, None) for name in _WHILE_STAGING}
     try:
-        for name in _ON_WHILE_STAGING:
-            settings.set(name, "true")
+        for name, value in _WHILE_STAGING.items():
+            settings.set(name, value)
         return materialize(rows, purpose)
     finally:
         for name, value in before.items():
-            settings.set(name, value)
+            settings.unset(name)
+            if value is not None:
+                settings.set(name, value)

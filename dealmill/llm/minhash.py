@@ -150,7 +150,7 @@ def _first_of_each_group(
     )
     nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "texts")
 
-    members = bucket_members(nodes)
+    members = bucket_members(nodes, minhash.bands)
     wanted = nodes.select("text_id", "node").join(members.select("node").distinct(), "node")
     candidates = distinct_texts(documents, text_id()).join(wanted, "text_id").drop("text_id")
     sets = candidates.mapInArrow(partial(_sets, minhash), "node bigint, shingles array<bigint>")

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -67,10 +68,22 @@ def test_chains_and_stars_get_their_smallest_node(spark):
     assert_same_rows(star_components(frame(spark, "a bigint, b bigint", links)), expected)
 
 
+def test_shared_buckets_are_found_across_blocks_and_shards(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "ENTRIES_PER_SHARD", 100)
+    rng = random.Random(0)
+    rows = [(n, 1, [rng.randrange(-900, 0), n % 3 and n]) for n in range(300)]
+    crowds = Counter(bucket for _, _, own in rows for bucket in own)
+    expected = [(bucket, n) for n, _, own in rows for bucket in own if crowds[bucket] > 1]
+    items = frame(spark, "node bigint, size bigint, buckets array<bigint>", rows + rows[:99])
+    found = buckets.bucket_members(items.repartition(7), 2)
+    assert_same_rows(found.select("bucket", "node"), expected)
+
+
 def test_links_that_bypass_a_buckets_leader_are_found(spark, monkeypatch):
     monkeypatch.setattr(buckets, "MEMBERS_PER_SLICE", 4)
     columns = "node bigint, size bigint, buckets array<bigint>"
-    members = buckets.bucket_members(frame(spark, columns, [(n, 1, [7, -n]) for n in range(30)]))
+    items = frame(spark, columns, [(n, 1, [7, -n]) for n in range(30)])
+    members = buckets.bucket_members(items, 2)
     groups = buckets.linked_groups(
         members, lambda a, b: F.lit(True), lambda pairs: pairs.where("a % 3 = b % 3")
     )
@@ -79,7 +92,8 @@ def test_links_that_bypass_a_buckets_leader_are_found(spark, monkeypatch):
 
 def test_a_family_of_copies_needs_one_comparison_each(spark):
     columns = "node bigint, size bigint, buckets array<bigint>"
-    members = buckets.bucket_members(frame(spark, columns, [(n, 1, [1, 2]) for n in range(2000)]))
+    items = frame(spark, columns, [(n, 1, [1, 2]) for n in range(2000)])
+    members = buckets.bucket_members(items, 2)
     compared = []
 
     def confirm(pairs):
