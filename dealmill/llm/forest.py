@@ -1,26 +1,38 @@
-"""A random forest, trained by Spark's MLlib and applied as one SQL expression."""
+"""A random forest, trained by Spark's MLlib and applied by built-in expressions."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealmill.llm.corpus import let
+
 MAX_TRAINING_ROWS = 100_000
 
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
+class Node(NamedTuple):
+    """A split at the threshold ``value``, or a leaf that votes ``value`` and leads to itself."""
+
+    feature: int
+    value: float
+    lower: int
+    upper: int
+
+
 @dataclass(frozen=True)
 class Forest:
-    """Each tree is a ``CASE`` expression that gives 0 or 1 for an array named ``features``."""
-
-    trees: tuple[str, ...]
+    nodes: list[Node]
+    roots: list[int]
+    depth: int
 
     @classmethod
     def fit(
@@ -48,20 +60,40 @@ class Forest:
             learner = RandomForestClassifier(
                 numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", maxBins=64, seed=seed
             )
-            nodes = _NODE.finditer(learner.fit(sample).toDebugString)
+            listing = _NODE.finditer(learner.fit(sample).toDebugString)
         finally:
             sample.unpersist()
-        return cls(tuple(_case_expression(nodes) for _ in range(trees)))
+        nodes = []
+        return cls(nodes, [_read_tree(listing, nodes) for _ in range(trees)], depth)
 
-    def vote_share_sql(self) -> str:
-        """The share of trees that vote yes for ``features``."""
-        return f"({' + '.join(self.trees)}) / {len(self.trees)}"
+    def vote_share(self, features: Column) -> Column:
+        """The share of trees that vote yes. The nodes are a few constants, so plans stay small."""
+        kinds = "int", "double", "int", "int"
+        arrays = map(_constant, zip(*self.nodes), kinds)
+        fields = [array.alias(name) for array, name in zip(arrays, Node._fields)]
+        levels, roots = _constant(range(self.depth), "int"), _constant(self.roots, "int")
 
+        def count_votes(nodes: Column) -> Column:
+            def descend(at: Column, _: Column) -> Column:
+                is_lower = features[nodes["feature"][at]] <= nodes["value"][at]
+                return F.when(is_lower, nodes["lower"][at]).otherwise(nodes["upper"][at])
 
-def _case_expression(nodes: Iterator[re.Match]) -> str:
-    """The next tree, from a listing in which each split is followed by its two branches."""
-    feature, threshold, vote = next(nodes).groups()
+            leaves = F.transform(roots, lambda root: F.aggregate(levels, root, descend))
+            return F.aggregate(leaves, F.lit(0.0), lambda votes, at: votes + nodes["value"][at])
+
+        return let(F.struct(*fields), count_votes) / len(self.roots)
+
+
+def _read_tree(listing: Iterator[re.Match], nodes: list[Node]) -> int:
+    """Add the next tree or branch of MLlib's listing to ``nodes``, and return its root's place."""
+    feature, threshold, vote = next(listing).groups()
     if vote:
-        return f"{vote}D"
-    below, above = _case_expression(nodes), _case_expression(nodes)
-    return f"CASE WHEN features[{feature}] <= {threshold}D THEN {below} ELSE {above} END"
+        nodes.append(Node(0, float(vote), len(nodes), len(nodes)))
+    else:
+        branches = _read_tree(listing, nodes), _read_tree(listing, nodes)
+        nodes.append(Node(int(feature), float(threshold), *branches))
+    return len(nodes) - 1
+
+
+def _constant(values: Iterable[float], kind: str) -> Column:
+    return F.split(F.lit(" ".join(map(str, values))), " ").cast(f"array<{kind}>")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmill.llm.corpus import stage
+from dealmill.llm.corpus import let, stage
 
 # Shapes as SQL over random ``hex``, ``alnum`` and ``digits``, a length ``n`` from 20 to 64, and
 # dictionary words ``w``.
@@ -140,4 +140,7 @@ def _lot(purpose: str, choices: int) -> Column:
 
 
 def _one_of(purpose: str, choices: Sequence[Column]) -> Column:
-    return F.array(*choices)[_lot(purpose, len(choices))]
+    def chosen(lot: Column) -> Column:
+        return F.coalesce(*[F.when(lot == n, choice) for n, choice in enumerate(choices)])
+
+    return let(_lot(purpose, len(choices)), chosen)

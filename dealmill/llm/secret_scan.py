@@ -1,14 +1,15 @@
 """Finding and redacting credentials.
 
 A loose pattern proposes candidates, and a random forest removes the false positives: digests,
-identifiers, paths, numbers and placeholders. Scanning is a single projection of built-in Spark
-expressions, with no shuffle.
+identifiers, paths, numbers and placeholders. Scanning uses only built-in Spark expressions, and
+shuffles nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from dealmill.llm.secret_examples import starter_findings
 
 REDACTED = "[SECRET]"
 DICTIONARY_WORDS = 4_000
+DICTIONARY_PAGES = 512
 NEIGHBOURHOOD_CHARS = 48
 
 _KEY_BLOCK = r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[\w+/=\s]*+-----END [A-Z ]{0,35}-----"
@@ -49,10 +51,11 @@ class SecretScanner:
         Each has a ``value``, the text ``before`` and ``after`` it, a ``path`` and ``is_secret``.
         Findings without a value or a label are left out; any other null is empty.
         """
-        texts = [F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path")]
+        setting = [F.coalesce(name, F.lit("")) for name in ("before", "after", "path")]
+        features = let(F.col("value"), lambda v: candidate_features(v, *setting, dictionary))
         examples = findings.where(F.col("value") != "").select(
             "value",
-            candidate_features(*texts, dictionary).alias("features"),
+            features.alias("features"),
             F.col("is_secret").cast("boolean").alias("label"),
         )
         return cls(tuple(dictionary), Forest.fit(examples, max_rows=max_rows))
@@ -77,19 +80,22 @@ class SecretScanner:
         pass through, and an empty table stays empty.
         """
         text, pattern = F.col("row.text").cast("string"), F.lit(CANDIDATE)
-        scores = f"transform(described, features -> {self.forest.vote_share_sql()})"
+        scores = F.transform("described", self.forest.vote_share)
+        values = F.regexp_extract_all(text_or_empty(), pattern, 0)
+        # Exploding a one-item array keeps Spark from scanning a small local table while it plans,
+        # before it has folded the model's constants.
         judged = (
             documents.select(
                 whole_row(),
                 F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
-                F.regexp_extract_all(text_or_empty(), pattern, 0).alias("values"),
+                F.explode(F.array(values)).alias("values"),
             )
             .withColumn(
                 "gaps",
                 F.when(F.size("values") > 0, F.split(text, pattern)).otherwise(F.array(text)),
             )
             .withColumn("described", let(F.col("gaps"), self._described))
-            .withColumns({"scores": F.expr(scores), "ends": _candidate_ends()})
+            .withColumns({"scores": scores, "ends": _candidate_ends()})
         )
 
         def finding(found: Column) -> Column:
@@ -145,7 +151,7 @@ def candidate_features(
         return before.rlike(rf"{word}(?:\s+is)?\W{{0,6}}\z")
 
     parts = F.regexp_extract_all(value, F.lit("[A-Z]?[a-z]{2,}|[A-Z]{3,}"), 0)
-    known = F.filter(parts, lambda part: F.lower(part).isin(*dictionary))
+    known = F.filter(parts, lambda part: _is_listed(F.lower(part), dictionary))
     features = [
         length,
         rate("[a-z](?=[A-Z])"),
@@ -174,6 +180,15 @@ def run_secret_scan(spark: SparkSession, source: str) -> DataFrame:
     return scanned.select("doc_id", "n_secrets", "findings", "text")
 
 
+def _is_listed(word: Column, dictionary: Sequence[str]) -> Column:
+    """A hash lookup in one constant. Thousands of literals would slow down every planning step."""
+    pages = [" "] * DICTIONARY_PAGES
+    for entry in dictionary:
+        pages[crc32(entry.encode()) % DICTIONARY_PAGES] += f"{entry} "
+    page = F.split(F.lit("\n".join(pages)), "\n")[F.crc32(word) % DICTIONARY_PAGES]
+    return page.contains(F.concat(F.lit(" "), word, F.lit(" ")))
+
+
 def _candidate_ends() -> Column:
     """Running totals of gaps and values, by doubling, so that many candidates stay cheap."""
     steps = F.zip_with("values", "gaps", lambda value, gap: F.length(gap) + F.length(value))

@@ -60,7 +60,7 @@ def test_findings_locate_what_is_redacted(spark, scanner):
     assert row.text == text.replace(secret, REDACTED).replace(block, REDACTED)
     located = [(text[f.start : f.start + f.length], f.is_secret) for f in row.findings]
     assert located == [(digest, False), (secret, True), (block, True)]
-    assert not re.search("Python|Exchange", physical_plan(scanned))
+    assert not re.search("Python|Exchange|from_json", physical_plan(scanned))
 
 
 def test_odd_rows_pass_and_long_texts_are_scanned_to_the_end(spark, scanner):
@@ -88,7 +88,8 @@ def test_the_forest_expression_learns_a_rule_of_two_features(spark):
     points = points.withColumn("label", F.expr("(features[0] > 0.3) != (features[1] > 0.6)"))
     forest = Forest.fit(points.where("id % 2 = 0"), trees=5, max_rows=800)
     held_out = points.where("id % 2 = 1")
-    assert held_out.where(f"({forest.vote_share_sql()} >= 0.5) = label").count() > 940
+    predicted = forest.vote_share(F.col("features")) >= 0.5
+    assert held_out.where(predicted == F.col("label")).count() > 940
     with pytest.raises(ValueError, match="no labelled rows"):
         Forest.fit(points.limit(0))
 
