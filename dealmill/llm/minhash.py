@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealmill.llm import arrays
@@ -33,6 +33,7 @@ from dealmill.llm.corpus import (
     text_or_empty,
     whole_row,
 )
+from dealmill.sources.scratch import scratch_scope
 
 RING_SIZE = 1 << 22
 SHINGLES_PER_STEP = 512
@@ -139,6 +140,11 @@ def _first_of_each_group(
     texts = id_and_text(documents).select("*", text_id())
     columns = "doc_id bigint, text_id binary, size bigint, buckets array<bigint>"
     sketches = stage(texts.mapInArrow(partial(_sketch, minhash), columns), "sketches")
+    with scratch_scope() as keep:
+        return sketches, keep(stage(_group_texts(documents, sketches, minhash), "firsts"))
+
+
+def _group_texts(documents: DataFrame, sketches: DataFrame, minhash: CirculantMinHash) -> DataFrame:
     distinct = (
         sketches.where(F.col("size") > 0)
         .groupBy("text_id")
@@ -159,10 +165,10 @@ def _first_of_each_group(
     def may_link(a: Column, b: Column) -> Column:
         return minhash.is_enough(F.least(a["reach"], b["reach"]), a["size"] + b["size"])
 
-    confirm, tighten = partial(_confirm, minhash, sets), partial(_tighten, minhash, sets)
-    labels = linked_groups(members, may_link, confirm, tighten)
+    confirm, refine = partial(_confirm, minhash, sets), partial(_prefix_buckets, minhash, sets)
+    labels = linked_groups(members, may_link, confirm, refine)
     firsts = with_component_minimum(nodes, labels, "first")
-    return sketches, firsts.select("text_id", F.coalesce("minimum", "first").alias("first"))
+    return firsts.select("text_id", F.coalesce("minimum", "first").alias("first"))
 
 
 def _precedence() -> Column:
@@ -177,18 +183,34 @@ def _confirm(minhash: CirculantMinHash, sets: DataFrame, pairs: DataFrame) -> Da
     return counted.where(minhash.is_enough(F.col("shared"), F.col("both_sizes")))
 
 
-def _tighten(minhash: CirculantMinHash, sets: DataFrame, members: DataFrame) -> DataFrame:
-    """A shingle found in one group only cannot help to link two.
+def _prefix_buckets(minhash: CirculantMinHash, sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Exact, finer buckets for the documents that banding leaves between groups.
 
-    This rules out the many documents that meet in a bucket through a common passage alone.
+    See Xiao et al., "Efficient similarity joins for near duplicate detection", WWW 2008. With
+    shingles in order from rare to common, two sets share at most what follows their first common
+    one. A document therefore only enters the buckets of its rarest shingles. This rules out those
+    that meet through a common passage, or the common core of a family, alone. Shingles held by
+    the very same documents make one bucket.
     """
-    groups = members.select("node", "component").distinct()
-    held = sets.join(groups, "node").select("node", "component", F.explode("shingles").alias("key"))
-    spans_groups = F.min("component") != F.max("component")
-    shared = held.groupBy("key").agg(spans_groups.alias("shared")).where("shared")
-    reaches = attach(held, shared, "key").groupBy("node").agg(F.count("*").alias("reach"))
-    tightened = members.drop("reach").join(reaches, "node")
-    return tightened.where(minhash.is_enough(F.col("reach"), F.col("size") + F.col("reach")))
+    nodes = members.select("node", "size", "component").distinct()
+    held = sets.join(nodes, "node").select(*nodes.columns, F.explode("shingles").alias("shingle"))
+    between_groups = (
+        held.groupBy("shingle")
+        .agg(
+            F.count("*").alias("holders"),
+            F.bit_xor(F.xxhash64("node")).alias("bucket"),
+            (F.min("component") != F.max("component")).alias("spans_groups"),
+        )
+        .where("spans_groups")
+    )
+    from_common = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
+    return (
+        attach(held, between_groups, "shingle")
+        .groupBy(*nodes.columns, "bucket", "holders")
+        .count()
+        .select(*nodes.columns, "bucket", F.sum("count").over(from_common).alias("reach"))
+        .where(minhash.is_enough(F.col("reach"), F.col("size") + F.col("reach")))
+    )
 
 
 def _sketch(
