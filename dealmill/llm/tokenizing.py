@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,9 @@ WORDS_PER_CALL = 256
 
 _WHITE_SPACE_PROBE = " One two\tthree,\n\n4 \r\x0b\x0cfive. "
 
+# Visible Latin-1 text, whose size in bytes survives composing and lower-casing.
+_PLAIN = re.compile("[ -~¡-ÿ]+")
+
 
 class BatchTokenizer:
     """Gives the library's ids without added tokens, truncation or padding.
@@ -56,11 +61,36 @@ class BatchTokenizer:
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        ids, sizes = [], np.zeros(len(words), np.int64)
+        ids, sizes = [np.empty(0, np.uint32)], np.zeros(len(words), np.int64)
         for first in range(0, len(words), WORDS_PER_CALL):
             some = words[first : first + WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            word_of_id = np.array(encoding.word_ids, np.int64)
+            found, word_of_id = self._by_size(some) or self._by_offset(some)
+            ids.append(found)
             sizes[first : first + len(some)] = np.bincount(word_of_id, minlength=len(some))
-        return arrays.as_lists(pa.array(ids, pa.uint32()), sizes)
+        return arrays.as_lists(np.concatenate(ids), sizes)
+
+    def _by_size(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Tracking offsets is half the library's work. In plain text, sizes place the tokens."""
+        text = " ".join(words)
+        if not _PLAIN.fullmatch(text):
+            return None
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        token_bounds = arrays.offsets_of(self._token_sizes[ids])
+        spaces = np.flatnonzero(np.frombuffer(f"{text} ".encode(), np.uint8) == ord(" "))
+        word_ends = spaces - np.arange(len(words))
+        if token_bounds[-1] != word_ends[-1] or not np.isin(word_ends, token_bounds).all():
+            return None
+        return ids, np.searchsorted(word_ends, token_bounds[1:])
+
+    def _by_offset(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32), np.array(encoding.word_ids, np.int64)
+
+    @cached_property
+    def _token_sizes(self) -> np.ndarray:
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        tokens = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(tokens.values()) + 1, np.int64)
+        sizes[list(tokens.values())] = [len(token.removesuffix(suffix)) for token in tokens]
+        return sizes
