@@ -26,6 +26,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
         starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         for first, end in pairwise([*run_starts(starts // max_bytes), len(batch)]):
             yield batch.slice(first, end - first)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back, so that an idle Python worker doesn't keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

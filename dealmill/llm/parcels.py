@@ -182,9 +182,17 @@ def sender_numbers() -> Iterator[int]:
 def _per_group(
     parcels: DataFrame, keys: Sequence[str], handle: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Parcels are small for the work that they hold, so Spark must not merge their partitions."""
-    spread = parcels.repartition(shuffle_partitions(parcels.sparkSession), "receiver", *keys)
-    return spread.groupBy("receiver", *keys).applyInArrow(lambda rows: handle(rows), schema)
+    """Receivers are few and equally heavy, so they are dealt out in turn instead of by hash."""
+
+    def handle_and_tidy(rows: pa.Table) -> pa.Table:
+        result = handle(rows)
+        arrays.release_memory()
+        return result
+
+    partitions = shuffle_partitions(parcels.sparkSession)
+    turn = F.pmod(F.col("receiver") + F.hash(F.lit(0), *keys), F.lit(partitions)).cast("int")
+    dealt = parcels.withColumn("turn", turn).repartitionById(partitions, "turn")
+    return dealt.groupBy("turn", "receiver", *keys).applyInArrow(handle_and_tidy, schema)
 
 
 def _split(kind: str, receivers: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[Parcel]:

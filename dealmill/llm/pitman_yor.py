@@ -126,11 +126,15 @@ def run_language_model_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _count_pairs(model: _Shards, blocks: DataFrame) -> list[DataFrame]:
-    """The state that sampling doesn't change."""
+    """The state that sampling doesn't change. The largest shuffle runs in halves, to save disk."""
     deliver = model.post.deliver
-    counted = stage(deliver(model.count, [open_each(blocks, model.send_pairs)]), "pairs")
-    lexicon = stage(deliver(model.list_words, [of_kind(counted, "tallies", "wanted")]), "lexicon")
-    return [of_kind(counted, "slots"), stage(of_kind(counted, "dishes"), "dishes"), lexicon]
+    with scratch_scope() as keep:
+        halves = (open_each(blocks, partial(model.send_pairs, half)) for half in (0, 1))
+        first, second = (stage(deliver(model.count, [sent]), "pairs") for sent in halves)
+        counted = first.union(second)
+        lexicon = deliver(model.list_words, [of_kind(counted, "tallies", "wanted")])
+        state = of_kind(counted, "slots"), of_kind(counted, "dishes"), lexicon
+        return [keep(stage(part, "counts")) for part in state]
 
 
 def _sample_and_look_up(
@@ -177,13 +181,14 @@ class _Shards:
     pair_shards: int
     word_shards: int
 
-    def send_pairs(self, inbox: Inbox) -> Iterator[Parcel]:
+    def send_pairs(self, half: int, inbox: Inbox) -> Iterator[Parcel]:
         block = Block(*inbox.columns("block"))
         context, word, pair_of_token = block.pairs()
         learned = pair_of_token[np.repeat(~block.held_out, block.lengths)]
         counts = np.bincount(learned, minlength=len(word)).astype(np.int32)
         shards = self._pair_shard(context, word)
-        yield from self.post.scatter("pairs", shards, context, word, counts)
+        due = np.flatnonzero(2 * shards // self.pair_shards == half)
+        yield from self.post.scatter("pairs", shards[due], context[due], word[due], counts[due])
 
     def count(self, inbox: Inbox) -> Iterator[Parcel]:
         """Add up a shard's pairs, and seat each at one table.
