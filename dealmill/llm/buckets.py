@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dealmill.llm import arrays, parcels
 from dealmill.llm.components import star_components
 from dealmill.llm.corpus import attach, stage
+from dealmill.session import shuffle_partitions
 
 MEMBERS_PER_SLICE = 256
 ENTRIES_PER_SHARD = 1_000_000
@@ -45,13 +46,15 @@ def linked_groups(
     may_link: Callable[[Column, Column], Column],
     confirm: Callable[[DataFrame], DataFrame],
     refine: Callable[[DataFrame], DataFrame] | None = None,
+    may_bridge: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """The ``component`` of every ``node`` that is linked to another.
 
     ``may_link`` is a cheap necessary condition on two structs of ``size`` and ``reach``, the most
     that a node can have in common with another that it meets in this bucket. ``confirm`` keeps the
     pairs of nodes ``a`` and ``b`` that are truly linked. ``refine`` may move the members of
-    unsettled buckets, given their ``component``, into finer buckets that lose no link.
+    unsettled buckets, given their ``component``, into finer buckets that lose no link. It may also
+    add columns for ``may_bridge``, a sharper condition than ``may_link`` for those buckets.
     """
     members = members.withColumn("reach", F.col("size"))
     labels = star_components(confirm(_distinct_pairs(_with_leaders(members), may_link)))
@@ -62,7 +65,7 @@ def linked_groups(
         unsettled = _unsettled(stage(refine(unsettled), "refined"))
     if not unsettled.count():
         return labels
-    bridges = confirm(_distinct_pairs(_across_groups(unsettled), may_link))
+    bridges = confirm(_distinct_pairs(_across_groups(unsettled), may_bridge or may_link))
     return star_components(bridges.select("a", "b").union(labels))
 
 
@@ -112,14 +115,16 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def _profile() -> Column:
-    return F.struct("node", "size", "reach")
+def _profile(members: DataFrame) -> Column:
+    """What is known of the node itself, as opposed to its place in a bucket."""
+    return F.struct(*members.drop("bucket", "centrality", "component", "main", "slices").columns)
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:
-    most_central = F.max_by(_profile(), F.struct("centrality", -F.col("node")))
+    profile = _profile(members)
+    most_central = F.max_by(profile, F.struct("centrality", -F.col("node")))
     leaders = members.groupBy("bucket").agg(most_central.alias("other"))
-    return attach(members.select("bucket", _profile().alias("one")), leaders, "bucket")
+    return attach(members.select("bucket", profile.alias("one")), leaders, "bucket")
 
 
 def _unsettled(placed: DataFrame) -> DataFrame:
@@ -144,16 +149,19 @@ def _across_groups(unsettled: DataFrame) -> DataFrame:
         "bucket",
         F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
         F.col("component").alias("own_component"),
-        _profile().alias("one"),
+        _profile(unsettled).alias("one"),
     )
     sliced = unsettled.select(
         "bucket",
         F.pmod(F.hash("node"), "slices").alias("slice"),
         "component",
-        _profile().alias("other"),
+        "main",
+        _profile(unsettled).alias("other"),
     )
-    met = outsiders.join(sliced, ["bucket", "slice"])
-    return met.where(F.col("own_component") != F.col("component"))
+    # The work follows the pairs, not the bytes, so Spark must not merge these partitions.
+    keys, partitions = ["bucket", "slice"], shuffle_partitions(unsettled.sparkSession)
+    met = outsiders.repartition(partitions, *keys).join(sliced.repartition(partitions, *keys), keys)
+    return met.where("component = main OR own_component < component")
 
 
 def _distinct_pairs(met: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
