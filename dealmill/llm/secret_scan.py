@@ -23,7 +23,10 @@ DICTIONARY_WORDS = 4_000
 DICTIONARY_PAGES = 512
 NEIGHBOURHOOD_CHARS = 48
 
-_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[\w+/=\s]*+-----END [A-Z ]{0,35}-----"
+# A key's body may open with headers, as when it is encrypted, or have its line ends escaped.
+_KEY_BODY = r"(?:[\w+/=\s\\:,.()]++|-(?!-))*+"
+_KEY_LABEL = r"[A-Z0-9 ]{0,24}PRIVATE KEY(?: BLOCK)?"
+_KEY_BLOCK = rf"-----BEGIN {_KEY_LABEL}-----{_KEY_BODY}-----END [A-Z0-9 ]{{0,41}}-----"
 _ASSIGNED = r"""(?=[!-~]{8})(?<=[:=] ?["']?)(?!//)[\w!#$%*+./^~-]{8,}+={0,2}"""
 _PLAIN_WORD = r"(?:[A-Z]?[a-z]++|(?!AKIA|ASIA)[A-Z]++)(?![\w+/-])"
 _LONG_TOKEN = r"(?=[\w+/-]{16})(?!" + _PLAIN_WORD + r")[\w+/-]++(?:\.[\w-]{8,}+){0,2}={0,2}"

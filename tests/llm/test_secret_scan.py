@@ -48,6 +48,23 @@ def test_secrets_are_told_from_look_alikes_it_was_not_trained_on(spark, scanner)
     assert sum(row.n_secrets == labelled[row.doc_id][1] for row in scanned) > 0.97 * len(rows)
 
 
+def test_key_blocks_with_headers_or_escaped_line_ends_are_redacted_whole(spark, scanner):
+    def block(label, line_end="\n", headers=(), lines=9):
+        body = [*headers, *[made_up(n, 64) for n in range(lines)], made_up(99, 6) + "=="]
+        return line_end.join([f"-----BEGIN {label}-----", *body, f"-----END {label}-----"])
+
+    encrypted = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{made_up_hex(1, 32)}", ""]
+    blocks = [
+        block("RSA PRIVATE KEY", headers=encrypted),
+        block("PRIVATE KEY", line_end="\\n"),
+        block("PGP PRIVATE KEY BLOCK", headers=["Version: 2.0 (made-up)", ""]),
+        block("PRIVATE KEY", line_end="-\n", lines=5_000).replace("------", "-----"),
+    ]
+    rows = [(n, f"before {text} after") for n, text in enumerate(blocks)]
+    scanned = scanner.scan(documents(spark, rows)).collect()
+    assert [row.text[:40] for row in scanned] == [f"before {REDACTED} after"] * len(blocks)
+
+
 def test_findings_locate_what_is_redacted(spark, scanner):
     secret, digest = made_up_hex(1), made_up_hex(2)
     edge = "-----{} RSA PRIVATE KEY-----"
