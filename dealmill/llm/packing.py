@@ -56,11 +56,10 @@ def pack_pieces(
     lengths go in the order read. Other columns pass through, but for the two that are replaced.
     A length that is null or not between 1 and ``capacity`` gets no place: both are null.
     """
-    carried = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    numbered = pieces.select(
+    numbered = pieces.drop("sequence_id", "offset").select(
         F.monotonically_increasing_id().alias("number"),
         F.col("length").cast("bigint"),
-        F.struct(*carried).alias("piece"),
+        F.struct("*").alias("piece"),
     )
     numbered = stage(numbered, "pieces")
     shards = numbered.count() // pieces_per_shard + 1

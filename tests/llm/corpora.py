@@ -15,10 +15,10 @@ from tests.helpers import frame
 DOCUMENT_COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo zu är ñe".split()
 
-# Names that the operators use for their own columns.
+# Names that the operators use for their own columns, and one that reads like a nested field.
 CLASHING_NAMES = """
     a b bucket buckets component count distance findings ids kept length line_id node offset piece
-    redacted row score shard size spans start text_id tokens turns vector words x
+    redacted row score shard size spans start text_id tokens turns vector words x row.text
 """.split()
 
 
