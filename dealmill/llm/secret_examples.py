@@ -39,6 +39,11 @@ PASSWORD_SHAPES = (
     "left(alnum, 8 + n % 12)",
     "concat(left(alnum, 5), '!', right(alnum, 4 + n % 6))",
     "concat(initcap(w[0]), left(digits, 4), '!')",
+    "concat(left(alnum, 1 + n % 6), substr('@&?([{<#', 1 + n % 8, 1), right(alnum, 4 + n % 7))",
+    "concat(initcap(w[0]), left(digits, 1 + n % 4), substr('@&?#%', 1 + n % 5, 1), w[1])",
+    "concat(translate(initcap(w[0]), 'aeio', '@310'), '!', left(digits, 1 + n % 4))",
+    "concat(w[0], left(digits, 1 + n % 4))",
+    "concat(initcap(w[0]), ' ', left(alnum, 4), ' ', w[1], left(digits, 2), '!')",
 )
 HARMLESS_SHAPES = (
     "concat(w[0], w[1], w[2])",
@@ -55,6 +60,15 @@ HARMLESS_SHAPES = (
     "concat('sk-', repeat('x', n))",
     "concat('YOUR_', upper(w[0]), '_KEY_HERE')",
     "concat('$', upper(w[0]), '_PASSWORD')",
+    "concat('${', upper(w[0]), '_', upper(w[1]), '}')",
+    "concat('<', w[0], substr(' _-', 1 + n % 3, 1), w[1], '>')",
+    "concat(w[0], substr('._', 1 + n % 2, 1), reverse(w[1]), '(', left(w[2], n % 5), ')')",
+    "concat(left(w[0], 2), '.', reverse(w[1]), '[\"', upper(w[2]), '\"]')",
+    "concat(if(n % 3 = 0, initcap(w[0]), w[0]), substr('?!)', 1 + n % 8, 1))",
+    "left(if(n % 3 = 0, initcap(reverse(w[0])), reverse(w[0])), 1 + n % 11)",
+    "concat_ws(' ', initcap(w[0]), w[1], w[2])",
+    "concat(left(digits, 1 + n % 4), substr('th%', 1 + n % 5, 2))",
+    "concat(left('(', n % 2), w[0], substr('’-', 1 + n % 3, 1), left(w[1], 1 + n % 5))",
 )
 
 # What stands before and after a value.

@@ -30,7 +30,7 @@ _KEY_BLOCK = rf"-----BEGIN {_KEY_LABEL}-----{_KEY_BODY}-----END [A-Z0-9 ]{{0,41}
 _ASSIGNED = r"""(?=[!-~]{8})(?<=[:=] ?["']?)(?!//)[\w!#$%*+./^~-]{8,}+={0,2}"""
 _PLAIN_WORD = r"(?:[A-Z]?[a-z]++|(?!AKIA|ASIA)[A-Z]++)(?![\w+/-])"
 _LONG_TOKEN = r"(?=[\w+/-]{16})(?!" + _PLAIN_WORD + r")[\w+/-]++(?:\.[\w-]{8,}+){0,2}={0,2}"
-CANDIDATE = rf"(?<![A-Za-z0-9])(?:{_KEY_BLOCK}|{_ASSIGNED}|{_LONG_TOKEN})"
+_TOKEN = rf"(?<![A-Za-z0-9])(?:{_KEY_BLOCK}|{_ASSIGNED}|{_LONG_TOKEN})"
 
 # Words that name a credential, and words that name a harmless look-alike.
 SECRET_WORDS = "auth authorization bearer credential key pass passwd password pwd secret token"
@@ -39,6 +39,21 @@ PLACEHOLDER_WORDS = "access api changeme client dummy example here placeholder s
 SAMPLE_PATH = r"(?i)(?<![a-z])(?:tests?|docs?|examples?|fixtures?|samples?|lock)(?![a-z])"
 SETTINGS_PATH = r"(?i)(?<![a-z])(?:env|conf|config|credentials|secrets?|settings)(?![a-z])"
 
+# A word of any script, a short number with its unit, or a call or look-up.
+_WORDING = r"(?:\p{Lu}?[\p{Ll}\p{Lo}\p{M}'’-]++|[\p{Lu}.]{1,8}+|\d{1,4}+[a-z%]{0,2}+)"
+PROSE_OR_CODE = rf"^(?:\(?{_WORDING}[)?!]*+|[A-Za-z_.]++[(\[].*[)\]])\z"
+
+# After a credential word, any value is proposed: up to its closing quote, or else to white space.
+_WORD_START = r"(?:(?<![A-Za-z])|(?=[A-Z])|(?<=api))"
+_NAME = rf"{_WORD_START}(?i:{'|'.join(SECRET_WORDS.split())})"
+_SEPARATOR = r"""(?:["'\]]{0,2}\s*+(?:=>|:?={1,3}+|:)|\s++is\b:?|\s)"""
+_LEAD = rf"""(?>(?=[\s:="'\]])(?<={_NAME}){_SEPARATOR}|(?<==)(?<={_NAME}=))\s*+["']?+"""
+_QUOTED = "|".join(rf"(?<={mark})(?:[^{mark}\\\r\n]++|\\.)++(?={mark})" for mark in "\"'")
+_UNQUOTED = rf"""(?!["'])(?:[.,;:"']*+(?:{_KEY_BLOCK}|[^\s.,;:"']))++"""
+
+# Group 1 only leads from a credential word to its value, and is no part of the candidate.
+CANDIDATE = rf"({_LEAD})(?:{_QUOTED}|{_UNQUOTED})|{_TOKEN}"
+
 
 @dataclass(frozen=True)
 class SecretScanner:
@@ -76,27 +91,30 @@ class SecretScanner:
 
         A finding has the ``start`` from 0 and ``length`` of a candidate in code points, the share
         of trees that call it secret as ``score``, and ``is_secret`` if that reaches ``threshold``.
-        It never holds the value. The column ``path`` says where a document came from.
+        It never holds the value. A value scores at least as high as any token within it. The
+        column ``path`` says where a document came from.
 
         Texts are scanned whole. A null text stays null, and like an empty one has no findings. A
         null path is empty. Rows are independent, so repeated rows get equal results, other columns
         pass through, and an empty table stays empty.
         """
         text, pattern = F.col("row.text").cast("string"), F.lit(CANDIDATE)
-        scores = F.transform("described", self.forest.vote_share)
-        values = F.regexp_extract_all(text_or_empty(), pattern, 0)
+        matches = F.regexp_extract_all(text_or_empty(), pattern, 0)
+        has_matches, leads = F.size("matches") > 0, F.regexp_extract_all(text, pattern, 1)
+        values = F.zip_with("matches", "leads", lambda m, lead: F.substr(m, F.length(lead) + 1))
+        gaps = F.zip_with(F.split(text, pattern), "leads", lambda a, b: F.concat_ws("", a, b))
+        scores = F.transform("described", self._score)
         # Exploding a one-item array keeps Spark from scanning a small local table while it plans,
         # before it has folded the model's constants.
         judged = (
             documents.select(
                 whole_row(),
                 F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
-                F.explode(F.array(values)).alias("values"),
-            )
-            .withColumn(
-                "gaps",
-                F.when(F.size("values") > 0, F.split(text, pattern)).otherwise(F.array(text)),
+                F.explode(F.array(matches)).alias("matches"),
             )
+            .withColumn("leads", F.when(has_matches, leads).otherwise(F.array()))
+            .withColumn("values", values)
+            .withColumn("gaps", F.when(has_matches, gaps).otherwise(F.array(text)))
             .withColumn("described", let(F.col("gaps"), self._described))
             .withColumns({"scores": scores, "ends": _candidate_ends()})
         )
@@ -122,11 +140,20 @@ class SecretScanner:
         )
 
     def _described(self, gaps: Column) -> Column:
-        def features(value: Column, place: Column) -> Column:
-            sides = gaps[place], gaps[place + 1]
-            return candidate_features(value, *sides, F.col("path"), self.dictionary)
+        def features(reading: Column) -> Column:
+            parts = [reading[name] for name in ("value", "before", "after")]
+            return candidate_features(*parts, F.col("path"), self.dictionary)
 
-        return F.transform("values", features)
+        def readings(value: Column, place: Column) -> Column:
+            # A long name such as DATABASE_ADMIN_PASSWORD is itself the candidate before.
+            before = _near_end(F.concat_ws("", F.get("values", place - 1), gaps[place]))
+            sides = F.array(before, F.left(gaps[place + 1], F.lit(NEIGHBOURHOOD_CHARS)))
+            return F.transform(let(sides, lambda s: _readings(value, s[0], s[1])), features)
+
+        return F.transform("values", readings)
+
+    def _score(self, readings: Column) -> Column:
+        return F.array_max(F.transform(readings, self.forest.vote_share))
 
 
 def common_words(documents: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
@@ -143,14 +170,14 @@ def candidate_features(
 ) -> Column:
     """Length, character transitions, dictionary coverage, path and neighbouring words."""
     length = F.length(value)
-    before = F.right(before, F.lit(NEIGHBOURHOOD_CHARS))
+    before = _near_end(before)
     after = F.left(after, F.lit(NEIGHBOURHOOD_CHARS))
 
     def rate(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
 
     def ends_with_one_of(words: str) -> Column:
-        word = rf"(?:(?<![A-Za-z])|(?=[A-Z])|(?<=api))(?i:{'|'.join(words.split())})"
+        word = rf"{_WORD_START}(?i:{'|'.join(words.split())})"
         return before.rlike(rf"{word}(?:\s+is)?\W{{0,6}}\z")
 
     parts = F.regexp_extract_all(value, F.lit("[A-Z]?[a-z]{2,}|[A-Z]{3,}"), 0)
@@ -166,6 +193,7 @@ def candidate_features(
         rate("(?i)[aeiou](?=[a-z])"),
         rate("[0-9A-Fa-f-]"),
         F.length(F.concat_ws("", known)) / length,
+        value.rlike(PROSE_OR_CODE),
         path.rlike(SAMPLE_PATH),
         path.rlike(SETTINGS_PATH),
         ends_with_one_of(SECRET_WORDS) | (before.endswith(":") & after.startswith("@")),
@@ -183,6 +211,29 @@ def run_secret_scan(spark: SparkSession, source: str) -> DataFrame:
     return scanned.select("doc_id", "n_secrets", "findings", "text")
 
 
+def _near_end(before: Column) -> Column:
+    return F.right(F.regexp_replace(before, r"\s+", " "), F.lit(NEIGHBOURHOOD_CHARS))
+
+
+def _readings(value: Column, before: Column, after: Column) -> Column:
+    """A value as a whole and each token in it, so that a harmless URL or phrase hides no secret."""
+    assigned = F.concat(F.lit("="), value)
+
+    def reading(*parts: Column) -> Column:
+        return F.struct(*[p.alias(name) for p, name in zip(parts, ("value", "before", "after"))])
+
+    def tokens(gaps: Column) -> Column:
+        def in_place(token: Column, place: Column) -> Column:
+            left = F.when(place == 0, F.concat(before, F.substr(gaps[0], F.lit(2))))
+            right = F.concat_ws("", gaps[place + 1], F.when(place + 2 == F.size(gaps), after))
+            return reading(token, left.otherwise(gaps[place]), right)
+
+        return F.transform(F.regexp_extract_all(assigned, F.lit(_TOKEN), 0), in_place)
+
+    whole = F.array(reading(value, before, after))
+    return F.concat(whole, let(F.split(assigned, _TOKEN), tokens))
+
+
 def _is_listed(word: Column, dictionary: Sequence[str]) -> Column:
     """A hash lookup in one constant. Thousands of literals would slow down every planning step."""
     pages = [" "] * DICTIONARY_PAGES

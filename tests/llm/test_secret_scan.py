@@ -48,6 +48,39 @@ def test_secrets_are_told_from_look_alikes_it_was_not_trained_on(spark, scanner)
     assert sum(row.n_secrets == labelled[row.doc_id][1] for row in scanned) > 0.97 * len(rows)
 
 
+def test_values_after_a_credential_word_are_redacted_whole(spark, scanner):
+    # These passwords are made up for the test.
+    cases = [
+        ('password = "{}"', "P@ssw0rd!2024"),
+        ('password = "{}"', "Summer2024@corp"),
+        ("password =  {}", made_up(1, 10)),
+        ("password:\t{}", made_up(2, 10)),
+        ("password" + " " * 90 + "=\n" + " " * 90 + "{}", made_up(3, 10)),
+        ("my access key is {}.", "Xk29fLq81z"),
+        ("login --password {} --verbose", "a7&Kq(2?xZ"),
+        ("'pwd': '{}',", "Blue 7xQ2 horse41!"),
+        ('dbPassword := "{}"', r"k9\"Tq@4xW"),
+        ("DATABASE_ADMIN_PASSWORD={}", "q7@Lm2&xV"),
+        ('secret: "ask for the sample client or use {} here"', "AKIA" + made_up(4, 16).upper()),
+        ("auth https://example.com/api/client?token={}", made_up_hex(5)),
+    ]
+    rows = [(n, setting.format(value)) for n, (setting, value) in enumerate(cases)]
+    expected = [setting.format(REDACTED) for setting, _ in cases[:-2]]
+    expected += [f'secret: "{REDACTED}"', f"auth {REDACTED}"]
+    assert [row.text for row in scanner.scan(documents(spark, rows)).collect()] == expected
+
+
+def test_prose_and_code_after_a_credential_word_stay(spark, scanner):
+    texts = [
+        "The key to it is a token of thanks, so pass it on.",
+        "A password is required. Was the secret kept? The key insight came in pass 2.",
+        'password = "" or password = "${DB_PASSWORD}" or password = "<your password>"',
+        'token = read_token() or key = os.environ["HOME"] or password = None',
+    ]
+    scanned = scanner.scan(documents(spark, list(enumerate(texts)))).collect()
+    assert [row.text for row in scanned] == texts
+
+
 def test_key_blocks_with_headers_or_escaped_line_ends_are_redacted_whole(spark, scanner):
     def block(label, line_end="\n", headers=(), lines=9):
         body = [*headers, *[made_up(n, 64) for n in range(lines)], made_up(99, 6) + "=="]
