@@ -35,7 +35,11 @@ def bucket_members(items: DataFrame, buckets_each: int) -> DataFrame:
     listed = items.select("node", "size", "buckets")
     sent = listed.mapInArrow(partial(_send_entries, post), parcels.PARCEL_SCHEMA)
     shared = post.collect_rows(_shared_entries, "bucket bigint, node bigint, size bigint", [sent])
-    shared = stage(shared.distinct(), "entries")
+    return with_centrality(stage(shared.distinct(), "entries"))
+
+
+def with_centrality(shared: DataFrame) -> DataFrame:
+    """Add to distinct rows of ``bucket`` and ``node`` the total size of the node's buckets."""
     centrality = F.sum("count").over(Window.partitionBy("node"))
     members = attach(shared, shared.groupBy("bucket").count(), "bucket")
     return stage(members.withColumn("centrality", centrality).drop("count"), "members")
