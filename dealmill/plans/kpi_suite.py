@@ -24,7 +24,7 @@ def publish_kpi_suite(star: Star, store: Store, year: int) -> DataFrame:
     was written, so that a consumer can check its own copy.
     """
     deals, clients, programs, reps = star
-    wins = kpis.win_totals(deals).coalesce(1)
+    wins = kpis.win_totals(deals).repartition(1)
     suite = {
         "monthly_revenue": (kpis.monthly_revenue(wins, year), "total_revenue"),
         "program_share": (kpis.program_share(wins, programs), "revenue"),

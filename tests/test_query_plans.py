@@ -1,10 +1,12 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from dealmill.catalog import runnables
+from dealmill.sources.store import Draft
 from tests.helpers import physical_plan
 
 
@@ -46,3 +48,13 @@ def test_nothing_is_force_broadcast_or_read_needlessly(strained, small_book, nam
 
 def test_ordinary_groups_take_one_shuffle(spark, small_book):
     assert len(re.findall(r"\) Exchange", plan_of(spark, small_book, "repeat_purchases"))) == 1
+
+
+def published_plans(spark, book, name):
+    with mock.patch.object(Draft, "replace", autospec=True, side_effect=Draft.replace) as replace:
+        runnables()[name](spark, book)
+    return "".join(physical_plan(call.args[2]) for call in replace.call_args_list)
+
+
+def test_no_single_task_adds_up_the_wins_of_the_kpi_suite(spark, small_book):
+    assert "Coalesce" not in published_plans(spark, small_book, "kpi_suite_publish")
