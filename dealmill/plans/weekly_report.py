@@ -50,7 +50,7 @@ def publish_report(
     report_date = report_date or date.today()
     deals, clients, programs, reps = star
     store = bundle(deals.sparkSession, output, report_date)
-    wins = win_totals(deals).coalesce(1)
+    wins = win_totals(deals).repartition(1)
     datasets = {
         "monthly": report.report_monthly(wins, report_date.year),
         "program": report.report_programs(wins, programs),

@@ -58,3 +58,7 @@ def published_plans(spark, book, name):
 
 def test_no_single_task_adds_up_the_wins_of_the_kpi_suite(spark, small_book):
     assert "Coalesce" not in published_plans(spark, small_book, "kpi_suite_publish")
+
+
+def test_no_single_task_adds_up_the_wins_of_the_weekly_report(spark, small_book):
+    assert "Coalesce" not in published_plans(spark, small_book, "weekly_report")
