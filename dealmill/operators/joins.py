@@ -57,13 +57,17 @@ def lookup(
 def left_lookups(
     deals: DataFrame, dimensions: Mapping[str, DataFrame], profile: DataFrame | None = None
 ) -> DataFrame:
-    """A left ``lookup`` of each dimension by its key, with one search for all their hot keys."""
+    """A left ``lookup`` of each dimension by its key, with one search for all their hot keys.
+
+    Those that can be broadcast come last, so that their columns are not shuffled with the deals.
+    """
     large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
     found = hot_key_shares(deals if profile is None else profile, *[[key] for key in large])
     shares = dict(zip(large, found))
-    for key, dimension in dimensions.items():
-        deals = _salted_join(deals, dimension, [key], shares.get(key, {}), "deal_id", "left")
-    return deals
+    columns = [name for rows in (deals, *dimensions.values()) for name in rows.columns]
+    for key in dict.fromkeys([*large, *dimensions]):
+        deals = _salted_join(deals, dimensions[key], [key], shares.get(key, {}), "deal_id", "left")
+    return deals.select(*dict.fromkeys([*reversed(dimensions), *columns]))
 
 
 @contextmanager

@@ -15,7 +15,7 @@ from dealmill.functions.stages import standard_stage
 from dealmill.operators.inserts import append_rows, new_rows
 from dealmill.operators.joins import join_nulls_equal, lookup, rows_for, with_names
 from dealmill.operators.rows import last_per_key, no_rows, stack
-from dealmill.operators.skew import on_all_cores
+from dealmill.operators.skew import fits_broadcast, on_all_cores
 from dealmill.plans.merge import APPLIED
 from dealmill.schema import (
     CLIENTS,
@@ -60,15 +60,31 @@ def final_records(records: DataFrame, order: str) -> DataFrame:
     """The last record sent for each deal, with its stage in standard spelling.
 
     A record without a client name has no client, so its other client columns are cleared.
+    ``records`` should be stored; the result is then cheap to read again and again.
     """
-    last = last_per_key(
-        records.where(F.isnotnull("deal_id")).select(order, *EXTRACT.columns), ["deal_id"], [order]
-    )
+    sent = records.where(F.isnotnull("deal_id")).select(order, *EXTRACT.columns)
+    last = _last_sent(sent, order)
     has_client = F.isnotnull("client_name")
     cleaned = {name: F.when(has_client, F.col(name)) for name in ("industry", "region", "state")}
     return last.withColumns({**cleaned, "stage": standard_stage()}).drop(order)
 
 
+def _last_sent(sent: DataFrame, order: str) -> DataFrame:
+    """Where few deals were sent twice, the others stay in place and only their ids are shuffled."""
+
+    def last_of(rows: DataFrame) -> DataFrame:
+        return materialize(last_per_key(rows, ["deal_id"], [order]), "last-records")
+
+    counted = sent.groupBy("deal_id").count()
+    resent = materialize(counted.where(F.col("count") > 1).drop("count"), "resent-deals")
+    if not fits_broadcast(resent):
+        return last_of(sent)
+    if resent.isEmpty():
+        return sent
+    once, again = (sent.join(resent, "deal_id", how) for how in ("left_anti", "left_semi"))
+    return stack([once, last_of(again)])
+
+
 def normalize(records: DataFrame, draft: Draft, programs: DataFrame | None = None) -> Star:
     """Write ``final_records`` as a new star. Listed ``programs`` keep their ids."""
     known = Star(*[no_rows(draft.spark, table.schema) for table in STAR])
@@ -76,7 +92,7 @@ def normalize(records: DataFrame, draft: Draft, programs: DataFrame | None = Non
         known = known._replace(programs=programs)
     for name in (APPLIED, *known.by_name()):
         draft.drop(name)
-    resolved = _resolve(materialize(records, "records"), known, draft)
+    resolved = _resolve(records, known, draft)
     draft.replace(DEALS.name, stack([known.deals, resolved]).select(*DEALS.columns))
     return stored_star(draft)
 
@@ -134,10 +150,12 @@ def _resolve(records: DataFrame, star: Star, draft: Draft) -> DataFrame:
         writes.append(partial(draft.append, table.name, rows))
     concurrently(draft.spark, writes)
 
+    # An id is narrower than its names, so broadcasts come first, and then the longest identity.
+    ids = {table: _ids_by_name(draft.read(table.name), table) for table in IDENTITY}
     resolved = records
-    for table, names in IDENTITY.items():
-        ids = _ids_by_name(draft.read(table.name), table)
-        resolved = lookup(resolved, ids, list(names), "left", nulls_equal=True, profile=records)
+    for table in sorted(ids, key=lambda one: (not fits_broadcast(ids[one]), -len(IDENTITY[one]))):
+        names = list(IDENTITY[table])
+        resolved = lookup(resolved, ids[table], names, "left", nulls_equal=True, profile=records)
     return resolved
 
 
@@ -242,7 +260,8 @@ def run_extract_reload(spark: SparkSession, source: str, output: str | None = No
     star = read_star(spark, source, verify=True)
     store = Store.at(spark, output, "reloaded")
     with store.commit() as draft:
-        draft.replace(EXTRACT.name, flatten(star), "csv")
+        # A file whose records may span lines is read by one task anyway, so gzip costs no splits.
+        draft.replace(EXTRACT.name, flatten(star), "csv", compression="gzip")
     (files,) = store.folders(EXTRACT.name)
     return _with_ids_and_names(load_export(spark, files, store.root, expected=star.deals))
 

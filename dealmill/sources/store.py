@@ -120,11 +120,13 @@ class Draft(Tables):
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
+        compression: str | None = None,
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back.
 
         With ``cluster_by``, the files hold sorted ranges, so that a search by the first of those
-        columns skips nearly all. Deals always go into one folder per year of closing.
+        columns skips nearly all. Deals always go into one folder per year of closing. Other
+        tables may name a ``compression`` in place of their format's default.
         """
         part = f"{name}/{PART_COLUMN}={self.version:06d}-{uuid4().hex[:8]}"
         entry = {"format": file_format, "schema": rows.schema.jsonValue(), "parts": [part]}
@@ -137,6 +139,8 @@ class Draft(Tables):
             if cluster_by:
                 rows = rows.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
             writer = rows.write.partitionBy(*partition_by).options(**FORMAT_OPTIONS[file_format])
+            if compression:
+                writer = writer.option("compression", compression)
             writer.save(folder, file_format)
         self.tables[name] = {**entry, "appends": 1}
         self.drop(upserts_of(name))

@@ -1,5 +1,6 @@
 """What the batch jobs store, and how they behave when stopped or run again."""
 
+import gzip
 from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
@@ -36,6 +37,7 @@ from dealmill.sql_files import load_sql
 from tests.helpers import (
     assert_same_rows,
     frame,
+    physical_plan,
     read_rows,
     run_sql,
     table_frame,
@@ -158,6 +160,23 @@ def test_an_export_reloads_whole_whatever_its_names_hold(spark, tmp_path):
     assert Store(spark, tmp_path / "short").version == 0
 
 
+@pytest.mark.parametrize("resent", [0, 2])
+def test_deals_that_were_sent_once_are_not_shuffled(spark, tmp_path, resent):
+    rows = [{"row_id": n, "deal_id": n % 9, "rep": f"r{n}"} for n in range(9 + resent)]
+    flat = spark.read.parquet(f"{write_book(tmp_path, {FLAT_DEALS: rows})}/flat_deals.parquet")
+    found = extracts.final_records(flat, "row_id")
+    assert "hashpartitioning" not in physical_plan(found)
+    expected = [(n % 9, f"r{n}") for n in range(resent, 9 + resent)]
+    assert_same_rows(found.select("deal_id", "rep"), expected)
+
+
+def test_a_reload_keeps_its_export_compressed(spark, tmp_path):
+    source = write_book(tmp_path / "in", {DEALS: [{"deal_id": 1}]})
+    assert extracts.run_extract_reload(spark, source, tmp_path / "out").count() == 1
+    (file,) = (tmp_path / "out" / "deal_extract").rglob("part-*")
+    assert gzip.decompress(file.read_bytes()).decode().splitlines()[1:] == ["1,,,,,,,,,"]
+
+
 def test_new_programs_and_reps_are_inserted_once(spark, awkward_book, tmp_path):
     expected, flat = [], sorted(read_rows(awkward_book, FLAT_DEALS), key=lambda row: -row["row_id"])
     for table, sent_as in ((PROGRAMS, "program"), (REPS, "rep")):
