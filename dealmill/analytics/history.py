@@ -10,7 +10,10 @@ from dealmill.functions.stages import is_open
 from dealmill.operators.changes import DELETE, EDIT_ORDER, VERSION_COLUMNS, is_live
 from dealmill.operators.ordered import OrderedGroups, previous_row, running_max, running_sum
 from dealmill.operators.rows import add_up, stack
+from dealmill.operators.skew import fits_broadcast
 from dealmill.schema import CHANGES, DEALS, MOMENT
+from dealmill.session import shuffle_partitions
+from dealmill.sources.scratch import materialize
 from dealmill.sources.store import publish
 from dealmill.sources.tables import read_table, read_tables
 
@@ -54,6 +57,11 @@ def deal_history(deals: DataFrame, changes: DataFrame) -> DataFrame:
     """
     opening = deals.select("deal_id", "stage", "deal_value")
     edited = changes.select("deal_id").distinct()
+    if not fits_broadcast(edited):
+        # Left to itself, Spark merges partitions by their compressed size, and one task would sort
+        # millions of these narrow deals. A fixed number on one side of a join holds for both.
+        stored = materialize(edited, "edited-deals")
+        edited = stored.repartition(shuffle_partitions(deals.sparkSession), "deal_id").hint("merge")
     end_of_time = F.lit("99999-01-01").cast(MOMENT)
     versions = [
         opening.join(edited, "deal_id", "left_semi"),

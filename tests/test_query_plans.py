@@ -62,3 +62,7 @@ def test_no_single_task_adds_up_the_wins_of_the_kpi_suite(spark, small_book):
 
 def test_no_single_task_adds_up_the_wins_of_the_weekly_report(spark, small_book):
     assert "Coalesce" not in published_plans(spark, small_book, "weekly_report")
+
+
+def test_deals_meet_a_large_feed_in_partitions_that_are_not_merged(strained, small_book):
+    assert plan_of(strained, small_book, "funnel_history").count("REPARTITION_BY_NUM") >= 2
