@@ -18,24 +18,40 @@ from dealmill.sources.store import publish
 from dealmill.sources.tables import read_table, read_tables
 
 
-def with_previous_version(versions: DataFrame, *columns: str) -> OrderedGroups:
-    """Put each deal's distinct versions in edit order, with ``columns`` of the one ``before``."""
-    edits = versions.where(F.isnotnull("change_id"))
-    ordered = OrderedGroups.many(versions.distinct(), ["deal_id"], EDIT_ORDER, profile=edits)
+def with_previous_version(
+    versions: DataFrame, *columns: str, profile: DataFrame | None = None, keep_copies: bool = False
+) -> OrderedGroups:
+    """Put each deal's distinct versions in edit order, with ``columns`` of the one ``before``.
+
+    With ``keep_copies``, a version's copies follow it instead of being removed, which saves a
+    shuffle. For ``profile``, see ``OrderedGroups.many``.
+    """
+    if profile is None:
+        profile = versions.where(F.isnotnull("change_id"))
+    if keep_copies:
+        ordered = OrderedGroups.many(versions, ["deal_id"], [*EDIT_ORDER, *columns], profile)
+    else:
+        ordered = OrderedGroups.many(versions.distinct(), ["deal_id"], EDIT_ORDER, profile)
     return ordered.with_running(before=previous_row(*EDIT_ORDER, *columns))
 
 
-def ended_spells(versions: DataFrame) -> DataFrame:
+def ended_spells(
+    versions: DataFrame, profile: DataFrame | None = None, keep_copies: bool = False
+) -> DataFrame:
     """The unbroken stretches that deals spent in one stage, as far as a later version ended them.
 
     The ending version, a delete or a move to ``next_stage``, can see all there is to know about
-    the spell by looking back.
+    the spell by looking back. A copy of a version neither begins nor ends a spell, so the options,
+    which are those of ``with_previous_version``, change only the cost.
     """
     was_live = F.isnotnull("before") & is_live("before.op")
     goes_on = was_live & is_live() & F.col("stage").eqNullSafe(F.col("before.stage"))
     begins = is_live() & ~goes_on
     values = [name for name in versions.columns if name not in VERSION_COLUMNS]
-    tracked = with_previous_version(versions, "op", *values).with_running(
+    ordered = with_previous_version(
+        versions, "op", *values, profile=profile, keep_copies=keep_copies
+    )
+    tracked = ordered.with_running(
         spell_no=running_sum(begins.cast("int"), include_current=False),
         valid_from=running_max(F.when(begins, F.col("changed_at")), include_current=False),
     )
@@ -75,9 +91,14 @@ def deal_history(deals: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def stage_moves(changes: DataFrame) -> DataFrame:
-    """From changes that set a stage: each move, with the ``seconds`` spent in the stage it left."""
-    return ended_spells(changes.select(*VERSION_COLUMNS, "stage")).select(
+def stage_moves(
+    changes: DataFrame, profile: DataFrame | None = None, keep_copies: bool = False
+) -> DataFrame:
+    """From changes that set a stage: each move, with the ``seconds`` spent in the stage it left.
+
+    For the options, see ``ended_spells``.
+    """
+    return ended_spells(changes.select(*VERSION_COLUMNS, "stage"), profile, keep_copies).select(
         "deal_id",
         F.col("stage").alias("from_stage"),
         F.col("next_stage").alias("to_stage"),

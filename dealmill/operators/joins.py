@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import lru_cache
 from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
@@ -99,13 +100,7 @@ def scanned_for(state: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     If the state is clustered by ``key``, the scan skips every page without one of the batch's keys.
     A batch with more than ``MAX_PUSHED_KEYS`` pushes their range. Small state is simply read.
     """
-    if fits_broadcast(state):
-        return state
-    keys = batch.select(key).dropna()
-    few = [row[0] for row in keys.distinct().limit(MAX_PUSHED_KEYS + 1).collect()]
-    if len(few) > MAX_PUSHED_KEYS:
-        return state.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
-    return state.where(_equals_any(F.col(key), few))
+    return state if fits_broadcast(state) else state.where(_key_filter(batch, key))
 
 
 def narrowed(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
@@ -174,6 +169,21 @@ def _copied(dimension: DataFrame, salts: Column) -> DataFrame:
     return dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
+@lru_cache(maxsize=8)
+def _key_filter(batch: DataFrame, key: str) -> Column:
+    """Remembered per DataFrame, because one batch is looked up in several tables.
+
+    Listing keys shuffles them all, so that is only tried if an estimate says that they are few.
+    """
+    keys = batch.select(key).dropna()
+    lowest, highest, about = keys.agg(F.min(key), F.max(key), F.approx_count_distinct(key)).first()
+    if about <= 2 * MAX_PUSHED_KEYS:
+        few = [row[0] for row in keys.distinct().limit(MAX_PUSHED_KEYS + 1).collect()]
+        if len(few) <= MAX_PUSHED_KEYS:
+            return _equals_any(F.col(key), few)
+    return F.col(key).between(lowest, highest)
+
+
 def _equals_any(column: Column, values: Sequence[object]) -> Column:
     """A balanced tree of comparisons. Parquet would reduce a long ``IN`` list to its range."""
     if len(values) < 2:

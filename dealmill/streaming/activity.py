@@ -19,7 +19,7 @@ from dealmill.sources.scratch import cached
 from dealmill.sources.store import Draft, Store
 from dealmill.streaming.feeds import replay_changes
 from dealmill.streaming.job import LiveJob
-from dealmill.streaming.ledgers import post, update_totals
+from dealmill.streaming.ledgers import BALANCE, post, update_totals
 
 
 class DailyActivity(LiveJob):
@@ -79,12 +79,14 @@ class StageMoves(LiveJob):
         touched = incoming.select("deal_id").distinct()
         nearby = scanned_for(draft.read("stage_changes"), incoming, "deal_id")
         history = lookup(nearby, touched, "deal_id", "left_semi", spread_by="change_id")
-        now = stage_moves(history).withColumns(
+        # The history holds no deletes, and a change at most once for each batch that brought it.
+        history = history.withColumn("op", F.lit(None).cast("string"))
+        now = stage_moves(history, profile=nearby, keep_copies=True).withColumns(
             {"seconds": F.col("seconds").cast("decimal(28,6)"), "moves": F.lit(1).cast("bigint")}
         )
         ledger = self.store.read_or_empty("deal_moves", now)
         withdrawn = rows_for(ledger, incoming, "deal_id").withColumns(
-            {"seconds": -F.col("seconds"), "moves": -F.col("moves")}
+            {"seconds": -F.col("seconds"), "moves": -F.col("moves"), BALANCE: F.col("moves")}
         )
         difference = stack([now, withdrawn])
         posted = post(draft, "deal_moves", difference, ["deal_id", *self.PAIR], count="moves")

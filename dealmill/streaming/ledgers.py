@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from dealmill.functions.columns import any_of
 from dealmill.operators.joins import scanned_for
 from dealmill.operators.rows import add_up, stack
+from dealmill.sources.scratch import materialize
 from dealmill.sources.store import Draft
 
+BALANCE = "_balance"
+
 
 def update_totals(draft: Draft, name: str, entries: DataFrame, keys: Sequence[str]) -> None:
     """Add signed entries to a small table of totals. A row that falls to all zeros is removed."""
@@ -25,19 +28,26 @@ def post(draft: Draft, name: str, entries: DataFrame, keys: Sequence[str], count
     ``members`` is +1 where an entry lifts its key's ``count`` above 0 and -1 where it empties it.
     Summed over a group, it is the change in the group's number of distinct keys. A key with a null
     in it is never a member. The ledger is clustered by its keys, and searched by the first.
+
+    A caller that has already read the ledger's rows for these keys saves that search by passing
+    their ``count`` along with the entries, in the column ``BALANCE``.
     """
     net, keys = partial(_net, keys=keys), list(keys)
-    ledger = draft.read_or_empty(name, entries)
-    posted = draft.append(name, net(entries), fold=net, cluster_by=keys)
-    ledger = scanned_for(ledger, posted, keys[0])
-
-    balances = ledger.join(posted, keys, "left_semi").groupBy(*keys).agg(F.sum(count).alias("_had"))
-    had = F.coalesce("_had", F.lit(0))
+    if BALANCE in entries.columns:
+        posted = materialize(net(entries), "netted-entries")
+        draft.append(name, posted.drop(BALANCE), fold=net, cluster_by=keys)
+    else:
+        ledger = draft.read_or_empty(name, entries)
+        posted = draft.append(name, net(entries), fold=net, cluster_by=keys)
+        earlier = scanned_for(ledger, posted, keys[0]).join(posted, keys, "left_semi")
+        posted = posted.join(earlier.groupBy(*keys).agg(F.sum(count).alias(BALANCE)), keys, "left")
+
+    had = F.coalesce(BALANCE, F.lit(0))
     change = (had + F.col(count) > 0).cast("bigint") - (had > 0).cast("bigint")
     members = F.when(any_of(map(F.isnull, keys)), 0).otherwise(change)
-    return posted.join(balances, keys, "left").withColumn("members", members).drop("_had")
+    return posted.withColumn("members", members).drop(BALANCE)
 
 
 def _net(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    differs = [F.col(name) != 0 for name in entries.columns if name not in keys]
+    differs = [F.col(name) != 0 for name in entries.columns if name not in (*keys, BALANCE)]
     return add_up(entries, keys).where(any_of(differs))

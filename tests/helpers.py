@@ -100,5 +100,12 @@ def rows_scanned(spark):
     }
 
 
+def rows_scanned_by(spark, action):
+    """How many rows ``action`` reads from files."""
+    last_stage = max(rows_scanned(spark), default=-1)
+    action()
+    return sum(rows for stage, rows in rows_scanned(spark).items() if stage > last_stage)
+
+
 def physical_plan(rows):
     return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

@@ -26,6 +26,7 @@ from tests.helpers import (
     assert_same_rows,
     read_rows,
     rows_scanned,
+    rows_scanned_by,
     run_sql,
     table_frame,
     tuples,
@@ -165,6 +166,59 @@ def test_a_late_change_splits_a_stored_move(feed):
     )
 
 
+def test_stage_moves_with_copies_nulls_and_an_empty_batch(either, tmp_path):
+    live = StageMoves(Store(either, tmp_path))
+
+    def deliver(*edits):
+        rows = [
+            {
+                "change_id": change_id,
+                "deal_id": deal_id,
+                "changed_at": day and datetime(2025, 1, day),
+                "op": op,
+                "stage": stage,
+            }
+            for change_id, deal_id, day, op, stage in edits
+        ]
+        with live.store.commit() as draft:
+            live.apply(live.prepare(table_frame(either, CHANGES, rows)), draft)
+        return live.result()
+
+    back_and_forth = [(day, 1, 2 * day, "update", "BA"[day % 2]) for day in range(1, 7)]
+    undated = [(10, 2, None, "insert", "A"), (11, 2, 1, None, "B")]
+    no_deal = [(12, None, 1, "update", "A"), (13, None, 2, "update", "B")]
+    ignored = [(14, 1, 5, "delete", "C"), (15, 1, 7, "update", None)]
+    expected = [("A", "B", 4, 2, 36.0), ("B", "A", 2, 1, 48.0)]
+    assert_same_rows(deliver(*back_and_forth * 2, *undated, *no_deal, *ignored), expected)
+    assert_same_rows(deliver(), expected)
+    assert_same_rows(
+        deliver(*back_and_forth, (16, 1, 3, "update", ""), (9, 2, 1, "update", "")),
+        [("A", "B", 2, 1, 48.0), expected[1], ("A", "", 2, 2, 12.0), ("", "B", 2, 2, 12.0)],
+    )
+    assert live.store.read("deal_moves").columns == ["deal_id", *live.PAIR, "seconds", "moves"]
+
+
+def test_a_large_batch_of_stage_moves_is_worked_out_once(spark, tmp_path):
+    session, deals = spark.newSession(), 2_000
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    live = StageMoves(Store(session, tmp_path))
+
+    def deliver(number):
+        batch = session.range(number * deals, (number + 1) * deals).selectExpr(
+            f"id % {deals} AS deal_id",
+            "timestamp_ntz'2025-01-01' + id * INTERVAL 9 SECONDS AS changed_at",
+            "id AS change_id",
+            "'update' AS op",
+            f"'{'AB'[number]}' AS stage",
+        )
+        with live.store.commit() as draft:
+            live.apply(batch, draft)
+
+    deliver(0)
+    assert rows_scanned_by(session, lambda: deliver(1)) <= 11 * deals
+    assert tuples(live.result()) == [("A", "B", deals, deals, 5.0)]
+
+
 def test_a_late_change_is_set_aside_once(spark, tmp_path, feed):
     feed(DailyActivity, (1, 1, 1, "A"), delay_days=2)
     feed(DailyActivity, (2, 1, 1, "A"), (1, 1, 1, "A"), delay_days=2)
