@@ -32,17 +32,19 @@ def row_checks(table: Table) -> list[Check]:
     return missing + too_long
 
 
-def orphan_checks(star: Star) -> tuple[DataFrame, list[Check]]:
+def orphan_checks(
+    star: Star, dimensions: Sequence[Table] = DIMENSIONS, profile: DataFrame | None = None
+) -> tuple[DataFrame, list[Check]]:
     """Deals marked with which of their ids are known, and the checks that read those marks.
 
-    A null id refers to nothing and is allowed.
+    A null id refers to nothing and is allowed. For ``profile``, see ``lookup``.
     """
     known, checks = {}, []
-    for table in DIMENSIONS:
+    for table in dimensions:
         key, mark = table.key, f"_known_{table.key}"
         known[key] = star.by_table()[table].select(key, F.lit(True).alias(mark)).distinct()
         checks.append(Check(key, "orphan", F.col(key).isNotNull() & F.isnull(mark)))
-    return left_lookups(star.deals, known), checks
+    return left_lookups(star.deals, known, profile), checks
 
 
 def any_broken(checks: Sequence[Check]) -> Column:

@@ -29,10 +29,10 @@ from dealmill.operators.joins import left_lookups, lookup, with_names
 from dealmill.operators.rows import first_n, stack
 from dealmill.plans.merge import merge_into
 from dealmill.plans.warehouse import load_warehouse
-from dealmill.schema import CHANGES, STAR, TARGETS, TOTAL
+from dealmill.schema import CHANGES, DEALS, STAR, TARGETS, TOTAL
 from dealmill.session import concurrently
 from dealmill.sources.scratch import materialize
-from dealmill.sources.store import Store
+from dealmill.sources.store import Store, upserts_of
 from dealmill.sources.tables import Star, read_tables, stored_star
 
 Periods = Mapping[str, Period]
@@ -43,22 +43,29 @@ SEGMENT_COLUMNS = ["program", "industry"]
 FEED_LENGTH = 10
 
 
-def refresh_dashboard(star: Star, targets: DataFrame, store: Store, year: int) -> DataFrame:
+def refresh_dashboard(
+    star: Star, targets: DataFrame, store: Store, year: int, profile: DataFrame | None = None
+) -> DataFrame:
     """Replace all the dashboard's panels at once, and return the ``cards``.
 
-    The year's deals are summed by ids once, and only those sums get their segments. Each panel
-    reduces them further before it copies what is left into the overlapping periods and segments.
-    Names are looked up only for the few deals that a feed shows.
+    The year's deals are summed by ids once, and only those sums get their segments. The panels on
+    closed deals share one roll-up of them. Each panel reduces its rows further before it copies
+    what is left into the overlapping periods and segments. Names are looked up only for the few
+    deals that a feed shows.
+
+    Hot keys are looked for in ``profile``, if that is cheaper to read than the deals.
     """
     periods = {name: Period.of(year, name) for name in DASHBOARD_PERIODS}
     with store.commit(year=year) as draft:
 
         def write_summed_panels() -> None:
             sums = materialize(_sums_with_segments(star, year), "dashboard-sums")
-            wins = sums.where((F.col("won") > 0) & F.isnotnull("close_date"))
+            closed = materialize(_closed_by_month(sums), "dashboard-months")
+            has_wins = (F.col("won") > 0) & F.isnotnull("close_date")
+            wins = closed.where(has_wins)
             panels = {
-                "cards": _cards(sums, wins, periods),
-                "revenue_trend": _revenue_trend(sums, periods),
+                "cards": _cards(closed, sums.where(has_wins), periods),
+                "revenue_trend": _revenue_trend(closed, periods),
                 "top_regions": _top_regions(wins, periods),
                 "program_mix": _program_mix(wins, periods),
                 "funnel": _funnel(sums, periods),
@@ -70,7 +77,7 @@ def refresh_dashboard(star: Star, targets: DataFrame, store: Store, year: int) -
 
         writes = [
             write_summed_panels,
-            lambda: draft.replace("latest_deals", _latest_deals(star, year, periods)),
+            lambda: draft.replace("latest_deals", _latest_deals(star, year, periods, profile)),
             lambda: draft.replace("client_movement", client_movement(star.clients, star.deals)),
         ]
         concurrently(store.spark, writes)
@@ -99,15 +106,25 @@ def _sums_with_segments(star: Star, year: int) -> DataFrame:
     return lookup(with_firms, _program_names(star), "program_id", "left", spread_by="client_id")
 
 
+def _closed_by_month(sums: DataFrame) -> DataFrame:
+    """Outcomes per month of closing, program and industry; for wins also per region."""
+    region = F.when(F.col("won") > 0, F.col("region")).alias("region")
+    return (
+        sums.where((F.col("won") + F.col("lost") > 0) & F.isnotnull("close_date"))
+        .groupBy("close_date", *SEGMENT_COLUMNS, "is_client", region)
+        .agg(*summed_outcomes())
+    )
+
+
 def _program_names(star: Star) -> DataFrame:
     return star.programs.select("program_id", F.col("program_name").alias("program"))
 
 
-def _cards(sums: DataFrame, wins: DataFrame, periods: Periods) -> DataFrame:
-    monthly = _monthly_per_selection(sums, periods, [], summed_outcomes())
+def _cards(closed: DataFrame, client_wins: DataFrame, periods: Periods) -> DataFrame:
+    monthly = _monthly_per_selection(closed, periods, [], summed_outcomes())
     bought = [F.bool_or(span.holds("close_date")).alias(name) for name, span in periods.items()]
     buyers = (
-        _in_segments(wins.where(F.isnotnull("client_id")))
+        _in_segments(client_wins.where(F.isnotnull("client_id")))
         .groupBy(*SEGMENT, "client_id")
         .agg(*bought)
         .groupBy(*SEGMENT)
@@ -137,10 +154,9 @@ def _cards(sums: DataFrame, wins: DataFrame, periods: Periods) -> DataFrame:
     )
 
 
-def _revenue_trend(sums: DataFrame, periods: Periods) -> DataFrame:
+def _revenue_trend(closed: DataFrame, periods: Periods) -> DataFrame:
     """Revenue and wins for every month of each selection that has a card."""
     start = value_for("period", {name: span.start for name, span in periods.items()})
-    closed = sums.where(F.col("won") + F.col("lost") > 0)
     return (
         _monthly_per_selection(closed, periods, [], summed_outcomes())
         .groupBy(*SELECTION)
@@ -183,16 +199,17 @@ def _funnel(sums: DataFrame, periods: Periods) -> DataFrame:
     return funnel_steps(per_stage, SELECTION)
 
 
-def _latest_deals(star: Star, year: int, periods: Periods) -> DataFrame:
+def _latest_deals(star: Star, year: int, periods: Periods, profile: DataFrame | None) -> DataFrame:
     """A selection's latest deals are among the latest of the quarters and segments inside it."""
     dimensions = {
         "program_id": _program_names(star),
         "rep_id": star.reps.select("rep_id", F.lit(True).alias("is_rep")),
         "client_id": star.clients.select("client_id", "industry", F.lit(True).alias("is_client")),
     }
-    closing = star.deals.where(Period.of(year).holds("close_date")).drop("notes", "created_at")
+    closes = Period.of(year).holds("close_date")
+    closing = star.deals.where(closes).drop("notes", "created_at")
     complete = (
-        left_lookups(closing, dimensions)
+        left_lookups(closing, dimensions, None if profile is None else profile.where(closes))
         .where("is_rep AND is_client AND program IS NOT NULL")
         .withColumn("qtr", F.quarter("close_date"))
     )
@@ -243,9 +260,14 @@ def run_warehouse_to_dashboard(
     stored = Store.at(spark, warehouse, "warehouse")
     with stored.commit() as draft:
         load_warehouse(source, draft)
+        loaded = draft.read(DEALS.name)
         merge_into(draft, draft.read(CHANGES.name))
     dashboard = Store.at(spark, output, "dashboard")
-    refresh_dashboard(stored_star(stored), stored.read(TARGETS.name), dashboard, as_of.year)
+    # A key that is hot in the merged deals is hot in their parts too, which need no join to read.
+    profile = stack([loaded, stored.read(upserts_of(DEALS.name))])
+    refresh_dashboard(
+        stored_star(stored), stored.read(TARGETS.name), dashboard, as_of.year, profile
+    )
 
     trend = dashboard.read("revenue_trend").where(F.col("period") == "FY")
     with_wins = trend.join(trend.where(F.col("deals") > 0).select(*SEGMENT), SEGMENT, "left_semi")

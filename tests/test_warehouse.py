@@ -7,13 +7,21 @@ import pytest
 
 from dealmill.analytics import kpis
 from dealmill.cli import compact
-from dealmill.functions.stages import WON
+from dealmill.functions.stages import LOST, WON
 from dealmill.plans import dashboard, merge, views, warehouse
-from dealmill.schema import CHANGES, CLIENTS, DEALS, PROGRAMS
+from dealmill.schema import CHANGES, CLIENTS, DEALS, PROGRAMS, REPS
 from dealmill.sources import store as store_module
 from dealmill.sources.store import Store, upserts_of
 from dealmill.sql_files import load_sql
-from tests.helpers import assert_same_rows, run_sql, table_frame, tuples, write_rows
+from tests.helpers import (
+    assert_same_rows,
+    rows_scanned_by,
+    run_sql,
+    table_frame,
+    tuples,
+    write_book,
+    write_rows,
+)
 
 
 def win(deal_id, year=2024):
@@ -136,3 +144,70 @@ def test_the_dashboard_runs_on_a_loaded_warehouse(spark, small_book, tmp_path):
     cards = dashboard.run_dashboard_refresh(spark, tmp_path).where("segment_type = 'all'")
     _, expected = run_sql(small_book, load_sql("plans", "dashboard_refresh"))
     assert_same_rows(cards, [row for row in expected if row[1] == "all"])
+
+
+def test_a_load_counts_the_rows_of_an_emptied_warehouse(store, tmp_path):
+    write_rows(tmp_path / f"{REPS.name}.parquet", REPS, [{"rep_id": 1}])
+    apply(store, *[edit(n, "delete", deal_id=n) for n in (1, 2, 3)])
+    report = warehouse.run_warehouse_load(store.spark, store.root)
+    assert_same_rows(
+        report.select("table_name", "rows_read"),
+        [(DEALS.name, 0), (CLIENTS.name, 0), (PROGRAMS.name, 0), (REPS.name, 1)],
+    )
+
+
+def test_a_run_to_the_dashboard_shares_its_passes_over_the_deals(spark, tmp_path):
+    session, count = spark.newSession(), 4_000
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    book = {
+        DEALS: [{**win(n), "client_id": n, "program_id": 1, "rep_id": 1} for n in range(count)],
+        CLIENTS: [{"client_id": n, "client_name": f"Firm {n}"} for n in range(count)],
+        PROGRAMS: [{"program_id": 1, "program_name": "Audit"}],
+        REPS: [{"rep_id": 1}],
+        CHANGES: [edit(1, "delete", deal_id=1)],
+    }
+    source = write_book(tmp_path, book)
+    rows = rows_scanned_by(session, lambda: dashboard.run_warehouse_to_dashboard(session, source))
+    assert rows < 20 * count
+
+
+def test_a_run_to_the_dashboard_counts_null_unknown_and_repeated_ids(either, tmp_path):
+    def deal(deal_id, client_id, program_id=1, rep_id=1, **values):
+        ids = {"client_id": client_id, "program_id": program_id, "rep_id": rep_id}
+        return {**win(deal_id), **ids, **values}
+
+    book = {
+        DEALS: [
+            *[deal(1, 1)] * 2,
+            deal(2, None, None, None),
+            deal(3, None, rep_id=9),
+            deal(4, 9, program_id=9),
+            deal(5, 9, deal_value=None),
+            deal(6, 2, stage=LOST),
+            deal(None, 1),
+        ],
+        CLIENTS: [
+            *[{"client_id": 1, "client_name": "Twice", "region": "East"}] * 2,
+            {"client_id": 2, "client_name": "No wins", "region": "West"},
+            {"client_id": 9},
+        ],
+        PROGRAMS: [{"program_id": 1, "program_name": "Audit"}],
+        REPS: [{"rep_id": 1}],
+    }
+    stored, output = tmp_path / "warehouse", tmp_path / "dashboard"
+    source = write_book(tmp_path / "book", book)
+    trend = dashboard.run_warehouse_to_dashboard(either, source, stored, output)
+
+    wins = trend.where("deals > 0").select("segment", "revenue", "deals")
+    assert_same_rows(wins, [("All", 7, 8), ("Audit", 5, 6)])
+    regions = Store(either, output).read("top_regions").where("segment_type = 'all'")
+    assert tuples(regions.select("market", "revenue")) == [("East", 4)]
+    assert_same_rows(
+        Store(either, stored).read("load_report"),
+        [
+            (DEALS.name, 8, 7, 1, 3, 6),
+            (CLIENTS.name, 4, 3, 1, 0, None),
+            (PROGRAMS.name, 1, 1, 0, 0, None),
+            (REPS.name, 1, 1, 0, 0, None),
+        ],
+    )
