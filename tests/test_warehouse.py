@@ -1,5 +1,6 @@
 """One stored deal table that every reader sees current: merges, upkeep, views and the dashboard."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -15,6 +16,7 @@ from dealmill.sources.store import Store, upserts_of
 from dealmill.sql_files import load_sql
 from tests.helpers import (
     assert_same_rows,
+    physical_plan,
     rows_scanned_by,
     run_sql,
     table_frame,
@@ -62,6 +64,47 @@ def test_a_merge_writes_only_its_own_changes(store):
     assert tuples(kpis.run_monthly_revenue(store.spark, store.root)) == [("2024-05", 2, 2)]
 
 
+def test_a_merge_reads_its_batch_few_times_and_leaves_it_searchable(spark, tmp_path):
+    session, count = spark.newSession(), 20_000
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("parquet.page.row.count.limit", "200")
+    store, no_deals = Store(session, tmp_path), table_frame(session, DEALS, [])
+
+    def rows_scanned_to_merge(changes):
+        batch = table_frame(session, CHANGES, changes)
+        return rows_scanned_by(session, lambda: merge.merge_changes(no_deals, batch, store))
+
+    scattered = [edit(1, **win(n * 7_919 % count)) for n in range(count)]
+    assert rows_scanned_to_merge(scattered) <= 5 * count
+    assert rows_scanned_to_merge([edit(2, "delete", deal_id=count // 2)]) < count / 2
+    assert_same_rows(store.read(merge.MERGE_LOG), [(1, count, 0, 0), (2, 0, 0, 1)])
+
+
+def test_control_totals_shuffle_no_text(strained, tmp_path):
+    source = write_book(tmp_path, {DEALS: [win(1)], CHANGES: [edit(1, **win(2))]})
+    plan = physical_plan(merge.run_warehouse_compact(strained, source))
+    shuffled = "".join(re.findall(r"\) Exchange\nInput (.*)", plan))
+    assert "deal_value#" in shuffled and not re.search("notes#|stage#", shuffled)
+
+
+def test_control_totals_with_nulls_repeats_and_an_empty_batch(either, tmp_path):
+    book = {
+        DEALS: [*[{**win(1), "notes": "né"}, win(2)] * 2, win(3), win(None), {"deal_id": 4}],
+        CHANGES: [
+            *[edit(1, **win(2), notes="")] * 2,
+            edit(2, "delete", deal_id=3),
+            edit(3, None, deal_id=5),
+            edit(4, **win(None, 2023)),
+        ],
+    }
+    totals = merge.run_warehouse_compact(either, write_book(tmp_path, book), tmp_path / "out")
+    assert_same_rows(
+        totals, [("2024-05", 4, 1, 4, 4, 4), ("2023-05", 1, 0, 1, 1, 0), (None, 2, 1, 0, 0, 0)]
+    )
+    log = Store(either, tmp_path / "out").read(merge.MERGE_LOG)
+    assert_same_rows(log, [(1, 2, 2, 1), (3, 0, 0, 0)])
+
+
 def test_a_query_on_one_year_opens_no_other_years_files(store, tmp_path):
     apply(store, edit(1, **win(3)), edit(2, **win(1, 2022)), edit(3, **win(4)))
     # The other year's files are corrupted on purpose.
